@@ -1,0 +1,40 @@
+"""Keeping a stored movie table current with edits, and republishing the catalog from it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filmfold.jobs.ingest import CATALOG_TABLE
+from filmfold.operators.catalog import join_totals, listed_once, vote_totals
+from filmfold.operators.edits import check_edits, edit_versions, file_versions, newest_versions
+from filmfold.sources.tables import KeyedTable, Table, publish
+
+
+class EditedMovies:
+    """A movie table under ``output`` into which batches of edits are merged, in any order."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._output = output
+        self._movies = KeyedTable(spark, f"{output}/edited_movies", ["movie_id"], newest_versions)
+        self.quarantine = Table(spark, f"{output}/edits_quarantine")
+
+    def load(self, movies: DataFrame) -> None:
+        """Store the listings of the parsed movie file, unless that is done."""
+        self._movies.upsert(file_versions(movies), "file")
+
+    def merge(self, edits: DataFrame, label: str) -> None:
+        """Apply a batch's usable edits and quarantine the others, unless ``label`` was merged."""
+        checked = check_edits(edits)
+        unusable = checked.where(F.col("reason").isNotNull()).select(*edits.columns, "reason")
+        self.quarantine.append(unusable.distinct(), label)
+        self._movies.upsert(newest_versions(edit_versions(checked)), label)
+
+    def listings(self) -> DataFrame:
+        """The movies that now have exactly one listing."""
+        return listed_once(self._movies.read())
+
+    def publish_catalog(self, ratings: DataFrame) -> DataFrame:
+        """Replace the catalog with that of the edited listings, each with its deciding edit."""
+        catalog = join_totals(self.listings(), vote_totals(ratings), "edit_id")
+        return publish(catalog, self._output, CATALOG_TABLE)

@@ -1,0 +1,44 @@
+"""Keeping a stored catalog current with newly cast votes, without rereading the rating files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from filmfold.jobs.live_catalog import LiveCatalog
+from filmfold.jobs.redelivery import admit_votes
+from filmfold.operators.catalog import unique_movies, vote_totals
+from filmfold.sources.tables import Table
+
+FROM_FILES = "files"
+
+
+class VotedCatalog:
+    """A catalog under ``output`` into which batches of the vote feed are merged.
+
+    Every step of a merge is stored under the batch's label and skipped once it is there. A merge
+    that was stopped is therefore finished by running it again, and a finished one changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        self._listings = Table(spark, f"{output}/listings")
+        self._votes = Table(spark, f"{output}/merged_votes")
+        self._catalog = LiveCatalog(spark, output, "new_votes")
+
+    def load(self, movies: DataFrame, ratings: DataFrame) -> None:
+        """Store the listings, vote totals and catalog of the parsed files, unless that is done."""
+        if not self._catalog.has(FROM_FILES):
+            totals = vote_totals(ratings).withColumn("new_votes", F.lit(0).cast("long"))
+            self._catalog.add(self._listings.replace(unique_movies(movies)), totals, FROM_FILES)
+
+    def merge(self, feed: DataFrame, label: str) -> None:
+        """Add the valid votes of a batch that no earlier batch has delivered."""
+        if not self._catalog.has(label):
+            listings = self._listings.read()
+            fresh = admit_votes(self._votes, feed, label)
+            totals = vote_totals(fresh).withColumn("new_votes", F.col("rating_count"))
+            self._catalog.add(listings, totals, label)
+
+    def read(self) -> DataFrame:
+        """The catalog, with the number of ``new_votes`` that the feed gave each movie."""
+        return self._catalog.read()
