@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filmfold.functions.numbers import whole_rating
+from filmfold.functions.text import count_contained
 
 # Points per year of distance, per whole rating point of distance, for the genre and per word.
 YEAR_POINTS = 5
@@ -41,14 +42,9 @@ def genre_term(genre: Column) -> Column:
     return GENRE_POINTS * F.col("genres").contains(genre).cast("long")
 
 
-def keyword_term(words: Column) -> Column:
-    """The bonus for the elements of ``words`` that a movie's title contains."""
-    return WORD_POINTS * F.size(words_in_title(words)).cast("long")
-
-
-def words_in_title(words: Column) -> Column:
-    """The elements of ``words`` that a movie's title contains, in order."""
-    return F.filter(words, lambda word: F.col("title").contains(word))
+def keyword_term(words: str, at_most: int | None = None) -> Column:
+    """The bonus for those of the ``at_most`` words in an array column that a title contains."""
+    return WORD_POINTS * count_contained("title", words, at_most).cast("long")
 
 
 def scoring_words(words: Column, rule: WordRule) -> Column:

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark interprets a function over an array, but compiles one test per element. Up to this many
+# elements, the tests are written out.
+FEW_PIECES = 12
+
 
 def folded(text: Column | str) -> Column:
     """Typed-in text as it is matched: in lower case, and empty if it was not sent."""
@@ -31,9 +35,26 @@ def distinct_characters(text: Column | str) -> Column:
     return F.array_distinct(F.array_remove(F.split(text, ""), ""))
 
 
-def has_all_tokens(text: Column | str, phrase: Column | str) -> Column:
-    """Whether ``text`` contains every token of ``phrase``, in any order."""
-    return F.forall(tokens(phrase), lambda token: F.contains(text, token))
+def contains_all(text: str, pieces: str, at_most: int | None = None) -> Column:
+    """Whether the column ``text`` contains every element of the array column ``pieces``.
+
+    It is several times faster if the arrays are known to have ``at_most`` a few elements.
+    """
+    if at_most is None or at_most > FEW_PIECES:
+        return F.expr(f"forall({pieces}, piece -> contains({text}, piece))")
+    tests = (f"contains({text}, get({pieces}, {index})) IS NOT FALSE" for index in range(at_most))
+    return F.expr(" AND ".join(["true", *tests]))
+
+
+def count_contained(text: str, pieces: str, at_most: int | None = None) -> Column:
+    """How many elements of the array column ``pieces`` the column ``text`` contains.
+
+    It is several times faster if the arrays are known to have ``at_most`` a few elements.
+    """
+    if at_most is None or at_most > FEW_PIECES:
+        return F.expr(f"size(filter({pieces}, piece -> contains({text}, piece)))")
+    hits = (f"if(contains({text}, get({pieces}, {index})), 1, 0)" for index in range(at_most))
+    return F.expr(" + ".join(["0", *hits]))
 
 
 def has_all_characters(text: Column | str, phrase: Column | str) -> Column:

@@ -1,80 +1,52 @@
-"""Finding the titles that hold all the characters of a phrase, for many phrases at once."""
+"""Finding the texts that hold all the characters of a phrase, for many phrases at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.text import distinct_characters, has_all_characters
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import measure, once
+from filmfold.scale.materialize import measure
 
-# The most frequent characters have a bit each in a 64-bit set. All others share the sign bit.
-OWN_BITS = 63
-STEM_LENGTH = 3
+# The usual characters of titles, from rare to common. Any other counts as rarer still. The order
+# affects only speed.
+RARE_TO_COMMON = "qzjxvykwbpfgmucdlhsinortae "
+CODE_POINT_BITS = 21
 
 
-class CharacterIndex:
-    """Rows with a ``title``, ready to be looked up by sets of characters.
+def containing_characters(rows: DataFrame, text: str, phrases: DataFrame, phrase: str) -> DataFrame:
+    """Pair each row with every row of ``phrases`` whose characters its ``text`` all contains.
 
-    Phrases are grouped by their stem, their three rarest characters. A title is joined to the
-    stems that start with one of its characters, and then only to the phrases of the stems that it
-    holds in full. Each test is one comparison of bit sets.
+    Phrases are grouped by their stem, their three rarest characters. A text is joined to the stems
+    whose rarest character it has, and then only to the phrases of the stems that it has in full.
     """
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
-        frequent = (
-            rows.select(F.explode(distinct_characters("title")).alias("character"))
-            .groupBy("character")
-            .count()
-            .orderBy(F.desc("count"), "character")
-            .head(OWN_BITS)
-        )
-        self._alphabet = "".join(row.character for row in frequent)
-
-    def matches(self, phrases: DataFrame, phrase: str) -> DataFrame:
-        """Pair each row with every row of ``phrases`` whose characters its title all has."""
-        by_rarity = F.transform(
-            distinct_characters(phrase),
-            lambda item: F.struct(self._bit(item).alias("bit"), item.alias("character")),
-        )
-        probes = measure(
-            phrases.withColumn("rarest", F.sort_array(by_rarity, asc=False)).select(
-                *phrases.columns,
-                F.coalesce(F.get("rarest.character", 0), F.lit("")).alias("anchor"),
-                _bit_set(F.slice("rarest.bit", 1, STEM_LENGTH)).alias("stem"),
-                _bit_set(F.col("rarest.bit")).alias("needed"),
-            )
-        )
-        stems = probes.derive(probes.frame.select("anchor", "stem").distinct())
-
-        # The empty anchor is that of the empty phrase, which every title matches.
-        postings = (
-            self._rows.withColumn("characters", distinct_characters("title"))
-            .withColumn("held", once(_bit_set(F.transform("characters", self._bit))))
-            .withColumn("anchor", F.explode(F.array_append("characters", "")))
-            .drop("characters")
-        )
-        at_stems = balanced_join(postings, stems, "anchor").where(_holds("stem"))
-        only_own_bits = F.col("needed") >= 0
-        return (
-            balanced_join(at_stems, probes, ["anchor", "stem"])
-            .where(_holds("needed") & (only_own_bits | has_all_characters("title", phrase)))
-            .select(*phrases.columns, *self._rows.columns)
-        )
-
-    def _bit(self, character: Column) -> Column:
-        """A character's bit; the rarer, the higher. Not being found wraps to the shared bit."""
-        return F.pmod(F.instr(F.lit(self._alphabet), character) - 1, OWN_BITS + 1)
-
-
-def _bit_set(bits: Column) -> Column:
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    return F.aggregate(
-        bits, zero, lambda found, bit: found.bitwiseOR(F.call_function("shiftleft", one, bit))
+    rarity = f"transform(characters, item -> struct(instr('{RARE_TO_COMMON}', item), item))"
+    stem = ("rarest", "second", "third")
+    codes = (f"shiftleft({_code(name)}, {CODE_POINT_BITS * n})" for n, name in enumerate(stem))
+    probes = measure(
+        phrases.withColumn("characters", distinct_characters(phrase))
+        .withColumn("characters", F.expr(f"array_join(sort_array({rarity}).item, '')"))
+        .selectExpr("*", *(f"substr(characters, {n}, 1) AS {name}" for n, name in enumerate(stem, 1)))
+        .selectExpr("*", f"{' + '.join(codes)} AS stem", "substr(characters, 4) AS after_stem")
+    )
+    stems = probes.frame.selectExpr(f"{_code('rarest')} AS anchor", "second", "third", "stem")
+
+    # Every text has the empty character, which is the rarest of the empty phrase.
+    postings = rows.selectExpr("*", f"explode(array_union(split({text}, ''), array(''))) AS anchor")
+    postings = postings.withColumn("anchor", F.expr(_code("anchor")))
+    at_stems = (
+        balanced_join(postings, probes.derive(stems.distinct()), "anchor")
+        .where(f"contains({text}, second) AND contains({text}, third)")
+        .select(*rows.columns, "stem")
+    )
+    return (
+        balanced_join(at_stems, probes, "stem")
+        .where(has_all_characters(text, "after_stem"))
+        .select(*phrases.columns, *rows.columns)
     )
 
 
-def _holds(bit_set: str) -> Column:
-    return F.col("held").bitwiseAND(F.col(bit_set)) == F.col(bit_set)
+def _code(character: str) -> str:
+    """SQL for a character's code point plus one, and 0 for none. Integer keys join fastest."""
+    return f"(bigint(ascii({character})) + length({character}))"

@@ -1,9 +1,9 @@
-"""Exact candidates for "the movies closest to this year, rating and genre", for any number of askers.
+"""Exact candidates for the movies closest to a year, rating and genre, for any number of askers.
 
-Without words, a score is a distance on the grid of years and whole ratings, less a bonus for the
-genre. So the best ``depth`` movies are among the ``depth`` nearest in two pools: the movies of the
-wanted genre, and all movies. Counts over square blocks of the grid tell how far an asker has to
-look in a pool, and only the cells within that radius are joined to it.
+Without words, a score is a distance on the grid less a bonus for the genre. So the best ``depth``
+movies are among the ``depth`` nearest in two pools: the movies of the wanted genre, and all movies.
+The movies of a cell score alike, so only its first few in the order of ties are ever needed. An
+asker therefore meets a small multiple of ``depth`` movies, however large the catalog is.
 """
 
 from __future__ import annotations
@@ -11,22 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmfold.functions.numbers import whole_rating
-from filmfold.functions.scoring import GENRE_POINTS, RATING_POINTS, YEAR_POINTS
+from filmfold.functions.scoring import GENRE_POINTS
+from filmfold.operators.grid import CELL, cells_around, on_grid
 from filmfold.operators.substrings import containing
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import Sized, measure, spread
 from filmfold.scale.ranking import Order, first_places, top_per_group
 
-# Grid coordinates are in score points. A block of level n has sides of 2^n points. ORIGIN makes
-# all coordinates positive and below 2^36, so the last level has a single block.
-LEVELS = (2, 4, 5, 6, 7, 8, 10, 16, 36)
-ORIGIN = 1 << 35
-EVERY_MOVIE = ""
-
 WISH = ["wanted_year", "wanted_rating", "wanted_genre", "depth_class"]
-CELL = ["pool", "x", "y"]
-BLOCK = ["pool", "level", "block_x", "block_y"]
+POOL_CELL = ["pool", *CELL]
+# A pool is named after the text that its movies' genres contain.
+EVERY_MOVIE = ""
 
 
 def nearest_candidates(catalog: DataFrame, askers: DataFrame, ties: Order) -> DataFrame:
@@ -36,107 +31,52 @@ def nearest_candidates(catalog: DataFrame, askers: DataFrame, ties: Order) -> Da
     ``ties`` is the total order among movies of equal score. Movies without a year are left out.
     Askers with the same wish and a similar depth share one look at the grid.
     """
-    depth_class = F.pow(2, F.length(F.bin(F.col("depth") - 1))).cast("long")
-    asking = measure(askers.withColumn("depth_class", depth_class), deepest=F.max("depth_class"))
-    deepest = asking.figures["deepest"] or 1
-    wishes = asking.frame.select(*WISH).distinct()
-
-    members = _pool_members(catalog.where(F.col("year").isNotNull()), asking.frame)
-    leaders = top_per_group(members, CELL, ties, deepest)
-    leaders = measure(leaders.withColumnRenamed("rank", "place"))
-    cells = measure(leaders.frame.groupBy(*CELL).agg(F.count("*").alias("n_in_cell")))
-
-    visits = balanced_join(spread(asking), _needed_cells(wishes, cells), WISH)
-    how_many = F.least("n_in_cell", F.col("depth") - F.col("n_better"))
-    found = balanced_join(first_places(visits, how_many, deepest), leaders, [*CELL, "place"])
+    next_power_of_two = F.expr("shiftleft(1L, length(bin(depth - 1)))")
+    asking = measure(askers.withColumn("depth_class", next_power_of_two))
+    members = _pool_members(on_grid(catalog), asking)
+    wishes = spread(asking, *WISH).select(*WISH).distinct()
+    needed = measure(_needed_cells(members, wishes), deepest=F.max(_places_needed("depth_class")))
+    deepest = needed.figures["deepest"] or 1
+
+    leaders = top_per_group(members, POOL_CELL, ties, deepest).withColumnRenamed("rank", "place")
+    visits = balanced_join(spread(asking), needed, WISH)
+    places = first_places(visits, _places_needed("depth"), deepest)
     # A movie of the wanted genre is in both pools, and has its true score in the genre's.
-    in_own_pool = _in_genre_pool() | ~F.col("genres").contains(F.col("wanted_genre"))
-    return found.where(in_own_pool).select(*askers.columns, *catalog.columns, "score")
+    return (
+        balanced_join(places, leaders, [*POOL_CELL, "place"])
+        .where("pool = wanted_genre OR NOT contains(genres, wanted_genre)")
+        .select(*askers.columns, *catalog.columns, "score")
+    )
 
 
-def _pool_members(movies: DataFrame, askers: DataFrame) -> DataFrame:
-    """Each movie with its cell, once for every wanted genre that its genres contain."""
-    pools = askers.select(_pools().alias("pool")).distinct()
+def _pool_members(movies: DataFrame, askers: Sized) -> DataFrame:
+    """Each movie once for every pool that it is in."""
+    pools = askers.derive(askers.frame.select(_pools()).distinct())
     memberships = containing(movies.select("genres").distinct(), "genres", pools, "pool")
-    x, y = _position(F.col("year"), whole_rating())
-    return balanced_join(movies, memberships, "genres").withColumns({"x": x, "y": y})
+    return balanced_join(movies, memberships, "genres")
 
 
-def _needed_cells(wishes: DataFrame, cells: Sized) -> DataFrame:
-    """The cells that can hold a wish's best movies, with the number that beat them in their pool."""
-    in_blocks = cells.derive(_in_blocks(cells.frame, "x", "y"), growth=2 * len(LEVELS))
-    around = (
-        _search_radii(wishes, in_blocks)
-        .withColumn("block_x", F.explode(_blocks_in_reach("wish_x")))
-        .withColumn("block_y", F.explode(_blocks_in_reach("wish_y")))
-    )
-    distance = F.abs(F.col("x") - F.col("wish_x")) + F.abs(F.col("y") - F.col("wish_y"))
+def _needed_cells(members: DataFrame, wishes: DataFrame) -> DataFrame:
+    """The cells that can hold a wish's best movies, with how many beat them in their pool."""
+    in_pools = wishes.select("*", _pools(), F.expr("depth_class AS depth"), F.expr("0 AS slack"))
     by_score = Window.partitionBy(*WISH, "pool").orderBy("score")
     n_better = F.sum("n_in_cell").over(by_score.rangeBetween(Window.unboundedPreceding, -1))
-    enough = F.sum("n_in_cell").over(by_score) >= F.col("depth_class")
+    enough = F.sum("n_in_cell").over(by_score) >= F.col("depth")
     # Once either pool has enough movies, no worse score in the other can matter.
-    cutoff = F.min(F.when(F.col("enough"), F.col("score"))).over(Window.partitionBy(*WISH))
+    cutoff = F.expr("min(if(enough, score, NULL))").over(Window.partitionBy(*WISH))
     return (
-        balanced_join(around, in_blocks, BLOCK)
-        .where(distance <= F.col("radius"))
-        .withColumn("score", distance + GENRE_POINTS * _in_genre_pool().cast("long"))
-        .select(*WISH, *CELL, "n_in_cell", "score")
-        .repartition(*WISH)
+        cells_around(members, in_pools, on=["pool"])
+        .withColumn("score", F.expr(f"distance + if(pool = wanted_genre, {GENRE_POINTS}, 0)"))
         .withColumns({"n_better": F.coalesce(n_better, F.lit(0)), "enough": enough})
-        .withColumn("cutoff", F.coalesce(cutoff, "score"))
-        .where(F.col("score") <= F.col("cutoff"))
-        .drop("enough", "cutoff")
+        .withColumn("cutoff", cutoff)
+        .where("cutoff IS NULL OR score <= cutoff")
+        .select(*WISH, *POOL_CELL, "n_in_cell", "n_better", "score")
     )
 
 
-def _search_radii(wishes: DataFrame, in_blocks: Sized) -> DataFrame:
-    """Per wish and pool, a radius that covers enough movies, or the whole pool if it has fewer.
-
-    It reaches the far corner of the smallest block around the wish that has enough.
-    """
-    blocks = in_blocks.frame.groupBy(*BLOCK).agg(
-        F.sum("n_in_cell").alias("n_in_block"),
-        *(F.min(axis).alias(f"low_{axis}") for axis in "xy"),
-        *(F.max(axis).alias(f"high_{axis}") for axis in "xy"),
-    )
-
-    def reach(axis: str) -> Column:
-        own = F.col(f"wish_{axis}")
-        return F.greatest(own - F.col(f"low_{axis}"), F.col(f"high_{axis}") - own)
-
-    x, y = _position(F.col("wanted_year"), F.col("wanted_rating"))
-    placed = wishes.withColumns({"wish_x": x, "wish_y": y}).withColumn("pool", _pools())
-    own_blocks = _in_blocks(placed, "wish_x", "wish_y")
-    # Blocks nest, so the smallest level also has the smallest radius.
-    return (
-        balanced_join(own_blocks, in_blocks.derive(blocks, growth=2), BLOCK)
-        .where((F.col("n_in_block") >= F.col("depth_class")) | (F.col("level") == LEVELS[-1]))
-        .groupBy(*placed.columns)
-        .agg(F.min("level").alias("level"), F.min(reach("x") + reach("y")).alias("radius"))
-    )
-
-
-def _position(year: Column, rating: Column) -> tuple[Column, Column]:
-    return ORIGIN + YEAR_POINTS * year.cast("long"), ORIGIN + RATING_POINTS * rating.cast("long")
-
-
 def _pools() -> Column:
-    return F.explode(F.array_distinct(F.array("wanted_genre", F.lit(EVERY_MOVIE))))
-
-
-def _in_genre_pool() -> Column:
-    return F.col("pool") == F.col("wanted_genre")
-
-
-def _in_blocks(points: DataFrame, x: str, y: str) -> DataFrame:
-    leveled = points.withColumn("level", F.explode(F.lit([*LEVELS])))
-    return leveled.withColumns({"block_x": _block(F.col(x)), "block_y": _block(F.col(y))})
-
-
-def _blocks_in_reach(coordinate: str) -> Column:
-    centre, radius = F.col(coordinate), F.col("radius")
-    return F.sequence(_block(centre - radius), _block(centre + radius))
+    return F.explode(F.array_distinct(F.array("wanted_genre", F.lit(EVERY_MOVIE)))).alias("pool")
 
 
-def _block(coordinate: Column) -> Column:
-    return F.call_function("shiftright", coordinate, F.col("level"))
+def _places_needed(depth: str) -> Column:
+    return F.expr(f"least(n_in_cell, {depth} - n_better)")

@@ -6,17 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.numbers import whole_rating
-from filmfold.functions.text import folded, has_all_characters, has_all_tokens
-from filmfold.operators.characters import CharacterIndex
+from filmfold.functions.text import contains_all, folded, has_all_characters
+from filmfold.operators import subsets
+from filmfold.operators.characters import containing_characters
 from filmfold.operators.records import RECORD_COLUMNS, distinct_records
-from filmfold.operators.subsets import (
-    CHARS,
-    TITLE,
-    WORDS,
-    TitleMatcher,
-    in_both_modes,
-    token_subsets,
-)
+from filmfold.operators.subsets import CHARS, TITLE, WORDS
 from filmfold.operators.substrings import containing_tokens
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import measure
@@ -37,18 +31,20 @@ def from_movies(movies: DataFrame, *keep: str) -> DataFrame:
 
 def subset_support(catalog: DataFrame, proposals: DataFrame) -> DataFrame:
     """For every subset of each proposal's title tokens, the movies it matches in either mode."""
-    supported = _matcher(catalog).with_support(in_both_modes(token_subsets(proposals)))
+    asked = subsets.in_both_modes(subsets.token_subsets(proposals))
+    supported = subsets.with_support(one_movie_each(catalog), asked)
 
     def support_by(mode: str) -> Column:
         return F.max(F.when(F.col("mode") == mode, F.col("support"))).alias(f"{mode}_support")
 
-    subsets = supported.groupBy("request_id", "mask", "size", "phrase")
-    return subsets.agg(support_by(CHARS), support_by(WORDS))
+    per_subset = supported.groupBy("request_id", "mask", "size", "phrase")
+    return per_subset.agg(support_by(CHARS), support_by(WORDS))
 
 
 def best_subsets(catalog: DataFrame, proposals: DataFrame) -> DataFrame:
     """The tokens of each proposal that the predictor settles on, in either mode."""
-    winners = balanced_join(proposals, _matcher(catalog).best_subsets(proposals), TITLE)
+    per_title = subsets.best_subsets(one_movie_each(catalog), proposals)
+    winners = balanced_join(proposals, per_title, TITLE)
     return winners.select("request_id", "mode", "size", "mask", "phrase", "support")
 
 
@@ -56,11 +52,11 @@ def match_counts(catalog: DataFrame, proposals: DataFrame) -> DataFrame:
     """How many movies share each proposal's characters, its words, its genres, and all three."""
     asked = measure(proposals)
     movies = catalog.select("title", "genres")
-    by_chars = CharacterIndex(movies).matches(asked.frame, TITLE).groupBy("request_id")
+    by_chars = containing_characters(movies, "title", asked.frame, TITLE).groupBy("request_id")
     by_words = containing_tokens(movies, "title", asked, TITLE).groupBy("request_id")
     genre_sizes = movies.groupBy("genres").count()
     by_genres = containing_tokens(genre_sizes, "genres", asked, GENRES).groupBy("request_id")
-    passes_rest = has_all_characters("title", TITLE) & has_all_tokens("genres", GENRES)
+    passes_rest = has_all_characters("title", TITLE) & _has_all_genres()
 
     counted = asked.frame.select("request_id")
     for counts in (
@@ -76,7 +72,7 @@ def direct_rivals(catalog: DataFrame, proposals: DataFrame) -> DataFrame:
     """The distinct records that have all of a proposal's title words and all of its genres."""
     return (
         containing_tokens(catalog.select("movie_id", *RECORD_COLUMNS), "title", proposals, TITLE)
-        .where(has_all_tokens("genres", GENRES))
+        .where(_has_all_genres())
         .groupBy("request_id", *RECORD_COLUMNS)
         .agg(F.min("movie_id").alias("first_movie_id"))
         .select("request_id", "first_movie_id", *RECORD_COLUMNS)
@@ -101,5 +97,10 @@ def genre_baseline(catalog: DataFrame, proposals: DataFrame) -> DataFrame:
     return proposals.select("request_id").join(baselines, "request_id", "left").fillna(0)
 
 
-def _matcher(catalog: DataFrame) -> TitleMatcher:
-    return TitleMatcher(catalog.select("title", F.lit(1).alias("n_movies")))
+def one_movie_each(catalog: DataFrame) -> DataFrame:
+    """Catalog rows weighted for counting support, where a row may stand for several movies."""
+    return catalog.withColumn("n_movies", F.lit(1))
+
+
+def _has_all_genres() -> Column:
+    return contains_all("genres", f"split({GENRES}, ' ')")

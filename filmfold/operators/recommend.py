@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from filmfold.functions import scoring, text
 from filmfold.functions.numbers import parse_integer, parse_truncated
 from filmfold.functions.scoring import WordRule
-from filmfold.operators.nearest import nearest_candidates
-from filmfold.operators.substrings import containing
+from filmfold.operators.grid import CELL, cells_around, on_grid
+from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import checkpoint, measure
 from filmfold.scale.ranking import rank_all, top_per_group
 
@@ -37,14 +37,15 @@ class Wish:
 
 def score_catalog(catalog: DataFrame, wish: Wish) -> DataFrame:
     """Every movie that has a year, with the four terms of its score and their sum."""
-    terms = _terms(
-        F.lit(int(wish.year)),
-        F.lit(int(wish.rating)),
-        text.folded(F.lit(wish.genre)),
-        scoring.scoring_words(text.words(text.folded(F.lit(wish.words))), wish.rule),
-    )
-    scored = catalog.where(F.col("year").isNotNull()).withColumns(terms)
-    return scored.withColumn("score", sum(F.col(name) for name in terms))
+    words = scoring.scoring_words(text.words(text.folded(F.lit(wish.words))), wish.rule)
+    terms = {
+        "year_term": scoring.year_term(F.lit(int(wish.year))),
+        "rating_term": scoring.rating_term(F.lit(int(wish.rating))),
+        "genre_term": scoring.genre_term(text.folded(F.lit(wish.genre))),
+        "keyword_term": scoring.keyword_term("words"),
+    }
+    scored = catalog.where("year IS NOT NULL").withColumn("words", words).withColumns(terms)
+    return scored.withColumn("score", sum(F.col(name) for name in terms)).drop("words")
 
 
 def rank_catalog(catalog: DataFrame, wish: Wish) -> DataFrame:
@@ -85,32 +86,43 @@ def recommend_batch(
 ) -> DataFrame:
     """The ``k`` best catalog rows, with ``rank`` and ``score``, for each usable checked request.
 
-    A movie is among a request's best either because its title has one of the words, or because it
-    would be among them without any words. Both kinds are found by equi-joins.
+    Bonuses only lower a score, so the distance of a request's ``k``-th nearest movie is a ``bar``
+    that its best ``k`` all meet. A request is joined only to the cells of the grid from which its
+    bonuses can reach that bar, and only movies that do reach it are ranked.
     """
-    usable = requests.where(F.col("problem").isNull() & (F.col("k") > 0)).select(
-        "request_id",
-        F.col("year").alias("wanted_year"),
-        F.col("rating").alias("wanted_rating"),
-        F.col("genre").alias("wanted_genre"),
-        scoring.scoring_words(F.col("words"), rule).alias("words"),
-        F.col("k").alias("depth"),
+    askers = (
+        requests.where("problem IS NULL AND k > 0")
+        .withColumn("words", scoring.scoring_words(F.col("words"), rule))
+        .selectExpr(
+            "request_id",
+            "year AS wanted_year",
+            "rating AS wanted_rating",
+            "genre AS wanted_genre",
+            "words",
+            "k AS depth",
+            f"-({scoring.GENRE_POINTS}L + {scoring.WORD_POINTS}L * size(words)) AS slack",
+        )
+    )
+    movies = on_grid(catalog)
+    # Long requests are answered apart, so that one of them does not slow all the others down.
+    is_long = F.expr(f"depth > {SHORT_LIST} OR size(words) > {text.FEW_PIECES}")
+    reachable = measure(
+        _cells_in_reach(movies, askers),
+        usual_depth=F.max(F.when(~is_long, F.col("depth"))),
+        usual_words=F.max(F.when(~is_long, F.size("words"))),
+        long_depth=F.max(F.when(is_long, F.col("depth"))),
     )
-    askers = measure(usable, deepest=F.max("depth"))
-    movies = catalog.where(F.col("year").isNotNull())
 
-    # A title with several of the words is kept for the first of them only.
-    first_word = F.get(scoring.words_in_title(F.col("words")), 0)
-    wanted_words = askers.frame.withColumn("word", F.explode(F.array_distinct("words")))
-    with_words = containing(movies, "title", wanted_words, "word").where(F.col("word") == first_word)
-    without_words = nearest_candidates(movies, askers.frame, ["movie_id"]).where(first_word.isNull())
+    def best(which: Column, k: int, most_words: int | None) -> DataFrame:
+        cells = reachable.derive(reachable.frame.where(which))
+        candidates = _reaching_the_bar(balanced_join(movies, cells, CELL), most_words)
+        return top_per_group(candidates, ["request_id"], BEST_FIRST, k)
 
-    terms = _terms(*map(F.col, ("wanted_year", "wanted_rating", "wanted_genre", "words")))
-    columns = ["request_id", "depth", *catalog.columns, "score"]
-    candidates = with_words.withColumn("score", sum(terms.values())).select(*columns)
-    candidates = candidates.unionByName(without_words.select(*columns))
-    ranked = _best_per_request(candidates, askers.figures["deepest"] or 1)
-    return ranked.select("request_id", "rank", *catalog.columns, "score")
+    most = reachable.figures
+    ranked = best(~is_long, most["usual_depth"] or 1, most["usual_words"])
+    if most["long_depth"]:
+        ranked = ranked.unionByName(best(is_long, most["long_depth"], None))
+    return ranked.where("rank <= depth").select("request_id", "rank", *catalog.columns, "score")
 
 
 def recommend_best(catalog: DataFrame, forms: DataFrame) -> DataFrame:
@@ -140,21 +152,26 @@ def compare_word_rules(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _best_per_request(candidates: DataFrame, deepest: int) -> DataFrame:
-    """Rank long lists apart, so that one of them does not make the short ones shuffle more rows."""
-    short = F.col("depth") <= SHORT_LIST
-    key = ["request_id"]
-    ranked = top_per_group(candidates.where(short), key, BEST_FIRST, min(deepest, SHORT_LIST))
-    if deepest > SHORT_LIST:
-        long_lists = top_per_group(candidates.where(~short), key, BEST_FIRST, deepest)
-        ranked = ranked.unionByName(long_lists)
-    return ranked.where(F.col("rank") <= F.col("depth"))
+def _cells_in_reach(movies: DataFrame, askers: DataFrame) -> DataFrame:
+    """Each asker with its ``bar`` and the cells whose movies could meet it."""
+    own = Window.partitionBy("request_id")
+    n_as_near = F.sum("n_in_cell").over(own.orderBy("distance"))
+    at_depth = F.expr("min(if(n_as_near >= depth, distance, NULL))").over(own)
+    return (
+        cells_around(movies, askers)
+        .withColumn("n_as_near", n_as_near)
+        .withColumn("bar", F.coalesce(at_depth, F.max("distance").over(own)))
+        .where("distance - slack <= bar")
+        .select("request_id", "wanted_genre", "words", "depth", *CELL, "distance", "bar")
+    )
 
 
-def _terms(year: Column, rating: Column, genre: Column, words: Column) -> dict[str, Column]:
-    return {
-        "year_term": scoring.year_term(year),
-        "rating_term": scoring.rating_term(rating),
-        "genre_term": scoring.genre_term(genre),
-        "keyword_term": scoring.keyword_term(words),
-    }
+def _reaching_the_bar(pairs: DataFrame, most_words: int | None) -> DataFrame:
+    """Score pairs of movie and asker. Titles are searched only where all words would be enough."""
+    wordless = F.col("distance") + scoring.genre_term(F.col("wanted_genre"))
+    return (
+        pairs.where(wordless + scoring.WORD_POINTS * F.size("words") <= F.col("bar"))
+        .withColumn("score", wordless + scoring.keyword_term("words", most_words))
+        .where("score <= bar")
+        .drop("wanted_genre", "words", "distance", "bar")
+    )

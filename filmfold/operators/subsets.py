@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmfold.functions.text import distinct_characters, distinct_tokens, tokens
-from filmfold.operators.characters import CharacterIndex
+from filmfold.operators.characters import containing_characters
 from filmfold.operators.substrings import containing_tokens
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import checkpoint, measure
+from filmfold.scale.materialize import measure, spread
 
 CHARS, WORDS = "chars", "words"
 # A title of n tokens has 2^n - 1 subsets, so longer titles are rejected rather than shortened.
 MAX_TOKENS = 12
 # Up to this many subsets in all, counting every one is quicker than first finding which matter.
-FEW_SUBSETS = 20_000
+FEW_SUBSETS = 7_500
 
 TITLE = "proposed_title"
 
@@ -57,7 +57,8 @@ def pick_best(supported: DataFrame) -> DataFrame:
     contest = Window.partitionBy(TITLE, "mode")
     order = contest.orderBy(F.desc("support"), F.desc("mask"))
     return (
-        supported.withColumn("best_size", F.max(_size_if_supported_prefix()).over(contest))
+        supported.repartition(TITLE)
+        .withColumn("best_size", F.max(_size_if_supported_prefix()).over(contest))
         .where(F.col("size") == F.col("best_size"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") == 1)
@@ -65,78 +66,76 @@ def pick_best(supported: DataFrame) -> DataFrame:
     )
 
 
-class TitleMatcher:
-    """Matches proposed titles with prepared ``rows`` that have a ``title`` and weigh ``n_movies``."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self.characters = CharacterIndex(rows)
-        self._titles = rows.select("title", "n_movies")
-
-    def with_support(self, subsets: DataFrame) -> DataFrame:
-        """Add the ``support`` of each row's ``phrase`` in its ``mode``.
-
-        Phrases with the same set of characters, or of tokens, are looked up once.
-        """
-        by_chars = F.col("mode") == CHARS
-        characters = F.array_join(F.sort_array(distinct_characters("phrase")), "")
-        words = F.array_join(F.sort_array(distinct_tokens("phrase")), " ")
-        probed = subsets.withColumn("probe", F.when(by_chars, characters).otherwise(words))
-        probes = measure(probed.select("mode", "probe").distinct())
-
-        word_probes = probes.derive(probes.frame.where(~by_chars))
-        word_matches = containing_tokens(self._titles, "title", word_probes, "probe")
-        char_matches = self.characters.matches(probes.frame.where(by_chars), "probe")
-        supports = (
-            word_matches.unionByName(char_matches.select(*word_matches.columns))
-            .groupBy("mode", "probe")
-            .agg(F.sum("n_movies").alias("support"))
-        )
-        joined = balanced_join(probed, supports, ["mode", "probe"], "left")
-        return joined.select(*subsets.columns, F.coalesce("support", F.lit(0)).alias("support"))
-
-    def best_subsets(self, proposals: DataFrame) -> DataFrame:
-        """The winner of ``pick_best`` for each distinct title that is not too long, per mode."""
-        titles = measure(
-            proposals.where(~too_long()).select(TITLE).distinct(),
-            n_subsets=F.sum(_leading_mask(_n_tokens())),
-        )
-        contests = in_both_modes(titles.frame)
-        if (titles.figures["n_subsets"] or 0) <= FEW_SUBSETS:
-            return pick_best(self.with_support(token_subsets(contests)))
-        of_best_size = F.filter(_all_masks(), lambda mask: F.bit_count(mask) == F.col("best_size"))
-        return pick_best(self.with_support(token_subsets(self._best_sizes(contests), of_best_size)))
-
-    def all_or_first(self, proposals: DataFrame) -> DataFrame:
-        """For each distinct title and mode, the whole title or its first token as ``phrase``.
-
-        The whole title wins if any token has more support than the first, or if the first two have
-        support together. That takes one lookup per token, so no title is too long.
-        """
-        pieces, first = tokens(TITLE), F.substring_index(TITLE, " ", 1)
-        first_two = F.substring_index(TITLE, " ", 2)
-        contests = in_both_modes(checkpoint(proposals.select(TITLE).distinct()))
-        phrases = contests.withColumn("phrase", F.explode(F.array_union(pieces, F.array(first_two))))
-
-        def support_of(condition: Column) -> Column:
-            return F.max(F.when(condition, F.col("support")).otherwise(0))
-
-        is_pair = F.col("phrase").contains(" ")
-        outdone = support_of(~is_pair) > support_of(F.col("phrase") == first)
-        return (
-            self.with_support(phrases)
-            .groupBy(TITLE, "mode")
-            .agg((outdone | (support_of(is_pair) > 0)).alias("whole"))
-            .withColumn("phrase", F.when(F.col("whole"), F.col(TITLE)).otherwise(first))
-            .drop("whole")
-        )
-
-    def _best_sizes(self, contests: DataFrame) -> DataFrame:
-        """The winning size per title and mode. It needs only the prefixes of two or more tokens."""
-        prefixes = F.transform(F.sequence(F.lit(2), _n_tokens()), _leading_mask)
-        supported = self.with_support(token_subsets(contests.where(_n_tokens() > 1), prefixes))
-        sizes = supported.select(TITLE, "mode", _size_if_supported_prefix().alias("size"))
-        sizes = sizes.unionByName(contests.withColumn("size", F.lit(1)))
-        return checkpoint(sizes.groupBy(TITLE, "mode").agg(F.max("size").alias("best_size")))
+def with_support(movies: DataFrame, subsets: DataFrame) -> DataFrame:
+    """Add the ``support`` of each subset's ``phrase`` in its ``mode``.
+
+    ``movies`` are prepared rows with a ``title``, each standing for ``n_movies``. Phrases with the
+    same set of characters, or of tokens, are looked up once.
+    """
+    by_chars = F.col("mode") == CHARS
+    characters = F.array_join(F.sort_array(distinct_characters("phrase")), "")
+    words = F.array_join(F.sort_array(distinct_tokens("phrase")), " ")
+    probed = measure(subsets.withColumn("probe", F.when(by_chars, characters).otherwise(words)))
+    probes = probed.frame.select("mode", "probe").distinct()
+
+    titles = movies.select("title", "n_movies")
+    word_probes = probed.derive(probes.where(~by_chars))
+    word_matches = containing_tokens(titles, "title", word_probes, "probe", MAX_TOKENS)
+    char_matches = containing_characters(titles, "title", probes.where(by_chars), "probe")
+    supports = (
+        word_matches.unionByName(char_matches)
+        .groupBy("mode", "probe")
+        .agg(F.sum("n_movies").alias("support"))
+    )
+    joined = balanced_join(probed.frame, probed.derive(supports), ["mode", "probe"], "left")
+    return joined.select(*subsets.columns, F.coalesce("support", F.lit(0)).alias("support"))
+
+
+def best_subsets(movies: DataFrame, proposals: DataFrame) -> DataFrame:
+    """The winner of ``pick_best`` for each distinct title that is not too long, per mode."""
+    titles = measure(
+        proposals.where(~too_long()).select(TITLE).distinct(),
+        n_subsets=F.sum(_leading_mask(_n_tokens())),
+    )
+    contests = in_both_modes(spread(titles))
+    if (titles.figures["n_subsets"] or 0) <= FEW_SUBSETS:
+        return pick_best(with_support(movies, token_subsets(contests)))
+    of_best_size = F.filter(_all_masks(), lambda mask: F.bit_count(mask) == F.col("best_size"))
+    contenders = token_subsets(_best_sizes(movies, contests), of_best_size)
+    return pick_best(with_support(movies, contenders))
+
+
+def all_or_first(movies: DataFrame, proposals: DataFrame) -> DataFrame:
+    """For each distinct title and mode, the whole title or its first token as ``phrase``.
+
+    The whole title wins if any token has more support than the first, or if the first two have
+    support together. That takes one lookup per token, so no title is too long.
+    """
+    first, first_two = F.substring_index(TITLE, " ", 1), F.substring_index(TITLE, " ", 2)
+    contests = in_both_modes(proposals.select(TITLE).distinct())
+    asked = F.explode(F.array_union(tokens(TITLE), F.array(first_two)))
+
+    def support_of(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("support")).otherwise(0))
+
+    is_pair = F.col("phrase").contains(" ")
+    outdone = support_of(~is_pair) > support_of(F.col("phrase") == first)
+    return (
+        with_support(movies, contests.withColumn("phrase", asked))
+        .groupBy(TITLE, "mode")
+        .agg((outdone | (support_of(is_pair) > 0)).alias("whole"))
+        .withColumn("phrase", F.when(F.col("whole"), F.col(TITLE)).otherwise(first))
+        .drop("whole")
+    )
+
+
+def _best_sizes(movies: DataFrame, contests: DataFrame) -> DataFrame:
+    """The winning size per title and mode. It needs only the prefixes of two or more tokens."""
+    masks = F.transform(F.sequence(F.lit(2), _n_tokens()), _leading_mask)
+    prefixes = with_support(movies, token_subsets(contests.where(_n_tokens() > 1), masks))
+    sizes = prefixes.select(TITLE, "mode", _size_if_supported_prefix().alias("size"))
+    sizes = sizes.unionByName(contests.withColumn("size", F.lit(1)))
+    return spread(measure(sizes.groupBy(TITLE, "mode").agg(F.max("size").alias("best_size"))))
 
 
 def _n_tokens() -> Column:

@@ -1,4 +1,8 @@
-"""Substring matching between two tables, by equi-joins instead of testing every pair."""
+"""Substring matching between two tables, by equi-joins instead of testing every pair.
+
+Texts are cut as UTF-8 bytes, which gives the same matches as cutting characters but takes constant
+time per piece. Pieces are joined by their hash, and every match is confirmed on the text itself.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmfold.functions.text import has_all_tokens, tokens
+from filmfold.functions.text import contains_all, tokens
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import Sized, measure
+from filmfold.scale.materialize import Sized, sized
 
-# A needle is filed under its first 1, 4 or 8 characters, the most that it has.
+# A needle is filed under its first 1, 4 or 8 bytes, the most that it has.
 HEAD_WIDTHS = (1, 4, 8)
+# With no more phrases than this, it does no harm if many are looked up by the same token.
+FEW_PHRASES = 15_000
 
 
 def containing(rows: DataFrame, text: str, needles: DataFrame | Sized, needle: str) -> DataFrame:
@@ -22,80 +28,83 @@ def containing(rows: DataFrame, text: str, needles: DataFrame | Sized, needle: s
     there, and a second looks up the text's pieces of those lengths. The work grows with the two
     inputs and the matches, not with the product of the inputs. Neither column may be null.
     """
-    sized = needles if isinstance(needles, Sized) else measure(needles)
-    width = F.greatest(F.lit(0), *(F.when(F.length(needle) >= n, n) for n in HEAD_WIDTHS))
-    lengths = sized.frame.groupBy(F.left(needle, width).alias("head")).agg(_lengths(needle))
-
-    # Width 0 finds the empty needle, which needs looking for at one place only.
-    widths = F.when(F.col("start") == 1, F.lit([0, *HEAD_WIDTHS])).otherwise(F.lit([*HEAD_WIDTHS]))
-    heads = (
-        _places(rows, text)
-        .withColumn("width", F.explode(widths))
-        .where(F.col("width") <= F.col("room"))
-        .select(*rows.columns, "start", "room", F.substr(text, "start", "width").alias("head"))
-    )
-    promising = balanced_join(heads, sized.derive(lengths, growth=2), "head")
-    return _confirm(promising, rows.columns, text, sized, needle, on=[])
+    needles = sized(needles)
+    # Width 0 is that of the empty needle, which needs looking for at one place only.
+    widths, with_zero = f"array{HEAD_WIDTHS}", f"array{(0, *HEAD_WIDTHS)}"
+    width = f"array_max(filter({with_zero}, width -> width <= octet_length({needle})))"
+    head = F.expr(f"xxhash64(substr(binary({needle}), 1, {width})) AS head")
+    lengths = needles.frame.groupBy(head).agg(_lengths(needle))
+
+    heads = _pieces(_places(rows, text), f"if(start = 0, {with_zero}, {widths})", "head")
+    promising = balanced_join(heads, needles.derive(lengths, growth=2), "head")
+    return _confirm(promising.drop("head", "width"), text, needles, needle, on=[])
 
 
 def containing_per_key(
-    rows: DataFrame, text: str, needles: DataFrame, needle: str, on: Sequence[str]
+    rows: DataFrame, text: str, needles: DataFrame | Sized, needle: str, on: Sequence[str]
 ) -> DataFrame:
     """Like ``containing``, but only between rows that are also equal in the columns ``on``."""
-    sized = measure(needles)
-    lengths = sized.frame.groupBy(*on).agg(_lengths(needle))
-    promising = _places(balanced_join(rows, sized.derive(lengths, growth=2), on), text)
-    return _confirm(promising, rows.columns, text, sized, needle, on)
+    needles = sized(needles)
+    lengths = needles.frame.groupBy(*on).agg(_lengths(needle))
+    promising = _places(balanced_join(rows, needles.derive(lengths, growth=2), on), text)
+    return _confirm(promising, text, needles, needle, on)
 
 
 def containing_tokens(
-    rows: DataFrame, text: str, phrases: DataFrame | Sized, phrase: str
+    rows: DataFrame, text: str, phrases: DataFrame | Sized, phrase: str, at_most: int | None = None
 ) -> DataFrame:
-    """Pair each row with every distinct row of ``phrases`` whose tokens its ``text`` all contains.
+    """Pair each row with those of the distinct ``phrases`` whose tokens its ``text`` all contains.
 
-    A phrase is looked up by the token that it shares with the fewest other phrases, so a text with
-    a common word does not meet every phrase that has this word.
+    A phrase is looked up by one token: its longest, or, among many phrases, the one that it shares
+    with the fewest. A text with a common word then does not meet every phrase that has this word.
+    ``at_most`` bounds the number of tokens in a phrase, if that is known.
     """
-    sized = phrases if isinstance(phrases, Sized) else measure(phrases)
-    uses = sized.frame.withColumn("token", F.explode(F.array_distinct(tokens(phrase))))
-    sharing = uses.groupBy("token").agg(F.count("*").alias("n_phrases"))
-    cost = F.struct(F.col("token") == "", "n_phrases", -F.length("token"), "token")
-    anchored = (
-        balanced_join(uses, sharing, "token")
-        .groupBy(*sized.frame.columns)
-        .agg(F.min_by("token", cost).alias("anchor"))
-    )
+    phrases = sized(phrases)
+    split = phrases.frame.withColumn("tokens", F.array_distinct(tokens(phrase)))
+    if phrases.n_rows <= FEW_PHRASES:
+        longest = "reduce(tokens, '', (best, next) -> if(length(next) > length(best), next, best))"
+        anchored = phrases.derive(split.withColumn("anchor", F.expr(longest)), growth=4)
+    else:
+        anchored = sized(_with_rarest_token(split))
     candidates = containing(rows, text, anchored, "anchor")
-    return candidates.where(has_all_tokens(text, phrase)).drop("anchor")
+    return candidates.where(contains_all(text, "tokens", at_most)).drop("anchor", "tokens")
+
+
+def _with_rarest_token(phrases: DataFrame) -> DataFrame:
+    uses = phrases.withColumn("token", F.explode("tokens"))
+    sharing = uses.groupBy("token").agg(F.count("*").alias("n_phrases"))
+    rarest = F.expr("min_by(token, struct(token = '', n_phrases, -length(token), token)) AS anchor")
+    return balanced_join(uses, sharing, "token").groupBy(*phrases.columns).agg(rarest)
 
 
 def _lengths(needle: str) -> Column:
-    return F.collect_set(F.length(needle)).alias("lengths")
+    return F.expr(f"collect_set(octet_length({needle})) AS lengths")
 
 
 def _places(rows: DataFrame, text: str) -> DataFrame:
-    """A row per place in the text, with the number of characters from there to its end."""
+    """A row for each offset into the text. An empty text has the offset 0."""
+    offsets = f"sequence(0, greatest(octet_length({text}) - 1, 0))"
+    encoded = rows.selectExpr("*", f"binary({text}) AS bytes")
+    return encoded.selectExpr("*", f"explode({offsets}) AS start")
+
+
+def _pieces(places: DataFrame, widths: str, name: str) -> DataFrame:
+    """At each place, the hashed piece of every ``width`` for which the text has room."""
     return (
-        rows.withColumn("room", F.length(text))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest("room", F.lit(1)))))
-        .withColumn("room", F.col("room") - F.col("start") + 1)
+        places.selectExpr("*", f"explode({widths}) AS width")
+        .where("start + width <= length(bytes)")
+        .selectExpr("*", f"xxhash64(substr(bytes, start + 1, width)) AS {name}")
     )
 
 
 def _confirm(
-    places: DataFrame,
-    columns: Sequence[str],
-    text: str,
-    needles: Sized,
-    needle: str,
-    on: Sequence[str],
+    places: DataFrame, text: str, needles: Sized, needle: str, on: Sequence[str]
 ) -> DataFrame:
-    # Keeping a piece only at its first occurrence reports each pair once, without a shuffle.
-    pieces = (
-        places.withColumn("length", F.explode("lengths"))
-        .where(F.col("length") <= F.col("room"))
-        .withColumn(needle, F.substr(text, "start", "length"))
-        .where(F.instr(text, F.col(needle)) == F.col("start"))
-        .select(*columns, needle)
+    hashed = needles.frame.selectExpr("*", f"xxhash64(binary({needle})) AS piece")
+    # Keeping a piece only if it is the needle's first occurrence reports each pair once.
+    first = f"octet_length(substring_index({text}, {needle}, 1))"
+    return (
+        balanced_join(_pieces(places, "lengths", "piece"), needles.derive(hashed), [*on, "piece"])
+        .where(f"{first} = start AND {first} + octet_length({needle}) = start + width")
+        .drop("bytes", "start", "lengths", "width", "piece")
     )
-    return balanced_join(pieces, needles, [*on, needle])

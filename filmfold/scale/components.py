@@ -25,8 +25,8 @@ def connected_components(links: DataFrame) -> Sized:
     for earlier in reversed(passes):
         later = final.derive(final.frame.toDF("leader", "final"))
         followed = balanced_join(earlier.frame, later, "leader", "left")
-        final = measure(followed.select("node", F.coalesce("final", "leader").alias("leader")))
-    return final.derive(final.frame.toDF("node", "component"))
+        final = earlier.derive(followed.select("node", F.coalesce("final", "leader")))
+    return measure(final.frame.toDF("node", "component"))
 
 
 def _undirected(links: DataFrame) -> DataFrame:

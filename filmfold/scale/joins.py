@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.scale.limits import rows_per_task, shuffle_partitions
-from filmfold.scale.materialize import Sized, measure
+from filmfold.scale.materialize import Sized, measure, sized
 
 # Only the heaviest keys are split. Any other has less than 1/MAX_HOT_KEYS of the work, and is
 # joined whole.
@@ -28,14 +28,16 @@ def balanced_join(
     lanes that different tasks take. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    sized = table if isinstance(table, Sized) else measure(table)
-    if sized.broadcastable:
-        return rows.join(F.broadcast(sized.frame), keys, how)
-    lanes = _hot_key_lanes(rows, sized.frame, keys, split_table=how == "inner")
+    table = sized(table)
+    if table.derived and not table.broadcastable:
+        table = measure(table.frame)
+    if table.broadcastable:
+        return rows.join(F.broadcast(table.frame), keys, how)
+    lanes = _hot_key_lanes(rows, table.frame, keys, split_table=how == "inner")
     if lanes.n_rows == 0:
-        return rows.join(sized.frame.hint("merge"), keys, how)
+        return rows.join(table.frame.hint("merge"), keys, how)
     left = _in_lanes(rows, lanes.frame, keys, own="row_lane", other="table_lane")
-    right = _in_lanes(sized.frame, lanes.frame, keys, own="table_lane", other="row_lane")
+    right = _in_lanes(table.frame, lanes.frame, keys, own="table_lane", other="row_lane")
     return _join_lanes(left, right.hint("merge"), keys, how)
 
 

@@ -15,16 +15,21 @@ from filmfold.sources.folders import new_folder, shared_folder
 
 FIELD_BYTES = 8
 BYTES_PER_BUSY_CORE = 8 << 20
+ROWS_WORTH_A_SHUFFLE = 3_000
 
 
 @dataclass(frozen=True)
 class Sized:
-    """A DataFrame with known upper bounds on its rows and their uncompressed bytes."""
+    """A DataFrame with its number of rows and their uncompressed bytes.
+
+    A measured frame is stored. A derived one is still a lazy plan, and its figures are bounds.
+    """
 
     frame: DataFrame
     n_rows: int
     n_bytes: int
     figures: Mapping[str, Any] = field(default_factory=dict)
+    derived: bool = False
 
     @property
     def broadcastable(self) -> bool:
@@ -33,7 +38,7 @@ class Sized:
 
     def derive(self, frame: DataFrame, growth: int = 1) -> Sized:
         """Bound a frame that is computed from this one and at most ``growth`` times as large."""
-        return Sized(frame, self.n_rows * growth, self.n_bytes * growth)
+        return Sized(frame, self.n_rows * growth, self.n_bytes * growth, derived=True)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -48,6 +53,11 @@ def measure(frame: DataFrame, **figures: Column) -> Sized:
     return _sized(checkpoint(observed), observation)
 
 
+def sized(frame: DataFrame | Sized) -> Sized:
+    """Measure a frame unless its size is known."""
+    return frame if isinstance(frame, Sized) else measure(frame)
+
+
 def measure_as_table(frame: DataFrame) -> Sized:
     """Like ``measure``, but kept as Parquet.
 
@@ -61,14 +71,14 @@ def measure_as_table(frame: DataFrame) -> Sized:
     return _sized(spark.read.schema(frame.schema).parquet(folder), observation)
 
 
-def spread(rows: Sized) -> DataFrame:
+def spread(rows: Sized, *keys: str) -> DataFrame:
     """Rows that are about to be multiplied, in enough partitions to keep every core busy.
 
     Spark packs small data into few partitions. Large data needs no help and is not shuffled.
     """
     cores = rows.frame.sparkSession.sparkContext.defaultParallelism
-    small = rows.n_bytes < cores * BYTES_PER_BUSY_CORE
-    return rows.frame.repartition(cores) if small else rows.frame
+    small = rows.n_rows > ROWS_WORTH_A_SHUFFLE and rows.n_bytes < cores * BYTES_PER_BUSY_CORE
+    return rows.frame.repartition(cores, *keys) if small else rows.frame
 
 
 def once(value: Column) -> Column:
