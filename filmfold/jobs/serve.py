@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from filmfold.jobs.ingest import CATALOG_TABLE, store_catalog
 from filmfold.operators import predict, proposals, recommend, results, search
 from filmfold.operators.catalog import prepare_catalog
+from filmfold.scale.overlap import side_by_side
 from filmfold.sources.inputs import read_input
 from filmfold.sources.tables import Table
 
@@ -41,21 +42,20 @@ def serve(
     if not stored.exists():
         store_catalog(spark, movies_path, ratings_path, output)
     catalog = prepare_catalog(stored.read())
-    receipts = [
-        _serve_kind(kind, catalog, read_input(spark, requests_dir, f"{kind.name}_requests"), output)
-        for kind in (
-            _Kind("search", search.search_batch, _sum_up_searches),
-            _Kind("recommend", _answer_recommendations, _sum_up_recommendations),
-            _Kind("predict", _answer_predictions, _sum_up_predictions),
-        )
-    ]
-    return reduce(DataFrame.unionByName, receipts)
-
-
-def _serve_kind(kind: _Kind, catalog: DataFrame, requests: DataFrame, output: str) -> DataFrame:
-    answers = Table(catalog.sparkSession, f"{output}/{kind.name}_answers")
-    receipts = Table(catalog.sparkSession, f"{output}/{kind.name}_receipts")
-    waiting = _not_in(receipts, requests)
+    kinds = (
+        _Kind("search", search.search_batch, _sum_up_searches),
+        _Kind("recommend", _answer_recommendations, _sum_up_recommendations),
+        _Kind("predict", _answer_predictions, _sum_up_predictions),
+    )
+    steps = (partial(_serve_kind, kind, catalog, requests_dir, output) for kind in kinds)
+    return reduce(DataFrame.unionByName, side_by_side(spark, *steps))
+
+
+def _serve_kind(kind: _Kind, catalog: DataFrame, requests_dir: str, output: str) -> DataFrame:
+    spark = catalog.sparkSession
+    answers = Table(spark, f"{output}/{kind.name}_answers")
+    receipts = Table(spark, f"{output}/{kind.name}_receipts")
+    waiting = _not_in(receipts, read_input(spark, requests_dir, f"{kind.name}_requests"))
     if receipts.exists() and waiting.isEmpty():
         return receipts.read()
 

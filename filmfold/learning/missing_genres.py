@@ -15,8 +15,6 @@ from filmfold.scale.materialize import measure
 WORD_PATTERN = r"(?U)\w+"
 # A word's own labels count as much as the overall shares once this many titles have it.
 PRIOR_TITLES = 40
-# Naive Bayes overrates correlated words; less than 1 tempers it.
-WORD_WEIGHT = 1.0
 
 
 def guess_genres(training: DataFrame, movies: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def guess_genres(training: DataFrame, movies: DataFrame) -> DataFrame:
     share = F.col("n_titles") / labels.figures["n_examples"]
 
     seen = _with_words(examples).groupBy("word", "genre").count()
-    gain = WORD_WEIGHT * F.log1p(F.col("count") / (PRIOR_TITLES * share))
+    gain = F.log1p(F.col("count") / (PRIOR_TITLES * share))
     model = balanced_join(seen, labels, "genre").select("word", "genre", gain.alias("gain"))
 
     titles = movies.select("title").distinct()

@@ -19,8 +19,9 @@ from filmfold.scale.materialize import measure, spread
 CHARS, WORDS = "chars", "words"
 # A title of n tokens has 2^n - 1 subsets, so longer titles are rejected rather than shortened.
 MAX_TOKENS = 12
-# Up to this many subsets in all, counting every one is quicker than first finding which matter.
-FEW_SUBSETS = 7_500
+# Up to this product of subsets and movies, counting every subset in one pass is quicker than
+# first finding which size matters.
+ONE_PASS_WORK = 200_000_000
 
 TITLE = "proposed_title"
 
@@ -98,7 +99,7 @@ def best_subsets(movies: DataFrame, proposals: DataFrame) -> DataFrame:
         n_subsets=F.sum(_leading_mask(_n_tokens())),
     )
     contests = in_both_modes(spread(titles))
-    if (titles.figures["n_subsets"] or 0) <= FEW_SUBSETS:
+    if (titles.figures["n_subsets"] or 0) * movies.count() <= ONE_PASS_WORK:
         return pick_best(with_support(movies, token_subsets(contests)))
     of_best_size = F.filter(_all_masks(), lambda mask: F.bit_count(mask) == F.col("best_size"))
     contenders = token_subsets(_best_sizes(movies, contests), of_best_size)

@@ -1,7 +1,7 @@
 """Substring matching between two tables, by equi-joins instead of testing every pair.
 
 Texts are cut as UTF-8 bytes, which gives the same matches as cutting characters but takes constant
-time per piece. Pieces are joined by their hash, and every match is confirmed on the text itself.
+time per piece. Pieces are joined by their hash, and every match is confirmed on the bytes themselves.
 """
 
 from __future__ import annotations
@@ -32,12 +32,12 @@ def containing(rows: DataFrame, text: str, needles: DataFrame | Sized, needle: s
     # Width 0 is that of the empty needle, which needs looking for at one place only.
     widths, with_zero = f"array{HEAD_WIDTHS}", f"array{(0, *HEAD_WIDTHS)}"
     width = f"array_max(filter({with_zero}, width -> width <= octet_length({needle})))"
-    head = F.expr(f"xxhash64(substr(binary({needle}), 1, {width})) AS head")
+    head = F.expr(f"xxhash64(substr(binary({needle}), 1, {width})) AS hashed")
     lengths = needles.frame.groupBy(head).agg(_lengths(needle))
 
-    heads = _pieces(_places(rows, text), f"if(start = 0, {with_zero}, {widths})", "head")
-    promising = balanced_join(heads, needles.derive(lengths, growth=2), "head")
-    return _confirm(promising.drop("head", "width"), text, needles, needle, on=[])
+    heads = _pieces(_places(rows, text), f"if(start = 0, {with_zero}, {widths})")
+    promising = balanced_join(heads, needles.derive(lengths, growth=2), "hashed")
+    return _confirm(promising.drop("width", "piece", "hashed"), needles, needle, on=[])
 
 
 def containing_per_key(
@@ -47,7 +47,7 @@ def containing_per_key(
     needles = sized(needles)
     lengths = needles.frame.groupBy(*on).agg(_lengths(needle))
     promising = _places(balanced_join(rows, needles.derive(lengths, growth=2), on), text)
-    return _confirm(promising, text, needles, needle, on)
+    return _confirm(promising, needles, needle, on)
 
 
 def containing_tokens(
@@ -88,23 +88,24 @@ def _places(rows: DataFrame, text: str) -> DataFrame:
     return encoded.selectExpr("*", f"explode({offsets}) AS start")
 
 
-def _pieces(places: DataFrame, widths: str, name: str) -> DataFrame:
-    """At each place, the hashed piece of every ``width`` for which the text has room."""
+def _pieces(places: DataFrame, widths: str) -> DataFrame:
+    """At each place, the ``piece`` of every ``width`` that the text has room for, and its hash."""
     return (
         places.selectExpr("*", f"explode({widths}) AS width")
         .where("start + width <= length(bytes)")
-        .selectExpr("*", f"xxhash64(substr(bytes, start + 1, width)) AS {name}")
+        .selectExpr("*", "substr(bytes, start + 1, width) AS piece")
+        .selectExpr("*", "xxhash64(piece) AS hashed")
     )
 
 
-def _confirm(
-    places: DataFrame, text: str, needles: Sized, needle: str, on: Sequence[str]
-) -> DataFrame:
-    hashed = needles.frame.selectExpr("*", f"xxhash64(binary({needle})) AS piece")
-    # Keeping a piece only if it is the needle's first occurrence reports each pair once.
-    first = f"octet_length(substring_index({text}, {needle}, 1))"
+def _confirm(places: DataFrame, needles: Sized, needle: str, on: Sequence[str]) -> DataFrame:
+    # Keeping only a piece's first occurrence in the text reports each pair once, without a shuffle.
+    is_first = "start = 0 OR NOT contains(substr(bytes, 1, start + width - 1), piece)"
+    pieces = _pieces(places, "lengths").where(is_first).drop("bytes", "start", "lengths", "width")
+    hashed = needles.frame.selectExpr("*", f"xxhash64(binary({needle})) AS hashed")
+    # A plain equality would become part of the join key, and a single integer key is much faster.
     return (
-        balanced_join(_pieces(places, "lengths", "piece"), needles.derive(hashed), [*on, "piece"])
-        .where(f"{first} = start AND {first} + octet_length({needle}) = start + width")
-        .drop("bytes", "start", "lengths", "width", "piece")
+        balanced_join(pieces, needles.derive(hashed), [*on, "hashed"])
+        .where(f"string(piece) >= {needle} AND string(piece) <= {needle}")
+        .drop("piece", "hashed")
     )
