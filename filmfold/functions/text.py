@@ -1,4 +1,4 @@
-"""Text rules. Nothing is trimmed or normalized, and "contains" is always a literal substring test."""
+"""Text rules. Nothing is trimmed or normalized, and "contains" is a literal substring test."""
 
 from __future__ import annotations
 
@@ -30,6 +30,11 @@ def distinct_tokens(text: Column | str) -> Column:
     return F.array_distinct(F.array_remove(tokens(text), ""))
 
 
+def plain_words(text: Column | str) -> Column:
+    """The distinct runs of letters and digits, without any punctuation."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?U)\w+"), 0))
+
+
 def distinct_characters(text: Column | str) -> Column:
     """The distinct code points of a text."""
     return F.array_distinct(F.array_remove(F.split(text, ""), ""))

@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmfold.functions.text import genre_labels
+from filmfold.functions.text import genre_labels, plain_words
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import measure
 
-WORD_PATTERN = r"(?U)\w+"
 # A word's own labels count as much as the overall shares once this many titles have it.
 PRIOR_TITLES = 40
 
@@ -53,5 +52,4 @@ def hit_rate(guessed: DataFrame) -> DataFrame:
 
 
 def _with_words(titles: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.regexp_extract_all("title", F.lit(WORD_PATTERN), 0))
-    return titles.withColumn("word", F.explode(words))
+    return titles.withColumn("word", F.explode(plain_words("title")))

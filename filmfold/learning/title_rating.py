@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmfold.functions.text import distinct_tokens, genre_labels
+from filmfold.functions.text import genre_labels, plain_words
 from filmfold.learning.holdout import on_rating_scale, rmse
 
 VOCABULARY_SIZE = 1 << 17
-MIN_MOVIES_PER_TERM = 5
+MIN_MOVIES_PER_TERM = 3
 # The penalty weighs as much as this many movies on which a term has no effect.
-PRIOR_MOVIES = 10
+PRIOR_MOVIES = 5
 MIDDLE_RATING = 5.5
 
 
 def fit(training: DataFrame) -> PipelineModel:
     """Fit the model to prepared catalog rows. Without any, it predicts the middle of the scale."""
-    n_movies = training.count()
+    n_movies, newest = training.agg(F.count("*"), F.max_by(_decade(), "year")).first()
     if n_movies == 0:
         constant = f"SELECT *, {MIDDLE_RATING}D AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
@@ -38,9 +38,10 @@ def fit(training: DataFrame) -> PipelineModel:
         maxIter=25,
         tol=1e-4,
     )
+    # The newest decade gets no term, so that later ones, which have none either, are rated like it.
     # A mean of few votes says less, and one stray vote must not drag the whole fit along.
     examples = _with_terms(training).select(
-        "terms",
+        F.array_remove("terms", newest).alias("terms"),
         on_rating_scale(F.col("avg_rating")).alias("label"),
         (F.col("rating_count") / (F.col("rating_count") + 2)).alias("weight"),
     )
@@ -63,10 +64,13 @@ def errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def _decade() -> Column:
+    return F.format_string("decade %s", F.floor(F.col("year") / 10))
+
+
 def _with_terms(movies: DataFrame) -> DataFrame:
     # No title word has a space, so none can be taken for one of the other terms. The term that all
     # movies have keeps the vocabulary from being empty.
     labels = F.transform(genre_labels("genres"), lambda label: F.concat(F.lit("genre "), label))
-    decade = F.format_string("decade %s", F.floor(F.col("year") / 10))
-    terms = F.concat(distinct_tokens("title"), labels, F.array(decade, F.lit("any movie")))
+    terms = F.concat(plain_words("title"), labels, F.array(_decade(), F.lit("any movie")))
     return movies.withColumn("terms", terms)

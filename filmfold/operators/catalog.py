@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filmfold.functions.numbers import whole_rating
 from filmfold.operators.parsing import MOVIE_COLUMNS, RATINGS, check_rating_lines
+from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import checkpoint, measure, spread
 
 CATALOG_COLUMNS = (*MOVIE_COLUMNS, "rating_count", "avg_rating")
@@ -75,7 +76,7 @@ def unique_movies(movies: DataFrame) -> DataFrame:
 
 def rated_movies(movies: DataFrame, totals: DataFrame) -> DataFrame:
     """The listings that have at least one vote."""
-    return movies.join(totals, "movie_id", "left_semi")
+    return balanced_join(movies, totals.select("movie_id"), "movie_id", "left_semi")
 
 
 def known_ratings(totals: DataFrame, movies: DataFrame) -> DataFrame:

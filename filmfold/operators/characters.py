@@ -23,11 +23,12 @@ def containing_characters(rows: DataFrame, text: str, phrases: DataFrame, phrase
     """
     rarity = f"transform(characters, item -> struct(instr('{RARE_TO_COMMON}', item), item))"
     stem = ("rarest", "second", "third")
+    parts = (f"substr(characters, {n + 1}, 1) AS {name}" for n, name in enumerate(stem))
     codes = (f"shiftleft({_code(name)}, {CODE_POINT_BITS * n})" for n, name in enumerate(stem))
     probes = measure(
         phrases.withColumn("characters", distinct_characters(phrase))
         .withColumn("characters", F.expr(f"array_join(sort_array({rarity}).item, '')"))
-        .selectExpr("*", *(f"substr(characters, {n}, 1) AS {name}" for n, name in enumerate(stem, 1)))
+        .selectExpr("*", *parts)
         .selectExpr("*", f"{' + '.join(codes)} AS stem", "substr(characters, 4) AS after_stem")
     )
     stems = probes.frame.selectExpr(f"{_code('rarest')} AS anchor", "second", "third", "stem")

@@ -1,13 +1,10 @@
-"""Movies that the same people like: exact counts of shared fans, and the bundles they form."""
+"""Movies that the same people like, by exact counts of their shared fans."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmfold.operators.parsing import SEPARATOR
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import Sized, checkpoint, measure, spread
 from filmfold.scale.ranking import top_per_group
@@ -68,49 +65,6 @@ def shared_fans(likes: DataFrame, min_shared: int) -> DataFrame:
     return named.select("movie_id", "other_id", "n_both", "n_likers", "other_likers")
 
 
-def frequent_liked_sets(
-    likes: DataFrame, largest: int = 4, min_users: int = 5, one_in: int = 2000
-) -> DataFrame:
-    """The sets of 2 to ``largest`` movies that ``min_users``, and one user in ``one_in``, all like.
-
-    Sets grow one movie at a time, and only by movies that already extend their shorter beginning
-    often enough (Zaki, 2000). A user's basket holds only movies of frequent pairs, of which there
-    are at most ``one_in`` times the mean number of likes per user, at any scale.
-    """
-    likes = checkpoint(likes)
-    n_users = likes.select("user_id").distinct().count()
-    needed = max(min_users, math.ceil(n_users / one_in))
-    found = measure(
-        shared_fans(likes, needed).select(
-            F.array(F.least("movie_id", "other_id")).alias("beginning"),
-            F.greatest("movie_id", "other_id").alias("last"),
-            F.col("n_both").alias("n_users"),
-        )
-    )
-    members = F.array_append("beginning", F.col("last"))
-    paired = found.derive(found.frame.select(F.explode(members).alias("movie_id")).distinct())
-    holders = (
-        balanced_join(likes, paired, "movie_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_list("movie_id").alias("rest"))
-        .select(F.explode("rest").alias("first"), "rest")
-        .select(F.array("first").alias("beginning"), "rest")
-    )
-    frequent = found.frame
-    for _ in range(2, largest):
-        holders = _extend(spread(measure(holders)), found)
-        longer = holders.select("beginning", F.explode("rest").alias("last"))
-        counted = longer.groupBy("beginning", "last").agg(F.count("*").alias("n_users"))
-        found = measure(counted.where(F.col("n_users") >= needed))
-        frequent = frequent.unionByName(found.frame)
-    return frequent.select(
-        F.array_join(members, SEPARATOR).alias("movie_ids"),
-        F.size(members).alias("size"),
-        "n_users",
-        F.try_divide("n_users", F.lit(n_users)).alias("support"),
-    )
-
-
 def _set_aside(busy_fans: DataFrame, most: int) -> DataFrame:
     """Per movie, a ``bar`` of activity that at most ``most`` of its fans exceed, and those fans."""
     busiest = top_per_group(busy_fans, ["movie"], [F.desc("activity"), "user_id"], most + 1)
@@ -142,17 +96,3 @@ def _count_pairs(fans: Sized, aside: Sized) -> DataFrame:
         .groupBy("movie", "other")
         .agg(F.count("*").alias("n_paired"))
     )
-
-
-def _extend(holders: DataFrame, frequent: Sized) -> DataFrame:
-    """Move each frequent next movie from a basket's ``rest`` to its ``beginning``."""
-    nexts = frequent.frame.groupBy("beginning").agg(F.collect_list("last").alias("nexts"))
-    return (
-        balanced_join(holders.where(F.size("rest") > 1), frequent.derive(nexts), "beginning")
-        .select("beginning", F.sort_array(F.array_intersect("nexts", "rest")).alias("rest"))
-        .select("beginning", "rest", F.posexplode("rest").alias("index", "next"))
-        .select(
-            F.array_append("beginning", F.col("next")).alias("beginning"),
-            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-        )
-    )

@@ -27,7 +27,7 @@ def check_movie_lines(lines: DataFrame) -> DataFrame:
     the year text "Redux)" and no year.
     """
     name = F.get("fields", 1)
-    in_parenthesis = F.get(F.split(name, r"\(", 3), 1)
+    in_parenthesis = F.substring_index(F.substring_index(name, "(", 2), "(", -1)
     fault = F.when(~name.contains("("), "no_parenthesis")
     return (
         lines.withColumn("fields", once(F.split("raw_line", SEPARATOR, 4)))

@@ -9,7 +9,7 @@ from filmfold.functions.numbers import whole_rating
 from filmfold.functions.text import contains_all, folded, has_all_characters
 from filmfold.operators import subsets
 from filmfold.operators.characters import containing_characters
-from filmfold.operators.records import RECORD_COLUMNS, distinct_records
+from filmfold.operators.records import RECORD_COLUMNS, distinct_records, narrow
 from filmfold.operators.subsets import CHARS, TITLE, WORDS
 from filmfold.operators.substrings import containing_tokens
 from filmfold.scale.joins import balanced_join
@@ -20,7 +20,8 @@ GENRES = "proposed_genres"
 
 def from_requests(requests: DataFrame) -> DataFrame:
     """The proposals in prediction forms, whose genres are separated by spaces."""
-    return requests.select("request_id", folded("title").alias(TITLE), folded("genres").alias(GENRES))
+    title, genres = folded("title").alias(TITLE), folded("genres").alias(GENRES)
+    return requests.select("request_id", title, genres)
 
 
 def from_movies(movies: DataFrame, *keep: str) -> DataFrame:
@@ -56,7 +57,7 @@ def match_counts(catalog: DataFrame, proposals: DataFrame) -> DataFrame:
     by_words = containing_tokens(movies, "title", asked, TITLE).groupBy("request_id")
     genre_sizes = movies.groupBy("genres").count()
     by_genres = containing_tokens(genre_sizes, "genres", asked, GENRES).groupBy("request_id")
-    passes_rest = has_all_characters("title", TITLE) & _has_all_genres()
+    passes_rest = has_all_characters("title", TITLE) & _has_all_tokens("genres", GENRES)
 
     counted = asked.frame.select("request_id")
     for counts in (
@@ -72,13 +73,26 @@ def direct_rivals(catalog: DataFrame, proposals: DataFrame) -> DataFrame:
     """The distinct records that have all of a proposal's title words and all of its genres."""
     return (
         containing_tokens(catalog.select("movie_id", *RECORD_COLUMNS), "title", proposals, TITLE)
-        .where(_has_all_genres())
+        .where(_has_all_tokens("genres", GENRES))
         .groupBy("request_id", *RECORD_COLUMNS)
         .agg(F.min("movie_id").alias("first_movie_id"))
         .select("request_id", "first_movie_id", *RECORD_COLUMNS)
     )
 
 
+def closest_records(catalog: DataFrame, title: str, genres: str) -> DataFrame:
+    """The records with all of one title's characters, narrowed by its words and then its genres.
+
+    Unlike a prediction, this matches the whole title rather than its best subset.
+    """
+    asked = catalog.withColumns({TITLE: folded(F.lit(title)), GENRES: folded(F.lit(genres))})
+    return narrow(
+        asked.where(has_all_characters("title", TITLE)),
+        asked.where(_has_all_tokens("title", TITLE)),
+        asked.where(_has_all_tokens("genres", GENRES)),
+    )
+
+
 def genre_baseline(catalog: DataFrame, proposals: DataFrame) -> DataFrame:
     """The mean truncated rating of the records with all of a proposal's genres; 0 without any."""
     per_genres = (
@@ -102,5 +116,5 @@ def one_movie_each(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("n_movies", F.lit(1))
 
 
-def _has_all_genres() -> Column:
-    return contains_all("genres", f"split({GENRES}, ' ')")
+def _has_all_tokens(text: str, phrase: str) -> Column:
+    return contains_all(text, f"split({phrase}, ' ')")

@@ -54,7 +54,7 @@ def rank_catalog(catalog: DataFrame, wish: Wish) -> DataFrame:
 
 
 def recommend(catalog: DataFrame, wish: Wish, k: int) -> DataFrame:
-    """The ``k`` best movies with their ``rank``: all if there are fewer, none if ``k`` is below 1."""
+    """The ``k`` best movies with their ``rank``: all if there are fewer, none if ``k`` < 1."""
     if k > SHORT_LIST:
         return rank_catalog(catalog, wish).where(F.col("rank") <= k)
     best = score_catalog(catalog, wish).orderBy(*BEST_FIRST).limit(max(k, 0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.limits import rows_per_task, shuffle_partitions
-from filmfold.scale.materialize import Sized, checkpoint, measure
+from filmfold.scale.materialize import Sized, checkpoint, measure, spread
 
 # A pair with similarity 0.6 agrees in a band about once in nine, so under 1% of them are missed.
 BANDS = 48
@@ -33,12 +33,12 @@ def similar_voters(voted: DataFrame, threshold: float = 0.6, min_movies: int = 1
 
     with_itself = owners.frame.select("set_a", "set_a", "size", F.lit(1.0))
     close = _similarities(_candidates(contents, threshold), contents).union(with_itself)
-    close = checkpoint(close.where(F.col("similarity") >= threshold))
+    close = close.where(F.col("similarity") >= threshold)
 
     members = balanced_join(users.frame, sets, ["size", "fingerprint"]).select("set_a", "user_id")
     for side in "ab":
         named = users.derive(members.toDF(f"set_{side}", side))
-        close = balanced_join(close, named, f"set_{side}")
+        close = balanced_join(spread(measure(close)), named, f"set_{side}")
     return close.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("user_a"),
         F.greatest("a", "b").alias("user_b"),

@@ -7,10 +7,18 @@ of movies that it matches. Its mask has one bit per token, the first token's bei
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmfold.functions.text import distinct_characters, distinct_tokens, tokens
+from filmfold.functions.text import (
+    distinct_characters,
+    distinct_tokens,
+    folded,
+    has_all_characters,
+    tokens,
+)
 from filmfold.operators.characters import containing_characters
 from filmfold.operators.substrings import containing_tokens
 from filmfold.scale.joins import balanced_join
@@ -32,7 +40,7 @@ def too_long() -> Column:
 
 
 def token_subsets(titles: DataFrame, masks: Column | None = None) -> DataFrame:
-    """A row with ``mask``, ``size`` and ``phrase`` for each non-empty subset, or each of ``masks``."""
+    """A row with ``mask``, ``size`` and ``phrase`` for each of ``masks``, or else every subset."""
     chosen = F.filter(
         tokens(TITLE), lambda _, index: F.getbit("mask", F.col("n_tokens") - 1 - index) == 1
     )
@@ -106,6 +114,34 @@ def best_subsets(movies: DataFrame, proposals: DataFrame) -> DataFrame:
     return pick_best(with_support(movies, contenders))
 
 
+def best_phrases(catalog: DataFrame, title: str) -> dict[str, str]:
+    """The phrase that ``pick_best`` chooses per mode for one title, from one scan and no join.
+
+    The movies are counted by the tokens that they match, which leaves at most 2^(n+1) rows per mode
+    whatever the size of the catalog.
+    """
+    last_first = [folded(F.lit(token)) for token in reversed(title.split(" "))]
+
+    def pattern(mode: str, has: Callable[[str, Column], Column], joinable: Column) -> Column:
+        bits = (has("title", token).cast("int") * 2**bit for bit, token in enumerate(last_first))
+        return F.struct(F.lit(mode), sum(bits), joinable)
+
+    by_chars = pattern(CHARS, has_all_characters, F.col("title").contains(" "))
+    by_words = pattern(WORDS, F.contains, F.lit(True))
+    matched = "held & mask = mask AND (joinable OR bit_count(mask) = 1)"
+    supports = (
+        catalog.select(F.inline(F.array(by_chars, by_words)).alias("mode", "held", "joinable"))
+        .groupBy("mode", "held", "joinable")
+        .agg(F.count("*").alias("n_movies"))
+        .selectExpr("*", f"explode(sequence(1, {2 ** len(last_first) - 1})) AS mask")
+        .groupBy(folded(F.lit(title)).alias(TITLE), "mode", "mask")
+        .agg(F.expr(f"sum(if({matched}, n_movies, 0)) AS support"))
+    )
+    winners = pick_best(token_subsets(supports, F.array("mask"))).select("mode", "phrase")
+    # One row per mode. An empty catalog has no winners, and any phrase finds nothing in it.
+    return {CHARS: "", WORDS: "", **dict(winners.collect())}
+
+
 def all_or_first(movies: DataFrame, proposals: DataFrame) -> DataFrame:
     """For each distinct title and mode, the whole title or its first token as ``phrase``.
 

@@ -1,7 +1,7 @@
 """Substring matching between two tables, by equi-joins instead of testing every pair.
 
 Texts are cut as UTF-8 bytes, which gives the same matches as cutting characters but takes constant
-time per piece. Pieces are joined by their hash, and every match is confirmed on the bytes themselves.
+time per piece. Pieces are joined by their hash, and every match is confirmed on the bytes.
 """
 
 from __future__ import annotations

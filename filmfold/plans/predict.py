@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmfold.jobs.reports import report
-from filmfold.operators import predict, proposals, results
+from filmfold.operators import predict, proposals, records, results
 from filmfold.operators.catalog import unique_movies
 from filmfold.operators.predict import SubsetRule
 from filmfold.plans import inputs
@@ -85,6 +85,18 @@ def intersect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposals.direct_rivals(*_prepared_catalog_and_proposals(spark, data_dir))
 
 
+def narrow_with_fallback(
+    spark: SparkSession, data_dir: str, title: str = "old night", genres: str = "drama"
+) -> DataFrame:
+    """List the records closest to one whole title by characters, then words, then genres."""
+    return proposals.closest_records(inputs.prepared_catalog(spark, data_dir), title, genres)
+
+
+def mean_truncated_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict for a movie of which nothing is known: the mean truncated rating of all records."""
+    return records.mean_whole_rating(records.distinct_records(inputs.catalog(spark, data_dir)))
+
+
 def genre_baseline_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each proposal's rating from its genres alone, as a yardstick for its title."""
     return proposals.genre_baseline(*_catalog_and_proposals(spark, data_dir))

@@ -11,6 +11,11 @@ from filmfold.sources.inputs import read_input
 from filmfold.sources.tables import publish
 
 
+def search_title(spark: SparkSession, data_dir: str, text: str = "night") -> DataFrame:
+    """List the catalog rows whose title contains a text."""
+    return search.search(inputs.catalog(spark, data_dir), text)
+
+
 def search_report(
     spark: SparkSession, data_dir: str, output: str | None = None, text: str = "OLD"
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmfold.operators import co_likes, vote_graph, vote_trends
+from filmfold.operators import co_likes, liked_sets, vote_graph, vote_trends
 from filmfold.operators.similar_voters import similar_voters
 from filmfold.operators.votes import likes, voted_movies
 from filmfold.plans import inputs
@@ -27,7 +27,7 @@ def co_liked_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_liked_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the bundles of two to four movies that many users like together."""
-    return co_likes.frequent_liked_sets(likes(inputs.current_votes(spark, data_dir)))
+    return liked_sets.frequent_liked_sets(likes(inputs.current_votes(spark, data_dir)))
 
 
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

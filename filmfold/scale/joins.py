@@ -71,14 +71,16 @@ def repeated_join(
 def _hot_key_lanes(rows: DataFrame, table: DataFrame, keys: list[str], split_table: bool) -> Sized:
     """For each key that would overload a task, the number of lanes to cut either side into.
 
-    Frequencies are estimated from a sample, which decides only where rows go.
+    Keys are known by their hash, null included, and their frequencies are estimated from a sample.
+    Both decide only where rows go.
     """
     budget = rows_per_task(rows.sparkSession)
     side = math.sqrt(budget)
     fraction = min(1.0, SAMPLED_ROWS_PER_LANE / side)
 
     def sampled(frame: DataFrame, is_row: bool) -> DataFrame:
-        return frame.select(*keys, F.lit(is_row).alias("is_row")).sample(fraction, seed=1)
+        hashed = frame.select(F.xxhash64(*keys).alias("key_hash"), F.lit(is_row).alias("is_row"))
+        return hashed.sample(fraction, seed=1)
 
     def estimate(condition: Column) -> Column:
         return F.greatest(F.count_if(condition) / fraction, F.lit(1.0))
@@ -92,7 +94,7 @@ def _hot_key_lanes(rows: DataFrame, table: DataFrame, keys: list[str], split_tab
     return measure(
         sampled(rows, True)
         .unionByName(sampled(table, False))
-        .groupBy(*keys)
+        .groupBy("key_hash")
         .agg(
             work.alias("work"),
             lanes(work / budget / table_lanes).alias("row_lanes"),
@@ -110,12 +112,14 @@ def _in_lanes(
 ) -> DataFrame:
     """Put each row in one lane of its own side, and copy it to every lane of the other side.
 
-    The lane follows from the row's content, so a task that is run again chooses the same one.
+    The lane follows from the row's content, and from its partition so that copies are parted too.
+    A task that is run again chooses the same lanes.
     """
     own_lanes, other_lanes = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
-    return frame.join(F.broadcast(lanes), keys, "left").select(
+    hashed = frame.withColumn("key_hash", F.xxhash64(*keys))
+    return hashed.join(F.broadcast(lanes), "key_hash", "left").select(
         *frame.columns,
-        F.pmod(F.xxhash64(*frame.columns), own_lanes).cast("int").alias(own),
+        F.pmod(F.hash(*frame.columns, F.spark_partition_id()), own_lanes).alias(own),
         F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(other),
     )
 

@@ -48,8 +48,8 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
     starts = [1]
     for number in range(max(sizes, default=0)):
         starts.append(starts[-1] + sizes.get(number, 0))
-    start = F.get(F.lit(starts).cast("array<bigint>"), F.col("range").cast("int"))
-    return placed.select(*rows.columns, (start + F.col("place") % (1 << ROW_BITS)).alias("rank"))
+    rank = f"array({', '.join(map(str, starts))})[int(range)] + place % {1 << ROW_BITS}"
+    return placed.select(*rows.columns, F.expr(rank).alias("rank"))
 
 
 def first_places(rows: DataFrame, how_many: Column, at_most: int) -> DataFrame:

@@ -57,7 +57,7 @@ class Table:
         return self._load([self._write(rows, ALL, label, **options)])
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add ``rows`` unless ``label`` was added before; return the rows stored under the label."""
+        """Add ``rows`` unless ``label`` was added before; return the rows stored under it."""
         earlier = [write for write in self._complete() if (write.kind, write.label) == (ADD, label)]
         return self._load(earlier or [self._write(rows, ADD, label)])
 

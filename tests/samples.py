@@ -133,7 +133,8 @@ def _votes(draw: random.Random, movie_ids: list[str]) -> list[tuple]:
     votes = []
     for number, movie_id in enumerate(movie_ids):
         cast = _moment(draw)
-        vote = [number, _user(draw), movie_id, draw.randint(5, 11), cast, cast + draw.choice(delays)]
+        user, rating = _user(draw), draw.randint(5, 11)
+        vote = [number, user, movie_id, rating, cast, cast + draw.choice(delays)]
         if draw.random() < 0.04:
             vote[draw.randint(2, 4)] = None
         votes.append(tuple(vote))

@@ -51,7 +51,8 @@ def test_top_searches_of_the_log(spark, data_dir):
 
 
 def test_top_searches_with_more_texts_than_counters(spark):
-    counts = {"hot": 30_000, "just in": 190, "too rare": 85} | dict.fromkeys(map(str, range(60_000)), 1)
+    counts = {"hot": 30_000, "just in": 190, "too rare": 85}
+    counts |= dict.fromkeys(map(str, range(60_000)), 1)
     texts = [text for text, count in counts.items() for _ in range(count)]
     random.Random(1).shuffle(texts)
     searches = [(number, START, None, text.upper()) for number, text in enumerate(texts)]
@@ -72,13 +73,15 @@ def check_top_searches(estimates, counts):
 @pytest.mark.usefixtures("either_layout")
 def test_similar_voters(spark):
     # Pairs exactly at the threshold, then copies, and one user who votes on nearly everything.
-    sets = [{0, *range(20 * n + shift, 20 * n + shift + 11)} for n in range(1, 150) for shift in (0, 3)]
+    starts = [start + shift for start in range(20, 3000, 20) for shift in (0, 3)]
+    sets = [{0, *range(start, start + 11)} for start in starts]
     sets += [sets[0]] * 5 + [set(range(9))] * 2 + [set(range(3000))]
     exact = {
         (a, b, len(own & other), len(own & other) / len(own | other))
         for a, own in enumerate(sets)
         for b, other in enumerate(sets)
-        if a < b and min(len(own), len(other)) >= 10 and 5 * len(own & other) >= 3 * len(own | other)
+        if a < b and min(len(own), len(other)) >= 10
+        if 5 * len(own & other) >= 3 * len(own | other)
     }
     voted = [(user, str(movie)) for user, own in enumerate(sets) for movie in own]
     found = rows(similar_voters(frame(spark, voted, "user_id BIGINT, movie_id STRING")))

@@ -53,7 +53,8 @@ def test_votes_count_once_however_they_are_merged(spark, small_dir, output):
 def test_a_late_older_edit_undoes_nothing(spark, small_dir, output):
     later = START + timedelta(days=1)
     newer = [(1, later, "delete", "01"), (2, later, "upsert", "02::New (2001)::Drama")]
-    older = [(3, START, "upsert", MOVIE_LINES[0]), (4, START, "delete", "02"), (5, later, "?", "03")]
+    older = [(3, START, "upsert", MOVIE_LINES[0]), (4, START, "delete", "02")]
+    older.append((5, later, "?", "03"))
     stored = EditedMovies(spark, output)
     stored.load(inputs.movies(spark, small_dir))
     for edits, label in ((newer, "newer"), (older, "older"), (older, "older")):
@@ -79,6 +80,7 @@ def test_serving_again_answers_only_the_new_requests(spark, tmp_path, output):
     for count in (2, 3):
         data_dir = write_inputs(tmp_path / f"day{count}", search_requests=requests[:count], **files)
         receipts = serve_requests(spark, data_dir, output)
-    assert rows(receipts, "request_id", "status") == [(1, "answered"), (2, "empty"), (3, "answered")]
+    statuses = rows(receipts, "request_id", "status")
+    assert statuses == [(1, "answered"), (2, "empty"), (3, "answered")]
     answers = Table(spark, f"{output}/search_answers").read()
     assert rows(answers, "request_id", "movie_id") == [(1, "04"), (3, "05")]

@@ -94,7 +94,8 @@ def test_next_movies(spark, sample_dir, output):
     assert len({movie for listed in lists.values() for movie in listed}) >= 100
 
     popular = [movie for movie, _ in Counter(vote[1] for vote in training).most_common()]
-    plain = sum(movie in [m for m in popular if m not in own[user]][:10] for user, movie, _ in held_out)
+    unseen = {user: [movie for movie in popular if movie not in seen] for user, seen in own.items()}
+    plain = sum(movie in unseen[user][:10] for user, movie, _ in held_out)
     hits = sum(movie in lists[user] for user, movie, _ in held_out)
     assert hits > plain
     assert stored_report(spark, output, "next_movies").hit_rate == hits / len(held_out)
@@ -118,7 +119,8 @@ def test_taste_segments(spark, sample_dir, output):
         if movie in labels:
             movies[user].append([name in labels[movie] for name in names])
     users = rows(learned.learned_taste_segments(spark, sample_dir, output))
-    assert [row[:2] for row in users] == [(u, len(own)) for u, own in movies.items() if len(own) >= 5]
+    active = [(user, len(own)) for user, own in movies.items() if len(own) >= 5]
+    assert [row[:2] for row in users] == active
 
     vectors = np.array([np.mean(movies[user], axis=0) for user, _, _ in users])
     segments = np.array([segment for _, _, segment in users])

@@ -62,5 +62,6 @@ def test_edit_distance_in_crowded_and_sparse_buckets(spark, limit):
 
     lefts, rights = texts() | {"x" + "long " * 20}, texts() | {"long " * 20}
     pairs = ((left, right, edit_distance(left, right)) for left in lefts for right in rights)
-    near = within_edits(frame(spark, lefts, "a STRING"), "a", frame(spark, rights, "b STRING"), "b", limit)
+    typed, known = frame(spark, lefts, "a STRING"), frame(spark, rights, "b STRING")
+    near = within_edits(typed, "a", known, "b", limit)
     assert rows(near, "a", "b", "distance") == sorted(pair for pair in pairs if pair[2] <= limit)

@@ -30,7 +30,8 @@ def test_one_prediction(catalog, title, genres, expected):
 
 @pytest.mark.parametrize(("rule", "column"), list(zip(SubsetRule, (2, 3), strict=True)))
 def test_a_batch_of_predictions(spark, catalog, rule, column):
-    forms = frame(spark, [(n, START, *case[:2]) for n, case in enumerate(CASES)], "predict_requests")
+    typed = [(number, START, *case[:2]) for number, case in enumerate(CASES)]
+    forms = frame(spark, typed, "predict_requests")
     predictions = predict.predict_batch(catalog, proposals.from_requests(forms), rule)
     expected = [(number, case[column]) for number, case in enumerate(CASES)]
     assert rows(predictions, "request_id", "formatted") == expected

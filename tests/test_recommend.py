@@ -42,13 +42,12 @@ def test_a_short_list_does_not_sort_the_catalog(catalog):
 def test_candidates_hold_the_best_movies_and_few_others(spark):
     draw = random.Random(3)
     genres = ["drama", "music", "musical|drama", "war"]
-    movies = [
-        (f"{n:04d}", draw.choice([2000, draw.randint(1900, 2020)]), draw.choice(genres), n % 10 + 0.5)
-        for n in range(3000)
-    ]
+    years = [draw.choice([2000, draw.randint(1900, 2020)]) for _ in range(3000)]
+    movies = [(f"{n:04d}", year, draw.choice(genres), n % 10 + 0.5) for n, year in enumerate(years)]
     movies += [("far", -999_999_999, "rare", 2147483647.0), ("low", 2000, "rare", -2147483648.0)]
+    genres += ["", "rare"]
     askers = [
-        (n, draw.randint(1880, 2040), draw.randint(-1, 11), draw.choice([*genres, "", "rare"]), n + 1)
+        (n, draw.randint(1880, 2040), draw.randint(-1, 11), draw.choice(genres), n + 1)
         for n in range(40)
     ]
     wanted = "wanted_year INT, wanted_rating INT, wanted_genre STRING"

@@ -31,7 +31,7 @@ def test_a_batch_finds_what_single_searches_do(spark, catalog):
 
 def test_a_report_replaces_the_one_before(spark, catalog, output):
     def written():
-        return [row.value for row in Table(spark, f"{output}/search_report", "text").read().collect()]
+        return [line for (line,) in rows(Table(spark, f"{output}/search_report", "text").read())]
 
     lines = ["Title: thing", "Year: 2005", "Genre(s): sci-fi", "Rating (1-10): 4.0"]
     report = write_search_report(catalog, "HIN", output)
