@@ -28,9 +28,13 @@ class LiveCatalog:
     def add(self, listings: DataFrame, totals: DataFrame, label: str) -> None:
         """Add vote totals once, and upsert the catalog rows of the movies that they change."""
         added = measure(totals)
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return balanced_join(rows, added, "movie_id", "left_semi")
+
         self._totals.upsert(added.frame, label)
-        sums = self._totals.read(lambda rows: balanced_join(rows, added, "movie_id", "left_semi"))
-        self._catalog.upsert(join_totals(listings, sums, *self._extra), label)
+        movies = join_totals(changed(listings), self._totals.read(changed), *self._extra)
+        self._catalog.upsert(movies, label)
 
     def read(self) -> DataFrame:
         """The current catalog."""

@@ -32,15 +32,18 @@ def unseen(rows: DataFrame, key: str, *tables: Table) -> DataFrame:
     return balanced_join(batch.frame, batch.derive(repeated), key, "left_anti")
 
 
-def admit(table: Table, rows: DataFrame, key: str, label: str) -> DataFrame:
-    """Append the unseen rows with their ``batch`` label, and return them as stored."""
-    return table.append(unseen(rows, key, table).withColumn("batch", F.lit(label)), label)
+def admit(table: Table, rows: DataFrame, key: str, time: str, label: str) -> DataFrame:
+    """Append the unseen rows with the ``day`` of their ``time`` and their ``batch`` label.
 
+    They are returned as stored, so a batch that is run again sees the same rows as new.
+    """
+    fresh = unseen(rows.withColumn("day", day_of(F.col(time))), key, table)
+    return table.append(fresh.withColumn("batch", F.lit(label)).sortWithinPartitions("day"), label)
 
-def admit_votes(table: Table, feed: DataFrame, label: str) -> DataFrame:
-    """Admit the valid votes of a batch, filed under the day on which they were cast."""
-    votes = feed.where(is_valid()).withColumn("day", day_of(F.col("rated_at")))
-    return admit(table, votes, "vote_id", label)
+
+def admit_votes(table: Table, feed: DataFrame, label: str, time: str = "received_at") -> DataFrame:
+    """Admit the valid votes of a batch."""
+    return admit(table, feed.where(is_valid()), "vote_id", time, label)
 
 
 def with_days(rows: DataFrame) -> Sized:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmfold.scale.joins import balanced_join
+from filmfold.scale.joins import balanced_join, ready_for
 from filmfold.scale.materialize import Sized, checkpoint, measure, spread
 from filmfold.scale.ranking import top_per_group
 
@@ -48,7 +48,7 @@ def shared_fans(likes: DataFrame, min_shared: int) -> DataFrame:
     busy = fans.frame.where(F.col("activity") > BUSY_FROM)
     aside = measure(_set_aside(busy, min(min_shared - 1, MOST_SET_ASIDE)))
 
-    candidates = balanced_join(_count_pairs(fans, aside), aside, "movie", "left")
+    candidates = balanced_join(ready_for(fans, _count_pairs(fans, aside)), aside, "movie", "left")
     hopeful = F.col("n_paired") + F.coalesce(F.array_size("set_aside"), F.lit(0)) >= min_shared
     lookups = candidates.where(hopeful).select(
         "movie", "other", "n_paired", F.explode_outer("set_aside").alias("user_id")
@@ -60,7 +60,7 @@ def shared_fans(likes: DataFrame, min_shared: int) -> DataFrame:
         .agg((F.max("n_paired") + F.count("activity")).alias("n_both"))
         .where(F.col("n_both") >= min_shared)
     )
-    others = numbered.derive(numbered.frame.toDF("other_id", "other_likers", "other"))
+    others = numbered.renamed("other_id", "other_likers", "other")
     named = balanced_join(balanced_join(checkpoint(pairs), numbered, "movie"), others, "other")
     return named.select("movie_id", "other_id", "n_both", "n_likers", "other_likers")
 

@@ -67,7 +67,7 @@ def _candidates(contents: Sized, threshold: float) -> DataFrame:
         .agg(F.xxhash64("band", *least).alias("bucket"))
         .drop("band")
     )
-    others = bands.derive(bands.frame.toDF("set_b", "other_size", "bucket"))
+    others = bands.renamed("set_b", "other_size", "bucket")
     size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
     return (
         balanced_join(bands.frame, others, "bucket")

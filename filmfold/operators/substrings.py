@@ -1,7 +1,7 @@
 """Substring matching between two tables, by equi-joins instead of testing every pair.
 
-Texts are cut as UTF-8 bytes, which gives the same matches as cutting characters but takes constant
-time per piece. Pieces are joined by their hash, and every match is confirmed on the bytes.
+Texts are cut as UTF-8 bytes, which gives the same matches as cutting characters without decoding
+them. Pieces are joined by their hash, and every match is confirmed on the bytes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.text import contains_all, tokens
-from filmfold.scale.joins import balanced_join
+from filmfold.scale.joins import balanced_join, ready_for
 from filmfold.scale.materialize import Sized, sized
 
 # A needle is filed under its first 1, 4 or 8 bytes, the most that it has.
@@ -35,9 +35,9 @@ def containing(rows: DataFrame, text: str, needles: DataFrame | Sized, needle: s
     head = F.expr(f"xxhash64(substr(binary({needle}), 1, {width})) AS hashed")
     lengths = needles.frame.groupBy(head).agg(_lengths(needle))
 
-    heads = _pieces(_places(rows, text), f"if(start = 0, {with_zero}, {widths})")
-    promising = balanced_join(heads, needles.derive(lengths, growth=2), "hashed")
-    return _confirm(promising.drop("width", "piece", "hashed"), needles, needle, on=[])
+    heads = _pieces(_places(rows, text), text, f"if(start = 0, {with_zero}, {widths})")
+    promising = balanced_join(heads.drop("piece"), needles.derive(lengths, growth=2), "hashed")
+    return _confirm(promising.drop("hashed"), text, needles, needle, on=[])
 
 
 def containing_per_key(
@@ -47,7 +47,7 @@ def containing_per_key(
     needles = sized(needles)
     lengths = needles.frame.groupBy(*on).agg(_lengths(needle))
     promising = _places(balanced_join(rows, needles.derive(lengths, growth=2), on), text)
-    return _confirm(promising, needles, needle, on)
+    return _confirm(promising, text, needles, needle, on)
 
 
 def containing_tokens(
@@ -84,24 +84,26 @@ def _lengths(needle: str) -> Column:
 def _places(rows: DataFrame, text: str) -> DataFrame:
     """A row for each offset into the text. An empty text has the offset 0."""
     offsets = f"sequence(0, greatest(octet_length({text}) - 1, 0))"
-    encoded = rows.selectExpr("*", f"binary({text}) AS bytes")
-    return encoded.selectExpr("*", f"explode({offsets}) AS start")
+    return rows.selectExpr("*", f"explode({offsets}) AS start")
 
 
-def _pieces(places: DataFrame, widths: str) -> DataFrame:
-    """At each place, the ``piece`` of every ``width`` that the text has room for, and its hash."""
+def _pieces(places: DataFrame, text: str, widths: str) -> DataFrame:
+    """At each place, the ``piece`` of every width that the text has room for, and its hash."""
     return (
         places.selectExpr("*", f"explode({widths}) AS width")
-        .where("start + width <= length(bytes)")
-        .selectExpr("*", "substr(bytes, start + 1, width) AS piece")
+        .where(f"start + width <= octet_length({text})")
+        .selectExpr("* EXCEPT (width)", f"substr(binary({text}), start + 1, width) AS piece")
         .selectExpr("*", "xxhash64(piece) AS hashed")
     )
 
 
-def _confirm(places: DataFrame, needles: Sized, needle: str, on: Sequence[str]) -> DataFrame:
+def _confirm(
+    places: DataFrame, text: str, needles: Sized, needle: str, on: Sequence[str]
+) -> DataFrame:
     # Keeping only a piece's first occurrence in the text reports each pair once, without a shuffle.
-    is_first = "start = 0 OR NOT contains(substr(bytes, 1, start + width - 1), piece)"
-    pieces = _pieces(places, "lengths").where(is_first).drop("bytes", "start", "lengths", "width")
+    occurs_earlier = f"contains(substr(binary({text}), 1, start + length(piece) - 1), piece)"
+    pieces = _pieces(places, text, "lengths").where(f"start = 0 OR NOT {occurs_earlier}")
+    pieces = ready_for(needles, pieces.drop("start", "lengths"))
     hashed = needles.frame.selectExpr("*", f"xxhash64(binary({needle})) AS hashed")
     # A plain equality would become part of the join key, and a single integer key is much faster.
     return (

@@ -23,10 +23,9 @@ def connected_components(links: DataFrame) -> Sized:
 
     final = passes.pop()
     for earlier in reversed(passes):
-        later = final.derive(final.frame.toDF("leader", "final"))
-        followed = balanced_join(earlier.frame, later, "leader", "left")
-        final = earlier.derive(followed.select("node", F.coalesce("final", "leader")))
-    return measure(final.frame.toDF("node", "component"))
+        followed = balanced_join(earlier.frame, final.renamed("leader", "final"), "leader", "left")
+        final = measure(followed.select("node", F.coalesce("final", "leader")))
+    return final.renamed("node", "component")
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -35,16 +34,19 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, number: int) -> DataFrame:
-    """Each node's leader. In every other pass a node may not lead itself, which folds stars."""
+    """Each node's leader: its first neighbour or that one's first neighbour, whichever is earlier.
 
-    def priority(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(number)).alias("hash"), F.col(node).alias("id"))
+    Looking two steps ahead folds a whole star into one node in a single pass.
+    """
+
+    def in_order(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(number), node).alias("hash"), F.col(node).alias("id"))
 
-    first = F.min(priority("neighbour"))
-    if number % 2 == 0:
-        first = F.least(first, priority("node"))
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    return both_ways.groupBy("node").agg(first["id"].alias("leader"))
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, near)")
+    firsts = measure(both_ways.groupBy("node").agg(F.min(in_order("near"))["id"].alias("near")))
+    two_steps = balanced_join(firsts.frame, firsts.renamed("near", "far"), "near")
+    earlier = F.least(in_order("near"), in_order("far"))["id"]
+    return two_steps.select("node", earlier.alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: Sized) -> DataFrame:

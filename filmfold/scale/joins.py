@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.scale.limits import rows_per_task, shuffle_partitions
-from filmfold.scale.materialize import Sized, measure, sized
+from filmfold.scale.materialize import Sized, checkpoint, measure, sized
 
 # Only the heaviest keys are split. Any other has less than 1/MAX_HOT_KEYS of the work, and is
 # joined whole.
@@ -41,6 +41,11 @@ def balanced_join(
     return _join_lanes(left, right.hint("merge"), keys, how)
 
 
+def ready_for(table: Sized, rows: DataFrame) -> DataFrame:
+    """Checkpoint costly rows if joining them with ``table`` will first sample them for hot keys."""
+    return rows if table.broadcastable else checkpoint(rows)
+
+
 @contextmanager
 def repeated_join(
     rows: DataFrame, like: Sized, on: str

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -40,6 +40,10 @@ class Sized:
         """Bound a frame that is computed from this one and at most ``growth`` times as large."""
         return Sized(frame, self.n_rows * growth, self.n_bytes * growth, derived=True)
 
+    def renamed(self, *columns: str) -> Sized:
+        """The same rows under other column names."""
+        return replace(self, frame=self.frame.toDF(*columns))
+
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage."""

@@ -6,6 +6,8 @@ in Spark's state, and each batch reads back only those of its own users and days
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from filmfold.operators.sessions import LONGEST_PAUSE, votes_after_searches, vot
 from filmfold.operators.votes import is_late
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import checkpoint, measure
+from filmfold.scale.overlap import side_by_side
 from filmfold.sources.tables import KeyedTable, Table
 from filmfold.streaming.job import StreamJob
 
@@ -36,7 +39,7 @@ class VotingSessions(StreamJob):
         self._sessions = KeyedTable(spark, f"{output}/sessions", SESSION_KEY, _standing_sessions)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        fresh = admit_votes(self._votes, batch.where(~is_late()), label)
+        fresh = admit_votes(self._votes, batch.where(~is_late()), label, "rated_at")
         if not self._sessions.exists():
             self._sessions.upsert(voting_sessions(fresh), label)
             return
@@ -45,20 +48,28 @@ class VotingSessions(StreamJob):
         reopened = balanced_join(earlier, touched, USER_DAY).where(
             F.col("rated_at").between(F.col("started_at"), F.col("ended_at"))
         )
-        sessions = voting_sessions(checkpoint(fresh.unionByName(reopened.select(*fresh.columns))))
-        withdrawals = touched.frame.select(*SESSION_KEY)
+        sessions = voting_sessions(fresh.unionByName(checkpoint(reopened.select(*fresh.columns))))
+        withdrawals = touched.frame.select(*SESSION_KEY, "ended_at").distinct()
         self._sessions.upsert(sessions.unionByName(withdrawals, allowMissingColumns=True), label)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
     def _sessions_near(self, votes: DataFrame) -> DataFrame:
-        """The stored sessions that cover a day within a pause of one of the user's new votes."""
-        near = measure(votes.select("user_id", _days_around("rated_at")).distinct())
-        users = near.derive(near.frame.select("user_id").distinct())
-        own = self._sessions.read(lambda rows: balanced_join(rows, users, "user_id", "left_semi"))
-        by_day = own.select(*SESSION_KEY, "ended_at", _days_of_session().alias("day"))
-        return balanced_join(by_day, near, USER_DAY, "left_semi").drop("day").distinct()
+        """The stored sessions that cover a day within a pause of one of the user's new votes.
+
+        Sessions only grow, so if any stored version of one is near, its last version is too.
+        """
+        days = votes.select("user_id", _days_around("rated_at")).distinct()
+        near = measure(days, first_day=F.min("day").cast("string"))
+        since = F.lit(near.figures["first_day"]).cast("timestamp_ntz")
+
+        def nearby(versions: DataFrame) -> DataFrame:
+            recent = versions.where(F.col("ended_at") >= since)
+            by_day = recent.withColumn("day", _days_of_session())
+            return balanced_join(by_day, near, USER_DAY, "left_semi")
+
+        return self._sessions.read(nearby).select(*SESSION_KEY, "ended_at")
 
 
 class SearchToVote(StreamJob):
@@ -84,10 +95,13 @@ class SearchToVote(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         named = batch.where(F.col("user_id").isNotNull())
         searches = logged_searches(named, "user_id", "searched_at")
-        searches = searches.withColumn("day", day_of(F.col("searched_at")))
-        searches = admit(self._searches, searches, "search_id", label)
         votes = named.where(~is_late()).drop("search_id", "searched_at", "search_text")
-        votes = admit_votes(self._votes, balanced_join(votes, self._titles, "movie_id"), label)
+        votes = balanced_join(votes, self._titles, "movie_id")
+        searches, votes = side_by_side(
+            batch.sparkSession,
+            partial(admit, self._searches, searches, "search_id", "searched_at", label),
+            partial(admit_votes, self._votes, votes, label, "rated_at"),
+        )
 
         around_searches = searches.select("user_id", _days_around("searched_at"))
         around_votes = votes.select("user_id", _days_around("rated_at"))

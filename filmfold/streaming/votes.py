@@ -50,6 +50,7 @@ class DailyRatings(StreamJob):
     def store(self, batch: DataFrame, label: str) -> None:
         figures = admit_votes(self._votes, batch, label).withColumns(
             {
+                "day": day_of(F.col("rated_at")),
                 "n_votes": (~is_late()).cast("int"),
                 "rating_sum": F.when(~is_late(), F.col("rating")),
                 "n_late": is_late().cast("int"),
