@@ -29,6 +29,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.command is None:
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("filmfold").setLevel(logging.INFO)
     try:
@@ -120,7 +124,10 @@ def _parser() -> argparse.ArgumentParser:
     serving = add("serve", _serve, raw_files=True)
     serving.add_argument("--requests", required=True, help="folder of the three request tables")
 
+    listing = commands.add_parser("list", help="Say what each ready-made query is for.")
+    listing.set_defaults(command=None)
+
     running = add("run", _run)
-    running.add_argument("query", choices=all_queries(), metavar="query", help="one of %(choices)s")
+    running.add_argument("query", choices=all_queries(), metavar="query", help="a name from list")
     running.add_argument("--data", required=True, help="folder of the input tables")
     return parser

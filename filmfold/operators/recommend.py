@@ -58,6 +58,7 @@ def recommend(catalog: DataFrame, wish: Wish, k: int) -> DataFrame:
     if k > SHORT_LIST:
         return rank_catalog(catalog, wish).where(F.col("rank") <= k)
     best = score_catalog(catalog, wish).orderBy(*BEST_FIRST).limit(max(k, 0))
+    # This window has no partitions, but sees only the short list.
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*BEST_FIRST)).cast("long"))
 
 

@@ -11,6 +11,7 @@ from filmfold.operators import catalog, duplicates, edits, records, votes
 from filmfold.plans import inputs
 from filmfold.sources.inputs import read_input
 from filmfold.sources.replay import as_text_files
+from filmfold.sources.tables import publish
 
 
 def catalog_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -102,12 +103,20 @@ def catalog_apply_edits(
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what the edits and the vote feed together would change in the catalog."""
+    return catalog.catalog_changes(*_old_and_refreshed(spark, data_dir))
+
+
+def catalog_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replace the catalog with the one that ``catalog_changes`` previews."""
+    _, refreshed = _old_and_refreshed(spark, data_dir)
+    return publish(refreshed, inputs.output_folder(spark, output), ingest.CATALOG_TABLE)
+
+
+def _old_and_refreshed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     movies = inputs.movies(spark, data_dir)
     file_totals = catalog.vote_totals(inputs.ratings(spark, data_dir))
     new_votes = votes.valid_votes(inputs.feed(spark, data_dir), "movie_id", "rating")
     all_totals = catalog.add_up_totals(file_totals.unionByName(catalog.vote_totals(new_votes)))
     edited = edits.edited_listings(movies, read_input(spark, data_dir, "movie_edits"))
-    return catalog.catalog_changes(
-        old=catalog.join_totals(catalog.unique_movies(movies), file_totals),
-        new=catalog.join_totals(edited, all_totals),
-    )
+    old = catalog.join_totals(catalog.unique_movies(movies), file_totals)
+    return old, catalog.join_totals(edited, all_totals)

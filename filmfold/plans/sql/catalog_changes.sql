@@ -1,5 +1,5 @@
 -- What edits and new votes together change in the catalog.
--- uses: catalog_build, edited_listings, merged_stats
+-- uses: catalog_build, catalog_refresh
 SELECT
     movie_id,
     CASE WHEN was.title IS NULL THEN 'added'
@@ -12,5 +12,5 @@ SELECT
     was.avg_rating AS old_rating,
     now.avg_rating AS new_rating
 FROM catalog_build AS was
-FULL JOIN (SELECT * FROM edited_listings JOIN merged_stats USING (movie_id)) AS now USING (movie_id)
+FULL JOIN catalog_refresh AS now USING (movie_id)
 WHERE change IS NOT NULL

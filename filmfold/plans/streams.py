@@ -8,7 +8,7 @@ from filmfold.plans import inputs
 from filmfold.sources.inputs import read_input
 from filmfold.sources.replay import as_stream
 from filmfold.streaming.catalog import CatalogStream
-from filmfold.streaming.requests import RecommendAnswers, SearchAnswers
+from filmfold.streaming.requests import PredictAnswers, RecommendAnswers, SearchAnswers
 from filmfold.streaming.sessions import SearchToVote, VotingSessions
 from filmfold.streaming.votes import DailyRatings, LatestVotes, VoteIntake
 
@@ -67,6 +67,15 @@ def stream_recommend_answers(
     return job.drain(as_stream(spark, data_dir, "recommend_requests", output))
 
 
+def stream_predict_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Answer prediction requests as they arrive."""
+    output = inputs.output_folder(spark, output)
+    job = PredictAnswers(inputs.catalog(spark, data_dir), output)
+    return job.drain(as_stream(spark, data_dir, "predict_requests", output))
+
+
 def stream_search_to_vote(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Answering searches and recommendation requests as they arrive, from a catalog prepared once."""
+"""Answering requests of each kind as they arrive, from a catalog prepared once."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from filmfold.functions.times import day_of
 from filmfold.jobs.redelivery import unseen
 from filmfold.operators.catalog import prepare_catalog
+from filmfold.operators.predict import predict_from_records, prepare_records
+from filmfold.operators.proposals import from_requests
 from filmfold.operators.recommend import (
     ANSWER_COLUMNS,
     check_requests,
@@ -52,3 +54,18 @@ class RecommendAnswers(StreamJob):
 
     def read(self) -> DataFrame:
         return self._answers.read()
+
+
+class PredictAnswers(StreamJob):
+    """Answers each proposal with its predicted rating, or rejects it as too long."""
+
+    def __init__(self, catalog: DataFrame, output: str) -> None:
+        super().__init__(output)
+        self._records = prepare_records(catalog)
+        self._answers = Table(catalog.sparkSession, f"{output}/predict_answers")
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        self._answers.append(predict_from_records(self._records, from_requests(batch)), label)
+
+    def read(self) -> DataFrame:
+        return self._answers.read()

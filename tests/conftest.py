@@ -52,6 +52,11 @@ def catalog(spark, small_dir) -> DataFrame:
     return inputs.prepared_catalog(spark, small_dir)
 
 
+@pytest.fixture(params=["awkward", "sample"])
+def either_dir(request, awkward_dir, data_root) -> str:
+    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -12,15 +12,10 @@ from tests.samples import START
 from tests.support import defined, frame, rows
 
 
-@pytest.fixture(params=["awkward", "sample"])
-def data_dir(request, awkward_dir, data_root):
-    return awkward_dir if request.param == "awkward" else str(data_root / "sf0.01")
-
-
-def test_quantiles(spark, data_dir):
+def test_quantiles(spark, either_dir):
     select = "SELECT unnest(labels || ['ALL']), avg_rating, rating_count FROM result"
-    movies = defined(data_dir, "catalog_labels", select)
-    estimates = rows(reports.approx_catalog_quantiles(spark, data_dir))
+    movies = defined(either_dir, "catalog_labels", select)
+    estimates = rows(reports.approx_catalog_quantiles(spark, either_dir))
     assert len(estimates) == len(sketches.PERCENTS) * len({movie[0] for movie in movies})
     for genre, percent, n_movies, *at_percent in estimates:
         for column, estimate in enumerate(at_percent, 1):
@@ -31,23 +26,23 @@ def test_quantiles(spark, data_dir):
             assert 100 * sum(value <= estimate for value in values) >= (percent - 0.5) * n_movies
 
 
-def test_voter_reach(spark, data_dir):
-    labels = dict(defined(data_dir, "catalog_labels", "SELECT movie_id, labels FROM result"))
-    votes = defined(data_dir, "valid_votes", "SELECT user_id, movie_id, rated_at FROM result")
+def test_voter_reach(spark, either_dir):
+    labels = dict(defined(either_dir, "catalog_labels", "SELECT movie_id, labels FROM result"))
+    votes = defined(either_dir, "valid_votes", "SELECT user_id, movie_id, rated_at FROM result")
     voters = {}
     for user, movie, time in votes:
         for genre in labels.get(movie, []):
             for period in (f"{time:%Y-%m}", f"{time:%Y}", "ALL"):
                 voters.setdefault((genre, period), []).append(user)
-    estimates = rows(reports.approx_voter_reach(spark, data_dir))
+    estimates = rows(reports.approx_voter_reach(spark, either_dir))
     assert [row[:3] for row in estimates] == sorted((*key, len(own)) for key, own in voters.items())
     for genre, period, _, estimate in estimates:
         assert estimate == pytest.approx(len(set(voters[genre, period])), rel=0.05, abs=3)
 
 
-def test_top_searches_of_the_log(spark, data_dir):
-    counts = dict(defined(data_dir, "logged_queries", "SELECT query, n_searches FROM result"))
-    check_top_searches(rows(reports.approx_top_searches(spark, data_dir)), counts)
+def test_top_searches_of_the_log(spark, either_dir):
+    counts = dict(defined(either_dir, "logged_queries", "SELECT query, n_searches FROM result"))
+    check_top_searches(rows(reports.approx_top_searches(spark, either_dir)), counts)
 
 
 def test_top_searches_with_more_texts_than_counters(spark):

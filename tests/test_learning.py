@@ -7,10 +7,11 @@ import pytest
 
 from filmfold.learning import movie_vectors, next_movies
 from filmfold.learning.neighbours import nearest_neighbours
+from filmfold.learning.score_weights import fit_score_weights
 from filmfold.plans import learned
 from filmfold.sources.tables import Table
 from tests.samples import START
-from tests.support import defined, frame, rows
+from tests.support import defined, frame, rows, write_inputs
 
 SPLIT_VOTES = """
     SELECT user_id, movie_id, rating, count(*) OVER (PARTITION BY user_id) >= 5
@@ -65,6 +66,29 @@ def test_missing_genres(spark, sample_dir, output):
     assert stored_report(spark, output, "missing_genres").hit_rate == pytest.approx(hit_rate)
 
 
+def test_new_movies_never_teach_the_title_models(spark, tmp_path):
+    # Made-up movies: the old ones teach that "night" means a good drama and "gear" a bad war film.
+    old = [("Night", "Drama", 9), ("Gear's", "War", 3), ("", "War| war", 55)] * 20
+    new_titles = ["night", "NIGHT!", "gear", "unheard of"]
+
+    def outcome(genres, vote):
+        movies = [(*movie, 1999) for movie in old] + [(t, genres, vote, 2021) for t in new_titles]
+        return write_inputs(
+            tmp_path / f"{genres}-{vote}",
+            movie_lines=[f"{n}::{t} ({year})::{g}" for n, (t, g, _, year) in enumerate(movies)],
+            rating_lines=[f"1::{n}::{movie[2]}" for n, movie in enumerate(movies)],
+        )
+
+    low, high = (rows(learned.learned_title_rating(spark, outcome("", vote))) for vote in (1, 10))
+    night, shouted, gear, unheard = (row[-1] for row in low)
+    assert [night, shouted, gear, unheard] == pytest.approx([row[-1] for row in high])
+    assert 1 <= gear < night == shouted <= 10
+
+    for genres in ("Short", "War"):
+        guesses = rows(learned.learned_missing_genres(spark, outcome(genres, 5)))
+        assert [genre for _, _, genre in guesses] == ["drama", "drama", "war", "war"]
+
+
 def test_vote_prediction(spark, sample_dir, output):
     training, held_out = split_votes(sample_dir)
     predictions = rows(learned.learned_vote_prediction(spark, sample_dir, output))
@@ -133,23 +157,29 @@ def test_taste_segments(spark, sample_dir, output):
         assert share == pytest.approx(means[segment, names.index(label)])
 
 
-def test_score_weights(spark, sample_dir):
-    profiles = {row[0]: row[2:] for row in defined(sample_dir, "user_taste_profiles")}
+def test_score_weights(spark, either_dir):
+    profiles = {row[0]: row[2:] for row in defined(either_dir, "user_taste_profiles")}
     select = "SELECT movie_id, year, trunc(avg_rating), genres FROM result WHERE year IS NOT NULL"
-    movies = {row[0]: row[1:] for row in defined(sample_dir, "catalog_build", select)}
+    movies = {row[0]: row[1:] for row in defined(either_dir, "catalog_build", select)}
     examples = []
-    for user, movie, rating, _ in defined(sample_dir, "current_votes", SPLIT_VOTES):
+    for user, movie, rating, _ in defined(either_dir, "current_votes", SPLIT_VOTES):
         if user in profiles and movie in movies:
             own, wish = movies[movie], profiles[user]
             gaps = abs(own[0] - wish[0]), abs(own[1] - wish[1])
             examples.append((1, *gaps, wish[2] in own[2], rating))
     matrix = np.array(examples, dtype=float)
-    fitted = learned.learned_score_weights(spark, sample_dir).collect()
+    fitted = learned.learned_score_weights(spark, either_dir).collect()
     expected = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1])[0]
     assert [row.weight for row in fitted] == pytest.approx(expected)
     assert {row.n_examples for row in fitted} == {len(examples)}
 
 
+def test_score_weights_are_null_without_a_unique_fit(spark, catalog):
+    votes = [(user, "02", 8 + user % 3) for user in range(9)]
+    current = frame(spark, votes, "user_id BIGINT, movie_id STRING, rating INT")
+    assert rows(fit_score_weights(catalog, current), "weight", "n_examples") == [(None, 9)] * 4
+
+
 def test_neighbours_are_mostly_the_true_ones(spark):
     draw = np.random.default_rng(1)
     points = draw.normal(size=(60, 16)).repeat(20, axis=0) + 0.3 * draw.normal(size=(1200, 16))
@@ -182,8 +212,6 @@ def test_vectors_join_movies_by_their_voters_and_place_unvoted_ones_by_their_wor
     assert all(own.split("-")[0] == other.split("-")[0] for own, other in pairs)
 
 
-@pytest.mark.slow
-@pytest.mark.usefixtures("either_layout")
 @pytest.mark.parametrize("name", [name for name in dir(learned) if name.startswith("learned_")])
 def test_awkward_rows_leave_no_gaps(spark, awkward_dir, name):
     result = getattr(learned, name)(spark, awkward_dir)

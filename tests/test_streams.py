@@ -23,6 +23,7 @@ STOPS = {
     streams.stream_voting_sessions: 5,
     streams.stream_search_answers: 3,
     streams.stream_recommend_answers: 5,
+    streams.stream_predict_answers: 3,
     streams.stream_search_to_vote: 8,
 }
 
