@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmfold.operators.twins import find_twins
 from filmfold.scale.joins import balanced_join, ready_for
 from filmfold.scale.materialize import Sized, checkpoint, measure, spread
 from filmfold.scale.ranking import top_per_group
@@ -42,11 +43,10 @@ def shared_fans(likes: DataFrame, min_shared: int) -> DataFrame:
         .where(F.col("n_likers") >= min_shared)
         .withColumn("movie", F.monotonically_increasing_id())
     )
-    fans = balanced_join(likes, numbered, "movie_id").select("user_id", "movie")
-    activity = fans.groupBy("user_id").agg(F.count("*").alias("activity"))
-    fans = measure(balanced_join(fans, activity.where(F.col("activity") > 1), "user_id"))
+    most_aside = min(min_shared - 1, MOST_SET_ASIDE)
+    fans = measure(_weighted_fans(balanced_join(likes, numbered, "movie_id"), most_aside))
     busy = fans.frame.where(F.col("activity") > BUSY_FROM)
-    aside = measure(_set_aside(busy, min(min_shared - 1, MOST_SET_ASIDE)))
+    aside = measure(_set_aside(busy, most_aside))
 
     candidates = balanced_join(ready_for(fans, _count_pairs(fans, aside)), aside, "movie", "left")
     hopeful = F.col("n_paired") + F.coalesce(F.array_size("set_aside"), F.lit(0)) >= min_shared
@@ -65,6 +65,20 @@ def shared_fans(likes: DataFrame, min_shared: int) -> DataFrame:
     return named.select("movie_id", "other_id", "n_both", "n_likers", "other_likers")
 
 
+def _weighted_fans(likes: DataFrame, most_aside: int) -> DataFrame:
+    """Each like with its user's ``activity``, and the ``weight`` of users that it stands for.
+
+    A ring of identical users, too many to set aside, becomes one user who is always paired.
+    """
+    twins = find_twins(likes, min_size=2)
+    in_ring = f"n_twins > {most_aside}"
+    users = twins.frame.where(f"user_id = first_twin OR NOT {in_ring}").selectExpr(
+        "user_id", f"if({in_ring}, 0, size) AS activity", f"if({in_ring}, n_twins, 1) AS weight"
+    )
+    weighted = balanced_join(likes, twins.derive(users), "user_id")
+    return weighted.select("user_id", "movie", "activity", "weight")
+
+
 def _set_aside(busy_fans: DataFrame, most: int) -> DataFrame:
     """Per movie, a ``bar`` of activity that at most ``most`` of its fans exceed, and those fans."""
     busiest = top_per_group(busy_fans, ["movie"], [F.desc("activity"), "user_id"], most + 1)
@@ -86,13 +100,13 @@ def _count_pairs(fans: Sized, aside: Sized) -> DataFrame:
         balanced_join(spread(fans), aside, "movie", "left")
         .fillna(BUSY_FROM, ["bar"])
         .where(F.col("activity") <= F.col("bar"))
-        .select("user_id", "movie", "bar")
+        .select("user_id", "movie", "bar", "weight")
     )
-    partners = fans.derive(paired.toDF("user_id", "other", "other_bar"))
+    partners = fans.derive(paired.drop("weight").toDF("user_id", "other", "other_bar"))
     bar, other_bar = F.col("bar"), F.col("other_bar")
     return (
         balanced_join(paired, partners, "user_id")
         .where((bar < other_bar) | ((bar == other_bar) & (F.col("movie") < F.col("other"))))
         .groupBy("movie", "other")
-        .agg(F.count("*").alias("n_paired"))
+        .agg(F.sum("weight").alias("n_paired"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmfold.operators.twins import find_twins
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.limits import rows_per_task, shuffle_partitions
 from filmfold.scale.materialize import Sized, checkpoint, measure, spread
@@ -21,21 +22,16 @@ def similar_voters(voted: DataFrame, threshold: float = 0.6, min_movies: int = 1
     returned is counted exactly. Users with the very same set are compared as one.
     """
     voted = checkpoint(voted)
-    fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), "movie_id")) for seed in (1, 2))
-    users = measure(
-        voted.groupBy("user_id")
-        .agg(F.count("*").alias("size"), F.struct(*fingerprint).alias("fingerprint"))
-        .where(F.col("size") >= min_movies)
-    )
-    sets = measure(users.frame.groupBy("size", "fingerprint").agg(F.min("user_id").alias("set_a")))
-    owners = sets.derive(sets.frame.select("set_a", "size"))
+    users = measure(find_twins(voted, min_movies).frame)
+    firsts = users.frame.where("user_id = first_twin")
+    owners = users.derive(firsts.select(F.col("user_id").alias("set_a"), "size"))
     contents = measure(balanced_join(voted.withColumnRenamed("user_id", "set_a"), owners, "set_a"))
 
     with_itself = owners.frame.select("set_a", "set_a", "size", F.lit(1.0))
     close = _similarities(_candidates(contents, threshold), contents).union(with_itself)
     close = close.where(F.col("similarity") >= threshold)
 
-    members = balanced_join(users.frame, sets, ["size", "fingerprint"]).select("set_a", "user_id")
+    members = users.frame.select("first_twin", "user_id")
     for side in "ab":
         named = users.derive(members.toDF(f"set_{side}", side))
         close = balanced_join(spread(measure(close)), named, f"set_{side}")

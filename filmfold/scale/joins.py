@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ from filmfold.scale.materialize import Sized, checkpoint, measure, sized
 MAX_HOT_KEYS = 10_000
 MAX_LANES = 4_096
 SAMPLED_ROWS_PER_LANE = 20
+INEXACT_TYPES = re.compile("float|double|array|map")
 
 
 def balanced_join(
@@ -118,13 +120,15 @@ def _in_lanes(
     """Put each row in one lane of its own side, and copy it to every lane of the other side.
 
     The lane follows from the row's content, and from its partition so that copies are parted too.
-    A task that is run again chooses the same lanes.
+    A task that is run again must choose the same lanes, so floating-point numbers and arrays, which
+    may come out differently, play no part.
     """
+    exact = [name for name, kind in frame.dtypes if not INEXACT_TYPES.search(kind)]
     own_lanes, other_lanes = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
     hashed = frame.withColumn("key_hash", F.xxhash64(*keys))
     return hashed.join(F.broadcast(lanes), "key_hash", "left").select(
         *frame.columns,
-        F.pmod(F.hash(*frame.columns, F.spark_partition_id()), own_lanes).alias(own),
+        F.pmod(F.hash(*exact, F.spark_partition_id()), own_lanes).alias(own),
         F.explode(F.sequence(F.lit(0), other_lanes - 1)).alias(other),
     )
 

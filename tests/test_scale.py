@@ -102,10 +102,11 @@ def test_a_user_who_likes_everything_forms_no_pairs(spark):
     assert rows(co_likes.shared_fans(likes, 3).groupBy("n_both").count()) == [(3, 30_000)]
 
 
-def test_shared_fans_are_counted_exactly_among_many_busy_users(spark, monkeypatch):
+def test_shared_fans_are_counted_exactly_among_busy_users_and_rings(spark, monkeypatch):
     monkeypatch.setattr(co_likes, "BUSY_FROM", 4)
     draw = random.Random(2)
     baskets = [draw.sample("abcdefghijklmnopqrstuvwxyz", draw.randint(1, 12)) for _ in range(30)]
+    baskets += baskets[:6] + baskets[:3] * 3
     counts = Counter((a, b) for basket in baskets for a in basket for b in basket if a < b)
     likes = [(user, movie) for user, basket in enumerate(baskets) for movie in basket]
     pairs = co_likes.shared_fans(frame(spark, likes, "user_id BIGINT, movie_id STRING"), 3)
