@@ -43,7 +43,7 @@ def distinct_characters(text: Column | str) -> Column:
 def contains_all(text: str, pieces: str, at_most: int | None = None) -> Column:
     """Whether the column ``text`` contains every element of the array column ``pieces``.
 
-    It is several times faster if the arrays are known to have ``at_most`` a few elements.
+    It is about twice as fast if the arrays are known to have ``at_most`` a few elements.
     """
     if at_most is None or at_most > FEW_PIECES:
         return F.expr(f"forall({pieces}, piece -> contains({text}, piece))")
@@ -54,7 +54,7 @@ def contains_all(text: str, pieces: str, at_most: int | None = None) -> Column:
 def count_contained(text: str, pieces: str, at_most: int | None = None) -> Column:
     """How many elements of the array column ``pieces`` the column ``text`` contains.
 
-    It is several times faster if the arrays are known to have ``at_most`` a few elements.
+    It is about twice as fast if the arrays are known to have ``at_most`` a few elements.
     """
     if at_most is None or at_most > FEW_PIECES:
         return F.expr(f"size(filter({pieces}, piece -> contains({text}, piece)))")

@@ -44,8 +44,9 @@ def segment_users(shares: DataFrame, n_segments: int = 8, seed: int = 7) -> Data
     )
     if users.n_rows == 0:
         return users.frame.select("user_id", "n_movies", F.lit(0).alias("segment"))
-    k_means = KMeans(k=n_segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment")
-    return k_means.fit(users.frame).transform(users.frame).drop("features")
+    # Unlike the default solver, this one copes with fewer distinct tastes than segments.
+    model = KMeans(k=n_segments, seed=seed, maxIter=30, tol=1e-3, solver="row").fit(users.frame)
+    return model.setPredictionCol("segment").transform(users.frame).drop("features")
 
 
 def describe_segments(segments: DataFrame, shares: DataFrame) -> DataFrame:

@@ -9,10 +9,13 @@ from filmfold.operators.twins import find_twins
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.limits import rows_per_task, shuffle_partitions
 from filmfold.scale.materialize import Sized, checkpoint, measure, spread
+from filmfold.scale.ranking import top_per_group
 
 # A pair with similarity 0.6 agrees in a band about once in nine, so under 1% of them are missed.
 BANDS = 48
 BINS = 4
+# The sets of a fuller bucket are not compared pair by pair.
+BUCKET_ROOM = 100
 
 
 def similar_voters(voted: DataFrame, threshold: float = 0.6, min_movies: int = 10) -> DataFrame:
@@ -44,7 +47,31 @@ def similar_voters(voted: DataFrame, threshold: float = 0.6, min_movies: int = 1
 
 
 def _candidates(contents: Sized, threshold: float) -> DataFrame:
-    """The pairs of sets of comparable size that agree in a band.
+    """The pairs of sets of comparable size that share a bucket.
+
+    A crowd that has the same few hits fills a band's bucket without being alike. Its sets meet in
+    buckets named after their rarest movies instead, which loses no pair.
+    """
+    bands = measure(_band_buckets(contents))
+    crowded = measure(bands.frame.groupBy("bucket").count().where(F.col("count") > BUCKET_ROOM))
+    smaller = larger = balanced_join(bands.frame, crowded, "bucket", "left_anti")
+    if crowded.n_rows > 0:
+        crowd = balanced_join(bands.frame, crowded, "bucket").select("set_a").distinct()
+        by_rarity = _by_rarity(balanced_join(contents.frame, crowd, "set_a"))
+        smaller = smaller.unionByName(_rarest_buckets(by_rarity, 2 * threshold / (1 + threshold)))
+        larger = larger.unionByName(_rarest_buckets(by_rarity, threshold))
+    larger = larger.withColumnsRenamed({"set_a": "set_b", "size": "other_size"})
+    return (
+        balanced_join(larger, smaller, "bucket")
+        .where("size < other_size OR (size = other_size AND set_a < set_b)")
+        .where(F.col("size") / F.col("other_size") >= threshold)
+        .selectExpr("set_a", "set_b", "size + other_size AS both_sizes")
+        .distinct()
+    )
+
+
+def _band_buckets(contents: Sized) -> DataFrame:
+    """Each set in one bucket per band.
 
     A band hashes the movies into bins and keeps the least hash of each (Li, Owen and Zhang, 2012).
     A movie fills one bin only, so one that everybody votes on cannot make a band agree by itself.
@@ -54,7 +81,7 @@ def _candidates(contents: Sized, threshold: float) -> DataFrame:
     least = (F.min(F.when(F.pmod(hashed, BINS) == number, hashed)) for number in range(BINS))
     # With a set's movies together, its bands are reduced before the shuffle. Large sets are split.
     part = F.pmod("movie", F.ceil(F.col("size") * BANDS / rows_per_task(spark)))
-    bands = measure(
+    return (
         contents.frame.select("set_a", "size", F.xxhash64("movie_id").alias("movie"))
         .repartition(shuffle_partitions(spark), "set_a", part)
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
@@ -63,14 +90,24 @@ def _candidates(contents: Sized, threshold: float) -> DataFrame:
         .agg(F.xxhash64("band", *least).alias("bucket"))
         .drop("band")
     )
-    others = bands.renamed("set_b", "other_size", "bucket")
-    size_ratio = F.least("size", "other_size") / F.greatest("size", "other_size")
-    return (
-        balanced_join(bands.frame, others, "bucket")
-        .where((F.col("set_a") < F.col("set_b")) & (size_ratio >= threshold))
-        .select("set_a", "set_b", (F.col("size") + F.col("other_size")).alias("both_sizes"))
-        .distinct()
-    )
+
+
+def _by_rarity(contents: DataFrame) -> DataFrame:
+    """Each set's movies with their ``rank``, from the one that the fewest of these sets have."""
+    counted = balanced_join(contents, contents.groupBy("movie_id").count(), "movie_id")
+    counted = measure(counted, largest=F.max("size"))
+    order = ["count", "movie_id"]
+    return checkpoint(top_per_group(counted.frame, ["set_a"], order, counted.figures["largest"]))
+
+
+def _rarest_buckets(by_rarity: DataFrame, shared: float) -> DataFrame:
+    """Each set under enough of its rarest movies to include the first of any ``shared`` fraction.
+
+    Of a pair with similarity t, the larger set shares at least t of its movies and the smaller at
+    least 2t / (1 + t) (Xiao, Wang, Lin and Yu, 2008). The margin covers floating-point error.
+    """
+    rarest = by_rarity.where(F.col("rank") - 1 <= F.col("size") * (1 - shared + 1e-12))
+    return rarest.select("set_a", "size", F.xxhash64("movie_id").alias("bucket"))
 
 
 def _similarities(candidates: DataFrame, contents: Sized) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from filmfold.operators import sketches
-from filmfold.operators.similar_voters import similar_voters
+from filmfold.operators.similar_voters import BUCKET_ROOM, similar_voters
 from filmfold.plans import reports
 from tests.samples import START
 from tests.support import defined, frame, rows
@@ -66,7 +66,9 @@ def check_top_searches(estimates, counts):
 
 
 @pytest.mark.usefixtures("either_layout")
-def test_similar_voters(spark):
+@pytest.mark.parametrize(("bucket_room", "missed"), [(BUCKET_ROOM, 0.05), (0, 0)])
+def test_similar_voters(spark, monkeypatch, bucket_room, missed):
+    monkeypatch.setattr("filmfold.operators.similar_voters.BUCKET_ROOM", bucket_room)
     # Pairs exactly at the threshold, then copies, and one user who votes on nearly everything.
     starts = [start + shift for start in range(20, 3000, 20) for shift in (0, 3)]
     sets = [{0, *range(start, start + 11)} for start in starts]
@@ -82,4 +84,15 @@ def test_similar_voters(spark):
     found = rows(similar_voters(frame(spark, voted, "user_id BIGINT, movie_id STRING")))
     assert len(found) == len(set(found))
     assert set(found) <= exact
-    assert len(exact) - len(found) <= math.ceil(0.05 * len(exact))
+    assert len(exact) - len(found) <= math.ceil(missed * len(exact))
+
+
+def test_a_crowd_with_the_same_hits_is_not_compared_pair_by_pair(spark):
+    # 30,000 users have the same eight hits and three more movies, which is 4/7 alike. The odd users
+    # share one of those with the user before, which is 9/13. Most pairs would agree in some band.
+    own = "array(concat('a', id div 2), concat('b', id), concat('c', id))"
+    movies = f"explode(concat(split('12345678', ''), {own})) AS movie_id"
+    found = rows(similar_voters(spark.range(30_000).selectExpr("id AS user_id", movies)))
+    exact = {(user, user + 1, 9, 9 / 13) for user in range(0, 30_000, 2)}
+    assert set(found) <= exact
+    assert len(found) >= 0.99 * len(exact)

@@ -13,6 +13,7 @@ from filmfold.sources.tables import Table
 from tests.samples import START
 from tests.support import defined, frame, rows, write_inputs
 
+MODELS = [name for name in dir(learned) if name.startswith("learned_")]
 SPLIT_VOTES = """
     SELECT user_id, movie_id, rating, count(*) OVER (PARTITION BY user_id) >= 5
         AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, vote_id DESC) = 1
@@ -212,7 +213,19 @@ def test_vectors_join_movies_by_their_voters_and_place_unvoted_ones_by_their_wor
     assert all(own.split("-")[0] == other.split("-")[0] for own, other in pairs)
 
 
-@pytest.mark.parametrize("name", [name for name in dir(learned) if name.startswith("learned_")])
+@pytest.mark.parametrize("name", MODELS)
 def test_awkward_rows_leave_no_gaps(spark, awkward_dir, name):
     result = getattr(learned, name)(spark, awkward_dir)
     assert 0 < result.count() == result.dropna().count()
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", MODELS)
+def test_one_example_is_enough_to_run(spark, tmp_path, name):
+    data_dir = write_inputs(
+        tmp_path,
+        movie_lines=[f"{n}::Title{n} ({2019 + n})::Drama" for n in range(5)],
+        rating_lines=[f"1::{n}::7" for n in range(5)],
+        vote_feed=[(n, n // 5, str(n), 8, START, START) for n in range(6)],
+    )
+    assert getattr(learned, name)(spark, data_dir).collect()
