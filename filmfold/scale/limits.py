@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.filmfold.broadcastBytes"
 ROWS_PER_TASK = "spark.filmfold.rowsPerTask"
+# A broadcast table takes several times its size while it is built, and a few may be held at once.
+HEAP_PER_BROADCAST_BYTE = 48
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size, uncompressed, at which a table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+    default = min(64 << 20, _heap_bytes(spark.sparkContext) // HEAP_PER_BROADCAST_BYTE)
+    return int(spark.conf.get(BROADCAST_BYTES, str(default)))
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -21,3 +27,8 @@ def rows_per_task(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for shuffles that Spark must not coalesce."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@lru_cache(maxsize=1)
+def _heap_bytes(context: SparkContext) -> int:
+    return context._jvm.Runtime.getRuntime().maxMemory()

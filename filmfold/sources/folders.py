@@ -1,4 +1,4 @@
-"""The folder that all executors share, and listing on whatever file system holds a path."""
+"""The folder that all executors share, and file handling on whatever file system holds a path."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ import atexit
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that this process created, which are the only ones that it will remove.
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and working tables, which outlives any executor.
@@ -35,12 +39,61 @@ def new_path(parent: str, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one that is removed when the application ends."""
+    folder = claim(spark, new_folder(spark, purpose))
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
+def claim(spark: SparkSession, folder: str) -> str:
+    """Note that this process is about to create ``folder``, so that it may discard it later."""
+    system, path = _locate(spark, folder)
+    if system.exists(path):
+        raise FileExistsError(f"{folder} exists already.")
+    _own_folders.add(path.toString())
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this process created it, and say whether it did. Others stay."""
+    system, path = _locate(spark, folder)
+    if path.toString() not in _own_folders:
+        return False
+    _own_folders.remove(path.toString())
+    system.cancelDeleteOnExit(path)
+    return system.delete(path, True)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path made absolute and given its scheme, so that it means the same on every machine."""
+    return _locate(spark, location)[1].toString()
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create one small file."""
+    system, path = _locate(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted by name."""
+    system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a location, and the location as a qualified path."""
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(status.getPath().toString() for status in found)
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+    system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    return system, system.makeQualified(path)
 
 
 def _local_folder(master: str) -> str:
