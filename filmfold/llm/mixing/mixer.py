@@ -86,8 +86,8 @@ def plan_mix(docs: DataFrame, weigh: Weighing, settings: MixSettings = MixSettin
 def apply_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
     """The rows of the mix: each row of ``docs`` once for each time that the plan takes it.
 
-    Every shard is one partition, in shuffled order. ``shard`` and ``epoch`` are added, in place of
-    any columns of those names. A text that the plan cuts ends after its last taken word.
+    The columns are those of ``docs``, and every shard is one partition, in shuffled order. A text
+    that the plan cuts ends after its last taken word.
     """
     rows = docs.select(_document(), F.struct("*").alias("row"))
     pick = F.struct("epoch", "taken", "size", "shard")
@@ -97,13 +97,11 @@ def apply_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
     words = F.regexp_extract_all("row.text", F.lit(SPACED_WORD), 0)
     cut = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
     text = F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("row.text"))
-    row = F.col("row").withField("text", text)
-    for name in ("shard", "epoch"):
-        row = row.withField(name, F.col(name))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": text}
     return (
         taken.repartitionById(plan.n_shards, "shard")
         .sortWithinPartitions(F.xxhash64(F.lit(plan.seed), "epoch", "document"))
-        .select(F.inline(F.array(row)))
+        .select(*(value.alias(name) for name, value in columns.items()))
     )
 
 
