@@ -7,6 +7,7 @@ that write files put them in ``output``, or else in a new folder in the shared o
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+# DuckDB SQL that states two of the results, with no regard for speed.
+ARCHIVED_PAGES_SQL = (files(__package__) / "sql/archived_pages.sql").read_text("utf-8")
+NEAR_DUPLICATES_SQL = (files(__package__) / "sql/exact_near_duplicates.sql").read_text("utf-8")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
