@@ -21,8 +21,8 @@ def tokens(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The non-empty pieces between runs of Unicode white space, in order."""
-    return F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)
+    """The non-empty pieces between runs of Unicode white space and U+001C to U+001F, in order."""
+    return F.regexp_extract_all(text, F.lit(r"(?U)[^\s\x1C-\x1F]+"), 0)
 
 
 def distinct_tokens(text: Column | str) -> Column:

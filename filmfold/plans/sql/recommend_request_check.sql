@@ -14,7 +14,7 @@ SELECT
     number[2] AS rating,
     if(regexp_full_match(k_text, ' *[+-]?[0-9]+ *'), TRY_CAST(k_text AS INTEGER), NULL) AS k,
     lower(coalesce(genre, '')) AS genre,
-    regexp_extract_all(lower(coalesce(words, '')), '[^\pZ\t-\r\x{85}]+') AS words,
+    regexp_extract_all(lower(coalesce(words, '')), '[^\pZ\t-\r\x1C-\x1F\x{85}]+') AS words,
     CASE WHEN year IS NULL THEN 'bad_year'
          WHEN rating IS NULL THEN 'bad_rating'
          WHEN k IS NULL THEN 'bad_k' END AS problem

@@ -65,6 +65,6 @@ def test_ratings_are_written_exactly(spark):
 
 
 def test_words_split_at_any_white_space_but_tokens_only_at_spaces(spark):
-    typed = " red\tgear\xa0old  red"
+    typed = " red\tgear\xa0old  \x1fred\x1c"
     assert evaluate(spark, text.words, [typed]) == {typed: ["red", "gear", "old", "red"]}
     assert evaluate(spark, text.tokens, [typed, ""]) == {typed: typed.split(" "), "": [""]}
