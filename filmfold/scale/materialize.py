@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from filmfold.scale.limits import broadcast_bytes
-from filmfold.sources.folders import new_folder, shared_folder
+from filmfold.sources.folders import scratch_folder, shared_folder
 
 FIELD_BYTES = 8
 BYTES_PER_BUSY_CORE = 8 << 20
@@ -63,13 +63,13 @@ def sized(frame: DataFrame | Sized) -> Sized:
 
 
 def measure_as_table(frame: DataFrame) -> Sized:
-    """Like ``measure``, but kept as Parquet.
+    """Like ``measure``, but kept as Parquet until the application ends.
 
     A checkpoint inherits the optimizer's size estimate, which a loop of self-joins inflates
     without bound. A table starts again from its true size.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, "working-table")
+    folder = f"{scratch_folder(spark, 'working-table')}/rows"
     observed, observation = _observe(frame, {})
     observed.write.parquet(folder)
     return _sized(spark.read.schema(frame.schema).parquet(folder), observation)

@@ -52,6 +52,26 @@ def rank_all(rows: DataFrame, order: Order) -> DataFrame:
     return placed.select(*rows.columns, F.expr(rank).alias("rank"))
 
 
+def with_following(
+    rows: DataFrame, key: str, order: Order, value: str, steps: int = 1
+) -> DataFrame:
+    """Add ``following``: the ``value`` of each of the next ``steps`` rows with the same ``key``.
+
+    It has nulls past the key's last row. The sorted rows are cut into chunks that overlap by
+    ``steps``, so the result is that of one window per key, though no task sorts a whole key.
+    """
+    own_chunk, chunk_before = (F.floor((F.col("rank") - n) / PLACES_PER_CHUNK) for n in (0, steps))
+    in_chunk = Window.partitionBy("chunk", key).orderBy("rank")
+    following = F.array(*(F.lead(value, step).over(in_chunk) for step in range(1, steps + 1)))
+    return (
+        rank_all(rows, [key, *order])
+        .withColumn("chunk", F.explode(F.sequence(chunk_before, own_chunk)))
+        .withColumn("following", following)
+        .where(F.col("chunk") == own_chunk)
+        .drop("rank", "chunk")
+    )
+
+
 def first_places(rows: DataFrame, how_many: Column, at_most: int) -> DataFrame:
     """Repeat each row with every ``place`` from 1 to ``how_many``, to be joined with ranked rows.
 
