@@ -40,8 +40,8 @@ def within_edits(
     candidates = balanced_join(probes, rights.derive(roomy, 2 * len(in_place)), [BUCKET, *on])
     candidates = candidates.drop(BUCKET)
     if crowded.n_rows > 0:
-        remains = shortened(segments, right_text).hint("merge")
-        alike = shortened(probes, left_text).join(remains, ["remainder", *on])
+        remains = shortened(segments, right_text)
+        alike = balanced_join(shortened(probes, left_text), remains, ["remainder", *on])
         candidates = candidates.unionByName(alike.drop("remainder"))
     distance = F.levenshtein(left_text, right_text, limit)
     return candidates.where(distance >= 0).distinct().withColumn("distance", distance)

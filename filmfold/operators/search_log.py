@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filmfold.operators.edit_distance import within_edits
 from filmfold.operators.substrings import containing
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import measure
+from filmfold.scale.materialize import checkpoint, measure, spread
 from filmfold.scale.ranking import top_per_group
 
 
@@ -47,27 +47,28 @@ def search_misses(catalog: DataFrame, movies: DataFrame, log: DataFrame) -> Data
 def search_demand(catalog: DataFrame, log: DataFrame) -> DataFrame:
     """How many searches find each movie: at all, by its exact title, and as their only match."""
     queries = logged_searches(log).groupBy("query").agg(F.count("*").alias("n_searches"))
-    found = containing(catalog.select("movie_id", "title"), "title", queries, "query")
+    titles = measure(catalog.groupBy("title").agg(F.count("*").alias("n_movies")))
+    found = checkpoint(containing(spread(titles), "title", queries, "query"))
     n_searches = F.col("n_searches")
     hits = found.select(
-        "movie_id",
+        "title",
         n_searches.alias("n_found"),
         F.when(F.col("query") == F.col("title"), n_searches).alias("n_exact"),
     )
     sole_hits = (
         found.groupBy("query", "n_searches")
-        .agg(F.count("*").alias("n_matches"), F.min("movie_id").alias("movie_id"))
+        .agg(F.sum("n_movies").alias("n_matches"), F.min("title").alias("title"))
         .where(F.col("n_matches") == 1)
-        .select("movie_id", n_searches.alias("n_sole"))
+        .select("title", n_searches.alias("n_sole"))
     )
-    figures = ("n_found", "n_exact", "n_sole")
-    return (
-        catalog.select("movie_id")
-        .unionByName(hits, allowMissingColumns=True)
-        .unionByName(sole_hits, allowMissingColumns=True)
-        .groupBy("movie_id")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+    figures = ["n_found", "n_exact", "n_sole"]
+    per_title = (
+        hits.unionByName(sole_hits, allowMissingColumns=True)
+        .groupBy("title")
+        .agg(*(F.sum(name).alias(name) for name in figures))
     )
+    demand = balanced_join(catalog, titles.derive(per_title, growth=2), "title", "left")
+    return demand.select("movie_id", *figures).fillna(0, figures)
 
 
 def did_you_mean(

@@ -1,7 +1,8 @@
 """Substring matching between two tables, by equi-joins instead of testing every pair.
 
 Texts are cut as UTF-8 bytes, which gives the same matches as cutting characters without decoding
-them. Pieces are joined by their hash, and every match is confirmed on the bytes.
+them. Pieces are joined by their hash, and every match is confirmed on the bytes. Where they
+must be shuffled for that, a sieve first drops nearly all those that match nothing.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from filmfold.functions.text import contains_all, tokens
 from filmfold.scale.joins import balanced_join, ready_for
 from filmfold.scale.materialize import Sized, sized
+from filmfold.scale.sieve import sift
 
 # A needle is filed under its first 1, 4 or 8 bytes, the most that it has.
 HEAD_WIDTHS = (1, 4, 8)
@@ -36,6 +38,8 @@ def containing(rows: DataFrame, text: str, needles: DataFrame | Sized, needle: s
     lengths = needles.frame.groupBy(head).agg(_lengths(needle))
 
     heads = _pieces(_places(rows, text), text, f"if(start = 0, {with_zero}, {widths})")
+    if not needles.broadcastable:
+        heads = sift(heads, needles.frame.select(head), "hashed")
     promising = balanced_join(heads.drop("piece"), needles.derive(lengths, growth=2), "hashed")
     return _confirm(promising.drop("hashed"), text, needles, needle, on=[])
 
@@ -103,8 +107,10 @@ def _confirm(
     # Keeping only a piece's first occurrence in the text reports each pair once, without a shuffle.
     occurs_earlier = f"contains(substr(binary({text}), 1, start + length(piece) - 1), piece)"
     pieces = _pieces(places, text, "lengths").where(f"start = 0 OR NOT {occurs_earlier}")
-    pieces = ready_for(needles, pieces.drop("start", "lengths"))
     hashed = needles.frame.selectExpr("*", f"xxhash64(binary({needle})) AS hashed")
+    if not needles.broadcastable:
+        pieces = sift(pieces, hashed, "hashed")
+    pieces = ready_for(needles, pieces.drop("start", "lengths"))
     # A plain equality would become part of the join key, and a single integer key is much faster.
     return (
         balanced_join(pieces, needles.derive(hashed), [*on, "hashed"])
