@@ -22,14 +22,16 @@ from filmfold.functions.text import (
 from filmfold.operators.characters import containing_characters
 from filmfold.operators.substrings import containing_tokens
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import measure, spread
+from filmfold.scale.materialize import checkpoint, measure, spread
 
 CHARS, WORDS = "chars", "words"
 # A title of n tokens has 2^n - 1 subsets, so longer titles are rejected rather than shortened.
 MAX_TOKENS = 12
-# Up to this product of subsets and movies, counting every subset in one pass is quicker than
-# first finding which size matters.
+# Up to this many proposals, and this product of subsets and movies, matching everything in one pass
+# is quicker than first finding out what matters. Neither changes a result.
+FEW_PROPOSALS = 250
 ONE_PASS_WORK = 200_000_000
+WITNESSES = 64
 
 TITLE = "proposed_title"
 
@@ -100,18 +102,27 @@ def with_support(movies: DataFrame, subsets: DataFrame) -> DataFrame:
     return joined.select(*subsets.columns, F.coalesce("support", F.lit(0)).alias("support"))
 
 
-def best_subsets(movies: DataFrame, proposals: DataFrame) -> DataFrame:
-    """The winner of ``pick_best`` for each distinct title that is not too long, per mode."""
+def best_subsets(
+    movies: DataFrame, proposals: DataFrame, count_unopposed: bool = True
+) -> DataFrame:
+    """The winner of ``pick_best`` for each distinct title that is not too long, per mode.
+
+    Without ``count_unopposed``, a whole title that wins may have a null support.
+    """
     titles = measure(
         proposals.where(~too_long()).select(TITLE).distinct(),
         n_subsets=F.sum(_leading_mask(_n_tokens())),
     )
     contests = in_both_modes(spread(titles))
-    if (titles.figures["n_subsets"] or 0) * movies.count() <= ONE_PASS_WORK:
+    n_subsets = titles.figures["n_subsets"] or 0
+    if titles.n_rows <= FEW_PROPOSALS and n_subsets * movies.count() <= ONE_PASS_WORK:
         return pick_best(with_support(movies, token_subsets(contests)))
     of_best_size = F.filter(_all_masks(), lambda mask: F.bit_count(mask) == F.col("best_size"))
     contenders = token_subsets(_best_sizes(movies, contests), of_best_size)
-    return pick_best(with_support(movies, contenders))
+    counted = F.lit(count_unopposed) | (F.col("size") < F.col("n_tokens"))
+    winners = pick_best(with_support(movies, contenders.where(counted)))
+    unopposed = contenders.where(~counted).withColumn("support", F.lit(None))
+    return winners.union(unopposed.select(*winners.columns))
 
 
 def best_phrases(catalog: DataFrame, title: str) -> dict[str, str]:
@@ -169,7 +180,20 @@ def all_or_first(movies: DataFrame, proposals: DataFrame) -> DataFrame:
 def _best_sizes(movies: DataFrame, contests: DataFrame) -> DataFrame:
     """The winning size per title and mode. It needs only the prefixes of two or more tokens."""
     masks = F.transform(F.sequence(F.lit(2), _n_tokens()), _leading_mask)
-    prefixes = with_support(movies, token_subsets(contests.where(_n_tokens() > 1), masks))
+    prefixes = token_subsets(contests.where(_n_tokens() > 1), masks)
+    # One movie is enough to show support. A prefix of common characters, which would meet a good
+    # part of the catalog, nearly always finds it among the few titles with the most characters.
+    richest = movies.select(F.array_join(distinct_characters("title"), "").alias("characters"))
+    richest = richest.orderBy(F.length("characters").desc()).limit(WITNESSES)
+    witnesses = richest.agg(F.collect_list("characters")).scalar()
+    shown = F.exists("witnesses", lambda witness: has_all_characters(witness, "phrase"))
+    prefixes = checkpoint(
+        prefixes.withColumn("witnesses", witnesses)
+        .withColumn("support", ((F.col("mode") == CHARS) & shown).cast("long"))
+        .drop("witnesses")
+    )
+    counted = with_support(movies, prefixes.where("support = 0").drop("support"))
+    prefixes = prefixes.where("support > 0").unionByName(counted)
     sizes = prefixes.select(TITLE, "mode", _size_if_supported_prefix().alias("size"))
     sizes = sizes.unionByName(contests.withColumn("size", F.lit(1)))
     return spread(measure(sizes.groupBy(TITLE, "mode").agg(F.max("size").alias("best_size"))))

@@ -42,6 +42,13 @@ def test_finding_the_size_first_picks_the_same_subsets(spark, awkward_dir, monke
     assert_as_defined(queries.best_subsets(spark, awkward_dir), "best_subsets", awkward_dir)
 
 
+@pytest.mark.parametrize("query", [queries.predict_batch, queries.predict_batch_all_or_first])
+def test_looking_by_words_first_gives_the_same_predictions(spark, awkward_dir, monkeypatch, query):
+    for module in (predict, subsets):
+        monkeypatch.setattr(module, "FEW_PROPOSALS", 0)
+    assert_as_defined(query(spark, awkward_dir), query.__name__, awkward_dir)
+
+
 def test_the_number_of_passes_does_not_grow_with_the_title(spark, catalog):
     def passes(title):
         forms = frame(spark, [(1, START, title, "")], "predict_requests")
