@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.operators.twins import find_twins
@@ -13,29 +13,27 @@ from filmfold.scale.ranking import top_per_group
 # A user with more likes than this is looked up rather than paired wherever that is safe.
 BUSY_FROM = 50
 MOST_SET_ASIDE = 8
+# The likes of an account with more than this many are never paired one by one.
+HEAVY_FROM = 500
 
 
 def co_liked_movies(likes: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
     """For each movie, the ``k`` others with the highest cosine between their sets of fans."""
-    both_ways = shared_fans(checkpoint(likes), min_shared).selectExpr(
+    both_ways = shared_fans(checkpoint(likes), min_shared, k).selectExpr(
         "stack(2, movie_id, other_id, other_likers, other_id, movie_id, n_likers)"
         " AS (movie_id, other_id, other_likers)",
         "n_both",
         "n_both / sqrt(double(n_likers) * other_likers) AS cosine",
     )
-    # One division of exact integers orders a movie's partners, so equal cosines tie exactly.
-    closeness = F.col("n_both").cast("double") * F.col("n_both") / F.col("other_likers")
-    best = top_per_group(both_ways, ["movie_id"], [closeness.desc(), "other_id"], k)
+    closest_first = [_closeness("other_likers").desc(), "other_id"]
+    best = top_per_group(both_ways, ["movie_id"], closest_first, k)
     return best.select("movie_id", "rank", "other_id", "n_both", "cosine")
 
 
-def shared_fans(likes: DataFrame, min_shared: int) -> DataFrame:
+def shared_fans(likes: DataFrame, min_shared: int, best: int | None = None) -> DataFrame:
     """Every pair of movies that at least ``min_shared`` users both like, once, with ``n_both``.
 
-    Pairing all of a user's likes would cost the square of their number. So each movie sets aside
-    its busiest fans, fewer than ``min_shared`` of them. A pair that qualifies still has a shared
-    fan whom neither movie set aside, and is found through that fan; those set aside are then
-    counted by looking their likes up. The busiest users are set aside everywhere and form no pairs.
+    With ``best``, a pair may be missing if it is not among that many closest of either movie.
     """
     numbered = measure(
         likes.groupBy("movie_id")
@@ -43,8 +41,27 @@ def shared_fans(likes: DataFrame, min_shared: int) -> DataFrame:
         .where(F.col("n_likers") >= min_shared)
         .withColumn("movie", F.monotonically_increasing_id())
     )
+    likes = balanced_join(likes, numbered, "movie_id")
+    heavy = measure(likes.groupBy("user_id").count().where(F.col("count") > HEAVY_FROM))
     most_aside = min(min_shared - 1, MOST_SET_ASIDE)
-    fans = measure(_weighted_fans(balanced_join(likes, numbered, "movie_id"), most_aside))
+    if heavy.n_rows <= most_aside:
+        pairs = _pairs_past_the_busiest(likes, min_shared)
+    else:
+        pairs = _pairs_with_heavy_accounts(likes, heavy, numbered, min_shared, best)
+    others = numbered.renamed("other_id", "other_likers", "other")
+    named = balanced_join(balanced_join(checkpoint(pairs), numbered, "movie"), others, "other")
+    return named.select("movie_id", "other_id", "n_both", "n_likers", "other_likers")
+
+
+def _pairs_past_the_busiest(likes: DataFrame, min_shared: int) -> DataFrame:
+    """The qualifying pairs (movie, other, n_both), without pairing the likes of the busiest users.
+
+    Each movie sets aside its busiest fans, fewer than ``min_shared`` of them. A pair that qualifies
+    still has a shared fan whom neither movie set aside, and is found through that fan; those set
+    aside are then counted by looking their likes up.
+    """
+    most_aside = min(min_shared - 1, MOST_SET_ASIDE)
+    fans = measure(_weighted_fans(likes, most_aside))
     busy = fans.frame.where(F.col("activity") > BUSY_FROM)
     aside = measure(_set_aside(busy, most_aside))
 
@@ -54,15 +71,85 @@ def shared_fans(likes: DataFrame, min_shared: int) -> DataFrame:
         "movie", "other", "n_paired", F.explode_outer("set_aside").alias("user_id")
     )
     busy_likes = fans.derive(busy.withColumnRenamed("movie", "other"))
-    pairs = (
+    return (
         balanced_join(lookups, busy_likes, ["user_id", "other"], "left")
         .groupBy("movie", "other")
         .agg((F.max("n_paired") + F.count("activity")).alias("n_both"))
         .where(F.col("n_both") >= min_shared)
     )
-    others = numbered.renamed("other_id", "other_likers", "other")
-    named = balanced_join(balanced_join(checkpoint(pairs), numbered, "movie"), others, "other")
-    return named.select("movie_id", "other_id", "n_both", "n_likers", "other_likers")
+
+
+def _pairs_with_heavy_accounts(
+    likes: DataFrame, heavy: Sized, movies: Sized, min_shared: int, best: int | None
+) -> DataFrame:
+    """The qualifying pairs when there are too many heavy accounts to set aside.
+
+    Movies with the same heavy fans form a ``kind``, and heavy accounts are counted per pair of
+    kinds. Accounts that are much alike give few kinds, however many movies they like.
+    """
+    of_heavy = checkpoint(balanced_join(likes, heavy, "user_id", "left_semi"))
+    twins = find_twins(of_heavy.selectExpr("movie AS user_id", "user_id AS movie_id"), min_size=1)
+    kinds = measure(twins.frame.selectExpr("user_id AS movie", "first_twin AS kind", "size"))
+    kind_likes = measure(balanced_join(of_heavy, kinds, "movie").where("movie = kind"))
+
+    ordinary = balanced_join(likes, heavy, "user_id", "left_anti")
+    ordinary = balanced_join(ordinary, kinds, "movie", "left")
+    ordinary = measure(ordinary.fillna(0, ["size"]).select("user_id", "movie", "kind", "size"))
+    partners = ordinary.renamed("user_id", "other", "other_kind", "other_size")
+    counted = checkpoint(
+        balanced_join(spread(ordinary), partners, "user_id")
+        .where("size < other_size OR (size = other_size AND movie < other)")
+        .groupBy("movie", "other", "kind", "other_kind", "size")
+        .count()
+        .where(F.col("count") + F.col("size") >= min_shared)
+    )
+    fans = kind_likes.derive(kind_likes.frame.select("kind", "user_id"))
+    asked = balanced_join(counted.select("kind", "other_kind").distinct(), fans, "kind")
+    overlaps = (
+        balanced_join(asked, fans.renamed("other_kind", "user_id"), ["other_kind", "user_id"])
+        .groupBy("kind", "other_kind")
+        .agg(F.count("*").alias("n_heavy"))
+    )
+    mixed = balanced_join(counted, overlaps, ["kind", "other_kind"], "left").selectExpr(
+        "movie", "other", "count + coalesce(n_heavy, 0) AS n_both"
+    )
+    members = kinds.frame.where(F.col("size") >= min_shared).join(movies.frame, "movie")
+    return (
+        mixed.unionByName(_heavy_pairs(checkpoint(members), kind_likes.frame, min_shared, best))
+        .groupBy(F.expr("least(movie, other) AS movie"), F.expr("greatest(movie, other) AS other"))
+        .agg(F.max("n_both").alias("n_both"))
+        .where((F.col("movie") != F.col("other")) & (F.col("n_both") >= min_shared))
+    )
+
+
+def _heavy_pairs(
+    members: DataFrame, kind_likes: DataFrame, min_shared: int, best: int | None
+) -> DataFrame:
+    """The pairs that qualify through heavy accounts alone, with the number of those as n_both.
+
+    All movies of a kind rank such partners alike, and ordinary fans only move a partner up. So for
+    the ``best`` of a movie it is enough to offer it the best of its kind, and one more for itself.
+    """
+
+    def leading(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+        return rows if best is None else top_per_group(rows, [key], order, best + 1).drop("rank")
+
+    enough = kind_likes.where(F.col("size") >= min_shared).drop("size")
+    across = _pairs_past_the_busiest(enough, min_shared)
+    related = across.selectExpr(
+        "stack(2, movie, other, other, movie) AS (kind, other_kind)", "n_both"
+    ).union(members.where("movie = kind").select("kind", "kind", "size"))
+    partners = members.selectExpr("kind AS other_kind", "movie AS other", "n_likers", "movie_id")
+    partners = leading(partners, "other_kind", "n_likers", "movie_id")
+    offers = balanced_join(checkpoint(related), partners, "other_kind")
+    offers = leading(offers, "kind", _closeness("n_likers").desc(), "movie_id")
+    offers = offers.select("kind", "other", "n_both")
+    return balanced_join(members.select("movie", "kind"), offers, "kind").drop("kind")
+
+
+def _closeness(partner_likers: str) -> Column:
+    """Orders a movie's partners by one division of exact integers, so equal cosines tie exactly."""
+    return F.col("n_both").cast("double") * F.col("n_both") / F.col(partner_likers)
 
 
 def _weighted_fans(likes: DataFrame, most_aside: int) -> DataFrame:

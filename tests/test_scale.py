@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from filmfold.scale import joins, ranking
 from filmfold.scale.components import connected_components
 from filmfold.scale.limits import BROADCAST_BYTES
 from filmfold.scale.materialize import measure
+from filmfold.scale.sieve import sift
 from tests.support import frame, physical_plan, recorded_plans, rows
 
 
@@ -112,3 +114,33 @@ def test_shared_fans_are_counted_exactly_among_busy_users_and_rings(spark, monke
     pairs = co_likes.shared_fans(frame(spark, likes, "user_id BIGINT, movie_id STRING"), 3)
     found = [(*sorted(ids), n) for *ids, n in rows(pairs, "movie_id", "other_id", "n_both")]
     assert sorted(found) == sorted((*pair, n) for pair, n in counts.items() if n >= 3)
+
+
+def test_the_sieve_keeps_every_match_and_little_else(spark):
+    hashed = spark.range(50_000).withColumn("hashed", F.xxhash64("id"))
+    kept = sift(hashed, hashed.where("id < 5000"), "hashed")
+    assert kept.where("id < 5000").count() == 5_000
+    assert kept.count() < 5_100
+
+
+@pytest.mark.parametrize("n_heavy", [3, 10])
+def test_heavy_accounts_that_are_much_alike_form_few_pairs(spark, n_heavy):
+    draw, n_movies = np.random.default_rng(n_heavy), 700
+    chances = np.repeat([0.98, 0.01], [n_heavy, 150])[:, None]
+    liked = (draw.random((len(chances), n_movies)) < chances).astype(int)
+    listed = [(user, f"{movie:03d}") for user, movie in np.argwhere(liked).tolist()]
+    likes = frame(spark, listed, "user_id BIGINT, movie_id STRING")
+
+    both, n_likers = liked.T @ liked * (1 - np.eye(n_movies, dtype=int)), liked.sum(axis=0)
+    closeness = np.where(both >= 3, both**2 / np.maximum(n_likers, 1), 0)
+    expected = [
+        (f"{movie:03d}", rank, f"{other:03d}", both[movie, other])
+        for movie, order in enumerate(np.argsort(-closeness, kind="stable"))
+        for rank, other in enumerate(order[:10], 1)
+        if closeness[movie, other]
+    ]
+    assert rows(co_likes.co_liked_movies(likes).drop("cosine")) == expected
+    assert co_likes.shared_fans(likes, 3, best=10).count() < 25 * n_movies
+    for needed in (3, n_heavy + 1):
+        counts = co_likes.shared_fans(likes, needed).groupBy("n_both").count()
+        assert dict(rows(counts)) == Counter(both[np.triu(both >= needed)].tolist())
