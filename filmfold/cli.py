@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmfold.functions.scoring import WordRule
 from filmfold.jobs.ingest import MalformedLinesError, read_catalog, store_catalog
-from filmfold.jobs.serve import serve
+from filmfold.jobs.serve import Rules, serve
 from filmfold.operators import results
 from filmfold.operators.predict import SubsetRule, predict_rating
 from filmfold.operators.recommend import Wish, recommend
@@ -70,15 +70,19 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer all waiting requests, building the catalog first if it is not stored yet."""
-    receipts = serve(spark, args.movies, args.ratings, args.requests, args.output)
+    rules = Rules(WordRule(args.word_rule), SubsetRule(args.subset_rule))
+    receipts = serve(spark, args.movies, args.ratings, args.requests, args.output, rules)
     receipts.groupBy("kind", "status").count().orderBy("kind", "status").show()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables and store its result."""
     query = all_queries()[args.query]
-    stores_tables = "output" in inspect.signature(query).parameters
-    result = query(spark, args.data, **({"output": args.output} if stores_tables else {}))
+    accepted = inspect.signature(query).parameters
+    if args.stored and "stored" not in accepted:
+        raise SystemExit(f"{args.query} does not read a stored catalog.")
+    folders = {name: getattr(args, name) for name in ("output", "stored") if name in accepted}
+    result = query(spark, args.data, **folders)
     publish(result, args.output, f"{args.query}_result").show(truncate=40)
 
 
@@ -113,16 +117,19 @@ def _parser() -> argparse.ArgumentParser:
     wish.add_argument("--genre", default="")
     wish.add_argument("--words", default="")
     wish.add_argument("-k", type=int, default=10, help="number of movies to show")
-    wish.add_argument("--rule", choices=[rule.value for rule in WordRule], default="every-word")
+    word_rules = [rule.value for rule in WordRule]
+    wish.add_argument("--rule", choices=word_rules, default="every-word")
 
     proposal = add("predict", _predict)
     proposal.add_argument("title")
     proposal.add_argument("--genres", default="", help="separated by spaces")
-    rules = [rule.value for rule in SubsetRule]
-    proposal.add_argument("--rule", choices=rules, default="best-subset")
+    subset_rules = [rule.value for rule in SubsetRule]
+    proposal.add_argument("--rule", choices=subset_rules, default="best-subset")
 
     serving = add("serve", _serve, raw_files=True)
     serving.add_argument("--requests", required=True, help="folder of the three request tables")
+    serving.add_argument("--word-rule", choices=word_rules, default="every-word")
+    serving.add_argument("--subset-rule", choices=subset_rules, default="best-subset")
 
     listing = commands.add_parser("list", help="Say what each ready-made query is for.")
     listing.set_defaults(command=None)
@@ -130,4 +137,5 @@ def _parser() -> argparse.ArgumentParser:
     running = add("run", _run)
     running.add_argument("query", choices=all_queries(), metavar="query", help="a name from list")
     running.add_argument("--data", required=True, help="folder of the input tables")
+    running.add_argument("--stored", help="folder of a stored catalog to use in place of the lines")
     return parser

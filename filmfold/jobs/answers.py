@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.operators import results
-from filmfold.operators.predict import predict_rating
+from filmfold.operators.predict import SubsetRule, predict_rating
 from filmfold.operators.recommend import Wish, recommend
 from filmfold.operators.search import search, search_first
-from filmfold.scale.materialize import measure
+from filmfold.scale.materialize import checkpoint, measure
 from filmfold.sources.tables import Table
 
+RESULTS_TABLE = "results"
+
 
 def write_search_report(catalog: DataFrame, text: str, output: str) -> DataFrame:
     """Write a search's message and then a report per match as text files, and return the reports.
@@ -27,6 +29,17 @@ def write_search_report(catalog: DataFrame, text: str, output: str) -> DataFrame
     return found.frame.select("movie_id", message.alias("message"), "report")
 
 
+def replace_results(answers: DataFrame, output: str) -> DataFrame:
+    """Make ``answers`` the table ``<output>/results``, and return it as read back.
+
+    Once they are whole, the earlier answers that this process stored there are removed.
+    """
+    table = Table(answers.sparkSession, f"{output}/{RESULTS_TABLE}")
+    table.replace(answers)
+    table.retire()
+    return table.read()
+
+
 class LatestAnswer:
     """The table ``<output>/results``, which holds only the answer to the latest request.
 
@@ -35,7 +48,7 @@ class LatestAnswer:
 
     def __init__(self, catalog: DataFrame, output: str) -> None:
         self._catalog = catalog
-        self._table = Table(catalog.sparkSession, f"{output}/results")
+        self._output = output
 
     def search(self, text: str) -> DataFrame:
         """Store the first movie whose title contains ``text``."""
@@ -45,14 +58,17 @@ class LatestAnswer:
         """Store the best movie for ``wish``."""
         return self._store(results.movie_results(recommend(self._catalog, wish, k=1)))
 
-    def predict(self, title: str, genres: str) -> DataFrame:
+    def predict(
+        self, title: str, genres: str, rule: SubsetRule = SubsetRule.BEST_SUBSET
+    ) -> DataFrame:
         """Store the unrounded rating predicted for a proposal."""
-        return self._store(results.prediction_results(predict_rating(self._catalog, title, genres)))
+        prediction = predict_rating(self._catalog, title, genres, rule)
+        return self._store(results.prediction_results(prediction))
 
     def read(self) -> DataFrame:
         """The answer that was stored last."""
-        return self._table.read()
+        return Table(self._catalog.sparkSession, f"{self._output}/{RESULTS_TABLE}").read()
 
     def _store(self, answer: DataFrame) -> DataFrame:
-        self._table.replace(answer)
-        return self.read()
+        # Read now, since the next answer removes these files.
+        return checkpoint(replace_results(answer, self._output))

@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmfold.operators import parsing
-from filmfold.operators.catalog import join_totals, tally_rating_lines, unique_movies
+from filmfold.operators.catalog import (
+    CATALOG_COLUMNS,
+    join_totals,
+    tally_rating_lines,
+    unique_movies,
+)
 from filmfold.sources.inputs import read_lines
-from filmfold.sources.tables import Table, publish
+from filmfold.sources.tables import KeyedTable, publish
 
 CATALOG_TABLE = "catalog"
 
@@ -30,9 +35,19 @@ def read_ratings(spark: SparkSession, path: str, strict: bool = False) -> DataFr
     return parsing.parse_ratings(read_lines(spark, path), strict)
 
 
+def catalog_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The one catalog under ``output``, which a build replaces and merges keep current."""
+    return KeyedTable(spark, f"{output}/{CATALOG_TABLE}", ["movie_id"])
+
+
+def standing_movies(table: KeyedTable, *extra: str) -> DataFrame:
+    """The rows of a catalog table, less those of the movies that were withdrawn."""
+    return table.read().where("rating_count IS NOT NULL").select(*CATALOG_COLUMNS, *extra)
+
+
 def read_catalog(spark: SparkSession, output: str) -> DataFrame:
-    """The catalog that ``store_catalog`` last wrote to ``output``."""
-    return Table(spark, f"{output}/{CATALOG_TABLE}").read()
+    """The catalog under ``output``, with all the votes and edits that were merged into it."""
+    return standing_movies(catalog_table(spark, output))
 
 
 def store_movies(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:

@@ -1,41 +1,116 @@
-"""A stored catalog that takes in more votes without recounting the earlier ones."""
+"""Keeping the stored catalog current with votes and edits, without rereading the files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from filmfold.operators.catalog import add_up_totals, join_totals
+from filmfold.jobs.dated_table import DatedTable
+from filmfold.jobs.ingest import catalog_table, standing_movies
+from filmfold.jobs.redelivery import admit_votes
+from filmfold.operators.catalog import add_up_totals, join_totals, listed_once, vote_totals
+from filmfold.operators.edits import check_edits, edit_versions, file_versions, newest_versions
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import measure
-from filmfold.sources.tables import KeyedTable
+from filmfold.scale.materialize import Sized, measure
+from filmfold.sources.tables import KeyedTable, Table
+
+FROM_FILES = "files"
+STATE_PREFIX = "catalog_state_"
 
 
 class LiveCatalog:
-    """Vote totals per movie id and the catalog that follows from them, stored under ``output``.
+    """Merges batches into the catalog under ``output``, the one from which requests are answered.
+
+    The listings and vote totals behind it are kept in the folder ``state``. By default that is the
+    one that the stored catalog came from, or a new one after the catalog was built afresh.
 
-    ``extra`` names further counts in the totals that the catalog shows as well.
+    Every step of a merge is stored under the batch's label and skipped once it is there. A merge
+    that was stopped is therefore finished by running it again, and a finished one changes nothing.
+    Batches of votes and of edits may come in any order.
     """
 
-    def __init__(self, spark: SparkSession, output: str, *extra: str) -> None:
-        self._totals = KeyedTable(spark, f"{output}/vote_totals", ["movie_id"], add_up_totals)
-        self._catalog = KeyedTable(spark, f"{output}/live_catalog", ["movie_id"])
-        self._extra = extra
+    def __init__(self, spark: SparkSession, output: str, state: str | None = None) -> None:
+        self._catalog = catalog_table(spark, output)
+        self._state = state or self._default_state()
+        folder, key = f"{output}/{self._state}", ["movie_id"]
+        self._listings = KeyedTable(spark, f"{folder}/listings", key, newest_versions)
+        self._totals = KeyedTable(spark, f"{folder}/vote_totals", key, add_up_totals)
+        self._votes = DatedTable(spark, f"{folder}/votes")
+        self.quarantine = Table(spark, f"{output}/edits_quarantine")
 
-    def has(self, label: str) -> bool:
-        """Whether the totals with this label have reached the catalog."""
-        return self._catalog.has(label)
+    def load(self, movies: DataFrame, ratings: DataFrame | None = None) -> None:
+        """Store the listings, vote totals and catalog of the parsed files, unless that is done."""
+        self._listings.upsert(file_versions(movies), FROM_FILES)
+        if ratings is not None:
+            self._totals.upsert(_from_files(vote_totals(ratings)), FROM_FILES)
+        if self._totals.exists():
+            self._take_over()
 
-    def add(self, listings: DataFrame, totals: DataFrame, label: str) -> None:
-        """Add vote totals once, and upsert the catalog rows of the movies that they change."""
-        added = measure(totals)
+    def merge_totals(self, totals: DataFrame, label: str) -> None:
+        """Add the vote totals of further rating lines."""
+        self._add(_from_files(totals), f"lines_{label}")
+
+    def merge_votes(self, feed: DataFrame, label: str) -> None:
+        """Add the valid votes of a batch of the feed that no earlier batch has delivered."""
+        label = f"votes_{label}"
+        if not self._has(label):
+            totals = vote_totals(admit_votes(self._votes, feed, label))
+            self._add(totals.withColumn("new_votes", F.col("rating_count")), label)
+
+    def merge_edits(self, edits: DataFrame, label: str) -> None:
+        """Apply a batch's usable edits, and quarantine each of the others once."""
+        label = f"edits_{label}"
+        if self._has(label):
+            return
+        checked = check_edits(edits)
+        unusable = checked.where(F.col("reason").isNotNull()).select(*edits.columns, "reason")
+        unusable = unusable.distinct()
+        if self.quarantine.exists():
+            unusable = unusable.join(self.quarantine.read(), "edit_id", "left_anti")
+        self.quarantine.append(unusable, label)
+        versions = measure(newest_versions(edit_versions(checked)))
+        self._listings.upsert(versions.frame, label)
+        # A movie that has left the catalog gets a row of nulls, which hides its earlier rows.
+        rows = versions.frame.select("movie_id").join(self._rows(versions), "movie_id", "left")
+        self._publish(rows, label)
+
+    def read(self, *extra: str) -> DataFrame:
+        """The catalog. ``extra`` may name ``new_votes``, those of the feed, and ``edit_id``."""
+        return standing_movies(self._catalog, *extra)
+
+    def _default_state(self) -> str:
+        origin = self._catalog.origin() or ""
+        is_live = origin.startswith(STATE_PREFIX)
+        return origin if is_live else f"{STATE_PREFIX}{self._catalog.version()}"
 
-        def changed(rows: DataFrame) -> DataFrame:
-            return balanced_join(rows, added, "movie_id", "left_semi")
+    def _has(self, label: str) -> bool:
+        return self._catalog.has(f"{self._state}_{label}")
 
+    def _add(self, totals: DataFrame, label: str) -> None:
+        added = measure(totals)
         self._totals.upsert(added.frame, label)
-        movies = join_totals(changed(listings), self._totals.read(changed), *self._extra)
-        self._catalog.upsert(movies, label)
+        self._publish(self._rows(added), label)
+
+    def _rows(self, changed: Sized | None = None) -> DataFrame:
+        """The catalog rows of the movies in ``changed``, or of all."""
+
+        def only(rows: DataFrame) -> DataFrame:
+            return balanced_join(rows, changed, "movie_id", "left_semi") if changed else rows
+
+        listings = listed_once(self._listings.read(only))
+        return join_totals(listings, self._totals.read(only), "new_votes", "edit_id")
+
+    def _publish(self, rows: DataFrame, label: str) -> None:
+        if not self._take_over():
+            self._catalog.upsert(rows, f"{self._state}_{label}")
+
+    def _take_over(self) -> bool:
+        """Replace a catalog that does not come from this state, and say whether there was one."""
+        foreign = self._catalog.origin() != self._state
+        if foreign:
+            self._catalog.replace(self._rows(), self._state)
+        return foreign
+
 
-    def read(self) -> DataFrame:
-        """The current catalog."""
-        return self._catalog.read()
+def _from_files(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("new_votes", F.lit(0).cast("long"))

@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.times import day_of
+from filmfold.jobs.dated_table import DatedTable, with_days
 from filmfold.operators.votes import is_valid
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import Sized, measure
-from filmfold.sources.tables import Table
 
 
-def unseen(rows: DataFrame, key: str, *tables: Table) -> DataFrame:
+def unseen(rows: DataFrame, key: str, *tables: DatedTable) -> DataFrame:
     """One copy of each row whose ``key`` is in none of the tables. All of them have a ``day``."""
     batch = with_days(rows.distinct())
-    stored = [on_days(table, batch).select(key) for table in tables if table.exists()]
+    stored = [table.on_days(batch).select(key) for table in tables if table.exists()]
     if not stored:
         return batch.frame
     seen = reduce(DataFrame.union, stored)
@@ -32,26 +31,17 @@ def unseen(rows: DataFrame, key: str, *tables: Table) -> DataFrame:
     return balanced_join(batch.frame, batch.derive(repeated), key, "left_anti")
 
 
-def admit(table: Table, rows: DataFrame, key: str, time: str, label: str) -> DataFrame:
+def admit(table: DatedTable, rows: DataFrame, key: str, time: str, label: str) -> DataFrame:
     """Append the unseen rows with the ``day`` of their ``time`` and their ``batch`` label.
 
     They are returned as stored, so a batch that is run again sees the same rows as new.
     """
     fresh = unseen(rows.withColumn("day", day_of(F.col(time))), key, table)
-    return table.append(fresh.withColumn("batch", F.lit(label)).sortWithinPartitions("day"), label)
+    return table.append(fresh.withColumn("batch", F.lit(label)), label)
 
 
-def admit_votes(table: Table, feed: DataFrame, label: str, time: str = "received_at") -> DataFrame:
+def admit_votes(
+    table: DatedTable, feed: DataFrame, label: str, time: str = "received_at"
+) -> DataFrame:
     """Admit the valid votes of a batch."""
     return admit(table, feed.where(is_valid()), "vote_id", time, label)
-
-
-def with_days(rows: DataFrame) -> Sized:
-    """Checkpoint rows and note their distinct days, which the calendar keeps few."""
-    return measure(rows, days=F.collect_set(F.unix_date("day")))
-
-
-def on_days(table: Table, like: Sized) -> DataFrame:
-    """The stored rows on the days that ``with_days`` noted. Parquet skips the others unread."""
-    days = ", ".join(f"date_from_unix_date({day})" for day in sorted(like.figures["days"]))
-    return table.read().where(f"day IN ({days or 'NULL'})")

@@ -2,7 +2,8 @@
 
 Each kind of request has a table of full answers and a table of receipts. A request waits until it
 has a receipt, and its answers are stored first. So a run after a stop picks up where the last one
-ended, and a run after new requests came in answers just those.
+ended, and a run after new requests came in answers just those. If the catalog or the rules have
+changed since, all requests are answered anew and the earlier answers are replaced.
 """
 
 from __future__ import annotations
@@ -11,92 +12,155 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmfold.jobs.ingest import CATALOG_TABLE, store_catalog
+from filmfold.functions.scoring import WordRule
+from filmfold.jobs.ingest import catalog_table, standing_movies, store_catalog
 from filmfold.operators import predict, proposals, recommend, results, search
 from filmfold.operators.catalog import prepare_catalog
+from filmfold.operators.predict import SubsetRule
 from filmfold.scale.overlap import side_by_side
 from filmfold.sources.inputs import read_input
 from filmfold.sources.tables import Table
 
 
+@dataclass(frozen=True)
+class Rules:
+    """How a recommendation's words count, and how a prediction's tokens are chosen."""
+
+    words: WordRule = WordRule.EVERY_WORD
+    subsets: SubsetRule = SubsetRule.BEST_SUBSET
+
+
 @dataclass(frozen=True)
 class _Kind:
-    """How requests are answered from the catalog, and how their answers are summed up.
+    """How requests are answered, and how their answers are summed up.
 
-    ``sum_up`` gives every request its ``n_results`` and ``answer``, both null if it is rejected.
+    ``sum_up`` gives every request its ``n_results``, null if it is rejected, and its ``answer``,
+    ``movie_id`` and ``rating``.
     """
 
     name: str
-    answer: Callable[[DataFrame, DataFrame], DataFrame]
+    answer: Callable[[DataFrame], DataFrame]
     sum_up: Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Served:
+    """A table of rows per request that hold only for one ``edition`` of catalog and rules."""
+
+    table: Table
+    edition: str
+
+    def is_current(self) -> bool:
+        return self.table.origin() == self.edition
+
+    def lacking(self, requests: DataFrame) -> DataFrame:
+        if not self.is_current():
+            return requests
+        served = self.table.read().select("request_id").distinct()
+        return requests.join(served, "request_id", "left_anti")
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        if self.is_current():
+            self.table.append(rows, f"run-{self.table.next_number()}")
+            return self.table.read()
+        return self.table.replace(rows, self.edition)
+
+
 def serve(
-    spark: SparkSession, movies_path: str, ratings_path: str, requests_dir: str, output: str
+    spark: SparkSession,
+    movies_path: str,
+    ratings_path: str,
+    requests_dir: str,
+    output: str,
+    rules: Rules = Rules(),
 ) -> DataFrame:
-    """Answer the three request tables in ``requests_dir`` and return a receipt for each request."""
-    stored = Table(spark, f"{output}/{CATALOG_TABLE}")
-    if not stored.exists():
+    """Build the catalog unless ``output`` has one, and answer the requests from it."""
+    if not catalog_table(spark, output).exists():
         store_catalog(spark, movies_path, ratings_path, output)
-    catalog = prepare_catalog(stored.read())
+    return answer_requests(spark, output, requests_dir, output, rules)
+
+
+def answer_requests(
+    spark: SparkSession, stored: str, requests_dir: str, output: str, rules: Rules = Rules()
+) -> DataFrame:
+    """Answer the three request tables from the catalog in the folder ``stored``, as it is now.
+
+    Returns a receipt for each request. It names the first movie found or the best one recommended
+    with its mean, or gives the predicted rating.
+    """
+    table = catalog_table(spark, stored)
+    edition = f"catalog-{table.version()}_{rules.words.value}_{rules.subsets.value}"
+    catalog = prepare_catalog(standing_movies(table))
+
+    def recommendations(forms: DataFrame) -> DataFrame:
+        return recommend.recommend_batch(catalog, recommend.check_requests(forms), rules.words)
+
+    def predictions(forms: DataFrame) -> DataFrame:
+        return predict.predict_batch(catalog, proposals.from_requests(forms), rules.subsets)
+
+    def serve_kind(kind: _Kind) -> DataFrame:
+        answers, receipts = (
+            _Served(Table(spark, f"{output}/{kind.name}_{name}"), edition)
+            for name in ("answers", "receipts")
+        )
+        requests = read_input(spark, requests_dir, f"{kind.name}_requests")
+        return _serve_waiting(kind, receipts.lacking(requests), answers, receipts)
+
     kinds = (
-        _Kind("search", search.search_batch, _sum_up_searches),
-        _Kind("recommend", _answer_recommendations, _sum_up_recommendations),
-        _Kind("predict", _answer_predictions, _sum_up_predictions),
+        _Kind("search", partial(search.search_batch, catalog), _sum_up_searches),
+        _Kind("recommend", recommendations, _sum_up_recommendations),
+        _Kind("predict", predictions, _sum_up_predictions),
     )
-    steps = (partial(_serve_kind, kind, catalog, requests_dir, output) for kind in kinds)
-    return reduce(DataFrame.unionByName, side_by_side(spark, *steps))
-
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(serve_kind, k) for k in kinds)))
 
-def _serve_kind(kind: _Kind, catalog: DataFrame, requests_dir: str, output: str) -> DataFrame:
-    spark = catalog.sparkSession
-    answers = Table(spark, f"{output}/{kind.name}_answers")
-    receipts = Table(spark, f"{output}/{kind.name}_receipts")
-    waiting = _not_in(receipts, read_input(spark, requests_dir, f"{kind.name}_requests"))
-    if receipts.exists() and waiting.isEmpty():
-        return receipts.read()
 
-    answers.append(kind.answer(catalog, _not_in(answers, waiting)), f"run-{answers.next_number()}")
+def _serve_waiting(
+    kind: _Kind, waiting: DataFrame, answers: _Served, receipts: _Served
+) -> DataFrame:
+    if receipts.is_current() and waiting.isEmpty():
+        return receipts.table.read()
+    summaries = kind.sum_up(waiting, answers.add(kind.answer(answers.lacking(waiting))))
     n_results = F.col("n_results")
     status = F.when(n_results > 0, "answered").when(n_results == 0, "empty").otherwise("rejected")
-    issued = kind.sum_up(waiting, answers.read()).select(
-        F.lit(kind.name).alias("kind"), "request_id", status.alias("status"), n_results, "answer"
+    named = summaries.withColumns({"kind": F.lit(kind.name), "status": status})
+    return receipts.add(
+        named.select("kind", "request_id", "status", "n_results", "answer", "movie_id", "rating")
     )
-    receipts.append(issued, f"run-{receipts.next_number()}")
-    return receipts.read()
-
-
-def _not_in(table: Table, requests: DataFrame) -> DataFrame:
-    if not table.exists():
-        return requests
-    return requests.join(table.read().select("request_id").distinct(), "request_id", "left_anti")
 
 
 def _sum_up_searches(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    counts = answers.groupBy("request_id").agg(F.count("*").alias("n_results"))
+    counts = answers.groupBy("request_id").agg(
+        F.count("*").alias("n_results"),
+        F.min("movie_id").alias("movie_id"),
+        F.min_by("avg_rating", "movie_id").alias("rating"),
+    )
     counted = requests.join(counts, "request_id", "left").fillna(0, ["n_results"])
     return counted.withColumn("answer", results.search_message(F.col("n_results")))
 
 
-def _answer_recommendations(catalog: DataFrame, forms: DataFrame) -> DataFrame:
-    return recommend.recommend_batch(catalog, recommend.check_requests(forms))
-
-
 def _sum_up_recommendations(forms: DataFrame, answers: DataFrame) -> DataFrame:
-    best_title = F.max(F.when(F.col("rank") == 1, F.col("title")))
-    lists = answers.groupBy("request_id").agg(F.count("*").alias("n"), best_title.alias("answer"))
+    def best(column: str) -> Column:
+        return F.max(F.when(F.col("rank") == 1, F.col(column)))
+
+    lists = answers.groupBy("request_id").agg(
+        F.count("*").alias("n"),
+        best("title").alias("answer"),
+        best("movie_id").alias("movie_id"),
+        best("avg_rating").alias("rating"),
+    )
     n_results = F.when(F.col("problem").isNull(), F.coalesce("n", F.lit(0)))
-    listed = recommend.check_requests(forms).join(lists, "request_id", "left")
-    return listed.withColumn("n_results", n_results)
-
-
-def _answer_predictions(catalog: DataFrame, forms: DataFrame) -> DataFrame:
-    return predict.predict_batch(catalog, proposals.from_requests(forms))
+    checked = recommend.check_requests(forms).select("request_id", "problem")
+    return checked.join(lists, "request_id", "left").withColumn("n_results", n_results)
 
 
 def _sum_up_predictions(forms: DataFrame, answers: DataFrame) -> DataFrame:
-    summary = {"n_results": F.col("n_records"), "answer": results.prediction_message()}
+    summary = {
+        "n_results": F.col("n_records"),
+        "answer": results.prediction_message(),
+        "movie_id": F.lit(None).cast("string"),
+        "rating": F.col("predicted_rating"),
+    }
     return answers.join(forms, "request_id", "left_semi").withColumns(summary)

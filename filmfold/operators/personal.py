@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.numbers import whole_rating
 from filmfold.functions.text import genre_labels
 from filmfold.operators.nearest import nearest_candidates
-from filmfold.operators.votes import likes
+from filmfold.operators.votes import current_votes, likes
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import checkpoint
-from filmfold.scale.ranking import top_per_group, with_middles
+from filmfold.scale.materialize import checkpoint, measure
+from filmfold.scale.ranking import first_places, rank_all, top_per_group, with_middles
 
 SCORED_COLUMNS = ("movie_id", "year", "genres", "avg_rating", "rating_count")
 
@@ -80,6 +82,55 @@ def recommend_for_users(catalog: DataFrame, current: DataFrame, k: int = 10) ->
     return best.select("user_id", "rank", "movie_id", "score")
 
 
+def backtest(catalog: DataFrame, feed: DataFrame, cut_off: str, k: int = 10) -> DataFrame:
+    """How well each user's list from before ``cut_off`` (UTC) holds the movies they came to like.
+
+    The baseline is a list of the most voted movies that the user had not voted on. ``ndcg`` is the
+    hits' gain, discounted by rank, as a share of the most that the user's targets could give.
+    """
+    earlier = feed.where(F.col("rated_at") < F.lit(cut_off).cast("timestamp_ntz"))
+    past = checkpoint(current_votes(earlier))
+    pair = ["user_id", "movie_id"]
+    chart = measure(
+        rank_all(catalog.where(F.col("year").isNotNull()), _most_voted_first()).select(
+            F.col("rank").alias("place"), "movie_id"
+        )
+    )
+    new_likes = likes(current_votes(feed)).join(past, pair, "left_anti")
+    targets = checkpoint(balanced_join(new_likes, chart, "movie_id", "left_semi"))
+    n_targets = measure(targets.groupBy("user_id").agg(F.count("*").alias("n_targets")))
+
+    past = checkpoint(balanced_join(past, n_targets, "user_id", "left_semi"))
+    depths = measure(past.groupBy("user_id").count(), most=F.max("count"))
+    places = first_places(depths.frame, F.col("count") + k, (depths.figures["most"] or 0) + k)
+    unseen = balanced_join(places, chart, "place").join(past, pair, "left_anti")
+
+    def scored(lists: DataFrame, hits: str, gain: str) -> DataFrame:
+        marked = lists.join(targets.withColumn("hit", F.lit(1)), pair, "left")
+        discounted = F.sum(F.coalesce("hit", F.lit(0)) / F.log2(F.col("rank") + 1))
+        return marked.groupBy("user_id").agg(F.count("hit").alias(hits), discounted.alias(gain))
+
+    ideal = sum((F.col("n_targets") > n).cast("int") / math.log2(n + 2) for n in range(k))
+    baseline = top_per_group(unseen, ["user_id"], ["place"], k)
+    lists = recommend_for_users(catalog, past, k)
+    return (
+        n_targets.frame.join(scored(lists, "n_hits", "ndcg"), "user_id")
+        .join(scored(baseline, "baseline_hits", "baseline_ndcg"), "user_id")
+        .withColumns({name: F.col(name) / ideal for name in ("ndcg", "baseline_ndcg")})
+    )
+
+
+def backtest_summary(scores: DataFrame) -> DataFrame:
+    """For both lists of a backtest, the share of users with a hit and the mean ndcg."""
+    return scores.agg(
+        F.count("*").alias("n_users"),
+        F.avg((F.col("n_hits") > 0).cast("int")).alias("hit_share"),
+        F.avg("ndcg").alias("mean_ndcg"),
+        F.avg((F.col("baseline_hits") > 0).cast("int")).alias("baseline_hit_share"),
+        F.avg("baseline_ndcg").alias("baseline_mean_ndcg"),
+    )
+
+
 def wanted_by_users(profiles: DataFrame) -> DataFrame:
     """Taste profiles under column names that a movie's do not clash with."""
     wanted = (F.col(name).alias(f"wanted_{name}") for name in ("year", "rating", "genre"))

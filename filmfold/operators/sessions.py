@@ -15,32 +15,59 @@ LONGEST_PAUSE = timedelta(minutes=30)
 
 
 def voting_sessions(votes: DataFrame) -> DataFrame:
-    """A row per run of one user's distinct votes with no pause of more than 30 minutes.
+    """A row per run of one user's distinct votes with no pause of more than 30 minutes."""
+    return sum_up_sessions(merge_sessions(lone_sessions(votes)))
 
-    Votes in the same half-hour slot always share a session, so only each slot's first and last
-    time are ordered per user, however many votes the user casts.
+
+def lone_sessions(votes: DataFrame) -> DataFrame:
+    """Each vote as a session by itself, in the form that ``merge_sessions`` takes and gives."""
+    return votes.select(
+        "user_id",
+        F.col("rated_at").alias("started_at"),
+        "movie_id",
+        F.col("rated_at").alias("last_at"),
+        F.lit(1).alias("n_votes"),
+        F.col("rating").alias("rating_sum"),
+    )
+
+
+def merge_sessions(sessions: DataFrame) -> DataFrame:
+    """Join the sessions of a user that overlap or lie within a pause. Each has a row per movie.
+
+    Sessions that start in the same half-hour slot always join, so only the slots are ordered per
+    user, however many votes the user casts.
     """
-    slotted = votes.withColumn("slot", time_slot(F.col("rated_at"), LONGEST_PAUSE))
+    slotted = sessions.withColumn("slot", time_slot(F.col("started_at"), LONGEST_PAUSE))
     in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first") <= F.lag("last").over(in_order) + F.lit(LONGEST_PAUSE)
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first") <= reached + F.lit(LONGEST_PAUSE)
     starts = (
         slotted.groupBy("user_id", "slot")
-        .agg(F.min("rated_at").alias("first"), F.max("rated_at").alias("last"))
+        .agg(F.min("started_at").alias("first"), F.max("last_at").alias("last"))
         .withColumn("start", F.when(continues, None).otherwise(F.col("first")))
         .select("user_id", "slot", F.max("start").over(in_order).alias("started_at"))
     )
     return (
-        balanced_join(slotted, starts, ["user_id", "slot"])
-        .groupBy("user_id", "started_at")
+        balanced_join(slotted.drop("started_at"), starts, ["user_id", "slot"])
+        .groupBy("user_id", "started_at", "movie_id")
         .agg(
-            F.max("rated_at").alias("ended_at"),
-            F.count("*").alias("n_votes"),
-            F.count_distinct("movie_id").alias("n_movies"),
-            F.avg("rating").alias("avg_rating"),
+            F.max("last_at").alias("last_at"),
+            F.sum("n_votes").alias("n_votes"),
+            F.sum("rating_sum").alias("rating_sum"),
         )
     )
 
 
+def sum_up_sessions(merged: DataFrame) -> DataFrame:
+    """A row for each merged session, with its end, its votes and movies, and their mean."""
+    return merged.groupBy("user_id", "started_at").agg(
+        F.max("last_at").alias("ended_at"),
+        F.sum("n_votes").alias("n_votes"),
+        F.count("*").alias("n_movies"),
+        (F.sum("rating_sum") / F.sum("n_votes")).alias("avg_rating"),
+    )
+
+
 def votes_after_searches(searches: DataFrame, votes: DataFrame) -> DataFrame:
     """Pair each search with its user's votes of the next 30 minutes on movies that it found.
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmfold.jobs import ingest
-from filmfold.jobs.movie_edits import EditedMovies
-from filmfold.jobs.vote_merge import VotedCatalog
-from filmfold.operators import catalog, duplicates, edits, records, votes
+from filmfold.jobs.listing_history import ListingHistory
+from filmfold.jobs.live_catalog import LiveCatalog
+from filmfold.operators import catalog, duplicates, edits, history, records, votes
 from filmfold.plans import inputs
 from filmfold.sources.inputs import read_input
 from filmfold.sources.replay import as_text_files
@@ -68,37 +68,50 @@ def catalog_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.catalog_exclusions(movies, ratings)
 
 
-def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_records(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Collapse catalog rows that differ in nothing but their id and number of votes."""
-    return records.distinct_records(inputs.catalog(spark, data_dir))
+    return records.distinct_records(inputs.catalog(spark, data_dir, stored))
 
 
-def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_listings(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Group the ids under which one movie is listed, even misspelt, and pool their votes."""
-    return duplicates.duplicate_listings(inputs.prepared_catalog(spark, data_dir))
+    return duplicates.duplicate_listings(inputs.prepared_catalog(spark, data_dir, stored))
 
 
 def catalog_merge_votes(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Store the catalog of the files, then merge the vote feed into it batch by batch."""
-    stored = VotedCatalog(spark, inputs.output_folder(spark, output))
+    stored = LiveCatalog(spark, inputs.output_folder(spark, output))
     stored.load(inputs.movies(spark, data_dir), inputs.ratings(spark, data_dir))
     for batch, label in inputs.id_batches(inputs.feed(spark, data_dir), "vote_id", batches):
-        stored.merge(batch, label)
-    return stored.read()
+        stored.merge_votes(batch, label)
+    return stored.read("new_votes")
 
 
 def catalog_apply_edits(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Store the movie file, merge the edits into it batch by batch, and republish the catalog."""
-    stored = EditedMovies(spark, inputs.output_folder(spark, output))
+    stored = LiveCatalog(spark, inputs.output_folder(spark, output))
+    stored.load(inputs.movies(spark, data_dir), inputs.ratings(spark, data_dir))
+    changes = read_input(spark, data_dir, "movie_edits")
+    for batch, label in inputs.id_batches(changes, "edit_id", batches):
+        stored.merge_edits(batch, label)
+    return stored.read("edit_id")
+
+
+def listing_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Store every version of each listing as edits arrive, and count the votes cast under each."""
+    stored = ListingHistory(spark, inputs.output_folder(spark, output))
     stored.load(inputs.movies(spark, data_dir))
     changes = read_input(spark, data_dir, "movie_edits")
     for batch, label in inputs.id_batches(changes, "edit_id", batches):
         stored.merge(batch, label)
-    return stored.publish_catalog(inputs.ratings(spark, data_dir))
+    cast = votes.valid_votes(inputs.feed(spark, data_dir), "movie_id", "rating", "rated_at")
+    return history.with_votes(stored.read(), cast.drop("vote_id"))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:

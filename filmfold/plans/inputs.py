@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmfold.jobs.ingest import read_catalog
 from filmfold.operators import parsing, votes
 from filmfold.operators.catalog import build_catalog, prepare_catalog
 from filmfold.sources.folders import new_folder
@@ -24,14 +25,16 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_ratings(read_input(spark, data_dir, "rating_lines"))
 
 
-def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog as a lazy plan, for a query that reads it once."""
+def catalog(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """The catalog, for a query that reads it once: that in the folder ``stored``, or the files'."""
+    if stored:
+        return read_catalog(spark, stored)
     return build_catalog(movies(spark, data_dir), ratings(spark, data_dir))
 
 
-def prepared_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_catalog(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """The catalog computed once, for a query that reads it several times."""
-    return prepare_catalog(catalog(spark, data_dir))
+    return prepare_catalog(catalog(spark, data_dir, stored))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +55,16 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 def id_batches(rows: DataFrame, key: str, n_batches: int) -> Iterator[tuple[DataFrame, str]]:
     """Cut rows into ascending ranges of an integer id that together hold them all.
 
-    Each batch comes with a label that names its range, so the same label means the same ids.
+    Each batch comes with a label that names its range and sums up its content. The same label thus
+    means the same rows, and a range to which late rows were added counts as a new batch.
     """
     low, high = rows.agg(F.min(key), F.max(key)).first()
     if low is None:
         return
     bounds = [low + (high + 1 - low) * step // n_batches for step in range(n_batches + 1)]
-    for start, end in pairwise(bounds):
-        yield rows.where(F.col(key).between(start, end - 1)), f"ids_{start}_to_{end - 1}"
+    ranges = [(start, end - 1) for start, end in pairwise(bounds) if start < end]
+    row_hash = F.xxhash64(*rows.columns).cast("decimal(20)")
+    checksums = rows.agg(*(F.sum(F.when(F.col(key).between(*ids), row_hash)) for ids in ranges))
+    for (first, last), checksum in zip(ranges, checksums.first()):
+        label = f"ids_{first}_to_{last}_{int(checksum or 0) % (1 << 64):016x}"
+        yield rows.where(F.col(key).between(first, last)), label

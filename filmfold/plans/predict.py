@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmfold.jobs.answers import replace_results
 from filmfold.jobs.reports import report
 from filmfold.operators import predict, proposals, records, results
 from filmfold.operators.catalog import unique_movies
@@ -14,103 +15,132 @@ from filmfold.sources.tables import publish
 
 
 def predict_rating(
-    spark: SparkSession, data_dir: str, title: str = "last night train", genres: str = "drama"
+    spark: SparkSession,
+    data_dir: str,
+    title: str = "last night train",
+    genres: str = "drama",
+    stored: str | None = None,
 ) -> DataFrame:
     """Predict the rating of one proposed movie from those that resemble it."""
-    return predict.predict_rating(inputs.prepared_catalog(spark, data_dir), title, genres)
+    return predict.predict_rating(inputs.prepared_catalog(spark, data_dir, stored), title, genres)
 
 
-def predict_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_batch(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Store a predicted rating for every prediction request."""
-    answers = predict.predict_batch(*_catalog_and_proposals(spark, data_dir))
+    answers = predict.predict_batch(*_catalog_and_proposals(spark, data_dir, stored))
     return publish(answers, inputs.output_folder(spark, output), "predict_answers")
 
 
-def predict_batch_all_or_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_batch_all_or_first(
+    spark: SparkSession, data_dir: str, stored: str | None = None
+) -> DataFrame:
     """Predict for every request by matching either its whole title or just the first token."""
-    return predict.predict_batch(*_catalog_and_proposals(spark, data_dir), SubsetRule.ALL_OR_FIRST)
+    catalog, asked = _catalog_and_proposals(spark, data_dir, stored)
+    return predict.predict_batch(catalog, asked, SubsetRule.ALL_OR_FIRST)
 
 
-def predict_stored(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_stored(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Replace the result table with the unrounded prediction for each request."""
-    predictions = predict.predict_batch(*_catalog_and_proposals(spark, data_dir))
+    predictions = predict.predict_batch(*_catalog_and_proposals(spark, data_dir, stored))
     answers = results.prediction_results(predictions, "request_id")
-    return publish(answers, inputs.output_folder(spark, output), "results")
+    return replace_results(answers, inputs.output_folder(spark, output))
 
 
-def predict_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_evidence(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """List the records on which each request's prediction rests."""
-    return predict.predict_evidence(*_catalog_and_proposals(spark, data_dir))
+    return predict.predict_evidence(*_catalog_and_proposals(spark, data_dir, stored))
 
 
-def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_popularity(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Predict how many votes each proposed movie would draw."""
-    return predict.predict_popularity(*_prepared_catalog_and_proposals(spark, data_dir))
+    return predict.predict_popularity(*_prepared_catalog_and_proposals(spark, data_dir, stored))
 
 
-def predict_unrated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_unrated_movies(
+    spark: SparkSession, data_dir: str, stored: str | None = None
+) -> DataFrame:
     """Give a provisional rating to every uniquely listed movie that has no vote."""
     listings = unique_movies(inputs.movies(spark, data_dir))
-    return predict.predict_unrated(inputs.prepared_catalog(spark, data_dir), listings)
+    return predict.predict_unrated(inputs.prepared_catalog(spark, data_dir, stored), listings)
 
 
 def predict_backtest(
-    spark: SparkSession, data_dir: str, output: str | None = None, first_new_year: int = 2022
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_new_year: int = 2022,
+    stored: str | None = None,
 ) -> DataFrame:
     """Measure the predictor on the newest releases, and report its mean error per basis."""
     output = inputs.output_folder(spark, output)
-    errors = predict.backtest(inputs.prepared_catalog(spark, data_dir), first_new_year)
+    errors = predict.backtest(inputs.prepared_catalog(spark, data_dir, stored), first_new_year)
     errors = publish(errors, output, "backtest")
     report(predict.backtest_summary(errors), output, "backtest_report")
     return errors
 
 
-def subset_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def subset_support(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Count the movies that match each subset of a proposed title's tokens, in both modes."""
-    return proposals.subset_support(*_prepared_catalog_and_proposals(spark, data_dir))
+    return proposals.subset_support(*_prepared_catalog_and_proposals(spark, data_dir, stored))
 
 
-def best_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_subsets(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Show which tokens of each proposed title the predictor settles on, in both modes."""
-    return proposals.best_subsets(*_prepared_catalog_and_proposals(spark, data_dir))
+    return proposals.best_subsets(*_prepared_catalog_and_proposals(spark, data_dir, stored))
 
 
-def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_counts(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Count the movies that share each proposal's characters, words, genres, or all three."""
-    return proposals.match_counts(*_prepared_catalog_and_proposals(spark, data_dir))
+    return proposals.match_counts(*_prepared_catalog_and_proposals(spark, data_dir, stored))
 
 
-def intersect_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def intersect_matches(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """List each proposal's rivals: the records with all its title words and all its genres."""
-    return proposals.direct_rivals(*_prepared_catalog_and_proposals(spark, data_dir))
+    return proposals.direct_rivals(*_prepared_catalog_and_proposals(spark, data_dir, stored))
 
 
 def narrow_with_fallback(
-    spark: SparkSession, data_dir: str, title: str = "old night", genres: str = "drama"
+    spark: SparkSession,
+    data_dir: str,
+    title: str = "old night",
+    genres: str = "drama",
+    stored: str | None = None,
 ) -> DataFrame:
     """List the records closest to one whole title by characters, then words, then genres."""
-    return proposals.closest_records(inputs.prepared_catalog(spark, data_dir), title, genres)
+    catalog = inputs.prepared_catalog(spark, data_dir, stored)
+    return proposals.closest_records(catalog, title, genres)
 
 
-def mean_truncated_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_truncated_rating(
+    spark: SparkSession, data_dir: str, stored: str | None = None
+) -> DataFrame:
     """Predict for a movie of which nothing is known: the mean truncated rating of all records."""
-    return records.mean_whole_rating(records.distinct_records(inputs.catalog(spark, data_dir)))
+    catalog = inputs.catalog(spark, data_dir, stored)
+    return records.mean_whole_rating(records.distinct_records(catalog))
 
 
-def genre_baseline_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_baseline_rating(
+    spark: SparkSession, data_dir: str, stored: str | None = None
+) -> DataFrame:
     """Predict each proposal's rating from its genres alone, as a yardstick for its title."""
-    return proposals.genre_baseline(*_catalog_and_proposals(spark, data_dir))
+    return proposals.genre_baseline(*_catalog_and_proposals(spark, data_dir, stored))
 
 
 def _proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposals.from_requests(read_input(spark, data_dir, "predict_requests"))
 
 
-def _catalog_and_proposals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.catalog(spark, data_dir), _proposals(spark, data_dir)
+def _catalog_and_proposals(
+    spark: SparkSession, data_dir: str, stored: str | None
+) -> tuple[DataFrame, DataFrame]:
+    return inputs.catalog(spark, data_dir, stored), _proposals(spark, data_dir)
 
 
 def _prepared_catalog_and_proposals(
-    spark: SparkSession, data_dir: str
+    spark: SparkSession, data_dir: str, stored: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    return inputs.prepared_catalog(spark, data_dir), _proposals(spark, data_dir)
+    return inputs.prepared_catalog(spark, data_dir, stored), _proposals(spark, data_dir)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmfold.jobs.answers import replace_results
+from filmfold.jobs.reports import report
 from filmfold.operators import personal, recommend, results
 from filmfold.operators.recommend import Wish
 from filmfold.plans import inputs
@@ -19,9 +21,11 @@ def recommend_top_k(
     genre: str = "music",
     words: str = "red gear",
     k: int = 10,
+    stored: str | None = None,
 ) -> DataFrame:
     """Recommend the movies closest to one year, rating, genre and set of words."""
-    best = recommend.recommend(inputs.catalog(spark, data_dir), Wish(year, rating, genre, words), k)
+    wish = Wish(year, rating, genre, words)
+    best = recommend.recommend(inputs.catalog(spark, data_dir, stored), wish, k)
     return best.select("rank", "movie_id", "title", "year", "genres", "avg_rating", "score")
 
 
@@ -32,10 +36,11 @@ def recommend_full_ranking(
     rating: float = 8,
     genre: str = "action",
     words: str = "old night",
+    stored: str | None = None,
 ) -> DataFrame:
     """Rank the whole catalog for one wish and show the terms of every score."""
     wish = Wish(year, rating, genre, words)
-    return recommend.rank_catalog(inputs.catalog(spark, data_dir), wish).select(
+    return recommend.rank_catalog(inputs.catalog(spark, data_dir, stored), wish).select(
         "movie_id", "year_term", "rating_term", "genre_term", "keyword_term", "score", "rank"
     )
 
@@ -45,49 +50,73 @@ def recommend_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.check_requests(_forms(spark, data_dir))
 
 
-def recommend_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def recommend_batch(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Store the best movies for each recommendation request, and set unusable forms aside."""
     output = inputs.output_folder(spark, output)
     publish(recommend.unusable_forms(_forms(spark, data_dir)), output, "recommend_quarantine")
-    catalog = inputs.prepared_catalog(spark, data_dir)
+    catalog = inputs.prepared_catalog(spark, data_dir, stored)
     answers = recommend.recommend_batch(catalog, recommend_request_check(spark, data_dir))
     return publish(answers.select(*recommend.ANSWER_COLUMNS), output, "recommend_answers")
 
 
-def recommend_batch_last_word(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_batch_last_word(
+    spark: SparkSession, data_dir: str, stored: str | None = None
+) -> DataFrame:
     """Answer the requests with only their last word counting, and compare with the usual way."""
-    catalog = inputs.prepared_catalog(spark, data_dir)
+    catalog = inputs.prepared_catalog(spark, data_dir, stored)
     return recommend.compare_word_rules(catalog, recommend_request_check(spark, data_dir))
 
 
 def recommend_best_stored(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
 ) -> DataFrame:
     """Replace the result table with the single best movie for each recommendation request."""
-    catalog = inputs.prepared_catalog(spark, data_dir)
+    catalog = inputs.prepared_catalog(spark, data_dir, stored)
     best = recommend.recommend_best(catalog, _forms(spark, data_dir))
     answers = results.movie_results(best, "request_id")
-    return publish(answers, inputs.output_folder(spark, output), "results")
+    return replace_results(answers, inputs.output_folder(spark, output))
 
 
-def more_like_this(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def more_like_this(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Store five similar movies for every catalog movie, by the recommender's own score."""
-    lists = personal.more_like_this(inputs.prepared_catalog(spark, data_dir))
+    lists = personal.more_like_this(inputs.prepared_catalog(spark, data_dir, stored))
     return publish(lists, inputs.output_folder(spark, output), "similar_movies")
 
 
-def user_taste_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_taste_profiles(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Derive from each user's likes the year, rating and genre that they would ask for."""
-    catalog = inputs.catalog(spark, data_dir)
+    catalog = inputs.catalog(spark, data_dir, stored)
     return personal.taste_profiles(catalog, inputs.current_votes(spark, data_dir))
 
 
-def recommend_for_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def recommend_for_users(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Store ten movies for every user that suit their taste and that they have not voted on."""
-    catalog = inputs.prepared_catalog(spark, data_dir)
+    catalog = inputs.prepared_catalog(spark, data_dir, stored)
     lists = personal.recommend_for_users(catalog, inputs.current_votes(spark, data_dir))
     return publish(lists, inputs.output_folder(spark, output), "user_recommendations")
 
 
+def recommend_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut_off: str = "2024-07-01",
+    stored: str | None = None,
+) -> DataFrame:
+    """Check users' lists, and the most voted movies, against what they liked after a cut-off."""
+    output = inputs.output_folder(spark, output)
+    catalog = inputs.prepared_catalog(spark, data_dir, stored)
+    scores = personal.backtest(catalog, inputs.feed(spark, data_dir), cut_off)
+    scores = publish(scores, output, "recommend_backtest")
+    report(personal.backtest_summary(scores), output, "recommend_backtest_report")
+    return scores
+
+
 def _forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "recommend_requests")

@@ -29,29 +29,37 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_reports.vote_distribution(listings, inputs.ratings(spark, data_dir))
 
 
-def genre_decade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_decade_summary(
+    spark: SparkSession, data_dir: str, stored: str | None = None
+) -> DataFrame:
     """Sum up the catalog by genre and decade, with subtotals and a grand total."""
-    return catalog_reports.genre_decade_summary(inputs.catalog(spark, data_dir))
+    return catalog_reports.genre_decade_summary(inputs.catalog(spark, data_dir, stored))
 
 
-def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movies_per_genre(
+    spark: SparkSession, data_dir: str, stored: str | None = None
+) -> DataFrame:
     """Chart each genre's twenty best movies, damping means that rest on few votes."""
-    return catalog_reports.top_movies_per_genre(inputs.prepared_catalog(spark, data_dir))
+    return catalog_reports.top_movies_per_genre(inputs.prepared_catalog(spark, data_dir, stored))
 
 
-def title_word_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_word_ratings(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Show which title words go with higher ratings and more votes."""
-    return catalog_reports.title_word_ratings(inputs.prepared_catalog(spark, data_dir))
+    return catalog_reports.title_word_ratings(inputs.prepared_catalog(spark, data_dir, stored))
 
 
-def approx_catalog_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_catalog_quantiles(
+    spark: SparkSession, data_dir: str, stored: str | None = None
+) -> DataFrame:
     """Estimate per genre which means and vote counts are low, typical and exceptional."""
-    return sketches.catalog_quantiles(inputs.catalog(spark, data_dir))
+    return sketches.catalog_quantiles(inputs.catalog(spark, data_dir, stored))
 
 
-def approx_voter_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_voter_reach(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Store a sketch of each genre's voters per month, and estimate its reach for any period."""
-    catalog, feed = inputs.catalog(spark, data_dir), inputs.feed(spark, data_dir)
+    catalog, feed = inputs.catalog(spark, data_dir, stored), inputs.feed(spark, data_dir)
     monthly = sketches.monthly_voter_sketches(catalog, feed)
     stored = publish(monthly, inputs.output_folder(spark, output), "voter_sketches")
     return sketches.voter_reach(stored)

@@ -4,71 +4,85 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmfold.jobs.answers import write_search_report
+from filmfold.jobs.answers import replace_results, write_search_report
 from filmfold.operators import results, search, search_log
 from filmfold.plans import inputs
 from filmfold.sources.inputs import read_input
 from filmfold.sources.tables import publish
 
 
-def search_title(spark: SparkSession, data_dir: str, text: str = "night") -> DataFrame:
+def search_title(
+    spark: SparkSession, data_dir: str, text: str = "night", stored: str | None = None
+) -> DataFrame:
     """List the catalog rows whose title contains a text."""
-    return search.search(inputs.catalog(spark, data_dir), text)
+    return search.search(inputs.catalog(spark, data_dir, stored), text)
 
 
 def search_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, text: str = "OLD"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    text: str = "OLD",
+    stored: str | None = None,
 ) -> DataFrame:
     """Write a labelled report on every movie whose title contains a text."""
-    catalog = inputs.catalog(spark, data_dir)
+    catalog = inputs.catalog(spark, data_dir, stored)
     return write_search_report(catalog, text, inputs.output_folder(spark, output))
 
 
-def search_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def search_batch(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Store all the movies that each search request finds."""
-    answers = search.search_batch(*_catalog_and(spark, data_dir, "search_requests"))
+    answers = search.search_batch(*_catalog_and(spark, data_dir, "search_requests", stored))
     return publish(answers, inputs.output_folder(spark, output), "search_answers")
 
 
-def search_first_stored(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def search_first_stored(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Replace the result table with the first movie that each search request finds."""
-    firsts = search.search_batch_first(*_catalog_and(spark, data_dir, "search_requests"))
+    firsts = search.search_batch_first(*_catalog_and(spark, data_dir, "search_requests", stored))
     answers = results.movie_results(firsts, "request_id")
-    return publish(answers, inputs.output_folder(spark, output), "results")
+    return replace_results(answers, inputs.output_folder(spark, output))
 
 
-def search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_summary(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Count each search request's matches and class them as none, one or many."""
-    catalog, requests = _catalog_and(spark, data_dir, "search_requests")
+    catalog, requests = _catalog_and(spark, data_dir, "search_requests", stored)
     return search.search_summary(catalog, requests, "request_id").drop("first_movie_id")
 
 
-def search_all_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_all_words(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Find the titles that hold all the words of each search request, in any order."""
-    return search.search_all_words(*_catalog_and(spark, data_dir, "search_requests"))
+    return search.search_all_words(*_catalog_and(spark, data_dir, "search_requests", stored))
 
 
-def title_autocomplete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def title_autocomplete(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Store the lookup table that completes the first letters typed into the search form."""
-    completions = search.title_completions(inputs.prepared_catalog(spark, data_dir))
+    completions = search.title_completions(inputs.prepared_catalog(spark, data_dir, stored))
     return publish(completions, inputs.output_folder(spark, output), "title_completions")
 
 
-def search_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_misses(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """List what people search for in vain, and whether the catalog dropped such a movie."""
-    catalog, log = _catalog_and(spark, data_dir, "search_log")
+    catalog, log = _catalog_and(spark, data_dir, "search_log", stored)
     return search_log.search_misses(catalog, inputs.movies(spark, data_dir), log)
 
 
-def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_demand(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Count how often the logged searches find each catalog movie."""
-    return search_log.search_demand(*_catalog_and(spark, data_dir, "search_log"))
+    return search_log.search_demand(*_catalog_and(spark, data_dir, "search_log", stored))
 
 
-def search_did_you_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_did_you_mean(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Suggest a title within two typing errors of each logged search that found nothing."""
-    return search_log.did_you_mean(*_catalog_and(spark, data_dir, "search_log"))
+    return search_log.did_you_mean(*_catalog_and(spark, data_dir, "search_log", stored))
 
 
-def _catalog_and(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.prepared_catalog(spark, data_dir), read_input(spark, data_dir, name)
+def _catalog_and(
+    spark: SparkSession, data_dir: str, name: str, stored: str | None
+) -> tuple[DataFrame, DataFrame]:
+    return inputs.prepared_catalog(spark, data_dir, stored), read_input(spark, data_dir, name)

@@ -2,28 +2,54 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmfold.functions.scoring import WordRule
 from filmfold.jobs.answers import LatestAnswer
-from filmfold.jobs.serve import serve
+from filmfold.jobs.ingest import catalog_table
+from filmfold.jobs.serve import Rules, answer_requests
+from filmfold.operators.predict import SubsetRule
 from filmfold.operators.recommend import Wish
 from filmfold.plans import inputs
-from filmfold.sources.replay import as_text_files
+from filmfold.plans.catalog import catalog_apply_edits, catalog_build, catalog_merge_votes
+from filmfold.scale.overlap import side_by_side
+
+# The usual rules, and those under which only a last word counts and a title is taken whole.
+RULE_SETS = {"written": Rules(), "executed": Rules(WordRule.LAST_WORD, SubsetRule.ALL_OR_FIRST)}
 
 
 def serve_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the catalog once, answer every waiting request, and give a receipt for each."""
-    movies = as_text_files(spark, data_dir, "movie_lines")
-    ratings = as_text_files(spark, data_dir, "rating_lines")
-    return serve(spark, movies, ratings, data_dir, inputs.output_folder(spark, output))
+    output = inputs.output_folder(spark, output)
+    if not catalog_table(spark, output).exists():
+        catalog_build(spark, data_dir, output)
+    return answer_requests(spark, output, data_dir, output).drop("movie_id", "rating")
+
+
+def serve_current_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the edits and new votes into one catalog, and serve from it under both rule sets."""
+    output = inputs.output_folder(spark, output)
+    catalog_apply_edits(spark, data_dir, output, batches=1)
+    catalog_merge_votes(spark, data_dir, output, batches=1)
+
+    def served(name: str) -> DataFrame:
+        receipts = answer_requests(spark, output, data_dir, f"{output}/{name}", RULE_SETS[name])
+        return receipts.select(F.lit(name).alias("rule"), "*")
+
+    steps = (partial(served, name) for name in RULE_SETS)
+    return reduce(DataFrame.union, side_by_side(spark, *steps))
 
 
-def results_overwrite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def results_overwrite(
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
+) -> DataFrame:
     """Answer four requests in turn into the shared result table, and show it after each."""
-    catalog = inputs.prepared_catalog(spark, data_dir)
+    catalog = inputs.prepared_catalog(spark, data_dir, stored)
     latest = LatestAnswer(catalog, inputs.output_folder(spark, output))
     states = [
         latest.search("night"),

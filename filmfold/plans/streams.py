@@ -50,38 +50,38 @@ def stream_voting_sessions(
 
 
 def stream_search_answers(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
 ) -> DataFrame:
     """Answer searches as they arrive."""
     output = inputs.output_folder(spark, output)
-    job = SearchAnswers(inputs.catalog(spark, data_dir), output)
+    job = SearchAnswers(inputs.catalog(spark, data_dir, stored), output)
     return job.drain(as_stream(spark, data_dir, "search_log", output))
 
 
 def stream_recommend_answers(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
 ) -> DataFrame:
     """Answer recommendation requests as they arrive."""
     output = inputs.output_folder(spark, output)
-    job = RecommendAnswers(inputs.catalog(spark, data_dir), output)
+    job = RecommendAnswers(inputs.catalog(spark, data_dir, stored), output)
     return job.drain(as_stream(spark, data_dir, "recommend_requests", output))
 
 
 def stream_predict_answers(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
 ) -> DataFrame:
     """Answer prediction requests as they arrive."""
     output = inputs.output_folder(spark, output)
-    job = PredictAnswers(inputs.catalog(spark, data_dir), output)
+    job = PredictAnswers(inputs.catalog(spark, data_dir, stored), output)
     return job.drain(as_stream(spark, data_dir, "predict_requests", output))
 
 
 def stream_search_to_vote(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, stored: str | None = None
 ) -> DataFrame:
     """Join arriving searches and votes to see which searches lead to a vote."""
     output = inputs.output_folder(spark, output)
     searches = as_stream(spark, data_dir, "search_log", output)
     votes = as_stream(spark, data_dir, "vote_feed", output)
-    job = SearchToVote(inputs.catalog(spark, data_dir), output)
+    job = SearchToVote(inputs.catalog(spark, data_dir, stored), output)
     return job.drain(job.interleave(searches, votes))

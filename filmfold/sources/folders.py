@@ -84,8 +84,10 @@ def write_file(spark: SparkSession, location: str, content: bytes) -> None:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted by name."""
-    system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+    hadoop = getattr(spark.sparkContext._jvm, "org.apache.spark.deploy.SparkHadoopUtil").get()
+    # Joined in the JVM, since a call into it for every path would make long listings slow.
+    joined = hadoop.globPath(*_locate(spark, pattern)).mkString("\0")
+    return sorted(filter(None, joined.split("\0")))
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmfold.sources.folders import matching_paths, new_folder
+from filmfold.sources.folders import matching_paths, scratch_folder
 from filmfold.sources.inputs import file_format, read_input, stream_input
 from filmfold.sources.tables import Table
 
@@ -22,8 +22,8 @@ IDS_PER_PARTITION = 1 << 33
 
 
 def as_text_files(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Write an archived table of lines back to text files in a new folder, and return that."""
-    folder = new_folder(spark, name)
+    """Write an archived table of lines back to text files, in a folder for this run only."""
+    folder = f"{scratch_folder(spark, name)}/lines"
     lines = _guard_first_lines(read_input(spark, data_dir, name), IDS_PER_PARTITION)
     lines.write.option("maxRecordsPerFile", IDS_PER_PARTITION).text(folder)
     return folder

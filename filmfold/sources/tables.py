@@ -1,9 +1,10 @@
 """Output tables that a stopped job cannot leave half written.
 
 Every write goes to a new numbered folder under the table's path, such as ``00000002.add.batch-1``,
-and counts only once Spark has put its ``_SUCCESS`` marker there. A table holds its newest complete
-``all`` folder plus the complete ``add`` folders after it. Nothing is overwritten or deleted, so
-readers see the old rows until the new ones are whole. A table has one writer at a time.
+and counts only once Spark has put its ``_SUCCESS`` marker there. An ``all`` folder stands for every
+write before it, and a ``merge`` folder for those from the number in its name on. Nothing is
+overwritten, so readers see the old rows until the new ones are whole. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -16,15 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filmfold.sources.folders import matching_paths
+from filmfold.sources.folders import claim, discard, matching_paths
 
-ALL, ADD = "all", "add"
+ALL, ADD, MERGE = "all", "add", "merge"
 NUMBER_WIDTH = 8
 LABEL_PATTERN = re.compile(r"[A-Za-z0-9_-]+")
-UPSERTS_PER_REWRITE = 16
+FOLDERS_PER_MERGE = 16
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One numbered folder of a table."""
+
     number: int
     kind: str
     label: str
@@ -39,6 +42,7 @@ class Table:
         self._path = path.rstrip("/")
         self._format = file_format
         self._schema: StructType | None = None
+        self._marked: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -46,11 +50,19 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        return any(write.label == label for write in self._complete())
+        return any(write.label == label for write in self._complete() if write.kind != MERGE)
+
+    def origin(self) -> str | None:
+        """The label under which the table was last replaced, if it ever was."""
+        return next((write.label for write in self._current() if write.kind == ALL), None)
+
+    def version(self) -> int:
+        """A number that rises whenever rows are added or replaced."""
+        return max((write.number for write in self._complete() if write.kind != MERGE), default=0)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._load(self._current())
+        return self._load(self.current_folders())
 
     def replace(self, rows: DataFrame, label: str = "snapshot", **options: str | int) -> DataFrame:
         """Make ``rows`` the table's only content and return them as read back."""
@@ -58,57 +70,94 @@ class Table:
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
         """Add ``rows`` unless ``label`` was added before; return the rows stored under it."""
-        earlier = [write for write in self._complete() if (write.kind, write.label) == (ADD, label)]
-        return self._load(earlier or [self._write(rows, ADD, label)])
+        earlier = [one.folder for one in self._complete() if (one.kind, one.label) == (ADD, label)]
+        added = self._load(earlier or [self._write(rows, ADD, label)])
+        self._merge_recent()
+        return added
+
+    def retire(self) -> None:
+        """Remove the replaced folders that this process wrote. What was read from them is gone."""
+        newest = max((write.number for write in self._complete() if write.kind == ALL), default=0)
+        for write in self._list():
+            if write.number < newest:
+                discard(self._spark, write.folder)
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the current rows. Any others may be cleared away."""
+        """The folders that hold the current rows."""
         return [write.folder for write in self._current()]
 
     def next_number(self) -> int:
         """The number of the next write. It passes over unfinished writes as well."""
-        return 1 + max((write.number for write in self._list("")), default=0)
-
-    def _write(self, rows: DataFrame, kind: str, label: str, **options: str | int) -> _Write:
+        return 1 + max((write.number for write in self._list()), default=0)
+
+    def _merge_recent(self) -> None:
+        """After 16 appends merge those 16, after 256 those 256, and so on.
+
+        The folders to read, and the rewrites of a row, then grow with the logarithm of the appends.
+        """
+        added: list[int] = []
+        for write in self._complete():
+            if write.kind == ALL:
+                added.clear()
+            elif write.kind == ADD:
+                added.append(write.number)
+        span = 1
+        while added and len(added) % (span * FOLDERS_PER_MERGE) == 0:
+            span *= FOLDERS_PER_MERGE
+        if span > 1:
+            folders = [write.folder for write in self._current() if write.number >= added[-span]]
+            if len(folders) > 1:
+                self._write(self._condensed(self._load(folders)), MERGE, str(added[-span]))
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _write(self, rows: DataFrame, kind: str, label: str, **options: str | int) -> str:
         if not LABEL_PATTERN.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '-' and '_', not {label!r}.")
-        number = self.next_number()
-        folder = f"{self._path}/{number:0{NUMBER_WIDTH}d}.{kind}.{label}"
+        name = f"{self.next_number():0{NUMBER_WIDTH}d}.{kind}.{label}"
+        folder = claim(self._spark, f"{self._path}/{name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, format=self._format, **options)
         self._schema = rows.schema
-        return _Write(number, kind, label, folder)
+        return folder
 
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"No complete table is stored at {self._path}.")
-        folders = [write.folder for write in writes]
-        return self._spark.read.load(folders, format=self._format, schema=self._schema)
-
-    def _current(self) -> list[_Write]:
-        writes = self._complete()
-        start = max((write.number for write in writes if write.kind == ALL), default=0)
-        return [write for write in writes if write.number >= start]
-
-    def _complete(self) -> list[_Write]:
-        return self._list("/_SUCCESS")
-
-    def _list(self, marker: str) -> list[_Write]:
-        pattern = f"{self._path}/{'[0-9]' * NUMBER_WIDTH}.{{{ALL},{ADD}}}.*{marker}"
+        reader = self._spark.read.option("recursiveFileLookup", "true")
+        return reader.load(list(folders), format=self._format, schema=self._schema)
+
+    def _current(self) -> list[Write]:
+        current: list[Write] = []
+        for write in self._complete():
+            if write.kind != ADD:
+                since = int(write.label) if write.kind == MERGE else 0
+                current = [earlier for earlier in current if earlier.number < since]
+            current.append(write)
+        return current
+
+    def _complete(self) -> list[Write]:
+        writes = self._list()
+        for folder in {write.folder for write in writes} - self._marked:
+            if matching_paths(self._spark, f"{folder}/_SUCCESS"):
+                self._marked.add(folder)
+        return [write for write in writes if write.folder in self._marked]
+
+    def _list(self) -> list[Write]:
         writes = []
-        for path in matching_paths(self._spark, pattern):
-            folder = path.removesuffix(marker)
+        for folder in matching_paths(self._spark, f"{self._path}/{'[0-9]' * NUMBER_WIDTH}.*.*"):
             number, kind, label = folder.rsplit("/", 1)[1].split(".", 2)
-            writes.append(_Write(int(number), kind, label, folder))
+            writes.append(Write(int(number), kind, label, folder))
         return writes
 
 
-class KeyedTable:
+class KeyedTable(Table):
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 
-    Changes are appended and combined with the older rows when the table is read; every few upserts
-    the combined rows are written back. ``combine`` reduces any rows of the table to one per key
-    and must accept its own results. Without it, the row that was written last wins.
+    Changes are appended, and combined with the older rows when the table is read or its folders
+    are merged. ``combine`` reduces any rows of the table to one per key and must accept its own
+    results. Without it, the row that was written last wins.
     """
 
     def __init__(
@@ -118,31 +167,26 @@ class KeyedTable:
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        self._table = Table(spark, path)
+        super().__init__(spark, path)
         self._key = list(key)
         self._combine = combine or self._last_written
 
-    def exists(self) -> bool:
-        """Whether any upsert has completed."""
-        return self._table.exists()
-
-    def has(self, label: str) -> bool:
-        """Whether the upsert with this label has completed."""
-        return self._table.has(label)
-
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``only`` picks keys before their versions are shuffled and combined."""
-        rows = self._table.read()
-        return self._combine(only(rows) if only else rows).drop("write_number")
+        folders = self.current_folders()
+        rows = only(self._load(folders)) if only else self._load(folders)
+        return (self._combine(rows) if len(folders) > 1 else rows).drop("write_number")
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Merge ``changes``, one row per key, unless ``label`` was merged before."""
-        self._table.append(self._numbered(changes), label)
-        if len(self._table.current_folders()) > UPSERTS_PER_REWRITE:
-            self._table.replace(self._numbered(self.read()), label)
+        self.append(changes, label)
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("write_number", F.lit(self._table.next_number()))
+    def _write(self, rows: DataFrame, kind: str, label: str, **options: str | int) -> str:
+        numbered = rows.withColumn("write_number", F.lit(self.next_number()))
+        return super()._write(numbered, kind, label, **options)
 
     def _last_written(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), "write_number")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from filmfold.jobs.live_catalog import LiveCatalog
 from filmfold.operators import parsing
-from filmfold.operators.catalog import tally_rating_lines, unique_movies
-from filmfold.scale.materialize import checkpoint
+from filmfold.operators.catalog import tally_rating_lines
 from filmfold.sources.tables import Table
 from filmfold.streaming.job import StreamJob
 
@@ -15,18 +14,20 @@ from filmfold.streaming.job import StreamJob
 class CatalogStream(StreamJob):
     """Adds each batch of rating lines to the stored catalog. No line is too late or a repeat."""
 
+    name = "catalog_stream"
+
     def __init__(self, movie_lines: DataFrame, output: str) -> None:
         super().__init__(output)
         spark = movie_lines.sparkSession
-        self._listings = checkpoint(unique_movies(parsing.parse_movies(movie_lines)))
-        self._catalog = LiveCatalog(spark, output)
-        self.quarantine = Table(spark, f"{output}/quarantine")
+        self._catalog = LiveCatalog(spark, output, state=self.name)
+        self._catalog.load(parsing.parse_movies(movie_lines))
+        self.quarantine = Table(spark, f"{self.folder}/quarantine")
         self.quarantine.append(parsing.malformed_movie_lines(movie_lines), "movies")
 
     def store(self, batch: DataFrame, label: str) -> None:
         totals, malformed = tally_rating_lines(batch)
         self.quarantine.append(malformed, label)
-        self._catalog.add(self._listings, totals, label)
+        self._catalog.merge_totals(totals, label)
 
     def read(self) -> DataFrame:
         return self._catalog.read()

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamJob(ABC):
-    """A stream whose micro-batches are stored in tables under its own ``output`` folder.
+    """A stream whose micro-batches are stored in tables under ``<output>/<name>``.
 
     After a stop, Spark delivers the unfinished batch again under the same label. Tables accept a
     label only once, so nothing is lost or repeated.
     """
 
+    # Keeps the checkpoint and tables of each kind of job apart from those of the others.
+    name: ClassVar[str]
+
     def __init__(self, output: str) -> None:
-        self._checkpoint = f"{output}/stream_checkpoint"
+        self.folder = f"{output}/{self.name}"
 
     @abstractmethod
     def store(self, batch: DataFrame, label: str) -> None:
@@ -30,7 +34,7 @@ class StreamJob(ABC):
         """Follow ``stream`` at an interval such as "1 minute", or else until it has nothing new."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.option("checkpointLocation", self._checkpoint)
+            stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
             .trigger(**trigger)
             .start()

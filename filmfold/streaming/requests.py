@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.functions.times import day_of
+from filmfold.jobs.dated_table import DatedTable
 from filmfold.jobs.redelivery import unseen
 from filmfold.operators.catalog import prepare_catalog
 from filmfold.operators.predict import predict_from_records, prepare_records
@@ -24,10 +25,12 @@ from filmfold.streaming.job import StreamJob
 class SearchAnswers(StreamJob):
     """Answers each logged search once, with its number of matches and the first of them."""
 
+    name = "search_stream"
+
     def __init__(self, catalog: DataFrame, output: str) -> None:
         super().__init__(output)
         self._catalog = prepare_catalog(catalog.select("movie_id", "title"))
-        self._answers = Table(catalog.sparkSession, f"{output}/search_answers")
+        self._answers = DatedTable(catalog.sparkSession, f"{self.folder}/search_answers")
 
     def store(self, batch: DataFrame, label: str) -> None:
         dated = batch.select("search_id", "search_text", day_of(F.col("searched_at")).alias("day"))
@@ -41,11 +44,13 @@ class SearchAnswers(StreamJob):
 class RecommendAnswers(StreamJob):
     """Answers each recommendation form with its best movies, and quarantines unreadable forms."""
 
+    name = "recommend_stream"
+
     def __init__(self, catalog: DataFrame, output: str) -> None:
         super().__init__(output)
         self._catalog = prepare_catalog(catalog)
-        self._answers = Table(catalog.sparkSession, f"{output}/recommend_answers")
-        self.quarantine = Table(catalog.sparkSession, f"{output}/recommend_quarantine")
+        self._answers = Table(catalog.sparkSession, f"{self.folder}/recommend_answers")
+        self.quarantine = Table(catalog.sparkSession, f"{self.folder}/recommend_quarantine")
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.quarantine.append(unusable_forms(batch), label)
@@ -59,10 +64,12 @@ class RecommendAnswers(StreamJob):
 class PredictAnswers(StreamJob):
     """Answers each proposal with its predicted rating, or rejects it as too long."""
 
+    name = "predict_stream"
+
     def __init__(self, catalog: DataFrame, output: str) -> None:
         super().__init__(output)
         self._records = prepare_records(catalog)
-        self._answers = Table(catalog.sparkSession, f"{output}/predict_answers")
+        self._answers = Table(catalog.sparkSession, f"{self.folder}/predict_answers")
 
     def store(self, batch: DataFrame, label: str) -> None:
         self._answers.append(predict_from_records(self._records, from_requests(batch)), label)

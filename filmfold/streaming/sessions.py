@@ -1,7 +1,7 @@
 """Streams that relate a user's actions in time: voting sessions, and searches followed by votes.
 
 A row may arrive any time after its neighbours, so the earlier rows are kept in tables rather than
-in Spark's state, and each batch reads back only those of its own users and days.
+in Spark's state, and each batch reads back at most those of its own users and days.
 """
 
 from __future__ import annotations
@@ -12,64 +12,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmfold.functions.times import day_of
-from filmfold.jobs.redelivery import admit, admit_votes, on_days, with_days
+from filmfold.jobs.dated_table import DatedTable, with_days
+from filmfold.jobs.redelivery import admit, admit_votes
 from filmfold.operators.search_log import logged_searches
-from filmfold.operators.sessions import LONGEST_PAUSE, votes_after_searches, voting_sessions
+from filmfold.operators.sessions import (
+    LONGEST_PAUSE,
+    lone_sessions,
+    merge_sessions,
+    sum_up_sessions,
+    votes_after_searches,
+)
 from filmfold.operators.votes import is_late
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import checkpoint, measure
+from filmfold.scale.materialize import measure
 from filmfold.scale.overlap import side_by_side
 from filmfold.sources.tables import KeyedTable, Table
 from filmfold.streaming.job import StreamJob
 
 USER_DAY = ["user_id", "day"]
-SESSION_KEY = ["user_id", "started_at"]
 
 
 class VotingSessions(StreamJob):
     """Keeps the sittings of every user's on-time votes.
 
-    New votes can extend a stored session or bridge two. Those sessions are withdrawn and worked
-    out again together with the new votes.
+    Sessions are stored as figures per movie that can be merged. A batch adds those of its own
+    votes, and the table joins up the ones that touch, so no earlier vote is worked through again.
     """
 
+    name = "voting_sessions"
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(output)
-        self._votes = Table(spark, f"{output}/votes")
-        self._sessions = KeyedTable(spark, f"{output}/sessions", SESSION_KEY, _standing_sessions)
+        self._votes = DatedTable(spark, f"{self.folder}/votes")
+        key = ["user_id", "started_at", "movie_id"]
+        self._sessions = KeyedTable(spark, f"{self.folder}/sessions", key, merge_sessions)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        fresh = admit_votes(self._votes, batch.where(~is_late()), label, "rated_at")
-        if not self._sessions.exists():
-            self._sessions.upsert(voting_sessions(fresh), label)
-            return
-        touched = with_days(self._sessions_near(fresh).withColumn("day", _days_of_session()))
-        earlier = on_days(self._votes, touched).where(F.col("batch") != label)
-        reopened = balanced_join(earlier, touched, USER_DAY).where(
-            F.col("rated_at").between(F.col("started_at"), F.col("ended_at"))
-        )
-        sessions = voting_sessions(fresh.unionByName(checkpoint(reopened.select(*fresh.columns))))
-        withdrawals = touched.frame.select(*SESSION_KEY, "ended_at").distinct()
-        self._sessions.upsert(sessions.unionByName(withdrawals, allowMissingColumns=True), label)
+        fresh = admit_votes(self._votes, batch.where(~is_late()), label)
+        self._sessions.upsert(merge_sessions(lone_sessions(fresh)), label)
 
     def read(self) -> DataFrame:
-        return self._sessions.read()
-
-    def _sessions_near(self, votes: DataFrame) -> DataFrame:
-        """The stored sessions that cover a day within a pause of one of the user's new votes.
-
-        Sessions only grow, so if any stored version of one is near, its last version is too.
-        """
-        days = votes.select("user_id", _days_around("rated_at")).distinct()
-        near = measure(days, first_day=F.min("day").cast("string"))
-        since = F.lit(near.figures["first_day"]).cast("timestamp_ntz")
-
-        def nearby(versions: DataFrame) -> DataFrame:
-            recent = versions.where(F.col("ended_at") >= since)
-            by_day = recent.withColumn("day", _days_of_session())
-            return balanced_join(by_day, near, USER_DAY, "left_semi")
-
-        return self._sessions.read(nearby).select(*SESSION_KEY, "ended_at")
+        return sum_up_sessions(self._sessions.read())
 
 
 class SearchToVote(StreamJob):
@@ -79,13 +62,15 @@ class SearchToVote(StreamJob):
     brings the later of its two rows.
     """
 
+    name = "search_to_vote"
+
     def __init__(self, catalog: DataFrame, output: str) -> None:
         super().__init__(output)
         spark = catalog.sparkSession
         self._titles = measure(catalog.select("movie_id", "title"))
-        self._searches = Table(spark, f"{output}/searches")
-        self._votes = Table(spark, f"{output}/votes")
-        self._pairs = Table(spark, f"{output}/search_vote_pairs")
+        self._searches = DatedTable(spark, f"{self.folder}/searches")
+        self._votes = DatedTable(spark, f"{self.folder}/votes")
+        self._pairs = Table(spark, f"{self.folder}/search_vote_pairs")
 
     @staticmethod
     def interleave(search_log: DataFrame, vote_feed: DataFrame) -> DataFrame:
@@ -107,8 +92,8 @@ class SearchToVote(StreamJob):
         around_votes = votes.select("user_id", _days_around("rated_at"))
         near = with_days(around_searches.union(around_votes).distinct())
 
-        def stored_near(table: Table) -> DataFrame:
-            return balanced_join(on_days(table, near), near, USER_DAY, "left_semi").drop("day")
+        def stored_near(table: DatedTable) -> DataFrame:
+            return balanced_join(table.on_days(near), near, USER_DAY, "left_semi").drop("day")
 
         asked = stored_near(self._searches).withColumnRenamed("batch", "search_batch")
         pairs = (
@@ -122,17 +107,6 @@ class SearchToVote(StreamJob):
         return self._pairs.read()
 
 
-def _standing_sessions(versions: DataFrame) -> DataFrame:
-    """The last version of each session. A withdrawal has no votes, and yields to its own batch."""
-    newest = F.max_by(F.struct(*versions.columns), F.struct("write_number", "n_votes"))
-    sessions = versions.groupBy(*SESSION_KEY).agg(newest.alias("session")).select("session.*")
-    return sessions.where(F.col("n_votes").isNotNull())
-
-
-def _days_of_session() -> Column:
-    return F.explode(F.sequence(day_of(F.col("started_at")), day_of(F.col("ended_at"))))
-
-
 def _days_around(time: str) -> Column:
     moment, pause = F.col(time), F.lit(LONGEST_PAUSE)
     return F.explode(F.sequence(day_of(moment - pause), day_of(moment + pause))).alias("day")

@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmfold.functions.times import day_of
+from filmfold.jobs.dated_table import DatedTable
 from filmfold.jobs.redelivery import admit_votes, unseen
 from filmfold.operators.catalog import listings_per_id
 from filmfold.operators.votes import is_late, latest_votes, with_status
 from filmfold.scale.materialize import checkpoint, measure
-from filmfold.sources.tables import KeyedTable, Table
+from filmfold.sources.tables import KeyedTable
 from filmfold.streaming.job import StreamJob
 
 
 class VoteIntake(StreamJob):
     """Stores every vote exactly once: as accepted, or in quarantine with the reason as status."""
 
+    name = "vote_intake"
+
     def __init__(self, movies: DataFrame, output: str) -> None:
         super().__init__(output)
         self._listed_ids = measure(listings_per_id(movies.select("movie_id")))
-        self.accepted = Table(movies.sparkSession, f"{output}/accepted_votes")
-        self.quarantine = Table(movies.sparkSession, f"{output}/votes_quarantine")
+        self.accepted = DatedTable(movies.sparkSession, f"{self.folder}/accepted_votes")
+        self.quarantine = DatedTable(movies.sparkSession, f"{self.folder}/votes_quarantine")
 
     def store(self, batch: DataFrame, label: str) -> None:
         dated = batch.withColumn("day", day_of(F.col("received_at")))
@@ -42,10 +45,12 @@ class DailyRatings(StreamJob):
     Late votes are counted apart. Lateness depends on a vote's own two times, not on its batch.
     """
 
+    name = "daily_ratings"
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(output)
-        self._votes = Table(spark, f"{output}/votes")
-        self._days = KeyedTable(spark, f"{output}/daily_ratings", ["movie_id", "day"], _add_up_days)
+        self._votes = DatedTable(spark, f"{self.folder}/votes")
+        self._days = KeyedTable(spark, f"{self.folder}/days", ["movie_id", "day"], _add_up_days)
 
     def store(self, batch: DataFrame, label: str) -> None:
         figures = admit_votes(self._votes, batch, label).withColumns(
@@ -66,11 +71,13 @@ class DailyRatings(StreamJob):
 class LatestVotes(StreamJob):
     """Keeps each user's current vote on each movie. An older vote never replaces a newer one."""
 
+    name = "latest_votes"
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(output)
-        self._votes = Table(spark, f"{output}/votes")
+        self._votes = DatedTable(spark, f"{self.folder}/votes")
         key = ["user_id", "movie_id"]
-        self._current = KeyedTable(spark, f"{output}/current_votes", key, _latest_with_count)
+        self._current = KeyedTable(spark, f"{self.folder}/current_votes", key, _latest_with_count)
 
     def store(self, batch: DataFrame, label: str) -> None:
         fresh = admit_votes(self._votes, batch, label).withColumn("n_votes", F.lit(1))

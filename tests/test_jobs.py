@@ -1,19 +1,20 @@
 """Batch jobs: what they quarantine, and what happens when they are stopped or run twice."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from filmfold.jobs import ingest
-from filmfold.jobs.movie_edits import EditedMovies
-from filmfold.jobs.vote_merge import VotedCatalog
+from filmfold.jobs.listing_history import ListingHistory
+from filmfold.jobs.live_catalog import LiveCatalog
 from filmfold.plans import catalog as queries
-from filmfold.plans import inputs
-from filmfold.plans.serving import serve_requests
+from filmfold.plans import inputs, predict, recommend, search
+from filmfold.plans.serving import serve_current_catalog, serve_requests
 from filmfold.sources.replay import as_text_files
 from filmfold.sources.tables import Table
 from tests.samples import MOVIE_LINES, RATING_LINES, START
-from tests.support import assert_as_defined, frame, rows, stop_at_write, write_inputs
+from tests.support import assert_as_defined, defined, frame, rows, stop_at_write, write_inputs
 
 
 def test_a_stopped_build_leaves_no_partial_catalog(spark, awkward_dir, small_dir, output):
@@ -36,17 +37,17 @@ def test_a_strict_build_stores_only_the_quarantine(spark, awkward_dir, output):
 
 
 def test_votes_count_once_however_they_are_merged(spark, small_dir, output):
-    stored = VotedCatalog(spark, output)
+    stored = LiveCatalog(spark, output)
     stored.load(inputs.movies(spark, small_dir), inputs.ratings(spark, small_dir))
     for write in (1, 2, 3):
         votes = [(number, 1, "07", number, START, START) for number in range(1, write + 1)]
         batch = frame(spark, votes * 2, "vote_feed")
         with stop_at_write(write):
-            stored.merge(batch, f"day-{write}")
-        VotedCatalog(spark, output).merge(batch, f"day-{write}")
-    stored.merge(batch, "day-3")
-    stored.merge(batch, "sent-again")
-    merged = rows(stored.read(), "movie_id", "rating_count", "avg_rating", "new_votes")
+            stored.merge_votes(batch, f"day-{write}")
+        LiveCatalog(spark, output).merge_votes(batch, f"day-{write}")
+    stored.merge_votes(batch, "day-3")
+    stored.merge_votes(batch, "sent-again")
+    merged = rows(stored.read("new_votes"), "movie_id", "rating_count", "avg_rating", "new_votes")
     assert merged[-2:] == [("07", 3, 2.0, 3), ("08", 2, 7.5, 0)]
 
 
@@ -55,11 +56,11 @@ def test_a_late_older_edit_undoes_nothing(spark, small_dir, output):
     newer = [(1, later, "delete", "01"), (2, later, "upsert", "02::New (2001)::Drama")]
     older = [(3, START, "upsert", MOVIE_LINES[0]), (4, START, "delete", "02")]
     older.append((5, later, "?", "03"))
-    stored = EditedMovies(spark, output)
-    stored.load(inputs.movies(spark, small_dir))
+    stored = LiveCatalog(spark, output)
+    stored.load(inputs.movies(spark, small_dir), inputs.ratings(spark, small_dir))
     for edits, label in ((newer, "newer"), (older, "older"), (older, "older")):
-        stored.merge(frame(spark, edits, "movie_edits"), label)
-    listings = rows(stored.listings(), "movie_id", "title", "edit_id")
+        stored.merge_edits(frame(spark, edits, "movie_edits"), label)
+    listings = rows(stored.read("edit_id"), "movie_id", "title", "edit_id")
     assert listings[:2] == [("02", "new", 2), ("03", "last train home", None)]
     assert rows(stored.quarantine.read(), "edit_id", "reason") == [(5, "unknown_kind")]
 
@@ -84,3 +85,87 @@ def test_serving_again_answers_only_the_new_requests(spark, tmp_path, output):
     assert statuses == [(1, "answered"), (2, "empty"), (3, "answered")]
     answers = Table(spark, f"{output}/search_answers").read()
     assert rows(answers, "request_id", "movie_id") == [(1, "04"), (3, "05")]
+
+
+def test_a_rerun_takes_in_rows_that_came_late_within_the_old_id_range(spark, tmp_path, output):
+    votes = [(n, 1, "04", 10, START, START) for n in (1, 9, 5)]
+    edits = [(1, START, "delete", "01"), (9, START, "?", "02"), (7, START, "delete", "03")]
+    files = {"movie_lines": MOVIE_LINES, "rating_lines": RATING_LINES}
+    versions = []
+    for run, n in enumerate((2, 3, 3)):
+        arrived = {"vote_feed": votes[:n], "movie_edits": edits[:n]}
+        data_dir = write_inputs(tmp_path / str(run), **arrived, **files)
+        queries.catalog_merge_votes(spark, data_dir, output, batches=1)
+        queries.catalog_apply_edits(spark, data_dir, output, batches=1)
+        assert_as_defined(ingest.read_catalog(spark, output), "catalog_refresh", data_dir)
+        versions.append(ingest.catalog_table(spark, output).version())
+    assert versions[0] < versions[1] == versions[2]
+    assert rows(LiveCatalog(spark, output).quarantine.read(), "edit_id") == [(9,)]
+
+
+def test_merged_votes_reach_the_answers_and_replace_the_earlier_ones(spark, tmp_path, output):
+    asked = {"search_requests": [(1, START, "thing")]}
+    files = {"movie_lines": MOVIE_LINES, "rating_lines": RATING_LINES}
+    vote = (1, 1, "04", 10, START, START)
+    data_dir = write_inputs(tmp_path / "all", vote_feed=[vote], **asked, **files)
+    without_files = write_inputs(tmp_path / "requests", **asked)
+    serve_requests(spark, data_dir, output)
+    queries.catalog_merge_votes(spark, data_dir, output)
+    serve_requests(spark, without_files, output)
+    assert rows(Table(spark, f"{output}/search_answers").read(), "avg_rating") == [(7.0,)]
+    found = search.search_title(spark, without_files, "thing", stored=output)
+    assert rows(found, "avg_rating") == [(7.0,)]
+
+    queries.catalog_build(spark, data_dir, output)
+    assert rows(search.search_title(spark, data_dir, "thing", output), "avg_rating") == [(4.0,)]
+    merged = queries.catalog_merge_votes(spark, data_dir, output)
+    assert_as_defined(merged, "catalog_merge_votes", data_dir)
+
+
+def test_serving_the_current_catalog_resumes(spark, awkward_dir, output):
+    for write in (5, 7):
+        with stop_at_write(write):
+            serve_current_catalog(spark, awkward_dir, output)
+    receipts = serve_current_catalog(spark, awkward_dir, output)
+    assert_as_defined(receipts, "serve_current_catalog", awkward_dir)
+
+
+def test_no_earlier_answer_is_left_in_the_result_table(spark, awkward_dir, output):
+    storing = search.search_first_stored, recommend.recommend_best_stored, predict.predict_stored
+    for query in storing:
+        query(spark, awkward_dir, output)
+        files = [str(file) for file in Path(output, "results").rglob("*.parquet")]
+        assert_as_defined(spark.read.parquet(*files), query.__name__, awkward_dir)
+
+
+def test_a_late_edit_corrects_the_stored_periods(spark, small_dir, output):
+    first, second = START, START + timedelta(days=1)
+    history = ListingHistory(spark, output)
+    history.load(inputs.movies(spark, small_dir).where("movie_id = '04'"))
+    renamed = [(1, first, "upsert", "04::It (2005)::Sci-Fi"), (2, second, "delete", "04")]
+    history.merge(frame(spark, renamed, "movie_edits"), "renamed")
+    columns = ("version", "title", "valid_from", "valid_to")
+    assert rows(history.read(), *columns) == [(1, "thing", None, first), (2, "it", first, second)]
+    for _ in range(2):
+        history.merge(frame(spark, [(3, first, "upsert", MOVIE_LINES[3])], "movie_edits"), "undone")
+    assert rows(history.read(), *columns) == [(1, "thing", None, second)]
+
+
+def test_the_side_tables_hold_what_was_set_aside_or_measured(spark, awkward_dir, output):
+    def stored(name, *columns):
+        return rows(Table(spark, f"{output}/{name}").read(), *columns)
+
+    queries.movies_ingest(spark, awkward_dir, output)
+    queries.ratings_ingest(spark, awkward_dir, output)
+    quarantined = stored("movies_quarantine") + stored("ratings_quarantine")
+    assert quarantined == defined(awkward_dir, "malformed_lines")
+
+    recommend.recommend_batch(spark, awkward_dir, output)
+    select = "SELECT request_id, problem FROM result WHERE problem IS NOT NULL"
+    problems = defined(awkward_dir, "recommend_request_check", select)
+    assert stored("recommend_quarantine", "request_id", "problem") == problems
+
+    predict.predict_backtest(spark, awkward_dir, output)
+    select = "SELECT basis, count(*), avg(abs_error), avg(baseline_error) FROM result GROUP BY 1"
+    expected = defined(awkward_dir, "predict_backtest", select)
+    assert stored("backtest_report") == [pytest.approx(row) for row in expected]

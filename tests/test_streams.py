@@ -4,19 +4,23 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from filmfold.jobs.redelivery import admit_votes, on_days, with_days
+from filmfold.jobs.dated_table import DatedTable, with_days
+from filmfold.jobs.ingest import read_catalog
+from filmfold.jobs.redelivery import admit_votes
 from filmfold.plans import streams
+from filmfold.sources import tables
 from filmfold.sources.inputs import stream_input
 from filmfold.sources.tables import Table
 from filmfold.streaming.sessions import SearchToVote, VotingSessions
 from filmfold.streaming.votes import LatestVotes
 from tests.samples import START
-from tests.support import assert_as_defined, frame, physical_plan, rows, stop_at_write
+from tests.support import assert_as_defined, frame, recorded_plans, rows, stop_at_write
 
 # Each stream with the number of the last write of its second batch.
 STOPS = {
-    streams.stream_catalog: 8,
+    streams.stream_catalog: 9,
     streams.stream_vote_intake: 5,
     streams.stream_daily_ratings: 5,
     streams.stream_latest_votes: 5,
@@ -35,9 +39,9 @@ def votes_at(spark, *minutes):
 
 @pytest.mark.parametrize(("query", "write"), STOPS.items())
 def test_a_stopped_stream_resumes(spark, awkward_dir, output, query, write):
-    commits = Path(output, "stream_checkpoint", "commits")
     with stop_at_write(write):
         query(spark, awkward_dir, output)
+    (commits,) = Path(output).glob("*/checkpoint/commits")
     assert [commit.name for commit in commits.glob("[0-9]")] == ["0"]
     assert_as_defined(query(spark, awkward_dir, output), query.__name__, awkward_dir)
     assert len(list(commits.glob("[0-9]"))) == 3
@@ -67,7 +71,42 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, output):
     assert LatestVotes(spark, output).drain(stream).isEmpty()
 
 
-def test_the_days_of_a_batch_are_pushed_down_to_the_stored_votes(spark, output):
-    table = Table(spark, output)
-    batch = with_days(admit_votes(table, votes_at(spark, 0, 5000), "first"))
-    assert "PushedFilters: [In(day" in physical_plan(on_days(table, batch))
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_batch_of_one_day_opens_only_that_days_files(spark, output):
+    table = DatedTable(spark, output)
+    minutes = [1440 * day + n for day in range(4) for n in range(60)]
+    admit_votes(table, votes_at(spark, *minutes), "old")
+    batch = with_days(admit_votes(table, votes_at(spark, 1440, 1999), "new"))
+    assert batch.n_rows == 1
+    assert spark.read.parquet(*table.on_days(batch).inputFiles()).count() == 61
+
+
+def test_small_batches_are_merged_into_few_folders(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
+    table = DatedTable(spark, output)
+    for n in (1, 2, 3, 4, 5, 2):
+        assert rows(admit_votes(table, votes_at(spark, 1, n), f"batch-{n}"), "vote_id") == [(n,)]
+    assert rows(table.read(), "vote_id") == [(n,) for n in range(1, 6)]
+    assert len(table.current_folders()) == 2
+
+
+def test_a_vote_that_extends_a_long_session_does_not_reread_it(spark, output):
+    # The session ends just before midnight, and the new vote is cast just after.
+    time = F.col("rated_at") - F.make_dt_interval(secs=F.col("vote_id").cast("decimal(18, 6)"))
+    many = votes_at(spark, -60).withColumn("vote_id", F.explode(F.expr("sequence(1L, 50000L)")))
+    job = VotingSessions(spark, output)
+    job.store(many.withColumns({"rated_at": time, "received_at": time}), "long")
+    with recorded_plans() as plans:
+        job.store(votes_at(spark, -59), "one")
+    assert not any("add.long" in plan for plan in plans)
+    assert rows(job.read(), "n_votes", "n_movies") == [(50_001, 1)]
+
+
+def test_several_streams_share_one_output_folder(spark, awkward_dir, output):
+    sharing = streams.stream_daily_ratings, streams.stream_latest_votes, streams.stream_catalog
+    for query in sharing:
+        assert_as_defined(query(spark, awkward_dir, output), query.__name__, awkward_dir)
+    assert_as_defined(read_catalog(spark, output), "catalog_build", awkward_dir)
+    quarantine = Table(spark, f"{output}/catalog_stream/quarantine").read()
+    totals = quarantine.groupBy("source", "raw_line", "reason").agg(F.expr("sum(n_lines) n_lines"))
+    assert_as_defined(totals, "malformed_lines", awkward_dir)

@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -35,15 +36,27 @@ def test_a_label_is_appended_once(spark, output):
 
 
 def test_upserts_survive_rewrites_and_repeats(spark, output, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_REWRITE", 2)
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
     table = KeyedTable(spark, output, ["key"])
-    for step in (0, 1, 2, 3, 1):
+    for step in (0, 1, 2, 3, 4, 5, 1):
         changes = frame(spark, [("shared", step), (f"own {step}", step)], "key STRING, value INT")
         table.upsert(changes, f"step-{step}")
-    assert dict(rows(table.read())) == {"shared": 3} | {f"own {step}": step for step in range(4)}
+    assert dict(rows(table.read())) == {"shared": 5} | {f"own {step}": step for step in range(6)}
     assert len(Table(spark, output).current_folders()) == 2
 
 
+def test_retiring_removes_only_replaced_folders_of_this_process(spark, output):
+    foreign = Path(output, "00000001.all.snapshot")
+    spark.range(9).write.parquet(str(foreign))
+    table = Table(spark, output)
+    table.replace(spark.range(2))
+    table.replace(spark.range(1))
+    table.retire()
+    assert sorted(path.name[7] for path in Path(output).iterdir()) == ["1", "3"]
+    assert not folders.discard(spark, output)
+    assert rows(table.read()) == [(0,)]
+
+
 def test_lines_come_back_from_text_files_unchanged(spark, tmp_path):
     lines = [*ODD_MOVIE_LINES, ' "quoted, with a comma" ', "\\n", ""]
     files = as_text_files(spark, write_inputs(tmp_path, movie_lines=lines), "movie_lines")
