@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmfold.functions.text import genre_labels
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import checkpoint, measure
-
-# The most frequent labels have a dimension each. Any others, which are typing errors, share one.
-OWN_DIMENSIONS = 63
+from filmfold.scale.ranking import rank_all
 
 
 def label_shares(catalog: DataFrame, voted: DataFrame, min_movies: int = 5) -> DataFrame:
@@ -34,14 +33,7 @@ def label_shares(catalog: DataFrame, voted: DataFrame, min_movies: int = 5) -> D
 
 def segment_users(shares: DataFrame, n_segments: int = 8, seed: int = 7) -> DataFrame:
     """Each user with their ``segment``, by k-means on the vectors of their label shares."""
-    label = F.col("label")
-    frequent = shares.dropna().groupBy(label).count().orderBy(F.desc("count"), label)
-    named = [row.label for row in frequent.head(OWN_DIMENSIONS)]
-    dimensions = [label == name for name in named] + [label.isNotNull() & ~label.isin(named)]
-    vector = F.array(*(F.sum(F.when(test, F.col("share")).otherwise(0.0)) for test in dimensions))
-    users = measure(
-        shares.groupBy("user_id", "n_movies").agg(array_to_vector(vector).alias("features"))
-    )
+    users = measure(_taste_vectors(shares))
     if users.n_rows == 0:
         return users.frame.select("user_id", "n_movies", F.lit(0).alias("segment"))
     # Unlike the default solver, this one copes with fewer distinct tastes than segments.
@@ -60,3 +52,21 @@ def describe_segments(segments: DataFrame, shares: DataFrame) -> DataFrame:
     )
     mean = (F.col("total") / F.col("n_users")).alias("mean_share")
     return sizes.join(sums, "segment", "left").select("segment", "n_users", "label", mean)
+
+
+def _taste_vectors(shares: DataFrame) -> DataFrame:
+    """Each user's shares as the sparse vector ``features``, with a dimension for every label."""
+    labels = rank_all(checkpoint(shares.select("label").dropna().distinct()), ["label"])
+    labels = measure(labels.select("label", (F.col("rank") - 1).alias("dimension")))
+    entry = F.when(F.col("label").isNotNull(), F.struct("dimension", "share"))
+    entries = F.sort_array(F.collect_list(entry))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(max(labels.n_rows, 1)).alias("size"),
+        entries["dimension"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    # No built-in function makes a sparse vector, but the JSON reader knows their stored form.
+    vector = F.from_json(F.to_json(F.struct(sparse.alias("v"))), StructType().add("v", VectorUDT()))
+    per_user = balanced_join(shares, labels, "label", "left").groupBy("user_id", "n_movies")
+    return per_user.agg(vector["v"].alias("features"))

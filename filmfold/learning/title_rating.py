@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +11,20 @@ from pyspark.sql import functions as F
 from filmfold.functions.text import genre_labels, plain_words
 from filmfold.learning.holdout import on_rating_scale, rmse
 
-VOCABULARY_SIZE = 1 << 17
-MIN_MOVIES_PER_TERM = 3
+# Terms are hashed to this many weights, so every term counts and no vocabulary is gathered.
+N_WEIGHTS = 1 << 18
 # The penalty weighs as much as this many movies on which a term has no effect.
 PRIOR_MOVIES = 5
 MIDDLE_RATING = 5.5
 
 
-def fit(training: DataFrame) -> PipelineModel:
+def fit(training: DataFrame, n_weights: int = N_WEIGHTS) -> PipelineModel:
     """Fit the model to prepared catalog rows. Without any, it predicts the middle of the scale."""
     n_movies, newest = training.agg(F.count("*"), F.max_by(_decade(), "year")).first()
     if n_movies == 0:
         constant = f"SELECT *, {MIDDLE_RATING}D AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=constant)])
-    terms = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=VOCABULARY_SIZE,
-        minDF=min(MIN_MOVIES_PER_TERM, n_movies),
-    )
+    terms = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_weights)
     regression = LinearRegression(
         weightCol="weight",
         regParam=PRIOR_MOVIES / n_movies,
@@ -69,8 +64,7 @@ def _decade() -> Column:
 
 
 def _with_terms(movies: DataFrame) -> DataFrame:
-    # No title word has a space, so none can be taken for one of the other terms. The term that all
-    # movies have keeps the vocabulary from being empty.
+    # No title word has a space, so none can be taken for one of the other terms.
     labels = F.transform(genre_labels("genres"), lambda label: F.concat(F.lit("genre "), label))
-    terms = F.concat(plain_words("title"), labels, F.array(_decade(), F.lit("any movie")))
+    terms = F.concat(plain_words("title"), labels, F.array(_decade()))
     return movies.withColumn("terms", terms)

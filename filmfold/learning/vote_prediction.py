@@ -11,8 +11,9 @@ from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import measure
 from filmfold.sources.tables import Table
 
+# Chosen on a split within the training votes.
 ITERATIONS = 3
-DAMPING = 2
+DAMPING = 1
 
 
 def fit(training: DataFrame) -> Biases:

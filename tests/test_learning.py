@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from filmfold.learning import movie_vectors, next_movies
+from filmfold.learning import movie_vectors, neighbours, next_movies, taste_segments, title_rating
 from filmfold.learning.neighbours import nearest_neighbours
 from filmfold.learning.score_weights import fit_score_weights
 from filmfold.plans import learned
+from filmfold.scale import ranking
 from filmfold.sources.tables import Table
 from tests.samples import START
 from tests.support import defined, frame, rows, write_inputs
@@ -126,8 +127,7 @@ def test_next_movies(spark, sample_dir, output):
     assert stored_report(spark, output, "next_movies").hit_rate == hits / len(held_out)
 
 
-def test_next_movies_for_a_user_who_has_seen_nearly_everything(spark, monkeypatch):
-    monkeypatch.setattr(next_movies, "VOTES_PER_STRAND", 7)
+def test_next_movies_for_a_user_who_has_seen_nearly_everything(spark):
     seen = [(1, movie) for movie in range(2, 40)] + [(2, 0), (2, 1), (2, 2)]
     votes = [(n, user, str(movie), 8, START, START) for n, (user, movie) in enumerate(seen)]
     history = frame(spark, votes, "vote_feed")
@@ -136,6 +136,34 @@ def test_next_movies_for_a_user_who_has_seen_nearly_everything(spark, monkeypatc
     assert [user for user, _ in lists[2:]] == [2] * 10
 
 
+@pytest.mark.parametrize("chunk", [2, 7, 10_000])
+def test_neighbouring_votes_do_not_depend_on_how_a_history_is_cut(spark, monkeypatch, chunk):
+    monkeypatch.setattr(ranking, "PLACES_PER_CHUNK", chunk)
+    votes = [(n, n // 40, f"{n:02d}", 8, START, START) for n in range(50)]
+    pairs = [(a[2], b[2]) for a in votes for b in votes if a[1] == b[1] and 0 < b[0] - a[0] <= 3]
+    assert rows(next_movies.neighbouring_votes(frame(spark, votes, "vote_feed"), 3)) == pairs
+
+
+def test_audiences_that_differ_only_in_rare_labels_are_told_apart(spark):
+    common = "|".join(f"common{n}" for n in range(63))
+    movies = [(str(n), f"{common}|rare{n // 5}") for n in range(40)]
+    voted = [(user, str(5 * (user % 8) + n)) for user in range(160) for n in range(5)]
+    shares = taste_segments.label_shares(
+        frame(spark, movies, "movie_id STRING, genres STRING"),
+        frame(spark, voted, "user_id BIGINT, movie_id STRING"),
+    )
+    found = {(user % 8, segment) for user, _, segment in rows(taste_segments.segment_users(shares))}
+    assert len(found) == len({segment for _, segment in found}) == 8
+
+
+def test_a_word_of_a_single_title_counts(spark):
+    schema = "title STRING, genres STRING, year INT, rating_count BIGINT, avg_rating DOUBLE"
+    movies = frame(spark, [("plain", "", 2000, 9, 5.0)] * 20 + [("gem", "", 2000, 9, 10.0)], schema)
+    asked = frame(spark, [(title, "", 2000, 0, 0.0) for title in ("gem", "unseen")], schema)
+    gem, unseen = rows(title_rating.predict(title_rating.fit(movies), asked))
+    assert gem[-1] > unseen[-1] + 0.1
+
+
 def test_taste_segments(spark, sample_dir, output):
     labels = dict(defined(sample_dir, "catalog_labels", "SELECT movie_id, labels FROM result"))
     names = sorted({label for own in labels.values() for label in own})
@@ -197,6 +225,29 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     assert list(found.values()) == pytest.approx([cosines[pair] for pair in found], abs=1e-5)
 
 
+def test_lists_are_refined_beyond_their_blocks_and_their_recall_is_reported(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(1500, 8))
+    named = [(str(number), point) for number, point in enumerate(points.tolist())]
+    vectors = frame(spark, named, "movie_id STRING, vector ARRAY<DOUBLE>")
+    refined = nearest_neighbours(vectors, block_size=12)
+    assert neighbours.recall(vectors, refined).first().recall > 0.97
+
+    monkeypatch.setattr(neighbours, "SETTLED_SHARE", 1)
+    rough = nearest_neighbours(vectors, block_size=12)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    exact = np.argsort(-units @ units.T)[:, 1:11]
+    hits = [int(other) in exact[int(own)] for own, _, other, _ in rows(rough)]
+    reported = neighbours.recall(vectors, rough, n_audited=1500).first().recall
+    assert reported == pytest.approx(np.mean(hits)) and reported < 0.7
+
+
+def test_every_listed_id_gets_neighbours(spark, awkward_dir, output):
+    lists = learned.learned_movie_neighbours(spark, awkward_dir, output)
+    listed = defined(awkward_dir, "movies_ingest", "SELECT DISTINCT movie_id FROM result")
+    assert rows(lists.where("rank = 10"), "movie_id") == listed
+    assert stored_report(spark, output, "movie_neighbours").recall == 1
+
+
 def test_vectors_join_movies_by_their_voters_and_place_unvoted_ones_by_their_words(spark):
     # Sixty circles of fans vote on five movies each. A sixth has no vote, and its circle's word.
     movies = [(circle, n) for circle in range(60) for n in range(6)]
