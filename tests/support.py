@@ -25,6 +25,18 @@ ARROW_TYPES = {
     "TIMESTAMP_NTZ": pa.timestamp("us"),
     "ARRAY<DOUBLE>": pa.list_(pa.float64()),
 }
+SPARK_TYPES = {
+    "BIGINT": "bigint",
+    "BIGINT[]": "array<bigint>",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "HUGEINT": "bigint",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+}
 
 
 class Stopped(Exception):
@@ -82,9 +94,9 @@ def defined(data_dir: str | Path, name: str, select: str = "SELECT * FROM result
 
 
 def assert_as_defined(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    """Check a result's columns and rows against the SQL definition of that name."""
+    """Check a result's columns, types and rows against the SQL definition of that name."""
     cursor = duck(data_dir).execute(definitions.sql(name))
-    assert result.columns == [column[0] for column in cursor.description]
+    assert result.dtypes == [(c[0], SPARK_TYPES[str(c[1])]) for c in cursor.description]
     actual, expected = rows(result), in_order(cursor.fetchall())
     assert len(actual) == len(expected)
     for own, wanted in zip(actual, expected, strict=True):

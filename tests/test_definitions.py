@@ -10,6 +10,15 @@ from tests.support import assert_as_defined, physical_plan, recorded_plans, writ
 
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if definitions.exists(name)]
+# The queries whose plans differ most once nothing is small enough to broadcast.
+HEAVIEST = {
+    "co_liked_movies",
+    "predict_unrated_movies",
+    "recommend_batch",
+    "recommend_for_users",
+    "search_demand",
+    "stream_voting_sessions",
+}
 UNWANTED_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
 
@@ -29,9 +38,11 @@ def test_on_sample_data(spark, data_root, name):
     assert_as_defined(QUERIES[name](spark, data_dir), name, data_dir)
 
 
-@pytest.mark.slow
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize(
+    "name",
+    [name if name in HEAVIEST else pytest.param(name, marks=pytest.mark.slow) for name in DEFINED],
+)
 def test_without_broadcasts(spark, awkward_dir, name):
     assert_as_defined(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
