@@ -1,10 +1,11 @@
-"""A vector for each block of a page: its tag path, its hashed words, and its place in the layout."""
+"""A vector for each block of a page: its tag path, hashed words and place in the layout."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ PATH_TAGS = """
 # The words of class names, ids and roles that tell what a part of a page is for.
 ROLE_WORDS = {
     "content": "article content entry main post story text body prose",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar skip",
+    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar "
+    "skip",
     "header": "header masthead topbar logo branding",
     "footer": "footer foot contentinfo copyright colophon legal",
     "sidebar": "sidebar side aside widget widgets complementary rail",
@@ -43,13 +45,14 @@ PATH_SIZE = len(_NAMED)
 TAGS_ONLY = (1 << len(PATH_TAGS)) - 1
 # Marks of the parts that surround an article, whose text says nothing about where the article is.
 SURROUNDINGS = sum(
-    {TAG_BITS[tag] for tag in ("nav", "footer", "aside", "dialog")}
+    {TAG_BITS[tag] for tag in ("nav", "footer", "aside", "dialog", "form")}
     | set(ROLE_BITS.values()) - {ROLE_BITS["content"]}
 )
+ARTICLE = TAG_BITS["article"] | ROLE_BITS["content"]
 # Elements that hold one piece of an article rather than the article.
 PIECES = INLINE | {*HEADINGS, *"p ul ol dl li dt dd blockquote pre figure figcaption".split()}
 WORD_BUCKETS = 128
-LAYOUT_SIZE = 15
+LAYOUT_SIZE = 20
 N_FEATURES = 3 * PATH_SIZE + LAYOUT_SIZE + WORD_BUCKETS
 
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
@@ -61,7 +64,7 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNOREC
 
 def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     """A row of N_FEATURES for every block, page after page."""
-    rows = [row for page in pages for row in _structure(page)]
+    rows = [row for page in pages for row in _Outline(page).rows()]
     paths = np.array([row[:3] for row in rows], "<u8").reshape(-1, 3, 1)
     bits = np.unpackbits(paths.view(np.uint8), axis=2, count=PATH_SIZE, bitorder="little")
     layout = np.array([row[3:] for row in rows], np.float32).reshape(-1, LAYOUT_SIZE - 1)
@@ -94,65 +97,97 @@ def _marks(tag: str, attributes: str) -> int:
     return marks
 
 
-def _structure(page: Page) -> list[tuple]:
-    """For each block: the bits of its path, its element and its container, then its layout."""
-    if not page.blocks:
-        return []
-    own, paths, depths, containers = [0], [0], [0], [0]
-    for number, (tag, attributes, parent) in enumerate(page.elements[1:], 1):
-        own.append(_marks(tag, attributes))
-        # Whatever wraps the page's main element is not a menu or a sidebar, whatever its name.
-        paths.append(own[-1] | (paths[parent] & TAGS_ONLY if tag == "main" else paths[parent]))
-        depths.append(depths[parent] + (tag not in PIECES))
-        containers.append(containers[parent] if tag in PIECES else number)
-
-    # Where the running text lies: directly in each container, and anywhere below it.
-    direct, n_blocks = [0.0] * len(own), [0] * len(own)
-    for text, element, link_share in page.blocks:
-        damping = 0.02 if paths[element] & SURROUNDINGS else 1.0
-        direct[containers[element]] += damping * len(text) * (1 - link_share)
-        n_blocks[containers[element]] += 1
-    below, has_field = direct.copy(), [False] * len(own)
-    for number in range(len(own) - 1, 0, -1):
-        tag, _, parent = page.elements[number]
-        below[parent] += below[number]
-        has_field[containers[parent]] |= tag in ("input", "button")
-    total = max(below[0], 1.0)
-
-    titles = [block.element for block in page.blocks if paths[block.element] & TAG_BITS["h1"]]
-    beside_title = _within(page, containers[titles[-1]] if titles else None)
-    in_densest = _within(page, direct.index(max(direct)))
-    holders = [containers[block.element] for block in page.blocks]
-    joints = [0, *(depths[page.common_ancestor(a, b)] for a, b in zip(holders, holders[1:])), 0]
-    return [
-        (
-            paths[element],
-            own[element],
-            own[holder],
-            link_share,
-            text[-1] in ".!?",
-            direct[holder] / total,
-            below[holder] / total,
-            below[page.elements[holder].parent] / total,
-            1 / n_blocks[holder],
-            has_field[holder],
-            beside_title[holder],
-            in_densest[holder],
-            bool(titles) and element >= titles[-1],
-            depths[holder] > before,
-            depths[holder] > before + 1,
-            depths[holder] > after,
-            depths[holder] > after + 1,
-        )
-        for (text, element, link_share), holder, before, after in zip(
-            page.blocks, holders, joints, joints[1:]
-        )
-    ]
-
-
-def _within(page: Page, ancestor: int | None) -> list[bool]:
-    """For each element, whether it is ``ancestor`` or lies inside it."""
-    inside = [ancestor == 0]
-    for number, element in enumerate(page.elements[1:], 1):
-        inside.append(number == ancestor or inside[element.parent])
-    return inside
+class _Outline:
+    """How a page's text is spread over its elements. Each list has an item per element."""
+
+    def __init__(self, page: Page) -> None:
+        self._page = page
+        self._own, self._paths, self._depths = [0], [0], [0]
+        # The innermost element around each that is no mere piece, and that is a surrounding part.
+        self._containers, self._surrounders = [0], [0]
+        n_titles = self._with_descendants([element.tag == "h1" for element in page.elements])
+        for number, (tag, attributes, parent) in enumerate(page.elements[1:], 1):
+            marks, is_piece = _marks(tag, attributes), tag in PIECES
+            # Names such as "content-sidebar" say both things. The title shows which one is meant.
+            if n_titles[number] and marks & ARTICLE and not marks & ROLE_BITS["header"]:
+                marks &= TAGS_ONLY | ARTICLE
+            # What wraps the page's main element is not a menu or a sidebar, whatever its name.
+            inherited = self._paths[parent] & TAGS_ONLY if tag == "main" else self._paths[parent]
+            self._own.append(marks)
+            self._paths.append(marks | inherited)
+            self._depths.append(self._depths[parent] + (not is_piece))
+            self._containers.append(self._containers[parent] if is_piece else number)
+            self._surrounders.append(number if marks & SURROUNDINGS else self._surrounders[parent])
+
+    def rows(self) -> Iterator[tuple]:
+        """For each block: the bits of its path, its element and its container, then its layout."""
+        blocks, elements, paths = self._page.blocks, self._page.elements, self._paths
+        holders = [self._containers[block.element] for block in blocks]
+        unlinked = [len(block.text) * (1 - block.link_share) for block in blocks]
+        running = [
+            length * (0.02 if paths[block.element] & SURROUNDINGS else 1.0)
+            for block, length in zip(blocks, unlinked)
+        ]
+        titles = [block.element for block in blocks if paths[block.element] & TAG_BITS["h1"]]
+
+        places = [block.element for block in blocks]
+        direct, n_direct = self._shares(holders, running), self._sums(holders, [1] * len(blocks))
+        below, n_below = self._with_descendants(direct), self._with_descendants(n_direct)
+        unlinked_below = self._with_descendants(self._shares(places, unlinked))
+        titles_below = self._with_descendants(self._sums(titles[-1:], [1]))
+        # A block's group is the innermost container in which it has company.
+        groups = [0] * len(elements)
+        for number in range(1, len(elements)):
+            groups[number] = number if n_below[number] > 1 else groups[elements[number].parent]
+        in_groups = self._shares([groups[holder] for holder in holders], running)
+        beside_title = self._within(self._containers[titles[-1]] if titles else None)
+        in_densest = self._within(direct.index(max(direct)))
+
+        joints = [self._depths[self._page.common_ancestor(*pair)] for pair in pairwise(holders)]
+        forms = [(groups[one], self._depths[one], elements[one][:2]) for one in holders]
+        alike = [False, *(one == other for one, other in pairwise(forms)), False]
+        for place, (before, after) in enumerate(pairwise([0, *joints, 0]) if blocks else ()):
+            (text, element, link_share), holder = blocks[place], holders[place]
+            surrounder, depth = self._surrounders[element], self._depths[holder]
+            yield (
+                paths[element],
+                self._own[element],
+                self._own[holder],
+                link_share,
+                text[-1] in ".!?",
+                direct[holder],
+                below[holder],
+                below[elements[holder].parent],
+                in_groups[groups[holder]],
+                1 / n_direct[holder],
+                surrounder and unlinked_below[surrounder],
+                surrounder and titles_below[surrounder],
+                beside_title[holder],
+                titles_below[groups[holder]],
+                in_densest[holder],
+                bool(titles) and element >= titles[-1],
+                *(depth > joint + more for joint in (before, after) for more in (0, 1)),
+                *alike[place : place + 2],
+            )
+
+    def _sums(self, places: Sequence[int], amounts: Sequence[float]) -> list[float]:
+        sums = [0.0] * len(self._own)
+        for place, amount in zip(places, amounts):
+            sums[place] += amount
+        return sums
+
+    def _shares(self, places: Sequence[int], amounts: Sequence[float]) -> list[float]:
+        total = sum(amounts) or 1.0
+        return self._sums(places, [amount / total for amount in amounts])
+
+    def _with_descendants(self, amounts: list[float]) -> list[float]:
+        totals = amounts.copy()
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self._page.elements[number].parent] += totals[number]
+        return totals
+
+    def _within(self, ancestor: int | None) -> list[bool]:
+        inside = [ancestor == 0]
+        for number, element in enumerate(self._page.elements[1:], 1):
+            inside.append(number == ancestor or inside[element.parent])
+        return inside

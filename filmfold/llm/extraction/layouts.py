@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import random
 import string
+from collections.abc import Callable
 
 from filmfold.llm.extraction.features import ROLE_WORDS
 
 SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+# How a site marks its parts: the chance of a semantic tag, and that of a telling class name.
+MARKUP_STYLES = ((1, 1), (1, 0.9), (0.6, 0.9), (0, 1), (0, 0.8), (0, 0))
+SECTION_LENGTHS = (1, 1, 1, 2, 2, 3, 3, 5, 5, 8, 12, 30)
 NEUTRAL_NAMES = "wrapper container row col box inner block page item".split()
 # Wordings that are typical of each part.
 PHRASES = {
@@ -32,51 +36,71 @@ class PageComposer:
     def __init__(self, seed: int = 0) -> None:
         self._random = random.Random(seed)
         lengths = self._random.choices(range(2, 10), k=2_000)
-        self._vocabulary = ["".join(self._random.choices(string.ascii_lowercase, k=n)) for n in lengths]
+        letters = (self._random.choices(string.ascii_lowercase, k=n) for n in lengths)
+        self._vocabulary = list(map("".join, letters))
         self._lines: list[str] = []
         self._semantic = self._named = 0.0
 
     def page(self) -> tuple[str, str]:
         """The next page's html and main text."""
         self._lines = []
-        self._semantic, self._named = self._pick((1, 1), (1, 0.9), (0.6, 0.9), (0, 1), (0, 0.8), (0, 0))
+        self._semantic, self._named = self._pick(*MARKUP_STYLES)
+        body = self._table_body() if not self._semantic and self._chance(0.15) else self._body()
+        if self._chance(0.03):
+            body = f"<form>{body}</form>"
+        return f"<html><body>{self._wrapped(body)}</body></html>", "\n".join(self._lines)
+
+    def _table_body(self) -> str:
+        def cell(role: str, most_words: int) -> str:
+            prose = self._pick("", "", "<small>") + self._prose(role, most_words)
+            return self._pick("", f"<td>{prose}", f"<td>{prose}", f"<td>{self._links(role, 3)}")
+
+        middle = f"{cell('menu', 20)}<td>{self._article(0.8)}{cell('advert', 40)}"
+        return f"<table><tr>{cell('menu', 8)}<tr>{middle}<tr>{cell('footer', 30)}</table>"
+
+    def _body(self) -> str:
         parts = self._some((0.2, self._menu), (0.2, self._advert))
-        if self._chance(0.97):
-            parts += self._article()
+        if not self._chance(0.04 * self._semantic):
+            parts += self._article(0.06)
         parts += self._some((0.3, self._related), (0.4, self._comments), (0.15, self._form))
         if self._chance(0.5):
             tag = "main" if self._chance(self._semantic) else "div"
             parts = f"<{tag}{self._name('content')}>{parts}</{tag}>"
         columns = [self._some((0.2, self._sidebar)), parts, self._some((0.35, self._sidebar))]
-        if self._chance(0.07):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
-        top = self._some((0.3, self._notice), (0.5, self._header), (0.7, self._menu), (0.3, self._advert))
+        top = self._some(
+            (0.3, self._notice), (0.5, self._header), (0.7, self._menu), (0.3, self._advert)
+        )
         bottom = self._some((0.15, self._advert), (0.85, self._footer), (0.15, self._notice))
-        body = top + self._wrapped("".join(columns)) + bottom if self._chance(0.92) else parts
-        if self._chance(0.03):
-            body = f"<form>{body}</form>"
-        return f"<html><body>{self._wrapped(body)}</body></html>", "\n".join(self._lines)
-
-    def _article(self) -> str:
-        title = self._kept("h1" if self._chance(0.85) else "h2", 1, 12) if self._chance(0.88) else ""
+        if self._chance(0.08):
+            return parts
+        if "<h1" in parts and self._chance(0.08 * self._named):
+            columns[0] += self._some((0.3, self._menu))
+            return f'{top}<div{self._misleading_name()}>{"".join(columns)}</div>{bottom}'
+        return top + self._wrapped("".join(columns)) + bottom
+
+    def _article(self, chance_unboxed: float) -> str:
+        title = ""
+        if self._chance(0.82):
+            title = self._kept("h1" if self._chance(0.85) else "h2", 1, 12)
         if self._chance(0.1 * self._named):
             title += f'<div class="{self._role_word("byline")}">{self._words(2, 8)}</div>'
         if title and self._chance(0.15):
             tag = "header" if self._chance(self._semantic) else "div"
             title = f"""<{tag}{self._pick("", ' class="entry-header"')}>{title}</{tag}>"""
-        longest = self._pick(4, 25, 60, 60, 120, 120) if self._semantic == 1 else self._pick(40, 120)
-        line_tag = self._pick(*["p"] * 8, "div", "br")
+        longest = self._pick(*((4, 25, 60, 60, 300) if self._semantic == 1 else (40, 120, 300)))
+        line_tag = self._pick(*["p"] * 8, "div", "br", "div p")
         sections = [
-            "".join(self._passage(line_tag, longest) for _ in range(self._pick(1, 1, 2, 3, 5, 8, 16)))
+            "".join(self._passage(line_tag, longest) for _ in range(self._pick(*SECTION_LENGTHS)))
             for _ in range(self._pick(1, 1, 1, 2, 3))
         ]
         tag = self._pick("", "", "", "", "section", "div")
         body = "".join(f"<{tag}>{section}</{tag}>" if tag else section for section in sections)
         if self._chance(0.25):
             body = f"<div{self._name('content')}>{body}</div>"
-        extras = (0.15, self._related), (0.12, self._comments), (0.08, self._footer), (0.08, self._form)
+        extras = [(0.15, self._related), (0.12, self._comments)]
+        extras += [(0.08, self._footer), (0.15, self._form)]
         body += self._some(*extras) if self._named else ""
-        if self._chance(0.06):
+        if self._chance(chance_unboxed):
             return title + body
         tag = "article" if self._chance(self._semantic) else self._pick("div", "div", "section")
         name = "" if tag == "article" and self._chance(0.6) else self._name("content")
@@ -99,21 +123,25 @@ class PageComposer:
         if kind == "table":
             rows = (self._kept("td", 1, 6) + self._kept("td", 1, 20) for _ in self._times(1, 3))
             return f"<table><tr>{'<tr>'.join(rows)}</table>"
-        inserts = self._advert, self._advert, self._related, self._sidebar, self._notice, self._form
-        insert = self._pick(*inserts, self._menu, self._hidden) if self._named else self._related
+        parts = self._advert, self._related, self._sidebar, self._notice, self._form, self._menu
+        insert = self._pick(*parts, self._form, *[self._remark] * 3)
+        if not self._named:
+            insert = self._pick(self._related, self._form)
         return self._kept(line_tag, 1, longest) + insert()
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
-        """A line of the main text. Some have links or emphasis, or lack their end tags."""
+        """A line of the main text in nested tags. Some have links, or emphasis left open."""
         words = self._words(fewest, most).split()
         self._lines.append(" ".join(words))
         if len(words) > 4 and self._chance(0.25):
             first = self._random.randrange(len(words) - 2)
-            words[first], words[first + 1] = f'<a href="/">{words[first]}', f"{words[first + 1]}</a>"
+            words[first : first + 2] = [f'<a href="/">{words[first]} {words[first + 1]}</a>']
         text = " ".join(words)
         if self._chance(0.12):
             text = self._pick("<b>{}</b>", "<span>{}</span>", "<em>{}").format(text)
-        return f"{text}<br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
+        for name in reversed(tag.split()):
+            text = f"{text}<br>" if name == "br" else f"<{name}>{text}</{name}>"
+        return text
 
     def _menu(self) -> str:
         return self._part("menu", self._links("menu", 2))
@@ -130,7 +158,7 @@ class PageComposer:
     def _sidebar(self) -> str:
         boxes = (
             self._heading("related")
-            + self._pick(self._links("related", 8), self._prose("related", 70) if self._named else "")
+            + self._pick(self._links("related", 8), self._prose("related", 70))
             for _ in self._times(1, 3)
         )
         return self._part("sidebar", "".join(map(self._wrapped, boxes)))
@@ -140,15 +168,18 @@ class PageComposer:
         return self._part("advert", self._prose("advert", 40) if self._chance(0.7) else linked)
 
     def _notice(self) -> str:
-        button = self._pick("", "<button>{}</button>", '<a href="/">{}</a>').format(self._words(1, 2))
+        button = self._pick("", "<button>{}</button>", "<a>{}</a>").format(self._words(1, 2))
         return self._part("notice", f"{self._prose('notice', 45)} {button}")
 
-    def _hidden(self) -> str:
-        tag = self._pick("div", "p")
-        return f'<{tag} style="display:none">{self._words(1, 50)}</{tag}>'
+    def _remark(self) -> str:
+        """A line that only its own attributes tell from the text around it."""
+        role = self._pick("advert", "notice", "related", "byline", "comments", "footer", "hidden")
+        tag = self._pick("div", "p", "p")
+        return f'<{tag} class="{self._role_word(role)}">{self._words(1, 70)}</{tag}>'
 
     def _form(self) -> str:
-        label = self._pick("<label>{}</label>", "<p>{}</p>", "{}").format(self._phrase("form", 25))
+        label = self._prose("form", 50)
+        label = self._pick(label, label, f"<label>{self._phrase('form', 9)}</label>")
         button = self._pick("", f"<button>{self._phrase('form', 2)}</button>")
         form = f"<form>{self._heading('form')}{label}<input>{button}</form>"
         return self._part("form", self._prose("form", 25) + form) if self._chance(0.3) else form
@@ -161,8 +192,6 @@ class PageComposer:
     def _comments(self) -> str:
         tag = self._pick("div", "div", "li", "p", "article" if self._semantic else "div")
         author = self._pick("", "<b>{}</b> ", '<div><a href="/">{}</a></div>', "<h4>{}</h4>")
-        if not self._named:
-            tag, author = "div", author or "<div>{}</div>"
         body = self._pick("<p>{}</p>", "{}", f"<div{self._name('content')}><p>{{}}</p></div>")
         form = "{}{}" if tag == "p" else (author or "{:.0}") + body + self._pick("", "<a>Reply</a>")
         name = self._pick("", self._name("comments"))
@@ -187,6 +216,10 @@ class PageComposer:
         company = self._pick("{}", "{}", "{}", "site-{}", "main-{}", "{}-content", "{} box")
         return f' class="{company.format(self._role_word(role))}"'
 
+    def _misleading_name(self) -> str:
+        role = self._pick("sidebar", "sidebar", "comments", "advert", "related", "notice")
+        return f' class="{self._role_word(role)}-{self._pick(*NEUTRAL_NAMES)}"'
+
     def _role_word(self, role: str) -> str:
         return self._pick(*ROLE_WORDS[role].split())
 
@@ -216,7 +249,7 @@ class PageComposer:
             inner = f'<div class="{self._pick(*NEUTRAL_NAMES)}">{inner}</div>'
         return inner
 
-    def _some(self, *makers) -> str:
+    def _some(self, *makers: tuple[float, Callable[[], str]]) -> str:
         """Each of the (chance, maker) pairs' parts with its chance, in random order."""
         parts = [make() for chance, make in makers if self._chance(chance)]
         self._random.shuffle(parts)

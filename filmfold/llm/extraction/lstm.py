@@ -40,7 +40,9 @@ def logits(weights: Weights, rows: np.ndarray, lengths: np.ndarray) -> np.ndarra
     return total
 
 
-def gradients(weights: Weights, rows: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> Weights:
+def gradients(
+    weights: Weights, rows: np.ndarray, lengths: np.ndarray, labels: np.ndarray
+) -> Weights:
     """The gradient of the mean log loss, by backpropagation through time."""
     order, bounds = _time_order(lengths)
     trace = list(_run(weights, rows, order, bounds))
@@ -81,8 +83,8 @@ def train(
     lengths: np.ndarray,
     labels: np.ndarray,
     n_units: int = 24,
-    n_updates: int = 400,
-    batch_sequences: int = 48,
+    n_updates: int = 600,
+    batch_sequences: int = 32,
     rate: float = 0.02,
     decay: float = 0.1,
     seed: int = 0,
@@ -101,7 +103,8 @@ def train(
             means[name] = 0.9 * means[name] + 0.1 * gradient
             squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
             spread = np.sqrt(squares[name] / (1 - 0.99**update)) + 1e-5
-            weights[name] -= pace * (means[name] / (1 - 0.9**update) / spread + decay * weights[name])
+            heading = means[name] / (1 - 0.9**update) / spread
+            weights[name] -= pace * (heading + decay * weights[name])
     return weights
 
 
@@ -118,7 +121,9 @@ def _time_order(lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
     return np.stack([forwards, backwards])[:, by_time], bounds_of(np.bincount(times)).tolist()
 
 
-def _run(weights: Weights, rows: np.ndarray, order: np.ndarray, bounds: list[int]) -> Iterator[tuple]:
+def _run(
+    weights: Weights, rows: np.ndarray, order: np.ndarray, bounds: list[int]
+) -> Iterator[tuple]:
     """For each step: its slice, its gates, the cell and state before it, and those after it."""
     n_units = weights["recurrent"].shape[1]
     inputs = (rows @ weights["input"])[np.arange(2)[:, None], order] + weights["bias"]
@@ -130,7 +135,8 @@ def _run(weights: Weights, rows: np.ndarray, order: np.ndarray, bounds: list[int
         admit, keep, emit = (opened[..., k * n_units : (k + 1) * n_units] for k in range(3))
         cell = keep * cell_before + admit * content
         state = emit * np.tanh(cell)
-        yield slice(start, stop), (admit, keep, emit, content), cell_before, state_before, cell, state
+        gates = admit, keep, emit, content
+        yield slice(start, stop), gates, cell_before, state_before, cell, state
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from filmfold.llm.extraction.blocks import Page
 from filmfold.llm.extraction.features import block_vectors
 from filmfold.llm.extraction.layouts import PageComposer
 
-TRAINING_PAGES = 3_000
+TRAINING_PAGES = 4_000
 PAGES_AT_ONCE = 200
 
 
@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -
 
 
 def fit_labeller(labelled: DataFrame, sample_pages: int = TRAINING_PAGES) -> BlockLabeller:
-    """Train on at most ``sample_pages`` rows of (html, text), where text lists the wanted blocks."""
+    """Train on at most ``sample_pages`` rows of (html, text); text lists the wanted blocks."""
     sample = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text"))
     return _train(sample.limit(sample_pages).collect())
 

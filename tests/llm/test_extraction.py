@@ -1,4 +1,4 @@
-"""All pages written out here, with their articles and reader comments, are made up for the tests."""
+"""All pages written out here, with their articles and comments, are made up for the tests."""
 
 import re
 import time
@@ -26,22 +26,30 @@ LINES = [
 ]
 TITLE, BODY = f"<h1>{LINES[0]}</h1>", "".join(f"<p>{line}</p>" for line in LINES[1:])
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("World", "Sport", "Weather"))
-REMARK = "I have lived by that harbour for thirty years and have never seen it look any better. " * 3
+REMARK = "I have lived by that harbour for thirty years and have never seen it look better. " * 3
 LAYOUTS = {
     "semantic": f"<header><h1>Daily Tide</h1><nav><ul>{LINKS}</ul></nav></header><main><article>"
-    f"{TITLE}{BODY}</article></main><aside><h2>About</h2><p>{REMARK}</p></aside><footer>Tide</footer>",
+    f"{TITLE}{BODY}</article></main><aside><h2>About</h2><p>{REMARK}</p></aside>"
+    "<footer>Tide</footer>",
     "named": f'<div id="topNav"><ul>{LINKS}</ul></div><div class="cookie-bar">We use cookies.</div>'
     f'<div class="post-body">{TITLE}{BODY}</div><div class="sidebar"><p>{REMARK}</p></div>',
     "unnamed": f'<div class="a1"><ul>{LINKS}</ul></div><div class="b2">{TITLE}{BODY}</div>'
     f'<div class="c3"><h3>More</h3><ul>{LINKS}</ul></div><div class="d4">&copy; Daily Tide</div>',
-    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{TITLE}{BODY}<tr><td>Copyright Daily Tide</table>",
+    "table": f"<table><tr><td><ul>{LINKS}</ul><td>{TITLE}{BODY}"
+    "<tr><td>Copyright Daily Tide</table>",
     "comments": f'<article>{TITLE}{BODY}<section id="comments"><h2>2 comments</h2>'
-    f"<article><b>Ann</b><p>{REMARK}</p></article><article><p>{REMARK}</p></article></section></article>",
+    f"<article><b>Ann</b><p>{REMARK}</p></article><article><p>{REMARK}</p></article>"
+    "</section></article>",
     "inserts": f'<article><header>{TITLE}</header><p>{LINES[1]}<div class="ad-slot">{REMARK}</div>'
     f"<p>{LINES[2]}<form><label>Get our letter</label><input><button>Go</button></form>"
     f"<aside>{REMARK}</aside><p hidden>{REMARK}</p><p>{LINES[3]}</article>",
-    "wrapped": f'<form><div class="site has-sidebar"><nav>{LINKS}</nav><div id="content">{TITLE}{BODY}'
+    "wrapped": f'<form><div class="site has-sidebar"><nav>{LINKS}</nav>'
+    f'<div id="content">{TITLE}{BODY}'
     f'</div><div class="footer"><p>{REMARK}</p></div></div></form>',
+    "boxed": f"<nav>{LINKS}</nav><article>{TITLE}"
+    + BODY.replace("<p>", "<div><div><p>").replace("</p>", "</p></div></div>"),
+    "misnamed": f'<div class="content-sidebar-wrap"><article class="comments-open">{TITLE}{BODY}'
+    f"</article><aside>{REMARK}</aside></div>",
     "bare": TITLE + BODY,
 }
 
@@ -51,7 +59,7 @@ LAYOUTS = {
     [
         ("<p>a <b>b</b>c\n d<p>e<br>f", ["a bc d", "e", "f"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><title>no</title>a', ["a"]),
-        ('<a title="1 > 0" href=/x/>1 &lt; 2 &amp;amp; 3 < 4&nbsp;&#x41;</a>', ["1 < 2 &amp; 3 < 4 A"]),
+        ('<a title="1 > 0" href=/x/>&lt; &amp;amp; 3 < 4&nbsp;&#x41;</a>', ["< &amp; 3 < 4 A"]),
         ("<UL><LI>a<LI>b</ul></div></p>c<svg/>d<div class='", ["a", "b", "cd"]),
         ("<b><p>a</b> b</p><!-- never closed", ["a b"]),
         ("&#" + "9" * 5_000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
@@ -61,7 +69,9 @@ def test_broken_markup_is_cut_into_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
-@pytest.mark.parametrize("piece", ["<div>a", "<b>a", "<a ", "<!--", "</x>", "<p><i>a", '<a x="', "<"])
+@pytest.mark.parametrize(
+    "piece", ["<div>a", "<b>a", "<a ", "<!--", "</x>", "<p><i>a", '<a x="', "<"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     start = time.process_time()
     Page(piece * 50_000)
