@@ -7,10 +7,10 @@ value that is cheap is a placeholder or an ordinary word; a costly one was chose
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from itertools import chain, groupby, pairwise
-from math import log10
+from heapq import merge
+from itertools import groupby, pairwise, product
+from math import inf, log10
 from typing import NamedTuple
 
 BRUTE_FORCE = "brute"
@@ -71,43 +71,39 @@ class Guesser:
         return sum(segment.cost for segment in self.cheapest(value))
 
     def cheapest(self, value: str) -> list[Segment]:
-        """The segmentation of least total cost, by dynamic programming over the value's prefixes."""
-        ending_at = defaultdict(list)
-        for segment in self.patterns(value):
-            ending_at[segment.end].append(segment)
-        totals, lasts = [0.0], []
-        for end in range(1, len(value) + 1):
-            options = [Segment(end - 1, end, BRUTE_FORCE, CHARACTER_COST), *ending_at.pop(end, ())]
-            lasts.append(min(options, key=lambda option: totals[option.start] + option.cost))
-            totals.append(totals[lasts[-1].start] + lasts[-1].cost)
-
-        backwards: list[Segment] = []
-        end = len(value)
-        while end:
-            segment = lasts[end - 1]
-            if backwards and segment.pattern == backwards[-1].pattern == BRUTE_FORCE:
-                following = backwards.pop()
-                segment = segment._replace(end=following.end, cost=segment.cost + following.cost)
-            backwards.append(segment)
-            end = segment.start
-        return backwards[::-1]
+        """The segmentation of least total cost, by dynamic programming over the prefixes."""
+        # For each prefix: its least cost, and its last segment unless that is brute force.
+        totals = [0.0] + [inf] * len(value)
+        lasts: list[Segment | None] = [None] * len(totals)
+        found = self.patterns(value)
+        segment = next(found, None)
+        for start in range(len(value)):
+            if totals[start] + CHARACTER_COST <= totals[start + 1]:
+                totals[start + 1], lasts[start + 1] = totals[start] + CHARACTER_COST, None
+            while segment and segment.start == start:
+                if totals[start] + segment.cost < totals[segment.end]:
+                    totals[segment.end], lasts[segment.end] = totals[start] + segment.cost, segment
+                segment = next(found, None)
+        return list(_traced_back(lasts))[::-1]
 
     def patterns(self, value: str) -> Iterator[Segment]:
-        """Every word, date, repeat, keyboard walk and sequence in the value. They may overlap."""
-        found = self._words(value), _dates(value), self._repeats(value), _walks(value), _runs(value)
-        return (segment._replace(cost=segment.cost + PATTERN_COST) for segment in chain(*found))
+        """Every word, date, repeat, keyboard walk and sequence, by start. They may overlap."""
+        dates = (_dates(value, *form) for form in DATE_FORMS)
+        found = merge(self._words(value), *dates, self._repeats(value), _walks(value), _runs(value))
+        return (segment._replace(cost=segment.cost + PATTERN_COST) for segment in found)
 
     def _words(self, value: str) -> Iterator[Segment]:
         lowered = value.translate(ASCII_LOWER)
-        for reading in dict.fromkeys([lowered, *map(lowered.translate, LOOKALIKES)]):
-            for start in range(len(value)):
-                for end in range(start + 2, min(start + self._longest_word, len(value)) + 1):
-                    if rank := self._ranks.get(reading[start:end]):
-                        n_swapped = sum(map(str.__ne__, reading[start:end], lowered[start:end]))
-                        cost = log10(rank * 2 ** (n_swapped + _case_choices(value[start:end])))
-                        yield Segment(start, end, "word", cost)
-                        if end < len(value) and value[end] in WORD_JOINERS:
-                            yield Segment(start, end + 1, "word", cost)
+        readings = list(dict.fromkeys([lowered, *map(lowered.translate, LOOKALIKES)]))
+        for start in range(len(value)):
+            ends = range(start + 2, min(start + self._longest_word, len(value)) + 1)
+            for reading, end in product(readings, ends):
+                if rank := self._ranks.get(reading[start:end]):
+                    n_swapped = sum(map(str.__ne__, reading[start:end], lowered[start:end]))
+                    cost = log10(rank * 2 ** (n_swapped + _case_choices(value[start:end])))
+                    yield Segment(start, end, "word", cost)
+                    if end < len(value) and value[end] in WORD_JOINERS:
+                        yield Segment(start, end + 1, "word", cost)
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         found = {(*match.span(), match[1]) for form in REPEATS for match in form.finditer(value)}
@@ -115,6 +111,18 @@ class Guesser:
             yield Segment(start, end, "repeat", self.cost(unit) + log10((end - start) / len(unit)))
 
 
+def _traced_back(lasts: list[Segment | None]) -> Iterator[Segment]:
+    """The chosen segments from the last to the first, with each run of brute force as one."""
+    end = len(lasts) - 1
+    while end:
+        start = end
+        while start and not lasts[start]:
+            start -= 1
+        segment = lasts[end] or Segment(start, end, BRUTE_FORCE, (end - start) * CHARACTER_COST)
+        yield segment
+        end = segment.start
+
+
 def _case_choices(word: str) -> int:
     """The yes-or-no choices that it takes to capitalise a word in this way."""
     if word.istitle() or word.isupper():
@@ -122,10 +130,8 @@ def _case_choices(word: str) -> int:
     return min(2 * sum(map(str.isupper, word)), len(word))
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for form, n_dates in DATE_FORMS:
-        for match in form.finditer(value):
-            yield Segment(*match.span(1), "date", log10(n_dates))
+def _dates(value: str, form: re.Pattern, n_dates: int) -> Iterator[Segment]:
+    return (Segment(*match.span(1), "date", log10(n_dates)) for match in form.finditer(value))
 
 
 def _walks(value: str) -> Iterator[Segment]:

@@ -32,7 +32,10 @@ FIXED_KINDS = {
 HARD_TO_GUESS = "password"
 KINDS = [*FIXED_KINDS, HARD_TO_GUESS]
 
-_NAMES = r"pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret)[-_]?key"
+_NAMES = (
+    r"pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?"
+    r"|(?:api|access|private|secret)[-_]?key"
+)
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'`,;]*[^\s"'`,;.]))"""
 # Where a credential is expected: in an assignment, after an option, in a header and in an address.
 CREDENTIAL_CONTEXTS = (
@@ -67,7 +70,7 @@ def scan_secrets(
     """Add ``secrets``: the findings in ``text``, ordered by start and then as in KINDS.
 
     A finding has its ``kind``; ``start`` and the exclusive ``end`` of the value, in code points;
-    ``log10_guesses``; and the ``patterns`` of the cheapest segmentation. It never holds the value.
+    ``log10_guesses``; and the ``patterns`` in the cheapest segmentation. It never holds the value.
     The FIXED_KINDS are matched from the left, each without overlaps. The kind "password" adds any
     other value in a credential's place that takes at least ``min_log10_guesses`` for a guesser who
     knows ``words``, a list of bounded size with the commonest first.
@@ -120,5 +123,5 @@ def _price(value: str, guesser: Guesser) -> dict:
     segments = guesser.cheapest(value)
     return {
         "log10_guesses": sum(segment.cost for segment in segments),
-        "patterns": "+".join(segment.pattern for segment in segments),
+        "patterns": ",".join(sorted({segment.pattern for segment in segments})),
     }
