@@ -8,6 +8,7 @@ stream it from the shared folder in batches, so it may be of any size.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -49,11 +50,11 @@ def with_overlap(
     words without being listed. With an empty benchmark nothing is contaminated. Other columns pass
     through, except that an earlier ``overlap`` is replaced.
     """
-    items = _staged(benchmark)
+    items, index = _staged(benchmark), partial(Shard, window_words=window_words)
 
     @F.arrow_udf(OVERLAP)
     def search_suffix_arrays(texts: pa.Array) -> pa.Array:
-        return map_slices(lambda part: Shard(part, window_words).overlaps(items()), texts, shard_bytes)
+        return map_slices(lambda part: index(part).overlaps(items()), texts, shard_bytes)
 
     # Marked so that the optimizer does not copy the search into every use of its result.
     searched = search_suffix_arrays.asNondeterministic()(F.col("text").cast("string"))

@@ -1,4 +1,4 @@
-"""Grouping embeddings that point almost the same way, with an audit of how many links were found."""
+"""Grouping embeddings that point almost the same way, with an audit of the links found."""
 
 from __future__ import annotations
 
@@ -66,7 +66,8 @@ def near_duplicate_vectors(
     visits, recall = _audited_search(nodes.select("node", "space", "vector", "n_rows"), settings)
 
     component_id = F.coalesce("component_id", "vec_id").cast("long")
-    return balanced_join(rows.select("vec_id", "digest"), _groups(nodes, visits), "digest", "left").select(
+    groups = _groups(nodes, visits)
+    return balanced_join(rows.select("vec_id", "digest"), groups, "digest", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -78,11 +79,13 @@ def near_duplicate_vectors(
 def _with_digests(embeddings: DataFrame) -> DataFrame:
     """Name the ``space`` in which a vector is compared, and give usable ones a ``digest``."""
     # Adding zero turns a negative zero into a plain one, as grouping does.
-    vector, label = F.transform("embedding", lambda number: number + F.abs(number * 0)), F.col("label")
+    vector = F.transform("embedding", lambda number: number + F.abs(number * 0))
+    label = F.col("label")
     finite = F.forall("embedding", lambda number: F.abs(number) < float("inf"))
     usable = label.isNotNull() & finite & F.exists("embedding", lambda number: number != 0)
     digest = F.struct(*(F.xxhash64(F.lit(half), label, "vector").alias(half) for half in "ab"))
-    return embeddings.select("vec_id", "label", vector.alias("vector"), usable.alias("usable")).select(
+    checked = embeddings.select("vec_id", label, vector.alias("vector"), usable.alias("usable"))
+    return checked.select(
         "vec_id",
         "vector",
         F.xxhash64(label, F.size("vector")).alias("space"),
@@ -98,7 +101,8 @@ def _audited_search(nodes: DataFrame, settings: IndexSettings) -> tuple[DataFram
         placed = overlapping_shards(nodes, settings.shard_vectors, settings.overlap + attempt)
         index = build_index(nodes, placed, settings.min_cosine, graph)
         visits = search_all(index, settings.min_cosine, graph)
-        recall = visits.where(audited).agg(F.sum("n_matches")).first()[0] / n_true if n_true else 1.0
+        (n_found,) = visits.where(audited).agg(F.sum("n_matches")).first()
+        recall = n_found / n_true if n_true else 1.0
         if recall >= settings.min_recall:
             break
     else:

@@ -6,11 +6,12 @@ with the number of points, which stands for no node.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from filmfold.llm.common.arrays import bounds_of, ranges, starts_run
+from filmfold.llm.common.arrays import bounds_of, ranges
 from filmfold.llm.embeddings.vectors import centroids, unit
 
 BATCH_POINTS = 256
@@ -56,7 +57,9 @@ class ShardGraph:
         sources, slots = np.nonzero(lists != self._nowhere)
         return np.column_stack([sources, lists[sources, slots]])
 
-    def range_search(self, edges: np.ndarray, queries: np.ndarray, hints: np.ndarray):
+    def range_search(
+        self, edges: np.ndarray, queries: np.ndarray, hints: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield arrays (query, node) that hold each pair found near the range once.
 
         A greedy search from the medoids finds each query's closest nodes. From those in range, and
@@ -85,8 +88,10 @@ class ShardGraph:
                     degrees = bounds[node + 1] - bounds[node]
                     reached[query.repeat(degrees), neighbours[ranges(bounds[node], degrees)]] = True
 
-    def _greedy_search(self, lists: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search from the medoids: the nodes expanded for each query, and its last beam."""
+    def _greedy_search(
+        self, lists: np.ndarray, queries: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Best-first search from the medoids: each query's expanded nodes, and its last beam."""
         n_queries = len(queries)
         seen = np.zeros((n_queries, self._nowhere + 1), bool)
         beam = np.full((n_queries, self._settings.beam), self._nowhere)
@@ -142,7 +147,7 @@ class ShardGraph:
         targets, n_offers = np.unique(ends, return_counts=True)
         offers = self._nearest_first(ends, new[rows])
         degree = self._settings.degree
-        merged = np.sort(np.hstack([lists[targets], self._padded(n_offers, offers, degree)]), axis=1)
+        merged = np.sort(np.hstack([lists[targets], self._padded(n_offers, offers, degree)]))
         lists[targets] = merged[:, :degree]
         overflowing = np.flatnonzero(merged[:, degree] != self._nowhere)
         for start in range(0, len(overflowing), BATCH_POINTS):

@@ -84,7 +84,8 @@ def _assign(members: DataFrame, clusters: DataFrame, large: Sized, overlap: int)
         rows, choices = np.nonzero(owner[:, None] | (np.arange(nearest.shape[1]) == 0))
         cluster, node = nearest[rows, choices], lane["node"].to_numpy()[rows]
         child = mix(mix(lane["shard"].to_numpy()[rows]) + cluster.view(np.uint64))
-        part = mix(child ^ node.view(np.uint64)) % fitted["n_parts"].to_numpy().view(np.uint64)[cluster]
+        n_parts = fitted["n_parts"].to_numpy().view(np.uint64)
+        part = mix(child ^ node.view(np.uint64)) % n_parts[cluster]
         shard = mix(child + part).view(np.int64)
         return pa.table({"shard": shard, "node": node, "owner": owner[rows] & (choices == 0)})
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmfold.llm.common.arrays import bounds_of, mix, ranges, reduce_runs, starts_run
+from filmfold.llm.common.arrays import bounds_of, mix, ranges, starts_run
 from filmfold.llm.common.texts import hash_words, map_slices, split_words
 
 ROLLING_FACTOR = 0x9E3779B97F4A7C15

@@ -47,7 +47,7 @@ def confirmed_links(
             _reaches(shared, size + F.size("pivot_shingles"), threshold).alias("settled"),
         )
     )
-    to_pivots = compared.where("settled").select(F.col("circle").alias("a"), F.col("node").alias("b"))
+    to_pivots = compared.where("settled").selectExpr("circle AS a", "node AS b")
 
     pending = _open_circles(compared, tile_shingles)
     if pending.figures["n_crowded"]:
@@ -96,9 +96,8 @@ def _split_by_rare_shingles(members: DataFrame, sets: DataFrame, threshold: Frac
     share no such shingle, and part ways here.
     """
     held = members.join(sets, "node").withColumn("shingle", F.explode("shingles"))
-    held = held.select(
-        "circle", "node", "size", "settled", "least_size", F.xxhash64("circle", "shingle").alias("key")
-    )
+    key = F.xxhash64("circle", "shingle").alias("key")
+    held = held.select("circle", "node", "size", "settled", "least_size", key)
     counts = held.groupBy("key").agg(F.count("*").alias("n_texts")).where(F.col("n_texts") > 1)
     common_first = Window.partitionBy("circle", "node").orderBy(F.desc("n_texts"), "key")
     most_shared = F.row_number().over(common_first).cast("long")

@@ -65,7 +65,8 @@ def plan_mix(docs: DataFrame, weigh: Weighing, settings: MixSettings = MixSettin
     source, so sources should number thousands rather than millions.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    measured = docs.select(_document(), F.xxhash64("source").alias("source_key"), size.alias("size"))
+    source_key = F.xxhash64("source").alias("source_key")
+    measured = docs.select(_document(), source_key, size.alias("size"))
     words = F.sum(F.col("size") * F.col("n_rows"))
     documents = measure(
         measured.groupBy(*measured.columns).agg(F.count("*").alias("n_rows")), n_words=words
@@ -148,7 +149,8 @@ def _with_offsets(documents: Sized, seed: int) -> DataFrame:
     )
 
     def words_before(group: list[str], order: list[str]) -> Column:
-        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("words").over(so_far) - F.col("words")
 
     lane = ["source_key", "lane"]

@@ -54,7 +54,8 @@ def permuted(number: Column, size: Column, key: Column) -> Column:
 
     def swap(place: Column, turn: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, turn), size) - place, size)
-        return F.when(F.xxhash64(key, turn, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        swaps = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
+        return F.when(swaps, partner).otherwise(place)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(SWAP_PASSES)), number, swap)
 

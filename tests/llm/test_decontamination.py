@@ -15,7 +15,7 @@ from tests.llm.support import ascii_lower, cluttered, invented_words, sample_row
 from tests.support import physical_plan, rows
 
 ITEMS = "item_id long, text string"
-FIELDS = ["doc_id", *(f"overlap.{name}" for name in ("n_words", "n_hit", "item_ids", "contaminated"))]
+FIELDS = ["doc_id", "overlap.n_words", "overlap.n_hit", "overlap.item_ids", "overlap.contaminated"]
 
 
 def words_of(text):
@@ -98,7 +98,7 @@ def test_each_item_gets_its_longest_match_and_a_place_of_it(spark, repetitive):
 def test_odd_rows(spark):
     rng = random.Random(1)
     question, essay = (" ".join(invented_words(rng, n)) for n in (13, 3_000))
-    items = [(1, question), (1, question), (None, "nameless item"), (2, None), (3, "?!"), (4, essay)]
+    items = [*[(1, question)] * 2, (None, "nameless item"), (2, None), (3, "?!"), (4, essay)]
     docs = [(None, question), (1, None), (2, ""), (3, "Nameless item"), (3, "Nameless item")]
     docs += [(4, question + " x" * 247), (5, question + " x" * 248), (6, "x " * 400_000 + essay)]
     messy, benchmark = cluttered(table(spark, docs)), cluttered(table(spark, items, ITEMS))

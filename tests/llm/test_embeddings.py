@@ -24,10 +24,10 @@ def brute_force(vectors, labels):
 def planted(n_background, group_sizes, seed=0):
     """Random directions, and groups whose cosines lie on both sides of the threshold."""
     rng = np.random.default_rng(seed)
-    groups = [
-        unit(rng.normal(size=(1, 48))) + rng.normal(size=(n, 48)) * rng.uniform(0.005, 0.025, (n, 1))
-        for n in group_sizes
-    ]
+    groups = []
+    for n in group_sizes:
+        centre, noise = unit(rng.normal(size=(1, 48))), rng.normal(size=(n, 48))
+        groups.append(centre + noise * rng.uniform(0.005, 0.025, (n, 1)))
     return rng.permutation(np.vstack([rng.normal(size=(n_background, 48)), *groups]))
 
 
@@ -82,7 +82,8 @@ def test_pruning_drops_the_edges_that_a_nearer_neighbour_stands_in_for():
 def test_shards_are_bounded_even_if_all_vectors_point_one_way(spark):
     ship_library(spark)
     scaled = [(n, 0, [float(n), 0.0]) for n in range(1, 301)]
-    placed = overlapping_shards(table(spark, scaled, "node long, space long, vector array<double>"), 100, 2)
+    nodes = table(spark, scaled, "node long, space long, vector array<double>")
+    placed = overlapping_shards(nodes, capacity=100, overlap=2)
     assert max(count for _, count in placed.groupBy("shard").count().collect()) <= 100
     assert rows(placed.where("owner"), "node") == [(n,) for n in range(1, 301)]
 
@@ -91,7 +92,7 @@ def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 0.0]]
     vectors = [(None, [1.0, 0.0], 1), (1, [1.0, -0.0], 1), (1, [1.0, 0.0], 1), (2, [3e38, 1e30], 1)]
-    vectors += [(3, [1.0, 0.0], 2), (4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0, 0.0, 0.0], 1)]
+    vectors += [(3, [1.0, 0.0], 2), (4, [1.0, 0.0], None), (5, [1.0, 0.0], None), (6, [1.0], 1)]
     vectors += [(n, vector, 1) for n, vector in enumerate(unusable * 2, 7)]
     found = rows(near_duplicate_vectors(cluttered(table(spark, vectors, VECTORS))).drop("recall"))
     linked = [(None, 3, 1, False), (1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False)]

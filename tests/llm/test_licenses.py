@@ -26,20 +26,18 @@ def best_matches(spark, texts, **options):
 
 def test_the_notices_of_the_sample_are_found_and_nothing_else(spark, sample_dir):
     result = license_scan(spark, str(sample_dir))
-    expected = [
-        (doc["doc_id"], ",".join(sorted(name for line, name in NOTICES.items() if line in doc["text"])))
-        for doc in sample_rows(sample_dir, "documents")
-    ]
+    expected = []
+    for doc in sample_rows(sample_dir, "documents"):
+        names = sorted(name for line, name in NOTICES.items() if line in doc["text"])
+        expected.append((doc["doc_id"], ",".join(names)))
     assert rows(result, "doc_id", "licenses") == expected
     assert not re.search(f"{PYTHON_STEPS.pattern}|Exchange", physical_plan(result))
 
 
 def test_full_texts_are_recognised_in_comments_and_other_spellings(spark):
     templates = read_templates()
-    commented = [
-        "// Copyright 2021 Example\n// " + text.upper().replace("LICENSE", "licence").replace("\n", "\n// ")
-        for _, text in templates
-    ]
+    respelt = [text.upper().replace("LICENSE", "licence") for _, text in templates]
+    commented = [f"// Copyright 2021 Example\n{text}".replace("\n", "\n// ") for text in respelt]
     found = best_matches(spark, commented)
     assert [match.license for match in found] == [name for name, _ in templates]
 
@@ -64,7 +62,7 @@ def test_the_size_bounds_lose_no_match(spark):
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
     long_text = "some filler words " * 40_000 + f"and more. {notice} The end"
-    docs = [(None, notice), (1, None), (2, ""), (3, "MIT"), (4, long_text), (5, notice), (5, notice)]
+    docs = [(None, notice), (1, None), (2, ""), (3, "MIT"), (4, long_text), *[(5, notice)] * 2]
     messy = cluttered(table(spark, docs))
     result = scan_licenses(messy)
     assert result.columns == messy.columns

@@ -75,7 +75,7 @@ def test_words_shingles_and_the_threshold_at_their_edges(spark):
     words = invented_words(random.Random(2), 60_000)
     texts = [" ".join(words[:n]) for n in (10, 12)] + [" ".join(words[20:n]) for n in (98, 124)]
     texts += ["a b", "A\t\n B ", "b a", "a b c", "É", "é", "a b", "a\x00", "a", "x " * 9, "x " * 5]
-    texts += [None, None, "", " \n", " ".join(words), " ".join(words[:-9]), " ".join(words[:30_000])]
+    texts += [None, None, "", " \n", *(" ".join(words[:n]) for n in (60_000, 59_991, 30_000))]
     assert rows(near_duplicates(table(spark, enumerate(texts)))) == brute_force(texts)
 
 
@@ -92,7 +92,8 @@ def test_half_keys_collide_as_often_as_the_banding_says(spark):
     ship_library(spark)
     rng, banding = random.Random(9), Banding()
     bases = [invented_words(rng, 64) for _ in range(600)]
-    pairs = table(spark, [(" ".join(w[:44]), " ".join(w[20:])) for w in bases], "a string, b string")
+    texts = [(" ".join(words[:44]), " ".join(words[20:])) for words in bases]
+    pairs = table(spark, texts, "a string, b string")
     sketched = pairs.select(*(sketch(F.col(side), banding)["halves"] for side in "ab")).collect()
     met = [bool({*a[:20]} & {*b[:20]} and {*a[20:]} & {*b[20:]}) for a, b in sketched]
     assert sum(met) / len(met) == pytest.approx(banding.recall(1 / 3), abs=0.06)

@@ -36,9 +36,11 @@ def assert_meets_targets(result, docs):
     for _, text, source in docs:
         sizes[source] += len(words_of(text))
     targets = expected_targets(sizes)
-    assert Counter((r.doc_id, r.size) for r in result) == Counter((d[0], len(words_of(d[1]))) for d in docs)
+    measured = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in docs)
+    assert Counter((row.doc_id, row.size) for row in result) == measured
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, abs=1.5)

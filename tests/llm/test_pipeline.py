@@ -26,7 +26,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root, tmp_path, o
     longest = max(documents, key=lambda doc: len(set(doc["text"].split())))
     clean = " ".join(random.Random(1).choices(longest["text"].split(), k=30_000))
     item = sample_rows(sample_dir, "benchmark")[0]["text"]
-    planted = {900: None, 901: "", 902: "1 2 3", 903: clean, 904: clean, 905: f"{clean} a", 906: item}
+    planted = dict(enumerate([None, "", "1 2 3", clean, clean, f"{clean} a", item], 900))
     documents += [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()] * 2
     data_dir = write_corpus(tmp_path, sample_dir, documents)
 
@@ -45,7 +45,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_root, tmp_path, o
     assert [n for n in safe if n >= 900] == [903]
     assert set(mixed) < set(safe) < set(distinct) < set(known)
     assert max(map(mixed.count, mixed)) == 2
-    assert set(rows(tables[3].read(), "doc_id", "text")) < set(rows(tables[2].read(), "doc_id", "text"))
+    assert set(rows(tables[3].read())) < set(rows(tables[2].read()))
 
     written = tokens.orderBy("start").collect()
     assert sorted(row.doc_id for row in written) == mixed != [row.doc_id for row in written]

@@ -39,7 +39,8 @@ def test_the_sample_comes_back_as_the_tokenizer_encodes_it(spark, sample_dir, to
     expected, start = [], 0
     for doc in sorted(sample_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
         ids = ids_of(tokenizer, doc["text"])
-        expected.append((doc["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        expected.append((doc["doc_id"], start, len(ids), checksum))
         start += len(ids)
     assert rows(token_round_trip(spark, str(sample_dir))) == expected
 
@@ -75,7 +76,8 @@ def test_a_file_gives_any_range_and_escapes_rare_ids():
 
     reader = ShardReader(pa.BufferReader(sink.getvalue()))
     assert reader.doc_ids.to_pylist() == [3, None]
-    for start, stop in [(0, len(ids)), (1_023, 1_025), (2_048, 2_048), (SEGMENT_IDS - 9, len(ids) - 1)]:
+    spans = [(0, len(ids)), (1_023, 1_025), (2_048, 2_048), (SEGMENT_IDS - 9, len(ids) - 1)]
+    for start, stop in spans:
         assert np.array_equal(reader.ids(start, stop), ids[start:stop])
     with pytest.raises(ValueError, match="complete"):
         ShardReader(pa.BufferReader(sink.getvalue()[:-1]))
@@ -119,7 +121,10 @@ def test_odd_rows_over_several_files(spark, tmp_path, tokenizer):
     for row, (doc_id, text) in zip(
         read_tokens(spark, str(tmp_path / "odd")).orderBy("start").collect(), docs, strict=True
     ):
-        ids = ids_of(tokenizer, text) if doc_id != 4 else [*ids_of(tokenizer, "very long")[:-1] * 600_000, END_ID]
+        if doc_id == 4:
+            ids = [*ids_of(tokenizer, "very long")[:-1] * 600_000, END_ID]
+        else:
+            ids = ids_of(tokenizer, text)
         assert tuple(row) == (doc_id, start, len(ids), ids)
         start += len(ids)
     write_tokens(table(spark, []), str(tmp_path / "none"), tokenizer_file(), END_ID)

@@ -68,7 +68,8 @@ def test_damage_is_reported_and_the_other_records_are_read():
         return [chunk.intact for chunk in read_records(io.BytesIO(content), 4) if chunk.is_last]
 
     # The corruption is made up for this test.
-    digest = "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(b"right").digest()).decode()
+    sha1 = base64.b32encode(hashlib.sha1(b"right").digest()).decode()
+    digest = f"WARC-Payload-Digest: sha1:{sha1}"
     good, altered = record(b"right", digest), record(b"wrong", digest)
     assert intact(good + b"junk\n" + altered + good + good[:-6]) == [True, False, True, False]
     assert intact(gzip.compress(good) + gzip.compress(good)[:12]) == [True, False]
