@@ -27,9 +27,8 @@ from filmfold.scale.materialize import checkpoint, measure, spread
 CHARS, WORDS = "chars", "words"
 # A title of n tokens has 2^n - 1 subsets, so longer titles are rejected rather than shortened.
 MAX_TOKENS = 12
-# Up to this many proposals, and this product of subsets and movies, matching everything in one pass
-# is quicker than first finding out what matters. Neither changes a result.
-FEW_PROPOSALS = 250
+# Up to this product of subsets and movies, counting every subset in one pass is quicker than
+# first finding which size matters.
 ONE_PASS_WORK = 200_000_000
 WITNESSES = 64
 
@@ -102,12 +101,10 @@ def with_support(movies: DataFrame, subsets: DataFrame) -> DataFrame:
     return joined.select(*subsets.columns, F.coalesce("support", F.lit(0)).alias("support"))
 
 
-def best_subsets(
-    movies: DataFrame, proposals: DataFrame, count_unopposed: bool = True
-) -> DataFrame:
+def best_subsets(movies: DataFrame, proposals: DataFrame, sparing: bool = False) -> DataFrame:
     """The winner of ``pick_best`` for each distinct title that is not too long, per mode.
 
-    Without ``count_unopposed``, a whole title that wins may have a null support.
+    ``sparing`` counts only what decides a winner, so a whole title that wins has a null support.
     """
     titles = measure(
         proposals.where(~too_long()).select(TITLE).distinct(),
@@ -115,11 +112,11 @@ def best_subsets(
     )
     contests = in_both_modes(spread(titles))
     n_subsets = titles.figures["n_subsets"] or 0
-    if titles.n_rows <= FEW_PROPOSALS and n_subsets * movies.count() <= ONE_PASS_WORK:
+    if not sparing and n_subsets * movies.count() <= ONE_PASS_WORK:
         return pick_best(with_support(movies, token_subsets(contests)))
     of_best_size = F.filter(_all_masks(), lambda mask: F.bit_count(mask) == F.col("best_size"))
     contenders = token_subsets(_best_sizes(movies, contests), of_best_size)
-    counted = F.lit(count_unopposed) | (F.col("size") < F.col("n_tokens"))
+    counted = F.lit(not sparing) | (F.col("size") < F.col("n_tokens"))
     winners = pick_best(with_support(movies, contenders.where(counted)))
     unopposed = contenders.where(~counted).withColumn("support", F.lit(None))
     return winners.union(unopposed.select(*winners.columns))

@@ -44,8 +44,7 @@ def test_finding_the_size_first_picks_the_same_subsets(spark, awkward_dir, monke
 
 @pytest.mark.parametrize("query", [queries.predict_batch, queries.predict_batch_all_or_first])
 def test_looking_by_words_first_gives_the_same_predictions(spark, awkward_dir, monkeypatch, query):
-    for module in (predict, subsets):
-        monkeypatch.setattr(module, "FEW_PROPOSALS", 0)
+    monkeypatch.setattr(predict, "FEW_PROPOSALS", 0)
     assert_as_defined(query(spark, awkward_dir), query.__name__, awkward_dir)
 
 
