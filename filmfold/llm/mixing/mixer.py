@@ -22,6 +22,7 @@ from filmfold.scale.materialize import Sized, checkpoint, measure
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACED_WORD = rf"\G[\x20\x09-\x0D]*+{WORD}"
+SOURCES_PER_TREE = 512
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,7 @@ def plan_mix(docs: DataFrame, weigh: Weighing, settings: MixSettings = MixSettin
     A document's size is its number of words, however many; a null or blank text has none and is
     never taken. A null source is a source like any other, and a null id an id like any other.
     Rows that agree in all three columns each count, and are taken or left together. Other columns
-    play no part, and an empty table gives an empty plan. A node of the tree holds one count per
-    source, so sources should number thousands rather than millions.
+    play no part, and an empty table gives an empty plan.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     source_key = F.xxhash64("source").alias("source_key")
@@ -77,7 +77,9 @@ def plan_mix(docs: DataFrame, weigh: Weighing, settings: MixSettings = MixSettin
     sources = measure(sources.withColumn("quota", F.ceil(_wanted() / settings.block_words)))
 
     n_shards = max(settings.min_shards, math.ceil(total / settings.shard_words))
-    blocks = draw_blocks(split_quotas(sources.frame, n_shards, settings.seed), settings.seed)
+    n_trees = max(1, math.ceil(sources.n_rows / SOURCES_PER_TREE))
+    leaves = split_quotas(sources.frame, n_shards, settings.seed, n_trees)
+    blocks = draw_blocks(leaves, settings.seed)
     streams = balanced_join(_with_offsets(documents, settings.seed), sources, "source_key")
     picks = _in_blocks(streams, settings).join(blocks.hint("merge"), ["source_key", "block"])
     picks = picks.select("document", "epoch", "taken", "size", "shard")

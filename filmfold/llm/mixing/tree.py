@@ -3,7 +3,8 @@
 The root holds every source's quota. A node gives the first half of its shards exactly their share
 of its blocks, drawn without replacement, and the rest to the second half. The leaves are therefore
 distributed as if all blocks had been shuffled together and cut into equal shards, though no step
-handles more than one count per source.
+handles more than one count per source. Very many sources are shared out among several trees, so
+that a node stays small.
 """
 
 from __future__ import annotations
@@ -21,23 +22,27 @@ SWAP_PASSES = 48
 LEVELS_PER_SHUFFLE = 6
 
 
-def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
+def split_quotas(quotas: DataFrame, n_shards: int, seed: int, n_trees: int = 1) -> DataFrame:
     """Split each ``quota`` of the sources (source_key, quota) among the shards.
 
     A row of the result gives a ``shard`` the ``count`` draws of a source from number ``first`` on.
-    A source's ranges are disjoint and fill its quota, and the shards' totals differ by at most one.
+    A source's ranges are disjoint and fill its quota, and the shards' totals differ by at most one
+    for each tree.
     """
     whole = _holding(F.col("source_key"), F.col("quota"), F.lit(0).cast("long"), F.col("quota"))
     nodes = (
         quotas.where(F.col("quota") > 0)
+        .groupBy(F.pmod("source_key", F.lit(n_trees)).alias("tree"))
         .agg(F.array_sort(F.collect_list(whole)).alias("holdings"))
-        .select(F.lit(0).alias("shard"), F.lit(n_shards).alias("n_shards"), "holdings")
+        .withColumns({"shard": F.lit(0), "n_shards": F.lit(n_shards)})
     )
     for level in range(1, (n_shards - 1).bit_length() + 1):
-        nodes = nodes.select(F.inline(_children(seed)))
+        nodes = nodes.select("tree", F.inline(_children(seed)))
         if level % LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition(shuffle_partitions(quotas.sparkSession), "shard")
-    return nodes.select("shard", F.inline("holdings"))
+            nodes = nodes.repartition(shuffle_partitions(quotas.sparkSession), "tree", "shard")
+    # A tree's first shards get its odd blocks, so each tree starts at another shard.
+    shard = (F.col("shard") + F.pmod(F.hash("tree"), F.lit(n_shards))) % n_shards
+    return nodes.select(shard.alias("shard"), F.inline("holdings"))
 
 
 def draw_blocks(leaves: DataFrame, seed: int) -> DataFrame:
@@ -101,7 +106,7 @@ def _children(seed: int) -> Column:
     n_blocks = F.aggregate(holdings["count"], F.lit(0).cast("long"), lambda a, b: a + b)
     per_shard, odd_blocks = F.call_function("div", n_blocks, n_shards), n_blocks % n_shards
     left_blocks = per_shard * n_left + F.least(odd_blocks, n_left)
-    key = F.xxhash64(F.lit(seed), shard, n_shards)
+    key = F.xxhash64(F.lit(seed), "tree", shard, n_shards)
 
     def node(first_shard: Column, width: Column, held: Column) -> Column:
         held = F.filter(held, lambda holding: holding["count"] > 0)

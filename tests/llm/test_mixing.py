@@ -91,6 +91,11 @@ def test_the_mixed_rows_are_those_of_the_plan(spark, whole):
     assert all(row.taken % row.size == 0 for row in planned) == whole
 
 
+def test_more_sources_than_one_tree_holds(spark):
+    docs = [(n, "word " * (1 + n % 7), f"site{n % 1_500}") for n in range(2_000)]
+    assert_meets_targets(usage(plan_mix(table(spark, docs, DOCS), IN_TURN)).collect(), docs)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = table(spark, [], DOCS)
     plan = plan_mix(docs, IN_TURN)
