@@ -117,7 +117,8 @@ def _bytes_sql(value: str, kind: DataType) -> str:
         content = f"octet_length({value})"
     elif isinstance(kind, ArrayType):
         element = _bytes_sql("element", kind.elementType)
-        content = f"aggregate({value}, 0L, (total, element) -> total + {element})"
+        summed = f"aggregate({value}, 0L, (total, element) -> total + {element})"
+        content = f"{element}L * array_size({value})" if element.isdigit() else summed
     elif isinstance(kind, StructType):
         content = " + ".join(_bytes_sql(f"{value}.`{item.name}`", item.dataType) for item in kind)
     else:
