@@ -24,9 +24,14 @@ class Ftrl:
     batch_rows: int = 32
     seed: int = 0
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, n_classes: int) -> np.ndarray:
-        """The weights, classes by features. The L1 penalty leaves most of them exactly zero."""
-        # Per weight: the sum of adjusted gradients, and the root of the sum of their squares.
+    def learn(
+        self, rows: SparseRows, labels: np.ndarray, n_classes: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The learner's state after the rows, as two arrays of classes by features.
+
+        They are the sum of each weight's adjusted gradients, and the root of the sum of the squared
+        ones. The states of several learners can be averaged.
+        """
         pulls = np.zeros((n_classes, N_FEATURES), np.float32)
         roots = np.zeros_like(pulls)
         random = np.random.default_rng(self.seed)
@@ -36,13 +41,14 @@ class Ftrl:
                 batch = rows.take(chosen)
                 touched, renumbered = np.unique(batch.features, return_inverse=True)
                 pull, root = pulls[:, touched], roots[:, touched]
-                weights = self._leader(pull, root)
+                weights = self.weights(pull, root)
                 gradient = _gradient(batch._replace(features=renumbered), labels[chosen], weights)
                 roots[:, touched] = new_root = np.hypot(root, gradient)
                 pulls[:, touched] = pull + gradient - (new_root - root) / self.alpha * weights
-        return self._leader(pulls, roots)
+        return pulls, roots
 
-    def _leader(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
+    def weights(self, pull: np.ndarray, root: np.ndarray) -> np.ndarray:
+        """The weights that a state leads to. The L1 penalty leaves most of them exactly zero."""
         shrunk = np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0)
         return -shrunk / ((self.beta + root) / self.alpha + self.l2)
 

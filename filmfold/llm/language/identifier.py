@@ -1,26 +1,28 @@
 """Fitting a language identifier to labelled documents, and applying it to a corpus.
 
 Document frequencies are counted over all labelled documents. The classifier is fitted on a bounded
-sample of them, and its size is fixed by the numbers of features and languages.
+sample of them: tasks learn from a part each, and their states are averaged. Only the model, whose
+size is fixed by the numbers of features and languages, and the scores that calibrate it leave them.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmfold.llm.common.arrays import bounds_of
 from filmfold.llm.common.columns import uniform
 from filmfold.llm.common.files import Batches
 from filmfold.llm.common.texts import map_slices, slices
 from filmfold.llm.common.workers import ship_library
 from filmfold.llm.language.ftrl import Ftrl, best_temperature, softmax
-from filmfold.llm.language.ngrams import N_FEATURES, SparseRows, count_ngrams, tf_idf
+from filmfold.llm.language.ngrams import N_FEATURES, SparseRows, count_ngrams, stack, tf_idf
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import Sized, measure
 
@@ -29,6 +31,7 @@ UNDETERMINED = "und"
 EXCERPT_CHARACTERS = (12, 30, 90)
 # One sampled text in this many is kept from the classifier, to calibrate it.
 CALIBRATE_EVERY = 8
+TEXTS_PER_LEARNER = 800
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class LanguageModel:
     temperature: float
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The likeliest language of each text as ``lang_pred``, and its probability as ``score``."""
+        """Each text's likeliest language as ``lang_pred``, and its probability as ``score``."""
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.languages:
@@ -59,8 +62,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows of ``labelled`` (text, lang) that have a language and a letter.
 
-    The classifier sees at most ``sample_rows`` distinct whole texts, chosen by their hash and about
-    equally from each language. Without any such row, the model knows no language.
+    The classifier sees distinct whole texts, chosen by their hash: from each language at most its
+    equal share of ``sample_rows``, rounded up. Without any, the model knows no language.
     """
     ship_library(labelled.sparkSession)
     usable = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
@@ -69,22 +72,17 @@ def fit_language_model(
     sizes = measure(usable.groupBy("lang").count(), n_texts=F.sum("count"))
     frequencies = _document_frequencies(usable)
     idf = (1 + np.log((1 + (sizes.figures["n_texts"] or 0)) / (1 + frequencies))).astype(np.float32)
-    examples = _examples(_sample(usable, sizes, sample_rows))
-    if not len(examples):
-        return LanguageModel((), idf, np.zeros((0, N_FEATURES), np.float32), 1.0)
-
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    features, counts = (examples[name].combine_chunks() for name in ("features", "counts"))
-    bounds = bounds_of(features.value_lengths().to_numpy())
-    rows = tf_idf(SparseRows(bounds, features.flatten().to_numpy(), counts.flatten().to_numpy()), idf)
-    unseen = _calibration_rows(examples["draw"].to_numpy(), labels)
-    weights = learner.fit(rows.take(np.flatnonzero(~unseen)), labels[~unseen], len(languages))
-    temperature = best_temperature(rows.take(np.flatnonzero(unseen)).times(weights), labels[unseen])
-    return LanguageModel(tuple(languages), idf, weights, temperature)
+    sample = measure(_sample(usable, sizes, sample_rows), languages=F.collect_set("lang"))
+    languages = tuple(sorted(sample.figures["languages"]))
+    n_learners = max(1, math.ceil(sample.n_rows / TEXTS_PER_LEARNER))
+    training = sample.frame.where("NOT calibrates")
+    weights = _fit_weights(training, languages, idf, learner, n_learners)
+    model = LanguageModel(languages, idf, weights, temperature=1.0)
+    return replace(model, temperature=_fit_temperature(sample.frame.where("calibrates"), model))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``language``, a struct of ``lang_pred`` and its probability ``score``, from ``text`` alone.
+    """Add ``language``, a struct of ``lang_pred`` and its probability ``score``, from ``text``.
 
     A text of any length is read whole. One that is null or has no letter gets "und" and 0, as do
     all if the model knows no language. A tie goes to the language that sorts first. Each row is
@@ -131,54 +129,60 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _sample(docs: DataFrame, sizes: Sized, sample_rows: int) -> DataFrame:
-    """Distinct texts with their ``draw``, which ranks each within its language."""
+    """Distinct texts in the order of their ``draw``. Every few of each language ``calibrates``."""
     per_language = sample_rows / max(sizes.n_rows, 1)
     drawn = balanced_join(docs, sizes, "lang").select(
         "text", "lang", (uniform("text", "lang") * F.col("count")).alias("draw")
     )
-    return drawn.where(F.col("draw") < per_language).distinct().orderBy("draw").limit(sample_rows)
-
-
-def _examples(sample: DataFrame) -> pa.Table:
-    """The n-gram counts of the sampled texts and their excerpts, in a repeatable order."""
-
-    def count_batches(batches: Batches) -> Batches:
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    placed = drawn.where(F.col("draw") < per_language).distinct().withColumn("place", place)
+    chosen = placed.where(F.col("place") <= math.ceil(per_language))
+    return chosen.withColumn("calibrates", F.col("place") % CALIBRATE_EVERY == 0)
+
+
+def _fit_weights(
+    sample: DataFrame, languages: tuple[str, ...], idf: np.ndarray, learner: Ftrl, n_learners: int
+) -> np.ndarray:
+    def learn(texts: pa.Table) -> pa.Table:
+        examples = _examples(texts.sort_by("draw").to_batches(), languages, idf)
+        pulls, roots = learner.learn(*examples, len(languages))
+        cells = np.flatnonzero(roots)
+        return pa.table({"cell": cells, "pull": pulls.flat[cells], "root": roots.flat[cells]})
+
+    parts = sample.withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(n_learners))).groupBy("part")
+    states = parts.applyInArrow(learn, "cell long, pull float, root float")
+    cells, *sums = map(np.asarray, states.groupBy("cell").sum("pull", "root").toArrow().columns)
+    means = (np.bincount(cells, total / n_learners, len(languages) * N_FEATURES) for total in sums)
+    return learner.weights(*means).astype(np.float32).reshape(-1, N_FEATURES)
+
+
+def _fit_temperature(sample: DataFrame, model: LanguageModel) -> float:
+    def score(batches: Batches) -> Batches:
         for batch in batches:
-            for part in slices(batch["text"]):
-                for length in (0, *EXCERPT_CHARACTERS):
-                    yield _counted(batch[part], length)
-
-    schema = "lang string, draw double, length long, features array<int>, counts array<float>"
-    examples = sample.mapInArrow(count_batches, schema).toArrow()
-    return examples.sort_by([("draw", "ascending"), ("length", "ascending")])
-
-
-def _counted(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Examples from excerpts of ``length`` characters, or from the whole texts if that is 0."""
-    texts = rows["text"]
-    if length:
-        texts = pa.array([_excerpt(text, length) for text in texts.to_pylist()])
-    counts = count_ngrams(texts)
-    bounds = counts.bounds.astype(np.int32)
-    columns = {
-        "lang": rows["lang"],
-        "draw": rows["draw"],
-        "length": np.full(len(texts), length),
-        "features": pa.ListArray.from_arrays(bounds, counts.features),
-        "counts": pa.ListArray.from_arrays(bounds, counts.values),
-    }
-    return pa.record_batch(columns).filter(np.diff(bounds) > 0)
+            rows, labels = _examples([batch], model.languages, model.idf)
+            yield pa.record_batch({"scores": rows.times(model.weights).tolist(), "label": labels})
+
+    scored = sample.mapInArrow(score, "scores array<double>, label long").toArrow()
+    return best_temperature(np.array(scored["scores"].to_pylist()), scored["label"].to_numpy())
+
+
+def _examples(
+    batches: Iterable[pa.RecordBatch], languages: tuple[str, ...], idf: np.ndarray
+) -> tuple[SparseRows, np.ndarray]:
+    """The vectors and labels of whole texts and of their excerpts."""
+    parts, labels = [], []
+    for batch in batches:
+        for rows in slices(batch["text"]):
+            texts = batch["text"][rows].to_pylist()
+            excerpts = ([_excerpt(text, length) for text in texts] for length in EXCERPT_CHARACTERS)
+            for some in (texts, *excerpts):
+                parts.append(tf_idf(count_ngrams(pa.array(some)), idf))
+                labels += map(languages.index, batch["lang"][rows].to_pylist())
+    stacked = stack(parts)
+    with_letters = np.flatnonzero(np.diff(stacked.bounds))
+    return stacked.take(with_letters), np.array(labels)[with_letters]
 
 
 def _excerpt(text: str, length: int) -> str:
     start = zlib.crc32(text.encode(), length) % max(len(text) - length + 1, 1)
     return text[start : start + length]
-
-
-def _calibration_rows(draws: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Mark every few texts of each language, with their excerpts. A rare language keeps all."""
-    marked = np.zeros(len(labels), bool)
-    for label in np.unique(labels):
-        _, text_numbers = np.unique(draws[labels == label], return_inverse=True)
-        marked[labels == label] = (text_numbers + 1) % CALIBRATE_EVERY == 0
-    return marked

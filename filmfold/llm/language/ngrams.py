@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -38,6 +39,13 @@ class SparseRows(NamedTuple):
         return np.column_stack(scores)
 
 
+def stack(parts: Sequence[SparseRows]) -> SparseRows:
+    """The rows of all parts, one part after the other."""
+    bounds, features, values = zip(*parts)
+    lengths = np.concatenate([np.diff(some) for some in bounds])
+    return SparseRows(bounds_of(lengths), np.concatenate(features), np.concatenate(values))
+
+
 def count_ngrams(texts: pa.Array) -> SparseRows:
     """How often each text has each n-gram of one to three characters.
 

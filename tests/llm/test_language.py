@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from filmfold.llm.language import identifier
 from filmfold.llm.language.ftrl import Ftrl, best_temperature, softmax
 from filmfold.llm.language.identifier import fit_language_model, identify_language, keep_identified
 from filmfold.llm.language.ngrams import N_FEATURES, count_ngrams, tf_idf
@@ -31,16 +32,19 @@ def test_neither_held_out_labels_nor_the_layout_change_a_prediction(spark, data_
     hidden = {"lang": F.when(held_out(), "xx").otherwise(F.col("lang")), "source": F.lit("")}
     changed = read_table(spark, data_dir, "documents").withColumns(hidden).repartition(5)
     changed.write.parquet(str(tmp_path / "documents.parquet"))
-    assert rows(document_languages(spark, str(tmp_path))) == rows(document_languages(spark, data_dir))
+    expected = rows(document_languages(spark, data_dir))
+    assert rows(document_languages(spark, str(tmp_path))) == expected
 
 
-def test_scores_of_short_unseen_texts_are_calibrated(spark, sample_dir):
+def test_scores_of_short_unseen_texts_are_calibrated(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(identifier, "TEXTS_PER_LEARNER", 200)
     documents = read_table(spark, str(sample_dir), "documents")
     model = fit_language_model(documents.where(~held_out()))
     unseen = documents.where(held_out() & (F.length("text") > 500)).collect()
-    pieces = [(doc.text[start : start + 10], doc.lang) for doc in unseen for start in range(0, 400, 40)]
+    pieces = [(doc.text[at : at + 10], doc.lang) for doc in unseen for at in range(0, 400, 40)]
     predicted = model.predict(pa.array([text for text, _ in pieces])).to_pylist()
     accuracy = np.mean([guess["lang_pred"] == lang for guess, (_, lang) in zip(predicted, pieces)])
+    assert accuracy > 0.9
     assert np.mean([guess["score"] for guess in predicted]) == pytest.approx(accuracy, abs=0.03)
 
 
@@ -61,7 +65,8 @@ def test_frequencies_cover_the_documents_outside_the_sample(spark):
 def test_the_l1_penalty_zeroes_weights():
     texts = pa.array(["the cat", "the hat", "der hut", "der mut"] * 8)
     vectors, labels = tf_idf(count_ngrams(texts), np.ones(N_FEATURES)), np.array([0, 0, 1, 1] * 8)
-    dense, sparse = (Ftrl(l1=l1).fit(vectors, labels, 2) for l1 in (0.0, 1.0))
+    learners = Ftrl(l1=0.0), Ftrl(l1=1.0)
+    dense, sparse = (learner.weights(*learner.learn(vectors, labels, 2)) for learner in learners)
     assert 0 < np.count_nonzero(sparse) < np.count_nonzero(dense)
     assert np.array_equal(vectors.times(sparse).argmax(axis=1), labels)
 
@@ -75,7 +80,8 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_odd_rows(spark):
     docs = [(None, "the other thing", "en"), *[(1, "это другая вещь", "ru")] * 2, (2, None, "de")]
-    docs += [(3, "", "de"), (4, "12 ?", "de"), (5, "вещь", None), (6, "1 " * 400_000 + "thing", None)]
+    docs += [(3, "", "de"), (4, "12 ?", "de"), (5, "вещь", None)]
+    docs.append((6, "1 " * 400_000 + "thing", None))
     messy = cluttered(table(spark, docs, LABELLED))
     model = fit_language_model(messy)
     predicted = rows(identify_language(messy, model), "doc_id", "language.*")
