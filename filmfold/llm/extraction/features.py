@@ -111,6 +111,9 @@ class _Outline:
             # Names such as "content-sidebar" say both things. The title shows which one is meant.
             if n_titles[number] and marks & ARTICLE and not marks & ROLE_BITS["header"]:
                 marks &= TAGS_ONLY | ARTICLE
+            # Some sites put the whole page in a form.
+            if n_titles[number] and tag == "form":
+                marks = 0
             # What wraps the page's main element is not a menu or a sidebar, whatever its name.
             inherited = self._paths[parent] & TAGS_ONLY if tag == "main" else self._paths[parent]
             self._own.append(marks)

@@ -46,8 +46,6 @@ class PageComposer:
         self._lines = []
         self._semantic, self._named = self._pick(*MARKUP_STYLES)
         body = self._table_body() if not self._semantic and self._chance(0.15) else self._body()
-        if self._chance(0.03):
-            body = f"<form>{body}</form>"
         return f"<html><body>{self._wrapped(body)}</body></html>", "\n".join(self._lines)
 
     def _table_body(self) -> str:
@@ -119,7 +117,7 @@ class PageComposer:
         if kind == "quote":
             return f"<blockquote>{self._kept(self._pick('p', 'br'), 3, 50)}</blockquote>"
         if kind == "pre":
-            return self._kept("pre", 2, 40)
+            return self._kept(self._pick("pre", "pre code", "figure figcaption", "dl dd"), 2, 40)
         if kind == "table":
             rows = (self._kept("td", 1, 6) + self._kept("td", 1, 20) for _ in self._times(1, 3))
             return f"<table><tr>{'<tr>'.join(rows)}</table>"
@@ -133,9 +131,13 @@ class PageComposer:
         """A line of the main text in nested tags. Some have links, or emphasis left open."""
         words = self._words(fewest, most).split()
         self._lines.append(" ".join(words))
-        if len(words) > 4 and self._chance(0.25):
-            first = self._random.randrange(len(words) - 2)
-            words[first : first + 2] = [f'<a href="/">{words[first]} {words[first + 1]}</a>']
+        # Only inside an article element may a line be all link and still be told from a menu.
+        most_linked = len(words) if self._semantic == 1 and tag in ("h1", "p") else len(words) // 2
+        if most_linked and self._chance(0.25):
+            n_linked = min(self._pick(1, 2, 3, self._random.randint(1, most_linked)), most_linked)
+            first = self._random.randint(0, len(words) - n_linked)
+            words[first] = f'<a href="/">{words[first]}'
+            words[first + n_linked - 1] += "</a>"
         text = " ".join(words)
         if self._chance(0.12):
             text = self._pick("<b>{}</b>", "<span>{}</span>", "<em>{}").format(text)
