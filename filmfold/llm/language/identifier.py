@@ -69,7 +69,9 @@ def fit_language_model(
     usable = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    sizes = measure(usable.groupBy("lang").count(), n_texts=F.sum("count"))
+    n_distinct = F.count_distinct(F.xxhash64("text")).alias("n_distinct")
+    counted = usable.groupBy("lang").agg(F.count("*").alias("n_texts"), n_distinct)
+    sizes = measure(counted, n_texts=F.sum("n_texts"))
     frequencies = _document_frequencies(usable)
     idf = (1 + np.log((1 + (sizes.figures["n_texts"] or 0)) / (1 + frequencies))).astype(np.float32)
     sample = measure(_sample(usable, sizes, sample_rows), languages=F.collect_set("lang"))
@@ -132,10 +134,12 @@ def _sample(docs: DataFrame, sizes: Sized, sample_rows: int) -> DataFrame:
     """Distinct texts in the order of their ``draw``. Every few of each language ``calibrates``."""
     per_language = sample_rows / max(sizes.n_rows, 1)
     drawn = balanced_join(docs, sizes, "lang").select(
-        "text", "lang", (uniform("text", "lang") * F.col("count")).alias("draw")
+        "text", "lang", (uniform("text", "lang") * F.col("n_distinct")).alias("draw")
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    placed = drawn.where(F.col("draw") < per_language).distinct().withColumn("place", place)
+    # A draw is about the text's place, so few more than are wanted need to be sorted.
+    likely = drawn.where(F.col("draw") < per_language + 5 * math.sqrt(per_language) + 20)
+    placed = likely.distinct().withColumn("place", place)
     chosen = placed.where(F.col("place") <= math.ceil(per_language))
     return chosen.withColumn("calibrates", F.col("place") % CALIBRATE_EVERY == 0)
 

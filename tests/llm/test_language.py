@@ -62,6 +62,12 @@ def test_frequencies_cover_the_documents_outside_the_sample(spark):
     assert (idf.min(), idf.max()) == (1, pytest.approx(1 + math.log(101 / 31)))
 
 
+def test_a_language_whose_texts_are_all_copies_is_learned(spark):
+    docs = [(n, text, lang) for text, lang in zip("abcdef", "uvwxyz") for n in range(300)]
+    model = fit_language_model(table(spark, docs, LABELLED), sample_rows=6)
+    assert model.languages == tuple("uvwxyz")
+
+
 def test_the_l1_penalty_zeroes_weights():
     texts = pa.array(["the cat", "the hat", "der hut", "der mut"] * 8)
     vectors, labels = tf_idf(count_ngrams(texts), np.ones(N_FEATURES)), np.array([0, 0, 1, 1] * 8)
