@@ -1,4 +1,4 @@
-"""Column expressions for repeatable randomness and for naming a value inside an expression."""
+"""Column expressions for valid text, repeatable randomness, and values that are used twice."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 DOUBLE_BITS = 53
 
 
+def valid_text(name: str) -> Column:
+    """A column as text that Python can decode: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number in [0, 1) that depends only on the keys, so a repeated task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 64 - DOUBLE_BITS) / float(1 << DOUBLE_BITS)

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmfold.llm.common.columns import valid_text
 from filmfold.llm.common.texts import map_slices
 from filmfold.llm.common.workers import ship_library
 from filmfold.llm.extraction import lstm
@@ -58,7 +59,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None) -
     def label_blocks(htmls: pa.Array) -> pa.Array:
         return map_slices(labeller.main_texts, htmls)
 
-    return pages.withColumn("text", label_blocks(F.col("html").cast("string")))
+    return pages.withColumn("text", label_blocks(valid_text("html")))
 
 
 def fit_labeller(labelled: DataFrame, sample_pages: int = TRAINING_PAGES) -> BlockLabeller:

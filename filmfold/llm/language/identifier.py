@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmfold.llm.common.columns import uniform
+from filmfold.llm.common.columns import uniform, valid_text
 from filmfold.llm.common.files import Batches
 from filmfold.llm.common.texts import map_slices, slices
 from filmfold.llm.common.workers import ship_library
@@ -66,7 +66,7 @@ def fit_language_model(
     equal share of ``sample_rows``, rounded up. Without any, the model knows no language.
     """
     ship_library(labelled.sparkSession)
-    usable = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
+    usable = labelled.select(valid_text("text"), valid_text("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     n_distinct = F.count_distinct(F.xxhash64("text")).alias("n_distinct")
@@ -99,7 +99,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     # Marked so that the optimizer does not copy the prediction into every use of its result.
     predict = predict_language.asNondeterministic()
-    return docs.withColumn("language", predict(F.col("text").cast("string")))
+    return docs.withColumn("language", predict(valid_text("text")))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from filmfold.llm.common.columns import valid_text
 from filmfold.llm.common.workers import ship_library
 from filmfold.llm.secrets.guess_cost import Guesser
 from filmfold.llm.secrets.word_lists import ranked
@@ -90,7 +91,7 @@ def scan_secrets(
             findings[row] = findings_in(texts[row].as_py(), guesser.value, min_log10_guesses)
         return pa.array(findings, FINDINGS)
 
-    return docs.withColumn("secrets", find_secrets(F.col("text").cast("string")))
+    return docs.withColumn("secrets", find_secrets(valid_text("text")))
 
 
 def findings_in(text: str, guesser: Guesser, min_log10_guesses: float) -> list[dict]:

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from filmfold.llm.common.columns import valid_text
 from filmfold.llm.common.files import Batches, open_file, read_manifest, write_parts
 from filmfold.llm.common.texts import slices
 from filmfold.llm.common.workers import ship_library
@@ -53,7 +54,7 @@ def write_tokens(
                 writer.add(batch["doc_id"][part], ended, lengths + 1)
         return writer.finish()
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long"), valid_text("text"))
     if sort:
         order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
