@@ -62,16 +62,14 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 def best_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the scores that gives unseen rows the least log loss (Guo et al., 2017).
 
-    The labels are smoothed as if one more row had been wrong, so that a few rows that are all
-    right do not ask for certainty.
+    A log-normal prior around 1 keeps a few rows that are all right from asking for certainty.
     """
     if not len(labels):
         return 1.0
-    n_rows, n_classes = scores.shape
-    targets = (n_rows * np.eye(n_classes)[labels] + 1 / n_classes) / (n_rows + 1)
 
     def loss(temperature: float) -> float:
-        return -np.sum(targets * np.log(softmax(scores / temperature) + np.finfo(float).tiny))
+        chances = softmax(scores / temperature)[np.arange(len(labels)), labels]
+        return math.log(temperature) ** 2 / 2 - np.sum(np.log(chances + np.finfo(float).tiny))
 
     return float(min(TEMPERATURES, key=loss))
 
