@@ -30,8 +30,8 @@ def write_parts(
     """Write each partition that has rows to one file in ``folder``, and return their manifest.
 
     The manifest has ``part``, ``file`` and the ``figures`` columns. Spark commits it once all files
-    are whole, and refuses a folder that has one. A file gets its name only when it is complete, so
-    a task that is lost or run twice leaves neither half a file nor two.
+    are whole, and refuses a folder in which another job has begun. A file gets its name only when
+    it is complete, so a task that is lost or run twice leaves neither half a file nor two.
     """
     spark = rows.sparkSession
     ship_library(spark)

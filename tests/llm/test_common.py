@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -31,21 +29,24 @@ def test_slices_cover_all_rows_within_their_bound(texts, max_bytes):
         assert size <= max_bytes or len(part) == 1
 
 
-def test_a_task_that_dies_leaves_no_file_that_counts(spark, output):
+def test_a_task_that_dies_leaves_no_file_that_counts(spark, tmp_path):
     def write(batches, sink):
         sink.write(b"ids")
         if next(batches)["id"][0].as_py() < 0:
             raise OSError("lost")
         return {"n": 1}
 
-    def visible():
-        return {file.name: file.read_bytes() for file in Path(output).glob("part-*")}
+    def run(number, name):
+        one_row = spark.range(number, number + 1, numPartitions=1)
+        return write_parts(one_row, str(tmp_path / name), ".bin", write, "n long")
 
     with pytest.raises(Exception, match="lost"):
-        write_parts(spark.range(-1, 0, numPartitions=1), output, ".bin", write, "n long")
-    assert visible() == {}
-    manifest = write_parts(spark.range(1, numPartitions=1), output, ".bin", write, "n long")
-    assert visible() == {manifest.first().file: b"ids"}
+        run(-1, "failed")
+    with pytest.raises(Exception, match="already exists"):
+        run(1, "failed")
+    whole = tmp_path / "whole" / run(1, "whole").first().file
+    assert list(tmp_path.glob("*/part-*")) == [whole]
+    assert whole.read_bytes() == b"ids"
 
 
 @pytest.mark.parametrize("query", [secret_scan, token_round_trip, document_languages])
