@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 from filmfold.llm.common.arrays import bounds_of, ranges
 from filmfold.llm.common.texts import slices, split_words
 
-# A worker forgets the words that it has encoded once they and their ids take this many bytes.
+# Once the encoded words take this many bytes, a worker forgets those that have not come again.
 REMEMBERED_BYTES = 32 << 20
-WORD_BATCH_BYTES = 1 << 18
+WORD_BATCH_BYTES = 1 << 14
 # Shows whether white space, or what stands beyond it, changes how a word is encoded.
 SPACING_PROBE = " It's  a\ttest,\r\n\nof\v12 \N{COMBINING ACUTE ACCENT}words\f. "
 
@@ -43,13 +43,14 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._forget()
+        self._words, self._recurred = pa.array([], pa.large_string()), np.zeros(0, bool)
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         probe = pa.array([SPACING_PROBE])
         if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
             raise ValueError("This tokenizer does not encode words independently of each other.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > REMEMBERED_BYTES:
+        while self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > REMEMBERED_BYTES:
             self._forget()
         words, n_words = split_words(texts)
         coded = words.dictionary_encode()
@@ -61,8 +62,10 @@ class WordEncoder(TextEncoder):
         return ids, np.diff(bounds_of(lengths)[bounds_of(n_words)])
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        kept = np.flatnonzero(self._recurred)
+        lengths = np.diff(self._bounds)[kept]
+        self._ids, self._bounds = self._ids[ranges(self._bounds[kept], lengths)], bounds_of(lengths)
+        self._words, self._recurred = self._words.take(kept), np.zeros(len(kept), bool)
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """The place of each word among the remembered ones, after encoding those that are new."""
@@ -79,6 +82,7 @@ class WordEncoder(TextEncoder):
             encoded = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.uint32))
             lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(batch)))
+        self._recurred = np.append(self._recurred | (places >= 0), np.zeros(len(new), bool))
         self._words = pa.concat_arrays([self._words, new])
         self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
         return entries
