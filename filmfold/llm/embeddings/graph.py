@@ -17,6 +17,10 @@ from filmfold.llm.embeddings.vectors import centroids, unit
 BATCH_POINTS = 256
 # Bounds the arrays that one step of a range expansion makes.
 PAIRS_PER_STEP = 8_192
+# A beam entry is one integer, so that a plain sort orders a beam. From the top it holds the bits of
+# the distance, the node, and whether the node has been expanded.
+DISTANCE_SHIFT = 32
+EXPANDED = 1
 
 
 @dataclass(frozen=True)
@@ -92,31 +96,28 @@ class ShardGraph:
         self, lists: np.ndarray, queries: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search from the medoids: each query's expanded nodes, and its last beam."""
-        n_queries = len(queries)
-        seen = np.zeros((n_queries, self._nowhere + 1), bool)
-        beam = np.full((n_queries, self._settings.beam), self._nowhere)
-        distances = np.full(beam.shape, np.inf, np.float32)
-        # Like ``distances``, but infinite for the nodes that have been expanded.
-        waiting = distances.copy()
+        n_queries, width = len(queries), self._nowhere + 1
+        seen = np.zeros(n_queries * width, bool)
+        seen[self._nowhere :: width] = True
+        vacant = _entries(np.float32(np.inf), self._nowhere) | EXPANDED
+        beams = np.full((n_queries, self._settings.beam), vacant)
         active, offered, expanded = np.arange(n_queries), np.tile(self._medoids, (n_queries, 1)), []
         while len(active):
-            rows = np.arange(len(active))[:, None]
-            offered = np.where(seen[active[:, None], offered], self._nowhere, offered)
-            seen[active[:, None], offered] = True
-            to_offered = self._distances(queries[active], offered)
-            merged = np.hstack([distances[active], to_offered])
-            best = np.argsort(merged, axis=1, kind="stable")[:, : self._settings.beam]
-            distances[active] = merged[rows, best]
-            beam[active] = np.hstack([beam[active], offered])[rows, best]
-            waiting[active] = np.hstack([waiting[active], to_offered])[rows, best]
-
-            active = active[np.isfinite(waiting[active]).any(axis=1)]
-            slots = waiting[active].argmin(axis=1)
-            waiting[active, slots] = np.inf
+            cells = offered + width * active[:, None]
+            entries = _entries(_distances(queries[active], self._points.take(offered, 0)), offered)
+            merged = np.hstack([beams[active], np.where(seen.take(cells), vacant, entries)])
+            seen[cells.ravel()] = True
+            merged.sort()
+            beams[active] = best = merged[:, : self._settings.beam]
+
+            slots = (best & EXPANDED).argmin(axis=1)
+            unfinished = beams[active, slots] & EXPANDED == 0
+            active, slots = active[unfinished], slots[unfinished]
+            beams[active, slots] |= EXPANDED
             expanded.append(np.full(n_queries, self._nowhere))
-            expanded[-1][active] = beam[active, slots]
-            offered = lists[beam[active, slots]]
-        return np.column_stack(expanded), beam
+            expanded[-1][active] = nodes = _nodes(beams[active, slots])
+            offered = lists.take(nodes, 0)
+        return np.column_stack(expanded), _nodes(beams)
 
     def _robust_prune(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Keep each node's nearest candidate, drop those that it stands in for, and repeat.
@@ -126,8 +127,12 @@ class ShardGraph:
         candidates = np.sort(candidates, axis=1)
         candidates[:, 1:][candidates[:, 1:] == candidates[:, :-1]] = self._nowhere
         candidates[candidates == nodes[:, None]] = self._nowhere
-        distances = self._distances(self._points[nodes], candidates)
-        points, rows = self._points[candidates], np.arange(len(nodes))
+        points, rows = self._points.take(candidates, 0), np.arange(len(nodes))
+        distances = _distances(self._points[nodes], points)
+        distances[candidates == self._nowhere] = np.inf
+        # A kept candidate stands in for another if their cosine is above the other's limit.
+        limits = np.where(distances > 0, 1 - distances / (2 * self._settings.alpha**2), np.inf)
+        stands_in = points @ np.ascontiguousarray(points.mT) > limits[:, None]
         kept = np.full((len(nodes), self._settings.degree), self._nowhere)
         for slot in range(self._settings.degree):
             if slot == self._settings.degree // 2:
@@ -136,8 +141,7 @@ class ShardGraph:
             found = np.isfinite(distances[rows, nearest])
             kept[found, slot] = candidates[rows, nearest][found]
             distances[rows, nearest] = np.inf
-            from_kept = np.maximum(2 - 2 * np.matvec(points, points[rows, nearest]), 0)
-            distances[self._settings.alpha**2 * from_kept < distances] = np.inf
+            np.putmask(distances, stands_in[rows, nearest], np.inf)
         return kept
 
     def _link_back(self, lists: np.ndarray, new: np.ndarray) -> None:
@@ -174,6 +178,16 @@ class ShardGraph:
         rows[np.arange(width) < lengths[:, None]] = nodes[ranges(0, lengths) < width]
         return rows
 
-    def _distances(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        distances = np.maximum(2 - 2 * np.matvec(self._points[nodes], queries), 0)
-        return np.where(nodes == self._nowhere, np.inf, distances)
+
+def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """From each query to each point in its row of ``points``."""
+    return np.maximum(2 - 2 * np.matvec(points, queries), 0)
+
+
+def _entries(distances: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    """Beam entries. The bits of single-precision distances sort as the distances do."""
+    return distances.view(np.int32).astype(np.int64) << DISTANCE_SHIFT | nodes << 1
+
+
+def _nodes(entries: np.ndarray) -> np.ndarray:
+    return (entries & (1 << DISTANCE_SHIFT) - 1) >> 1
