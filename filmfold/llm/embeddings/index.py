@@ -7,12 +7,10 @@ copies that spans many shards is thus found whole, and is never listed as pairs.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.llm.common.arrays import bounds_of, owners, ranges
@@ -20,7 +18,7 @@ from filmfold.llm.embeddings.graph import GraphSettings, ShardGraph
 from filmfold.llm.embeddings.sharding import every_lane, own_lane
 from filmfold.llm.embeddings.vectors import matrix, paired_cosines
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import checkpoint, measure
+from filmfold.scale.materialize import Sized, checkpoint, measure
 
 QUERIES_PER_LANE = 4_096
 VISITED = (
@@ -38,10 +36,12 @@ def build_index(
         shard = shard.sort_by("node")
         edges = ShardGraph(matrix(shard["vector"]), min_cosine, settings).build()
         neighbours = _grouped(edges[:, 0], shard["node"].to_numpy()[edges[:, 1]], len(shard))
-        return shard.drop_columns("vector").append_column("neighbours", neighbours)
+        return shard.select(["node", "shard", "owner"]).append_column("neighbours", neighbours)
 
+    # Both joins take the same columns, so that they share one shuffle of the vectors.
+    vectors = nodes.select("node", "vector", "n_rows")
     lists = (
-        placed.join(nodes.select("node", "vector"), "node")
+        placed.join(vectors, "node")
         .groupBy("shard")
         .applyInArrow(build, "node long, shard long, owner boolean, neighbours array<long>")
     )
@@ -50,7 +50,7 @@ def build_index(
         F.collect_list("shard").alias("shards"),
         F.max_by("shard", "owner").alias("home"),
     )
-    return checkpoint(united.join(nodes.drop("space"), "node"))
+    return checkpoint(united.join(vectors, "node"))
 
 
 def search_all(index: DataFrame, min_cosine: float, settings: GraphSettings) -> DataFrame:
@@ -59,23 +59,41 @@ def search_all(index: DataFrame, min_cosine: float, settings: GraphSettings) ->
     ``n_matches`` counts the rows behind the other nodes that match and are at home there, and
     ``linked`` names enough matching nodes to connect all that match.
     """
+
+    def search_own(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("member")
+        own = shard.select(["visited", "member", "member", "member_vector"])
+        lane = own.rename_columns(["shard", "node", "hint", "vector"])
+        return _search_shard(lane, shard, min_cosine, settings)
+
     members = index.withColumn("shard", F.explode("shards"))
-    visits = members.select("shard", "node", F.col("node").alias("hint"))
-    passes = []
-    while (due := measure(visits)).n_rows:
-        queries = due.frame.join(index.select("node", "vector"), "node")
-        passes.append(checkpoint(_visit(queries, members, min_cosine, settings)))
-        onward = passes[-1].select("node", F.inline(F.arrays_zip("next_shards", "hints")))
-        visits = (
-            onward.groupBy(F.col("next_shards").alias("shard"), "node")
-            .agg(F.min("hints").alias("hint"))
-            .join(reduce(DataFrame.union, passes), ["shard", "node"], "left_anti")
-        )
-    return reduce(DataFrame.union, passes or [index.sparkSession.createDataFrame([], VISITED)])
+    # At first a shard is visited by just its own members, so no query has to be sent there.
+    at_home = _answering(members).groupBy("visited").applyInArrow(search_own, VISITED)
+    latest = visited = checkpoint(at_home)
+    while (due := measure(_onward(latest, visited))).n_rows:
+        queries = balanced_join(index.select("node", "vector"), due, "node")
+        latest = checkpoint(_visit(queries, _lanes(due.frame), members, min_cosine, settings))
+        visited = visited.union(latest)
+    return visited
+
+
+def _onward(latest: DataFrame, visited: DataFrame) -> DataFrame:
+    """The visits (shard, node, hint) that the latest pass asks for and that have not been made."""
+    return (
+        latest.select("node", F.inline(F.arrays_zip("next_shards", "hints")))
+        .groupBy(F.col("next_shards").alias("shard"), "node")
+        .agg(F.min("hints").alias("hint"))
+        .join(visited, ["shard", "node"], "left_anti")
+    )
+
+
+def _lanes(visits: DataFrame) -> Sized:
+    n_lanes = F.ceil(F.count("*") / QUERIES_PER_LANE)
+    return measure(visits.groupBy("shard").agg(n_lanes.alias("n_lanes")))
 
 
 def _visit(
-    queries: DataFrame, members: DataFrame, min_cosine: float, settings: GraphSettings
+    queries: DataFrame, lanes: Sized, members: DataFrame, min_cosine: float, settings: GraphSettings
 ) -> DataFrame:
     """Bring queries to their shards. A shard that many visit is copied to several lanes."""
 
@@ -83,21 +101,23 @@ def _visit(
         return _search_shard(lane.sort_by("node"), shard.sort_by("member"), min_cosine, settings)
 
     n_lanes = F.col("n_lanes")
-    lanes = measure(
-        queries.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_LANE).alias("n_lanes"))
-    )
     asking = balanced_join(queries, lanes, "shard").withColumn("lane", own_lane(n_lanes))
-    answering = balanced_join(members, lanes, "shard").select(
+    copies = _answering(balanced_join(members, lanes, "shard"), every_lane(n_lanes).alias("copy"))
+    pairs = asking.groupBy("shard", "lane").cogroup(copies.groupBy("visited", "copy"))
+    return pairs.applyInArrow(search, VISITED)
+
+
+def _answering(members: DataFrame, *extra: Column) -> DataFrame:
+    """The members of shards, under names that differ from those of the queries."""
+    return members.select(
         F.col("shard").alias("visited"),
-        every_lane(n_lanes).alias("copy"),
         F.col("node").alias("member"),
         F.col("vector").alias("member_vector"),
         F.when(F.col("home") == F.col("shard"), F.col("n_rows")).otherwise(0).alias("n_owned"),
         "neighbours",
         "shards",
+        *extra,
     )
-    pairs = asking.groupBy("shard", "lane").cogroup(answering.groupBy("visited", "copy"))
-    return pairs.applyInArrow(search, VISITED)
 
 
 def _search_shard(

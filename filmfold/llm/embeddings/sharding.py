@@ -35,12 +35,18 @@ def overlapping_shards(nodes: DataFrame, capacity: int, overlap: int) -> DataFra
     the nearest cluster each time. Only that copy overlaps again, so the copies of a node grow with
     the depth of the splits and not exponentially. Returns rows (shard, node, owner).
     """
-    placed = nodes.select(F.col("space").alias("shard"), "node", F.lit(True).alias("owner"))
+    owner = F.lit(True).alias("owner")
+    with_vectors = nodes.select(F.col("space").alias("shard"), "node", owner, "vector")
+    placed = with_vectors.drop("vector")
     for level in count():
         large = measure(placed.groupBy("shard").count().where(F.col("count") > capacity))
         if not large.n_rows:
             return placed
-        members = balanced_join(placed, large, "shard").join(nodes.select("node", "vector"), "node")
+        if level == 0:
+            members = balanced_join(with_vectors, large, "shard")
+        else:
+            crowded = balanced_join(placed, large, "shard")
+            members = checkpoint(crowded.join(nodes.select("node", "vector"), "node"))
         clusters = _fit_clusters(members, level, capacity, overlap)
         moved = _assign(members, clusters, large, overlap)
         placed = checkpoint(balanced_join(placed, large, "shard", "left_anti").unionByName(moved))
