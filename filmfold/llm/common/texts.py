@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,9 @@ import pyarrow.compute as pc
 from filmfold.llm.common.arrays import bounds_of, mix, ranges, reduce_runs
 
 WHITE_SPACE = b" \t\n\v\f\r"
+# The bytes before which a text may be cut without parting a word, or a character.
+BETWEEN_WORDS = re.compile(b"[%s]" % WHITE_SPACE)
+BETWEEN_CHARACTERS = re.compile(rb"[^\x80-\xBF]")
 # Slices of this size keep the working arrays of most operators in the processor's cache.
 SLICE_BYTES = 1 << 19
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
@@ -36,6 +41,43 @@ def map_slices(
     return pa.concat_arrays(results) if results else compute(texts)
 
 
+def in_pieces(
+    texts: pa.Array, cut_at: re.Pattern[bytes], piece_bytes: int = SLICE_BYTES
+) -> tuple[pa.Array, np.ndarray]:
+    """Cut long texts into consecutive rows, and give the bounds of each text's rows.
+
+    A piece ends at the first match of ``cut_at`` from ``piece_bytes`` on. Every text has a row.
+    """
+    if (pc.max(pc.binary_length(texts)).as_py() or 0) <= piece_bytes:
+        return texts, np.arange(len(texts) + 1)
+    whole = texts.cast(pa.large_string()).fill_null("")
+    _, offset_buffer, content = whole.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[whole.offset :][: len(whole) + 1]
+    starts, bounds = [], [0]
+    for start, stop in pairwise(offsets.tolist()):
+        starts.append(start)
+        while cut := cut_at.search(content, starts[-1] + piece_bytes, stop):
+            starts.append(cut.start())
+        bounds.append(len(starts))
+    piece_offsets = pa.py_buffer(np.append(starts, offsets[-1]))
+    return pa.LargeStringArray.from_buffers(len(starts), piece_offsets, content), np.array(bounds)
+
+
+def map_words(
+    compute: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    texts: pa.Array,
+    max_bytes: int = SLICE_BYTES,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Apply a word-by-word ``compute`` in steps whose memory does not depend on a text's length.
+
+    Both return the values of all texts back to back, and how many of them each text has.
+    """
+    pieces, bounds = in_pieces(texts, BETWEEN_WORDS, max_bytes)
+    results = [compute(pieces[rows]) for rows in slices(pieces, max_bytes)] or [compute(pieces)]
+    values, lengths = map(np.concatenate, zip(*results))
+    return values, reduce_runs(np.add, lengths, bounds)
+
+
 def split_words(
     texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False
 ) -> tuple[pa.LargeStringArray, np.ndarray]:
@@ -59,6 +101,16 @@ def split_words(
     return words, np.diff(np.searchsorted(starts, text_bounds))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' words, with A-Z in lower case, and the number of words of each."""
+
+    def of_pieces(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, n_words = split_words(pieces, lower=True)
+        return hash_words(words), n_words
+
+    return map_words(of_pieces, texts)
+
+
 def hash_words(words: pa.LargeStringArray) -> np.ndarray:
     """A 64-bit hash of every word that ``split_words`` gave, taken eight bytes at a time."""
     _, offset_buffer, content = words.buffers()

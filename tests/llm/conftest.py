@@ -1,8 +1,15 @@
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 
+@pytest.fixture(scope="session", autouse=True)
+def warm_arrow() -> None:
+    """PyArrow imports pandas for its first array, which would miss a property test's deadline."""
+    pa.array([""])
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> Path:
     return data_root / "sf0.01"

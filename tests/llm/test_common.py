@@ -1,10 +1,21 @@
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from filmfold.llm.common.files import write_parts
-from filmfold.llm.common.texts import ROW_BYTES, hash_words, slices, split_words
+from filmfold.llm.common.texts import (
+    BETWEEN_CHARACTERS,
+    ROW_BYTES,
+    hash_words,
+    in_pieces,
+    map_words,
+    slices,
+    split_words,
+)
 from filmfold.llm.queries import document_languages, secret_scan, token_round_trip
 from tests.llm.support import ascii_lower, words_of
 
@@ -29,6 +40,25 @@ def test_slices_cover_all_rows_within_their_bound(texts, max_bytes):
         assert size <= max_bytes or len(part) == 1
 
 
+@given(TEXTS, st.integers(1, 20))
+def test_pieces_are_short_and_add_up_to_their_texts(texts, piece_bytes):
+    array = pa.array(["skipped", *texts, "skipped"], pa.string())[1:-1]
+    pieces, bounds = in_pieces(array, BETWEEN_CHARACTERS, piece_bytes)
+    pieces = pieces.fill_null("").to_pylist()
+    assert ["".join(pieces[a:b]) for a, b in pairwise(bounds)] == [text or "" for text in texts]
+    assert all(len(piece.encode()) <= piece_bytes + 3 for piece in pieces)
+
+
+@given(TEXTS, st.integers(1, 200))
+def test_no_word_is_parted_where_a_text_is_cut(texts, max_bytes):
+    def hashes(some):
+        words, n_words = split_words(some)
+        return hash_words(words), n_words
+
+    array = pa.array(texts, pa.string())
+    assert all(map(np.array_equal, map_words(hashes, array, max_bytes), hashes(array)))
+
+
 def test_a_task_that_dies_leaves_no_file_that_counts(spark, tmp_path):
     def write(batches, sink):
         sink.write(b"ids")
