@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from filmfold.llm.common.arrays import bounds_of, ranges, reduce_runs, starts_run
+from filmfold.llm.common.arrays import bounds_of, owners, ranges, reduce_runs, starts_run
+from filmfold.llm.common.texts import BETWEEN_CHARACTERS, SLICE_BYTES, in_pieces, slices
 
 LONGEST_NGRAM = 3
 FEATURE_BITS = 18
@@ -46,32 +47,24 @@ def stack(parts: Sequence[SparseRows]) -> SparseRows:
     return SparseRows(bounds_of(lengths), np.concatenate(features), np.concatenate(values))
 
 
-def count_ngrams(texts: pa.Array) -> SparseRows:
+def count_ngrams(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> SparseRows:
     """How often each text has each n-gram of one to three characters.
 
     Texts are read in lower case, with one space for every run of characters that are not letters
-    or marks and one at either end. A text without a letter has no n-grams.
+    or marks and one at either end. A text without a letter has no n-grams. About ``max_bytes`` are
+    read at a time, which bounds the memory for a long text and changes no count.
     """
-    padded = [f" {text} " if _has_letter(text) else "" for text in texts.to_pylist()]
-    symbols = _symbols()[np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)]
-    key_type = np.uint32 if len(padded) < 1 << (32 - FEATURE_BITS) else np.uint64
-    row_keys = np.arange(len(padded) + 1, dtype=key_type) << FEATURE_BITS
-    rows = np.repeat(row_keys[:-1], np.array([len(text) for text in padded], np.int64))
-    kept = (symbols != SPACE) | starts_run(symbols) | starts_run(rows)
-    symbols, rows = symbols[kept], rows[kept]
-
-    keys, rolled = [], np.zeros_like(symbols)
-    for shift in range(LONGEST_NGRAM):
-        last = symbols[shift:]
-        rolled = rolled[: len(last)]
-        rolled = ((rolled ^ (rolled >> 15)) + last) * HASH_FACTOR
-        within_text = rows[: len(last)] == rows[shift:]
-        keys.append((rows[shift:] | (rolled >> (32 - FEATURE_BITS)))[within_text])
-    keys = np.sort(np.concatenate(keys))
-    firsts = np.flatnonzero(starts_run(keys))
-    distinct, counts = keys[firsts], np.diff(firsts, append=len(keys))
-    features = (distinct & (N_FEATURES - 1)).astype(np.int32)
-    return SparseRows(np.searchsorted(distinct, row_keys), features, counts.astype(np.float32))
+    key_type = np.uint32 if len(texts) < 1 << (32 - FEATURE_BITS) else np.uint64
+    row_keys = np.arange(len(texts) + 1, dtype=key_type) << FEATURE_BITS
+    keys, counts = row_keys[:0], np.zeros(0)
+    for stretch in _stretches(texts, row_keys, max_bytes):
+        found, n_found = np.unique(_ngram_keys(*stretch), return_counts=True)
+        if len(keys):
+            found, places = np.unique(np.append(keys, found), return_inverse=True)
+            n_found = np.bincount(places, np.append(counts, n_found))
+        keys, counts = found, n_found
+    features = (keys & (N_FEATURES - 1)).astype(np.int32)
+    return SparseRows(np.searchsorted(keys, row_keys), features, counts.astype(np.float32))
 
 
 def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
@@ -81,6 +74,48 @@ def tf_idf(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts._replace(values=values / np.repeat(norms, np.diff(counts.bounds)))
 
 
+def _stretches(
+    texts: pa.Array, row_keys: np.ndarray, max_bytes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Stretches of symbols with their row keys, and how many they repeat of the stretch before."""
+    symbols, rows = np.zeros(0, np.uint32), row_keys[:0]
+    for pieces, text_numbers in _padded_pieces(texts, max_bytes):
+        symbols, rows = symbols[1 - LONGEST_NGRAM :], rows[1 - LONGEST_NGRAM :]
+        n_repeated = len(symbols)
+        code_points = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+        symbols = np.append(symbols, _symbols()[code_points])
+        rows = np.append(rows, row_keys[text_numbers].repeat([len(piece) for piece in pieces]))
+        kept = (symbols != SPACE) | starts_run(symbols) | starts_run(rows)
+        symbols, rows = symbols[kept], rows[kept]
+        yield symbols, rows, n_repeated
+
+
+def _padded_pieces(texts: pa.Array, max_bytes: int) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Batches of pieces of the texts that have a letter, and the number of each piece's text."""
+    pieces, bounds = in_pieces(texts, BETWEEN_CHARACTERS, max_bytes)
+    numbers = owners(np.diff(bounds))
+    lettered = np.array([_has_letter(piece.as_py()) for piece in pieces], bool)
+    wanted = reduce_runs(np.logical_or, lettered, bounds)[numbers]
+    opens, closes = starts_run(numbers), starts_run(numbers[::-1])[::-1]
+    for some in slices(pieces, max_bytes):
+        marked = zip(*(values[some].tolist() for values in (pieces, wanted, opens, closes)))
+        padded = [" " * lead + text + " " * tail if use else "" for text, use, lead, tail in marked]
+        yield padded, numbers[some]
+
+
+def _ngram_keys(symbols: np.ndarray, rows: np.ndarray, n_repeated: int) -> np.ndarray:
+    """The row and the feature, as one key, of each n-gram that ends after the repeated symbols."""
+    keys, rolled = [], np.zeros_like(symbols)
+    for shift in range(LONGEST_NGRAM):
+        last = symbols[shift:]
+        rolled = rolled[: len(last)]
+        rolled = ((rolled ^ (rolled >> 15)) + last) * HASH_FACTOR
+        counted = rows[: len(last)] == rows[shift:]
+        counted[: max(n_repeated - shift, 0)] = False
+        keys.append((rows[shift:] | (rolled >> (32 - FEATURE_BITS)))[counted])
+    return np.concatenate(keys)
+
+
 def _has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 

@@ -1,10 +1,13 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from filmfold.llm.language import identifier
@@ -100,3 +103,24 @@ def test_odd_rows(spark):
         assert kept.columns == messy.columns
         assert rows(kept, "doc_id") == [(None,), (1,), (1,), (5,), (6,)]
     assert identify_language(table(spark, []), model).collect() == []
+
+
+@settings(deadline=None)
+@given(st.lists(st.none() | st.text("abÉ語\U0001f600 1\n"), max_size=6), st.integers(1, 150))
+def test_counts_do_not_depend_on_where_a_text_is_cut(texts, max_bytes):
+    array = pa.array(texts, pa.string())
+    assert all(map(np.array_equal, count_ngrams(array, max_bytes), count_ngrams(array)))
+
+
+def test_a_longer_text_takes_no_more_memory():
+    def peak_bytes(n_words):
+        text = pa.array(["wörter" * n_words])
+        tracemalloc.start()
+        try:
+            assert count_ngrams(text).values.sum(dtype=float) == 3 * (6 * n_words + 1)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    count_ngrams(pa.array(["fills the table of symbols"]))
+    assert peak_bytes(2_000_000) < 1.1 * peak_bytes(300_000)
