@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filmfold.llm.common.arrays import bounds_of, mix, ranges, starts_run
-from filmfold.llm.common.texts import hash_words, map_slices, split_words
+from filmfold.llm.common.texts import map_slices, word_hashes
 
 ROLLING_FACTOR = 0x9E3779B97F4A7C15
 
@@ -62,26 +62,30 @@ def shingle_set(text: Column, banding: Banding) -> Column:
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles as a run. Padding makes a shorter text one shingle."""
-    words, n_words = split_words(texts, lower=True)
-    slots = bounds_of(n_words + width)
-    padded = np.zeros(slots[-1] + width, np.uint64)
-    padded[ranges(slots[:-1], n_words)] = hash_words(words)
-    rolled = np.zeros(slots[-1], np.uint64)
-    for shift in range(width):
-        rolled *= ROLLING_FACTOR
-        rolled += padded[shift : shift + slots[-1]]
-
-    n_shingles = np.maximum(n_words - width + 1, n_words > 0)
-    shingles = mix(rolled[ranges(slots[:-1], n_shingles)])
-    bounds = bounds_of(n_shingles)
+    """Each text's distinct shingles as a run, and the bounds of the runs."""
+    shingles, bounds = _rolled_words(texts, width)
+    shingles = mix(shingles)
     for start, stop in pairwise(bounds.tolist()):
         shingles[start:stop].sort()
     distinct = starts_run(shingles)
-    distinct[bounds[:-1][n_shingles > 0]] = True
+    distinct[bounds[:-1][np.diff(bounds) > 0]] = True
     return shingles[distinct], bounds_of(distinct)[bounds]
 
 
+def _rolled_words(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every ``width`` consecutive words. Padding makes a shorter text one shingle."""
+    hashes, n_words = word_hashes(texts)
+    hashes = np.insert(hashes, np.cumsum(n_words).repeat(width), 0)
+    rolled = np.zeros_like(hashes)
+    for shift in range(width):
+        rolled *= ROLLING_FACTOR
+        rolled[: len(hashes) - shift] += hashes[shift:]
+    n_shingles = np.maximum(n_words - width + 1, n_words > 0)
+    slots = bounds_of(n_words + width)
+    unfinished = ranges(slots[:-1] + n_shingles, n_words + width - n_shingles)
+    return np.delete(rolled, unfinished), bounds_of(n_shingles)
+
+
 def _half_keys(shingles: np.ndarray, bounds: np.ndarray, banding: Banding) -> np.ndarray:
     """A row of half keys per set. An odd multiplier permutes the hashes for each minhash."""
     n_halves, per_half = 2 * banding.halves, banding.hashes_per_half
