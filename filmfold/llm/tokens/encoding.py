@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from filmfold.llm.common.arrays import bounds_of, ranges
-from filmfold.llm.common.texts import slices, split_words
+from filmfold.llm.common.texts import map_words, slices, split_words
 
 # Once the encoded words take this many bytes, a worker forgets those that have not come again.
 REMEMBERED_BYTES = 32 << 20
+TEXT_BATCH_BYTES = 4 << 20
 WORD_BATCH_BYTES = 1 << 14
 # Shows whether white space, or what stands beyond it, changes how a word is encoded.
 SPACING_PROBE = " It's  a\ttest,\r\n\nof\v12 \N{COMBINING ACUTE ACCENT}words\f. "
@@ -50,6 +51,9 @@ class WordEncoder(TextEncoder):
             raise ValueError("This tokenizer does not encode words independently of each other.")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return map_words(self._encode_words, texts, TEXT_BATCH_BYTES)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         while self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > REMEMBERED_BYTES:
             self._forget()
         words, n_words = split_words(texts)

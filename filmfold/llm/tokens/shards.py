@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from filmfold.llm.common.columns import valid_text
 from filmfold.llm.common.files import Batches, open_file, read_manifest, write_parts
 from filmfold.llm.common.texts import slices
-from filmfold.llm.tokens.encoding import encoder
+from filmfold.llm.tokens.encoding import TEXT_BATCH_BYTES, encoder
 from filmfold.llm.tokens.shard_format import SEGMENT_IDS, ShardReader, ShardWriter
 from filmfold.scale.limits import shuffle_partitions
 from filmfold.scale.workers import ship_library
 from filmfold.sources.folders import qualified
 
-ENCODED_BYTES = 4 << 20
-
 
 def write_tokens(
     docs: DataFrame,
@@ -48,7 +46,7 @@ def write_tokens(
     def write_shard(batches: Batches, sink: pa.NativeFile) -> dict[str, int]:
         writer, encode = ShardWriter(sink), encoder(shared.value, by_word).encode
         for batch in batches:
-            for part in slices(batch["text"], ENCODED_BYTES):
+            for part in slices(batch["text"], TEXT_BATCH_BYTES):
                 ids, lengths = encode(batch["text"][part])
                 ended = np.insert(ids, np.cumsum(lengths), end_id)
                 writer.add(batch["doc_id"][part], ended, lengths + 1)

@@ -97,6 +97,14 @@ def test_forgetting_words_changes_nothing(tokenizer, by_word, monkeypatch):
         assert by_word.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer, text)[:-1]
 
 
+def test_cutting_long_texts_changes_no_id(tokenizer, by_word, monkeypatch):
+    monkeypatch.setattr(encoding, "TEXT_BATCH_BYTES", 7)
+    texts = ["It's  a\tlonger text,\r\nof 12 wörter " * 5, "", "unbroken" * 9]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, lengths = by_word.encode(pa.array(texts))
+    assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
 def test_a_tokenizer_that_keeps_spaces_is_given_whole_texts(spark, output):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = table(spark, [(2, "two  spaces"), (1, "kept in order")]).coalesce(1)
