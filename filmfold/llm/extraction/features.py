@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from filmfold.llm.common.arrays import owners
-from filmfold.llm.common.texts import hash_words, split_words
+from filmfold.llm.common.texts import word_hashes
 from filmfold.llm.extraction.blocks import HEADINGS, INLINE, Page
 
 # The tags that a path tells apart. Those joined by "|" count as one.
@@ -54,6 +54,7 @@ PIECES = INLINE | {*HEADINGS, *"p ul ol dl li dt dd blockquote pre figure figcap
 WORD_BUCKETS = 128
 LAYOUT_SIZE = 20
 N_FEATURES = 3 * PATH_SIZE + LAYOUT_SIZE + WORD_BUCKETS
+BLOCKS_AT_ONCE = 4_096
 
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -64,14 +65,22 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNOREC
 
 def block_vectors(pages: Sequence[Page]) -> np.ndarray:
     """A row of N_FEATURES for every block, page after page."""
-    rows = [row for page in pages for row in _Outline(page).rows()]
+    texts = [block.text for page in pages for block in page.blocks]
+    rows = (row for page in pages for row in _Outline(page).rows())
+    vectors = np.empty((len(texts), N_FEATURES), np.float32)
+    for start in range(0, len(texts), BLOCKS_AT_ONCE):
+        some = slice(start, start + BLOCKS_AT_ONCE)
+        vectors[some] = _vectors(list(islice(rows, BLOCKS_AT_ONCE)), texts[some])
+    return vectors
+
+
+def _vectors(rows: list[tuple], texts: list[str]) -> np.ndarray:
     paths = np.array([row[:3] for row in rows], "<u8").reshape(-1, 3, 1)
     bits = np.unpackbits(paths.view(np.uint8), axis=2, count=PATH_SIZE, bitorder="little")
     layout = np.array([row[3:] for row in rows], np.float32).reshape(-1, LAYOUT_SIZE - 1)
 
-    texts = pa.array([block.text for page in pages for block in page.blocks], pa.large_string())
-    words, n_words = split_words(texts, lower=True)
-    cells = owners(n_words) * WORD_BUCKETS + (hash_words(words) % WORD_BUCKETS).view(np.int64)
+    hashes, n_words = word_hashes(pa.array(texts, pa.large_string()))
+    cells = owners(n_words) * WORD_BUCKETS + (hashes % WORD_BUCKETS).view(np.int64)
     counts = np.bincount(cells, minlength=len(rows) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     parts = (
         bits.reshape(-1, 3 * PATH_SIZE),

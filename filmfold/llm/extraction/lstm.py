@@ -14,6 +14,9 @@ import numpy as np
 
 from filmfold.llm.common.arrays import bounds_of, owners, ranges
 
+# The inputs of the gates are worked out for about this many rows ahead.
+ROWS_AHEAD = 4_096
+
 Weights = dict[str, np.ndarray]
 
 
@@ -126,11 +129,14 @@ def _run(
 ) -> Iterator[tuple]:
     """For each step: its slice, its gates, the cell and state before it, and those after it."""
     n_units = weights["recurrent"].shape[1]
-    inputs = (rows @ weights["input"])[np.arange(2)[:, None], order] + weights["bias"]
-    cell = state = np.zeros((2, len(rows), n_units), rows.dtype)
+    cell = state = np.zeros((2, max(bounds[:2]), n_units), rows.dtype)
+    first = ready = 0
     for start, stop in pairwise(bounds):
+        if stop > ready:
+            first, ready = start, stop + ROWS_AHEAD
+            inputs = rows[order[:, first:ready]] @ weights["input"] + weights["bias"]
         cell_before, state_before = cell[:, : stop - start], state[:, : stop - start]
-        sums = inputs[:, start:stop] + state_before @ weights["recurrent"]
+        sums = inputs[:, start - first : stop - first] + state_before @ weights["recurrent"]
         opened, content = _sigmoid(sums[..., :-n_units]), np.tanh(sums[..., -n_units:])
         admit, keep, emit = (opened[..., k * n_units : (k + 1) * n_units] for k in range(3))
         cell = keep * cell_before + admit * content

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from filmfold.llm.extraction import lstm
+from filmfold.llm.extraction import features, lstm
 from filmfold.llm.extraction.blocks import Page
 from filmfold.llm.extraction.layouts import PageComposer
 from filmfold.llm.extraction.main_text import extract_main_text, fit_labeller, general_labeller
@@ -101,6 +101,18 @@ def test_labels_can_depend_on_both_ends_of_a_sequence():
     assert np.array_equal(lstm.logits(weights, steps, lengths) > 0, labels)
 
 
+def test_scores_do_not_depend_on_how_many_blocks_are_worked_at_once(monkeypatch):
+    pages = [Page(html) for html in (*LAYOUTS.values(), "", BODY * 40)]
+    lengths = np.array([len(page.blocks) for page in pages])
+    weights = lstm.initial_weights(features.N_FEATURES, 8, np.random.default_rng(0))
+    vectors = features.block_vectors(pages)
+    scores = lstm.logits(weights, vectors, lengths)
+    monkeypatch.setattr(features, "BLOCKS_AT_ONCE", 7)
+    monkeypatch.setattr(lstm, "ROWS_AHEAD", 5)
+    assert np.array_equal(features.block_vectors(pages), vectors)
+    assert lstm.logits(weights, vectors, lengths) == pytest.approx(scores, abs=1e-5)
+
+
 def test_the_articles_of_the_sample_are_extracted_exactly(spark, sample_dir):
     expected = []
     for page in sample_rows(sample_dir, "pages"):
