@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from filmfold.scale.workers import ship_library
+from filmfold.llm.common.workers import prepare_for_texts
 from filmfold.sources.folders import qualified
 
 MANIFEST = "manifest"
@@ -34,7 +34,7 @@ def write_parts(
     it is complete, so a task that is lost or run twice leaves neither half a file nor two.
     """
     spark = rows.sparkSession
-    ship_library(spark)
+    prepare_for_texts(spark)
     folder = qualified(spark, folder)
 
     def write_partition(batches: Batches) -> Batches:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from filmfold.llm.common.files import Batches, open_file
 from filmfold.llm.common.texts import map_slices, slices
+from filmfold.llm.common.workers import prepare_for_texts
 from filmfold.llm.decontamination.shard_search import Shard
-from filmfold.scale.workers import ship_library
 from filmfold.sources.folders import matching_paths, scratch_folder
 
 WINDOW_WORDS = 13
@@ -96,7 +96,7 @@ def longest_matches(
 def _staged(benchmark: DataFrame) -> Callable[[], Batches]:
     """Store the items where all tasks can read them, and return the function that does so."""
     spark = benchmark.sparkSession
-    ship_library(spark)
+    prepare_for_texts(spark)
     folder = f"{scratch_folder(spark, 'benchmark')}/items"
     columns = (F.col(name).cast("string") for name in ("item_id", "text"))
     benchmark.select(*columns).write.parquet(folder)

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from filmfold.llm.common.columns import uniform, valid_text
 from filmfold.llm.common.files import Batches
 from filmfold.llm.common.texts import map_slices, slices
+from filmfold.llm.common.workers import prepare_for_texts
 from filmfold.llm.language.ftrl import Ftrl, best_temperature, softmax
 from filmfold.llm.language.ngrams import N_FEATURES, SparseRows, count_ngrams, stack, tf_idf
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import Sized, measure
-from filmfold.scale.workers import ship_library
 
 UNDETERMINED = "und"
 # Each sampled text also lends excerpts of these lengths, which teach the model short texts.
@@ -65,7 +65,7 @@ def fit_language_model(
     The classifier sees distinct whole texts, chosen by their hash: from each language at most its
     equal share of ``sample_rows``, rounded up. Without any, the model knows no language.
     """
-    ship_library(labelled.sparkSession)
+    prepare_for_texts(labelled.sparkSession)
     usable = labelled.select(valid_text("text"), valid_text("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
@@ -90,7 +90,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     all if the model knows no language. A tie goes to the language that sorts first. Each row is
     judged alone, and other columns pass through, except that an earlier ``language`` is replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

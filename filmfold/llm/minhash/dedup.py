@@ -12,13 +12,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmfold.llm.common.workers import prepare_for_texts
 from filmfold.llm.minhash.candidates import circles, table_keys
 from filmfold.llm.minhash.sketches import Banding, shingle_set, sketch
 from filmfold.llm.minhash.verification import confirmed_links
 from filmfold.scale.components import connected_components
 from filmfold.scale.joins import balanced_join
 from filmfold.scale.materialize import Sized, checkpoint, measure
-from filmfold.scale.workers import ship_library
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def _find_groups(docs: DataFrame, settings: DedupSettings) -> tuple[DataFrame, S
     """All rows (doc_id, digest, n_shingles), and the texts that are in a group of several rows."""
     if not 0 < settings.min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1.")
-    ship_library(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     text = F.col("text").cast("string")
     sketched = docs.select("doc_id", _digest(), sketch(text, settings.banding).alias("sketch"))
     rows = checkpoint(sketched.select("doc_id", "digest", "sketch.*"))

@@ -16,6 +16,7 @@ from filmfold.llm.common.texts import (
     slices,
     split_words,
 )
+from filmfold.llm.common.workers import BATCH_BYTES, BATCH_SETTING, prepare_for_texts
 from filmfold.llm.queries import document_languages, secret_scan, token_round_trip
 from tests.llm.support import ascii_lower, words_of
 
@@ -59,6 +60,19 @@ def test_no_word_is_parted_where_a_text_is_cut(texts, max_bytes):
     assert all(map(np.array_equal, map_words(hashes, array, max_bytes), hashes(array)))
 
 
+def test_batches_of_texts_are_bounded_unless_the_session_has_a_bound(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    spark.conf.set(BATCH_SETTING, "1m")
+    prepare_for_texts(spark)
+    assert spark.conf.get(BATCH_SETTING) == "1m"
+    spark.conf.unset(BATCH_SETTING)
+    prepare_for_texts(spark)
+    texts = spark.range(1_000, numPartitions=1).selectExpr("repeat('a', 10000) AS text")
+    assert max(texts.mapInArrow(sizes, "n_bytes long").collect()).n_bytes < 1.1 * BATCH_BYTES
+
+
 def test_a_task_that_dies_leaves_no_file_that_counts(spark, tmp_path):
     def write(batches, sink):
         sink.write(b"ids")
