@@ -18,13 +18,18 @@ from filmfold.llm.common.columns import let
 from filmfold.llm.licenses.templates import Template, standard_templates
 
 WORD = r"[\p{L}\p{N}]+"
+# A word as written, with what follows it. In lower case, İ gains a mark that ends its word.
+WRITTEN_WORD = r"(?:[\p{L}\p{N}&&[^İ]]*+İ|[\p{L}\p{N}]++)[^\p{L}\p{N}]*+"
+AFTER_LAST_WORD = r"(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++\z"
 # British spellings in licence texts, and the American ones that they count as.
 SPELLINGS = {"licenc": "licens", "authoris": "authoriz"}
+LINE_OR_SENTENCE_END = r"[.!?]\s|\n"
 # What ends a paragraph (a line without a word, such as an empty comment), a line and a sentence.
-PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s", r"[.!?]\s|\n")
+PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"[.!?]\s", LINE_OR_SENTENCE_END)
 # Keeps a size that lies exactly on the bound from being lost to rounding.
 SLACK = 1e-9
-PREPARED = "array<struct<license: string, bigrams: array<bigint>>>"
+PREPARED = "array<struct<license: string, bigrams: array<bigint>, length: int, notice: boolean>>"
+WINDOWS = "array<struct<distance: double, license: string, start: int, length: int>>"
 MATCHES = "array<struct<license: string, dice: double, passage: string>>"
 
 
@@ -38,6 +43,12 @@ def scan_licenses(
     ``dice`` and ``passage``. A passage gets only its closest template, and ties go to the licence
     whose name sorts first. Bigrams are known by their 64-bit hashes.
 
+    A licence may also lie across passages, so each template is compared with every window of up to
+    (2 - min_dice) / min_dice times its length. For a notice of one line and sentence, a window is a
+    run of whole lines or sentences, since the opening words alone would pass for the notice. For
+    other templates it is any run of words. A window that lies mostly in better ones is no match of
+    its own, so that a licence is not also taken for its relatives.
+
     Every row is judged alone and returned, repeated rows and null ids too. A text that is null or
     has fewer than two words has no matches, and a text of any length is read whole. Other columns
     pass through, except that an earlier ``license_matches`` is replaced.
@@ -50,7 +61,9 @@ def scan_licenses(
 
     def matches(candidates: Column) -> Column:
         closest = F.transform(_passages(text), lambda passage: _closest(passage, candidates, ratio))
-        found = _best_first(F.filter(closest, lambda match: match["dice"] >= min_dice))
+        whole = F.filter(closest, lambda match: match["dice"] >= min_dice)
+        windows = _window_matches(text, F.col("license_matches"), candidates, min_dice, ratio)
+        found = _best_first(let(whole, lambda passages: _with_windows(passages, windows)))
         return F.when(F.size(candidates) > 0, found).otherwise(F.array().cast(MATCHES))
 
     # The result's column holds the text's bigrams first, so that no other name is taken.
@@ -78,7 +91,13 @@ def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[dict]:
     rows = spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(listed, "array<struct<license: string, text: string>>"))
     )
-    sets = rows.select("license", F.array_distinct(word_bigrams(F.col("text"))).alias("bigrams"))
+    bigrams, ends = word_bigrams(F.col("text")), _ends(_written_words(F.col("text")))
+    sets = rows.select(
+        "license",
+        F.array_distinct(bigrams).alias("bigrams"),
+        F.size(bigrams).alias("length"),
+        (F.array_position(ends, True) == F.size(ends)).alias("notice"),
+    )
     return [row.asDict() for row in sets.collect() if row.bigrams]
 
 
@@ -122,6 +141,119 @@ def _closest(passage: Column, candidates: Column, ratio: float) -> Column:
     return let(F.array_distinct(word_bigrams(passage)), best)
 
 
+def _written_words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(WRITTEN_WORD), 0)
+
+
+def _ends(words: Column) -> Column:
+    """For each written word, whether a line, a sentence or the text ends with it."""
+    return F.transform(
+        words, lambda word, place: word.rlike(LINE_OR_SENTENCE_END) | (place == F.size(words) - 1)
+    )
+
+
+def _window_matches(
+    text: Column, bigrams: Column, candidates: Column, min_dice: float, ratio: float
+) -> Column:
+    """The matches among the windows of a text, given all its ``bigrams`` in order."""
+
+    def search(ends: Column) -> Column:
+        found = F.transform(candidates, lambda template: _windows(bigrams, ends, template, ratio))
+        return _uncovered(F.filter(F.flatten(found), lambda one: -one["distance"] >= min_dice))
+
+    def quoted(words: Column) -> Column:
+        def match(window: Column) -> Column:
+            written = F.array_join(F.slice(words, window["start"] + 1, window["length"] + 1), "")
+            return F.struct(
+                window["license"].alias("license"),
+                (-window["distance"]).alias("dice"),
+                F.regexp_replace(written, AFTER_LAST_WORD, "").alias("passage"),
+            )
+
+        return F.array_distinct(F.transform(let(_ends(words), search), match))
+
+    return let(_written_words(text), quoted)
+
+
+def _windows(bigrams: Column, ends: Column, template: Column, ratio: float) -> Column:
+    """For each place where a window can start, the best one, or null if none shares enough."""
+    wanted = template["bigrams"]
+    reach = F.least(template["length"] / max(ratio, SLACK), F.size(bigrams)).cast("int")
+
+    def opens(start: Column) -> Column:
+        after_end = F.coalesce(F.get(ends, start - 1), F.lit(True))
+        # A bigram that the template lacks never improves either edge of a run of words.
+        shared = F.array_contains(wanted, F.get(bigrams, start))
+        return F.when(template["notice"], after_end).otherwise(shared)
+
+    def best_from(start: Column) -> Column:
+        def window(n_shared: Column, n_distinct: Column, length: Column) -> Column:
+            return F.struct(
+                (-2 * n_shared / (n_distinct + F.size(wanted))).alias("distance"),
+                template["license"].alias("license"),
+                start.alias("start"),
+                length.cast("int").alias("length"),
+            )
+
+        def runs_of_lines(ahead: Column) -> Column:
+            def run(length: Column) -> Column:
+                held = F.array_distinct(F.slice(ahead, 1, length))
+                return window(F.size(F.array_intersect(held, wanted)), F.size(held), length)
+
+            lengths = F.sequence(F.lit(1), F.size(ahead))
+            return F.transform(F.filter(lengths, lambda length: F.get(ends, start + length)), run)
+
+        def runs_of_words(ahead: Column) -> Column:
+            # Both sets keep the order of first appearance, so a place in them is a count so far.
+            def up_to_each_shared(held: Column) -> Column:
+                def run(n_distinct: Column, place: Column) -> Column:
+                    # Repeated bigrams cost nothing, so they fill a run up to the template's length.
+                    least = F.array_position(ahead, F.get(held, n_distinct - 1))
+                    most = F.array_position(ahead, F.get(held, n_distinct)) - 1
+                    length = F.greatest(least, F.least(most, F.size(ahead), template["length"]))
+                    return window(place + 1, n_distinct, length)
+
+                shared = F.array_intersect(held, wanted)
+                sizes = F.transform(shared, lambda last: F.array_position(held, last).cast("int"))
+                return F.transform(sizes, run)
+
+            return let(F.array_distinct(ahead), up_to_each_shared)
+
+        def best(ahead: Column) -> Column:
+            enough = F.size(F.array_intersect(ahead, wanted)) >= ratio * F.size(wanted)
+            runs = F.when(template["notice"], runs_of_lines(ahead)).otherwise(runs_of_words(ahead))
+            return F.when(enough, F.array_min(runs))
+
+        return let(F.slice(bigrams, start + 1, reach), best)
+
+    return F.transform(F.filter(F.sequence(F.lit(0), F.size(bigrams) - 1), opens), best_from)
+
+
+def _uncovered(windows: Column) -> Column:
+    """The windows, best first, without those that lie mostly in the better ones that were kept."""
+
+    def add(kept: Column, window: Column) -> Column:
+        def overlap(other: Column) -> Column:
+            end = F.least(*(one["start"] + one["length"] for one in (window, other)))
+            return F.greatest(end - F.greatest(window["start"], other["start"]), F.lit(0))
+
+        covered = F.aggregate(kept, F.lit(0), lambda total, other: total + overlap(other))
+        return F.when(2 * covered > window["length"], kept).otherwise(F.array_append(kept, window))
+
+    return F.aggregate(F.sort_array(windows), F.array().cast(WINDOWS), add)
+
+
+def _with_windows(passages: Column, windows: Column) -> Column:
+    """The matches of passages, and of the windows that no passage holds and matches as well."""
+
+    def holds(passage: Column, window: Column) -> Column:
+        alike = (passage["license"] == window["license"]) & (passage["dice"] >= window["dice"])
+        return alike & F.contains(passage["passage"], window["passage"])
+
+    new = F.filter(windows, lambda window: ~F.exists(passages, lambda one: holds(one, window)))
+    return F.concat(passages, new)
+
+
 def _best_first(matches: Column) -> Column:
     def order(match: Column) -> Column:
         return F.struct((-match["dice"]).alias("distance"), match.alias("match"))

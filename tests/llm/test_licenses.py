@@ -42,6 +42,58 @@ def test_full_texts_are_recognised_in_comments_and_other_spellings(spark):
     assert [match.license for match in found] == [name for name, _ in templates]
 
 
+def filler(n_words, seed):
+    # Prose that is made up for the tests.
+    rng = random.Random(seed)
+    return " ".join(rng.choices(["the", "of", "İzmir", "river", "software", "is", "or"], k=n_words))
+
+
+def test_full_texts_are_found_inside_long_documents(spark):
+    templates = read_templates()
+    layouts = [
+        lambda text: f"\n\n{text}\n\n",
+        lambda text: f"\n{text}".replace("\n", "\r\n * "),
+        lambda text: f" {' '.join(text.split())} ",
+    ]
+    cases = [(name, layout(text)) for name, text in templates for layout in layouts]
+    texts = [filler(2_000, 1) + text + filler(2_000, 2) for _, text in cases]
+    texts.append("\n".join(text for _, text in templates * 2))
+    *found, bundle = scan_licenses(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    for (name, text), row in zip(cases, found, strict=True):
+        assert {match.license for match in row.license_matches} == {name}
+        best = row.license_matches[0]
+        assert best.dice == 1 and re.findall(r"\w+", best.passage) == re.findall(r"\w+", text)
+    exact = {match.license for match in bundle.license_matches if match.dice == 1}
+    assert exact == {name for name, _ in templates}
+
+
+def test_a_notice_is_found_across_lines_but_not_by_its_opening(spark):
+    notices = ["Released under\nthe MIT\nLicense", "This work is licensed under the old house rules"]
+    texts = [f"{filler(50, 1)}\n{notice}\n{filler(50, 2)}" for notice in notices]
+    wrapped, opening = best_matches(spark, texts)
+    assert wrapped == ("MIT", 1.0, notices[0]) and opening is None
+
+
+def test_the_best_window_is_that_of_brute_force(spark):
+    rng = random.Random(2)
+    wording = [f"w{n}" for n in range(20)]
+    template = Template("L", " ".join(wording[:10]) + "\n\n" + " ".join(wording[10:]))
+
+    def dice(words):
+        one, other = set(pairwise(words)), set(pairwise(wording))
+        return 2 * len(one & other) / (len(one) + len(other))
+
+    # Made up for the test: the template, with words lost and added, between other words.
+    docs = [[word for word in wording if rng.random() > 0.1] for _ in range(60)]
+    for words in docs:
+        for n in range(8):
+            words.insert(rng.choice([0, len(words), rng.randrange(len(words))]), f"x{n}")
+    found = best_matches(spark, [" ".join(words) for words in docs], templates=[template])
+    for words, match in zip(docs, found, strict=True):
+        best = max(dice(words[start:end]) for end in range(len(words) + 1) for start in range(end))
+        assert (match and match.dice) == (best if best >= 0.8 else None)
+
+
 def test_the_size_bounds_lose_no_match(spark):
     rng = random.Random(1)
 
