@@ -7,21 +7,22 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from filmfold.llm.common.files import Batches
 from filmfold.llm.embeddings.graph import GraphSettings
 from filmfold.llm.embeddings.index import build_index, search_all
 from filmfold.llm.embeddings.sharding import overlapping_shards
 from filmfold.llm.embeddings.vectors import matrix, unit
 from filmfold.scale.components import connected_components
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import checkpoint
+from filmfold.scale.materialize import checkpoint, measure
 from filmfold.scale.ranking import rank_all
 from filmfold.scale.workers import ship_library
 
-AUDIT_BLOCK = 1_024
+# The audit brings about this many vectors of either side to a task, and multiplies them in blocks.
+AUDIT_TILE = 8_192
+AUDIT_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -32,9 +33,12 @@ class IndexSettings:
     shard_vectors: int = 2_048
     overlap: int = 2
     graph: GraphSettings = GraphSettings()
-    # The audit compares at most this many distinct vectors, chosen by their hash, with all others.
+    # The audit compares every vector whose id is divisible by this with all others.
+    audit_every: int = 20
+    # It also takes this many distinct vectors by their hash, so a small table is audited whole.
     audit_vectors: int = 2_000
-    # Below this recall the index is built again, with more overlap and twice the beam.
+    # Below this recall, of all audited links or of the mean audited vector, the index is built
+    # again, with more overlap and twice the beam.
     min_recall: float = 0.9
     rebuilds: int = 2
 
@@ -47,7 +51,8 @@ def near_duplicate_vectors(
     Two rows are linked if their labels are equal, the graph search finds one from the other, and
     their cosine in double precision reaches ``min_cosine``. ``n_links`` counts a row's links,
     ``component_id`` is the smallest id that links lead to, and ``kept`` says that it is the row's
-    own. ``recall``, the same in every row, is the share of the audited true links that were found.
+    own. ``recall``, the same in every row, is the share of the audited true links that were found,
+    or null if the audit met no link between different vectors.
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or holds a
     null or non-finite number. Vectors of different lengths do not link. Equal vectors are indexed
@@ -56,14 +61,18 @@ def near_duplicate_vectors(
     """
     ship_library(embeddings.sparkSession)
     rows = _with_digests(embeddings)
+    chosen = F.bool_or((F.col("vec_id") % settings.audit_every).eqNullSafe(0)).alias("chosen")
     distinct = (
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest", "space", "vector")
-        .agg(F.count("*").alias("n_rows"), F.min("vec_id").alias("first_id"))
+        .agg(F.count("*").alias("n_rows"), F.min("vec_id").alias("first_id"), chosen)
     )
     # Numbering by digest puts the nodes in an order that is random, yet the same in every run.
     nodes = rank_all(distinct, ["digest"]).withColumnRenamed("rank", "node")
-    visits, recall = _audited_search(nodes.select("node", "space", "vector", "n_rows"), settings)
+    queries = nodes.where(F.col("chosen") | (F.col("node") <= settings.audit_vectors))
+    indexed = nodes.select("node", "space", "vector", "n_rows")
+    true_links = checkpoint(_count_true_links(queries, indexed, settings.min_cosine))
+    visits, recall = _audited_search(indexed, true_links, settings)
 
     component_id = F.coalesce("component_id", "vec_id").cast("long")
     groups = _groups(nodes, visits)
@@ -72,7 +81,7 @@ def near_duplicate_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("recall"),
+        F.lit(recall).cast("double").alias("recall"),
     )
 
 
@@ -93,42 +102,73 @@ def _with_digests(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _audited_search(nodes: DataFrame, settings: IndexSettings) -> tuple[DataFrame, float]:
-    audited = F.col("node") <= settings.audit_vectors
-    n_true = _count_true_links(nodes.where(audited), nodes, settings.min_cosine)
+def _audited_search(
+    nodes: DataFrame, true_links: DataFrame, settings: IndexSettings
+) -> tuple[DataFrame, float | None]:
     for attempt in range(settings.rebuilds + 1):
         graph = replace(settings.graph, beam=settings.graph.beam << attempt)
         placed = overlapping_shards(nodes, settings.shard_vectors, settings.overlap + attempt)
         index = build_index(nodes, placed, settings.min_cosine, graph)
         visits = search_all(index, settings.min_cosine, graph)
-        (n_found,) = visits.where(audited).agg(F.sum("n_matches")).first()
-        recall = n_found / n_true if n_true else 1.0
-        if recall >= settings.min_recall:
+        pooled, mean = _recalls(visits, true_links)
+        if pooled is None or min(pooled, mean) >= settings.min_recall:
             break
     else:
-        warnings.warn(f"The index finds only {recall:.0%} of the audited links.", stacklevel=3)
-    return visits, recall
-
-
-def _count_true_links(queries: DataFrame, nodes: DataFrame, min_cosine: float) -> int:
-    """The rows that match some bounded ``queries``, by brute force over all nodes in blocks."""
-    shared = nodes.sparkSession.sparkContext.broadcast(queries.toArrow())
-
-    def count_batch(batches: Batches) -> Batches:
-        asked = shared.value
-        asked_spaces = asked["space"].to_numpy()
-        for batch in batches:
-            spaces = batch["space"].to_numpy()
-            for space in np.intersect1d(spaces, asked_spaces):
-                some, others = asked.filter(asked_spaces == space), batch.filter(spaces == space)
-                directions = unit(matrix(some["vector"]))
-                for start in range(0, len(others), AUDIT_BLOCK):
-                    block = others[start : start + AUDIT_BLOCK]
-                    match = directions @ unit(matrix(block["vector"])).T >= min_cosine
-                    match &= some["node"].to_numpy()[:, None] != block["node"].to_numpy()
-                    yield pa.record_batch({"n": [match.sum(axis=0) @ block["n_rows"].to_numpy()]})
-
-    return nodes.mapInArrow(count_batch, "n long").agg(F.sum("n")).first()[0] or 0
+        warnings.warn(
+            f"The index finds {pooled:.0%} of the audited links, and {mean:.0%} per vector.",
+            stacklevel=3,
+        )
+    return visits, pooled
+
+
+def _recalls(visits: DataFrame, true_links: DataFrame) -> tuple[float | None, float | None]:
+    """The share of all true links found, and its mean per query, which no large group swamps."""
+    found = visits.groupBy("node").agg(F.sum("n_matches").alias("n_found"))
+    audited = true_links.join(found, "node", "left").fillna(0, ["n_found"])
+    return tuple(audited.selectExpr("sum(n_found) / sum(n_true)", "avg(n_found / n_true)").first())
+
+
+def _count_true_links(queries: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """Each query that has links, as ``node`` and ``n_true``, by brute force over all nodes.
+
+    Both sides of a space are cut into parts, and each pair of parts is a tile for one task.
+    """
+
+    def n_parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("space").agg(F.ceil(F.count("*") / AUDIT_TILE).alias(f"n_{name}s"))
+
+    parts = measure(n_parts(queries, "query_part").join(n_parts(nodes, "node_part"), "space"))
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            balanced_join(side, parts, "space")
+            .select(
+                # Both sides come from one frame, and Spark tells them apart by these aliases.
+                *(F.col(name).alias(name) for name in side.columns),
+                F.pmod(F.xxhash64("node"), F.col(f"n_{own}s")).alias(own),
+                F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
+            )
+            .groupBy("space", "query_part", "node_part")
+        )
+
+    def count_tile(asked: pa.Table, others: pa.Table) -> pa.Table:
+        n_true = np.zeros(len(asked), np.int64)
+        if len(asked):
+            directions = unit(matrix(asked["vector"]))
+            for start in range(0, len(others), AUDIT_BLOCK):
+                block = others[start : start + AUDIT_BLOCK]
+                match = directions @ unit(matrix(block["vector"])).T >= min_cosine
+                match &= asked["node"].to_numpy()[:, None] != block["node"].to_numpy()
+                n_true += match @ block["n_rows"].to_numpy()
+        return pa.table({"node": asked["node"], "n_true": n_true}).filter(n_true > 0)
+
+    return (
+        in_tiles(queries.select("node", "space", "vector"), "query_part", "node_part")
+        .cogroup(in_tiles(nodes, "node_part", "query_part"))
+        .applyInArrow(count_tile, "node long, n_true long")
+        .groupBy("node")
+        .agg(F.sum("n_true").alias("n_true"))
+    )
 
 
 def _groups(nodes: DataFrame, visits: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from filmfold.llm.embeddings import dedup
 from filmfold.llm.embeddings.dedup import IndexSettings, near_duplicate_vectors
 from filmfold.llm.embeddings.graph import GraphSettings, ShardGraph
 from filmfold.llm.embeddings.sharding import overlapping_shards
@@ -63,6 +64,37 @@ def test_the_audit_reports_an_index_that_is_too_poor(spark):
     assert result.first().recall < 0.9
 
 
+def test_a_large_group_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    search_all, beams = dedup.search_all, []
+
+    def miss_pairs(index, min_cosine, graph):
+        beams.append(graph.beam)
+        return search_all(index, min_cosine, graph).replace(1, 0, ["n_matches"])
+
+    monkeypatch.setattr(dedup, "search_all", miss_pairs)
+    vectors = as_table(spark, planted(0, [150, *[2] * 150]), [0] * 450)
+    with pytest.warns(UserWarning, match="audited links"):
+        result = near_duplicate_vectors(vectors, IndexSettings(rebuilds=1))
+    assert result.first().recall > 0.9 and beams[1] > beams[0]
+
+
+def test_the_audit_compares_every_twentieth_id_with_all_rows(spark, monkeypatch):
+    search_all = dedup.search_all
+    monkeypatch.setattr(dedup, "search_all", lambda *a: search_all(*a).replace(3, 1, ["n_matches"]))
+    monkeypatch.setattr(dedup, "AUDIT_TILE", 16, raising=False)
+    vectors, labels = planted(0, [4] * 100), [0] * 400
+    settings = IndexSettings(audit_vectors=0, min_recall=0)
+    found = rows(near_duplicate_vectors(as_table(spark, vectors, labels), settings))[::20]
+    expected = brute_force(vectors, labels)[::20]
+    recall = sum(row[1] for row in found) / sum(row[1] for row in expected)
+    assert found[0][4] == pytest.approx(recall) and 0 < recall < 1
+
+
+def test_recall_is_unknown_without_an_audited_link(spark):
+    result = near_duplicate_vectors(as_table(spark, planted(30, []), [0] * 30))
+    assert result.first().recall is None and dict(result.dtypes)["recall"] == "double"
+
+
 def test_the_search_from_the_medoids_finds_unindexed_queries():
     points = planted(1_000, [])
     graph = ShardGraph(points, 0.98, GraphSettings())
