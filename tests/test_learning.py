@@ -136,6 +136,32 @@ def test_next_movies_for_a_user_who_has_seen_nearly_everything(spark):
     assert [user for user, _ in lists[2:]] == [2] * 10
 
 
+@pytest.mark.usefixtures("either_layout")
+def test_next_movies_are_those_of_scoring_every_link(spark):
+    rng = np.random.default_rng(0)
+    odds = 1 / np.arange(1, 81)
+    watched = [rng.choice(80, 2 + n % 9, False, odds / odds.sum()) for n in range(400)]
+    seen = [(user, movie) for user, own in enumerate(watched) for movie in own]
+    votes = [(n, user, str(movie), 8, START, START) for n, (user, movie) in enumerate(seen)]
+    history = frame(spark, votes, "vote_feed")
+
+    counts, met = np.bincount(np.concatenate(watched)), np.zeros((80, 80))
+    for own in watched:
+        for step in (1, 2, 3):
+            met[own[:-step], own[step:]] += 1
+    pulls = np.maximum(met + met.T - 1, 0) / (6 * counts[:, None] + 5)
+    model = next_movies.fit(history)
+    lists = defaultdict(dict)
+    for user, _, movie, affinity in rows(next_movies.recommend(model, history, k=3)):
+        lists[user][int(movie)] = affinity
+    for user, own in enumerate(watched):
+        exact = counts / (counts.sum() - counts[own].sum()) + pulls[own].mean(axis=0)
+        exact[own] = 0
+        assert list(lists[user].values()) == pytest.approx(sorted(exact, reverse=True)[:3])
+        assert list(lists[user].values()) == pytest.approx(exact[list(lists[user])])
+    assert model.dropna().count() == np.count_nonzero(pulls)
+
+
 @pytest.mark.parametrize("chunk", [2, 7, 10_000])
 def test_neighbouring_votes_do_not_depend_on_how_a_history_is_cut(spark, monkeypatch, chunk):
     monkeypatch.setattr(ranking, "PLACES_PER_CHUNK", chunk)
