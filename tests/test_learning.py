@@ -12,7 +12,7 @@ from filmfold.plans import learned
 from filmfold.scale import ranking
 from filmfold.sources.tables import Table
 from tests.samples import START
-from tests.support import defined, frame, rows, write_inputs
+from tests.support import defined, frame, physical_plan, recorded_plans, rows, write_inputs
 
 MODELS = [name for name in dir(learned) if name.startswith("learned_")]
 SPLIT_VOTES = """
@@ -306,3 +306,25 @@ def test_one_example_is_enough_to_run(spark, tmp_path, name):
         vote_feed=[(n, n // 5, str(n), 8, START, START) for n in range(6)],
     )
     assert getattr(learned, name)(spark, data_dir).collect()
+
+
+def test_refining_the_lists_does_not_copy_a_vector_for_every_neighbour(spark):
+    points = np.random.default_rng(3).normal(size=(600, 4))
+    named = [(str(number), point) for number, point in enumerate(points.tolist())]
+    vectors = frame(spark, named, "movie_id STRING, vector ARRAY<DOUBLE>")
+    with recorded_plans() as plans:
+        assert nearest_neighbours(vectors).count() == 6000
+    assert any("hashpartitioning(region" in plan for plan in plans)
+    assert not any("hashpartitioning(host" in plan for plan in plans)
+
+
+def test_vectors_do_not_depend_on_how_the_matrix_is_cut(spark, request):
+    draw = np.random.default_rng(4)
+    hashes = draw.integers(-(1 << 62), 1 << 62, 20).tolist()
+    held = [(n, trait) for n in range(80) for trait in {0, *draw.choice(20, 4).tolist()}]
+    entries = [(f"{n:02d}", hashes[trait], 1 / (1 + trait % 3)) for n, trait in held]
+    traits = frame(spark, entries, "movie_id STRING, trait BIGINT, weight DOUBLE")
+    whole = np.array([vector for _, vector in rows(movie_vectors.learn_vectors(traits))])
+    request.getfixturevalue("no_broadcast")
+    cut = np.array([vector for _, vector in rows(movie_vectors.learn_vectors(traits))])
+    assert cut @ cut.T == pytest.approx(whole @ whole.T, abs=1e-3)
