@@ -1,5 +1,6 @@
 """Each model beats a plain guess on data that it has not seen, and copes with awkward rows."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -328,3 +329,15 @@ def test_vectors_do_not_depend_on_how_the_matrix_is_cut(spark, request):
     request.getfixturevalue("no_broadcast")
     cut = np.array([vector for _, vector in rows(movie_vectors.learn_vectors(traits))])
     assert cut @ cut.T == pytest.approx(whole @ whole.T, abs=1e-3)
+
+
+def test_next_movies_shuffle_no_row_per_user_and_link(spark):
+    seen = [(user, movie) for user in range(6) for movie in range(user // 2, user // 2 + 3)]
+    votes = [(n, user, str(movie), 8, START, START) for n, (user, movie) in enumerate(seen)]
+    history = frame(spark, votes, "vote_feed")
+    model = next_movies.fit(history)
+    with recorded_plans() as plans:
+        lists = next_movies.recommend(model, history)
+    assert rows(lists.where("user_id = 0"), "rank", "movie_id") == [(1, "3"), (2, "4")]
+    for plan in (*plans, physical_plan(lists)):
+        assert not re.search(r"Exchange hashpartitioning\(user_id#\w+, movie_id", plan)
