@@ -15,6 +15,8 @@ from filmfold.sources.tables import Table
 
 # Days further apart than this never share a folder, so a stray date does not widen the others'.
 LONGEST_GAP = 31
+# Rows are regrouped once they would make this many times the files of rows that are in order.
+FILES_WORTH_A_SHUFFLE = 4
 
 
 class DatedTable(Table):
@@ -47,7 +49,7 @@ class DatedTable(Table):
         spans = _spans(sorted(dated.figures["days"]), n_spans)
         cases = " ".join(f"WHEN unix_date(day) <= {end} THEN '{day}_{end}'" for day, end in spans)
         named = dated.frame.withColumn("days", F.expr(f"CASE {cases} END"))
-        if n_spans > 1:
+        if n_spans > 1 and _scattered(named):
             named = named.hint("rebalance", F.col("days"))
         named = named.sortWithinPartitions("days", "day")
         folder = super()._write(named, kind, label, partitionBy="days", **options)
@@ -70,6 +72,16 @@ def _spans(days: Sequence[int], n_spans: int) -> list[tuple[int, int]]:
     return [(run[0], run[-1]) for run in runs]
 
 
+def _scattered(named: DataFrame) -> bool:
+    """Whether writing the rows where they are would cut the spans into many small files.
+
+    Rows that arrive roughly in order of time do not, and need no shuffle.
+    """
+    files = named.select(F.spark_partition_id().alias("task"), "days").distinct()
+    in_order = F.count_distinct("task") + F.count_distinct("days")
+    return files.agg(F.count("*") > FILES_WORTH_A_SHUFFLE * in_order).first()[0]
+
+
 def _covers(folder: str, days: Sequence[int]) -> bool:
     first, last = map(int, folder.rpartition("=")[2].split("_"))
     return any(first <= day <= last for day in days)

@@ -7,8 +7,6 @@ so in their ``day``; only the stored days that a batch touches are read.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +14,35 @@ from filmfold.functions.times import day_of
 from filmfold.jobs.dated_table import DatedTable, with_days
 from filmfold.operators.votes import is_valid
 from filmfold.scale.joins import balanced_join
+from filmfold.scale.layout import in_shares
+from filmfold.scale.materialize import measure
 
 
 def unseen(rows: DataFrame, key: str, *tables: DatedTable) -> DataFrame:
-    """One copy of each row whose ``key`` is in none of the tables. All of them have a ``day``."""
-    batch = with_days(rows.distinct())
-    stored = [table.on_days(batch).select(key) for table in tables if table.exists()]
-    if not stored:
-        return batch.frame
-    seen = reduce(DataFrame.union, stored)
-    if not batch.broadcastable:
-        return batch.frame.join(seen, key, "left_anti")
-    repeated = balanced_join(seen, batch.derive(batch.frame.select(key)), key, "left_semi")
-    return balanced_join(batch.frame, batch.derive(repeated), key, "left_anti")
+    """One copy of each row whose ``key`` is in none of the tables. All of them have a ``day``.
+
+    Only the keys are shuffled, and the few rows whose key occurs twice. The others stay in order.
+    """
+    batch = with_days(rows)
+    keys = batch.frame.select(key, F.lit(False).alias("stored"))
+    for table in tables:
+        if table.exists():
+            seen = table.on_days(batch).select(key, F.lit(True).alias("stored"))
+            if batch.broadcastable:
+                seen = balanced_join(seen, batch.derive(batch.frame.select(key)), key, "left_semi")
+            keys = keys.union(seen)
+    # Wrapped in a struct, a null key meets its copies too.
+    wrapped = F.struct(key).alias("repeated_key")
+    repeated = measure(
+        in_shares(keys, batch.n_rows, key)
+        .groupBy(key)
+        .agg(F.count("*").alias("n_copies"), F.max("stored").alias("stored"))
+        .where("n_copies > 1")
+        .select(wrapped, (F.col("stored") & F.isnotnull(key)).alias("stored"))
+    )
+    marked = balanced_join(batch.frame.select("*", wrapped), repeated, "repeated_key", "left")
+    single = marked.where("stored IS NULL").select(*rows.columns)
+    return single.union(marked.where("NOT stored").select(*rows.columns).distinct())
 
 
 def admit(table: DatedTable, rows: DataFrame, key: str, time: str, label: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from filmfold.functions.times import seconds_between, time_slot
 from filmfold.operators.substrings import containing_per_key
 from filmfold.scale.joins import balanced_join
+from filmfold.scale.materialize import checkpoint
+from filmfold.scale.sieve import sift
 
 LONGEST_PAUSE = timedelta(minutes=30)
 
@@ -68,6 +70,21 @@ def sum_up_sessions(merged: DataFrame) -> DataFrame:
     )
 
 
+def close_in_time(searches: DataFrame, votes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All distinct searches and all votes that ``votes_after_searches`` can pair, and few others.
+
+    Each side passes a sieve of the other's users and half-hour slots before any shuffle.
+    """
+
+    def hashed(rows: DataFrame, time: str, later: int = 0) -> DataFrame:
+        slot = time_slot(F.col(time), LONGEST_PAUSE) + later
+        return rows.withColumn("hashed", F.xxhash64("user_id", slot))
+
+    asked = hashed(searches, "searched_at").union(hashed(searches, "searched_at", later=1))
+    voted = checkpoint(sift(hashed(votes, "rated_at"), asked, "hashed"))
+    return sift(asked, voted, "hashed").drop("hashed").distinct(), voted.drop("hashed")
+
+
 def votes_after_searches(searches: DataFrame, votes: DataFrame) -> DataFrame:
     """Pair each search with its user's votes of the next 30 minutes on movies that it found.
 

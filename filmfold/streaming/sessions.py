@@ -1,7 +1,7 @@
 """Streams that relate a user's actions in time: voting sessions, and searches followed by votes.
 
 A row may arrive any time after its neighbours, so the earlier rows are kept in tables rather than
-in Spark's state, and each batch reads back at most those of its own users and days.
+in Spark's state, and each batch reads back at most those of its own days.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from filmfold.jobs.redelivery import admit, admit_votes
 from filmfold.operators.search_log import logged_searches
 from filmfold.operators.sessions import (
     LONGEST_PAUSE,
+    close_in_time,
     lone_sessions,
     merge_sessions,
     sum_up_sessions,
@@ -24,12 +25,13 @@ from filmfold.operators.sessions import (
 )
 from filmfold.operators.votes import is_late
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import measure
+from filmfold.scale.materialize import checkpoint, measure
 from filmfold.scale.overlap import side_by_side
+from filmfold.scale.sieve import sift
 from filmfold.sources.tables import KeyedTable, Table
 from filmfold.streaming.job import StreamJob
 
-USER_DAY = ["user_id", "day"]
+VOTE_COLUMNS = ["vote_id", "user_id", "movie_id", "rating", "rated_at", "batch"]
 
 
 class VotingSessions(StreamJob):
@@ -59,7 +61,7 @@ class SearchToVote(StreamJob):
     """Pairs searches with the on-time votes that their users soon cast on a movie they found.
 
     It follows the two streams as one, made by ``interleave``. A pair is appended by the batch that
-    brings the later of its two rows.
+    brings the later of its two rows. Only votes that come close after a search get their title.
     """
 
     name = "search_to_vote"
@@ -81,23 +83,24 @@ class SearchToVote(StreamJob):
         named = batch.where(F.col("user_id").isNotNull())
         searches = logged_searches(named, "user_id", "searched_at")
         votes = named.where(~is_late()).drop("search_id", "searched_at", "search_text")
-        votes = balanced_join(votes, self._titles, "movie_id")
         searches, votes = side_by_side(
             batch.sparkSession,
             partial(admit, self._searches, searches, "search_id", "searched_at", label),
             partial(admit_votes, self._votes, votes, label, "rated_at"),
         )
 
-        around_searches = searches.select("user_id", _days_around("searched_at"))
-        around_votes = votes.select("user_id", _days_around("rated_at"))
-        near = with_days(around_searches.union(around_votes).distinct())
-
-        def stored_near(table: DatedTable) -> DataFrame:
-            return balanced_join(table.on_days(near), near, USER_DAY, "left_semi").drop("day")
-
-        asked = stored_near(self._searches).withColumnRenamed("batch", "search_batch")
+        around_searches = searches.select(_days_around("searched_at"))
+        near = with_days(around_searches.union(votes.select(_days_around("rated_at"))).distinct())
+        user = F.xxhash64("user_id").alias("hashed")
+        asked = self._searches.on_days(near).select(
+            "search_id", "query", "user_id", "searched_at", F.expr("batch AS search_batch"), user
+        )
+        asked = sift(asked, searches.select(user).union(votes.select(user)), "hashed")
+        voted = self._votes.on_days(near).select(*VOTE_COLUMNS)
+        asked, voted = close_in_time(asked.drop("hashed"), voted)
+        titled = checkpoint(balanced_join(voted, self._titles, "movie_id"))
         pairs = (
-            votes_after_searches(asked, stored_near(self._votes))
+            votes_after_searches(asked, titled)
             .where((F.col("search_batch") == label) | (F.col("batch") == label))
             .select("search_id", "vote_id", "movie_id", "rating", "seconds_after")
         )

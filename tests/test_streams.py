@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from filmfold.jobs.dated_table import DatedTable, with_days
 from filmfold.jobs.ingest import read_catalog
 from filmfold.jobs.redelivery import admit_votes
+from filmfold.operators.sessions import close_in_time
 from filmfold.plans import streams
 from filmfold.sources import tables
 from filmfold.sources.inputs import stream_input
@@ -110,3 +111,22 @@ def test_several_streams_share_one_output_folder(spark, awkward_dir, output):
     quarantine = Table(spark, f"{output}/catalog_stream/quarantine").read()
     totals = quarantine.groupBy("source", "raw_line", "reason").agg(F.expr("sum(n_lines) n_lines"))
     assert_as_defined(totals, "malformed_lines", awkward_dir)
+
+
+def test_only_votes_near_a_search_are_given_their_title(spark, catalog, output):
+    searches = frame(spark, [(7, START, 1, "TRAIN")], "search_log")
+    job = SearchToVote(catalog, output)
+    votes = votes_at(spark, *range(0, 6000, 20))
+    job.store(job.interleave(searches, votes), "all")
+    assert rows(job.read(), "vote_id") == [(0,), (20,)]
+    assert "title" not in Table(spark, f"{job.folder}/votes").read().columns
+    assert rows(close_in_time(searches, votes)[1], "vote_id") == [(0,), (20,), (40,)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_votes_that_arrive_in_order_are_not_regrouped_by_day(spark, output):
+    minutes = range(0, 12_000, 60)
+    with recorded_plans() as plans:
+        stored = admit_votes(DatedTable(spark, output), votes_at(spark, *minutes, 60), "first")
+    assert rows(stored, "vote_id") == [(minute,) for minute in minutes]
+    assert not any("REBALANCE" in plan for plan in plans)
