@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import Sized, measure, spread
+from filmfold.scale.materialize import checkpoint, measure, spread
+from filmfold.scale.sieve import sift
 
-BUCKET = "bucket"
+BUCKET, REST = "bucket", "rest"
+# A bucket with more pairs than this for each of its texts is cheaper to cut than to compare.
+PAIRS_PER_TEXT = 30
+# After this many cuts a fifth of a text is left, and all that still share a bucket are compared.
+MOST_CUTS = 4
 
 
 def within_edits(
@@ -22,29 +29,35 @@ def within_edits(
 
     If a right text is cut into ``limit + 1`` segments, one of them survives the edits, so texts
     meet in buckets named after a segment (Li, Deng, Wang and Feng, 2011). A bucket such as that of
-    "the la" is too crowded to compare pair by pair. Its texts meet instead on what is left of them
-    after deleting up to ``limit`` characters, which few texts share.
+    "the la" is too crowded to compare pair by pair. Without that segment its texts are no further
+    apart, so the rest of them is cut in the same way, into smaller buckets.
     """
     on = [name for name in left.columns if name != left_text]
-    lefts, rights = measure(left.distinct()), measure(right.distinct())
-    probes = _in_buckets(spread(lefts), left_text, on, limit, _alignments(limit))
     in_place = [(0, segment, 0) for segment in range(limit + 1)]
-    segments = _in_buckets(rights.frame, right_text, on, limit, in_place)
-    crowded = measure(_crowded_buckets(probes, left_text, segments, right_text, limit))
-
-    def shortened(bucketed: DataFrame, text: str) -> DataFrame:
-        texts = balanced_join(bucketed, crowded, BUCKET, "left_semi").drop(BUCKET).distinct()
-        return _deletions(measure(texts), text, limit)
-
-    roomy = balanced_join(segments, crowded, BUCKET, "left_anti")
-    candidates = balanced_join(probes, rights.derive(roomy, 2 * len(in_place)), [BUCKET, *on])
-    candidates = candidates.drop(BUCKET)
-    if crowded.n_rows > 0:
-        remains = shortened(segments, right_text)
-        alike = balanced_join(shortened(probes, left_text), remains, ["remainder", *on])
-        candidates = candidates.unionByName(alike.drop("remainder"))
+    first_bucket = F.xxhash64(F.lit(0), *on)
+    lefts = measure(left.distinct().withColumns({BUCKET: first_bucket, REST: F.col(left_text)}))
+    rights = measure(right.distinct().withColumns({BUCKET: first_bucket, REST: F.col(right_text)}))
+    probes, segments, candidates = spread(lefts), rights.frame, []
+    for cuts in range(1, MOST_CUTS + 1):
+        segments = _in_buckets(segments, limit, in_place)
+        asked = measure(sift(_in_buckets(probes, limit, _alignments(limit)), segments, BUCKET))
+        offered = measure(sift(segments, asked.frame, BUCKET))
+        probes, segments = asked.frame, offered.frame
+        most = PAIRS_PER_TEXT if cuts < MOST_CUTS else math.inf
+        crowded = measure(_crowded_buckets(probes, segments, most))
+        roomy_probes, roomy_segments = (
+            balanced_join(rows.drop(REST), crowded, BUCKET, "left_anti")
+            for rows in (probes, segments)
+        )
+        met = balanced_join(roomy_probes, offered.derive(roomy_segments), [BUCKET, *on])
+        candidates.append(met.drop(BUCKET))
+        if crowded.n_rows == 0:
+            break
+        probes = balanced_join(probes, crowded, BUCKET, "left_semi")
+        segments = balanced_join(segments, crowded, BUCKET, "left_semi")
     distance = F.levenshtein(left_text, right_text, limit)
-    return candidates.where(distance >= 0).distinct().withColumn("distance", distance)
+    near = reduce(DataFrame.unionByName, candidates).where(distance >= 0)
+    return checkpoint(near.distinct().withColumn("distance", distance))
 
 
 def _alignments(limit: int) -> list[tuple[int, int, int]]:
@@ -62,47 +75,29 @@ def _alignments(limit: int) -> list[tuple[int, int, int]]:
 
 
 def _in_buckets(
-    rows: DataFrame,
-    text: str,
-    on: Sequence[str],
-    limit: int,
-    alignments: Sequence[tuple[int, int, int]],
+    rows: DataFrame, limit: int, alignments: Sequence[tuple[int, int, int]]
 ) -> DataFrame:
+    """Each row once per alignment, in a part of its bucket, and with that segment off its rest."""
     extra, segment, shift = (F.col("alignment")[index] for index in range(3))
-    length = F.length(text) - extra
+    length = F.length(REST) - extra
     start, end = (F.floor(length * (segment + step) / (limit + 1)).cast("int") for step in (0, 1))
-    piece = F.substr(text, start + shift + 1, end - start)
-    aligned = rows.withColumn("alignment", F.explode(F.lit([list(item) for item in alignments])))
-    return aligned.select(*rows.columns, F.xxhash64(*on, length, segment, piece).alias(BUCKET))
-
-
-def _crowded_buckets(
-    probes: DataFrame, left_text: str, segments: DataFrame, right_text: str, limit: int
-) -> DataFrame:
-    """The buckets that have more pairs than their texts have ways of deleting characters."""
+    piece = F.substr(REST, start + shift + 1, end - start)
+    rest = F.concat(F.left(REST, start + shift), F.substr(REST, end + shift + 1))
+    return (
+        rows.withColumn("alignment", F.explode(F.lit([list(item) for item in alignments])))
+        .withColumns({BUCKET: F.xxhash64(BUCKET, length, segment, piece), REST: rest})
+        .drop("alignment")
+    )
 
-    def side(bucketed: DataFrame, text: str, is_left: bool) -> DataFrame:
-        n_deletions = F.pow(F.length(text) + 1, limit) / limit
-        return bucketed.select(BUCKET, F.lit(is_left).alias("is_left"), n_deletions.alias("cost"))
 
+def _crowded_buckets(probes: DataFrame, segments: DataFrame, pairs_per_text: float) -> DataFrame:
+    """The buckets that have more than so many pairs for each of their texts."""
     n_pairs = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
     return (
-        side(probes, left_text, True)
-        .unionByName(side(segments, right_text, False))
+        probes.select(BUCKET, F.lit(True).alias("is_left"))
+        .union(segments.select(BUCKET, F.lit(False)))
         .groupBy(BUCKET)
-        .agg((n_pairs > F.sum("cost")).alias("is_crowded"))
+        .agg((n_pairs > pairs_per_text * F.count("*")).alias("is_crowded"))
         .where("is_crowded")
         .select(BUCKET)
     )
-
-
-def _deletions(texts: Sized, text: str, limit: int) -> DataFrame:
-    """Each row with a hash of every ``remainder`` of its text after up to ``limit`` deletions."""
-    rows = spread(texts).withColumns({"remainder": F.col(text), "gap": F.lit(1)})
-    gap = F.col("gap")
-    for _ in range(limit):
-        # A gap just past the end deletes nothing.
-        rows = rows.withColumn("gap", F.explode(F.sequence(gap, F.length("remainder") + 1)))
-        rest = F.concat(F.left("remainder", gap - 1), F.substr("remainder", gap + 1))
-        rows = rows.withColumn("remainder", rest)
-    return rows.select(*texts.frame.columns, F.xxhash64("remainder").alias("remainder"))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from filmfold.operators import substrings
 from filmfold.operators.characters import containing_characters
 from filmfold.operators.edit_distance import within_edits
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, recorded_plans, rows
 
 ALPHABET = "ab é🎬%\0"
 TEXTS = st.lists(st.text(ALPHABET, max_size=12), min_size=30, max_size=60, unique=True)
@@ -65,3 +65,13 @@ def test_edit_distance_in_crowded_and_sparse_buckets(spark, limit):
     typed, known = frame(spark, lefts, "a STRING"), frame(spark, rights, "b STRING")
     near = within_edits(typed, "a", known, "b", limit)
     assert rows(near, "a", "b", "distance") == sorted(pair for pair in pairs if pair[2] <= limit)
+
+
+def test_a_crowded_bucket_is_cut_again_rather_than_spelled_out(spark):
+    titles = [f"the {n:04d}" for n in range(0, 4000, 13)]
+    pairs = ((left, right, edit_distance(left, right)) for left in titles for right in titles)
+    typed, known = frame(spark, titles, "a STRING"), frame(spark, titles, "b STRING")
+    with recorded_plans() as plans:
+        near = within_edits(typed, "a", known, "b", 2)
+    assert rows(near, "a", "b", "distance") == sorted(pair for pair in pairs if pair[2] <= 2)
+    assert not any("explode(sequence(" in plan for plan in (*plans, physical_plan(near)))
