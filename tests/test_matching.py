@@ -75,3 +75,12 @@ def test_a_crowded_bucket_is_cut_again_rather_than_spelled_out(spark):
         near = within_edits(typed, "a", known, "b", 2)
     assert rows(near, "a", "b", "distance") == sorted(pair for pair in pairs if pair[2] <= 2)
     assert not any("explode(sequence(" in plan for plan in (*plans, physical_plan(near)))
+
+
+def test_characters_are_compared_by_masks_and_unusual_ones_exactly(spark):
+    texts = frame(spark, ["", "night 2", "thing", "thing é", "thing ü"], "text STRING")
+    phrases = frame(spark, ["2 nigh", "night", "é night"], "phrase STRING")
+    found = containing_characters(texts, "text", phrases, "phrase")
+    assert rows(found.where("phrase != 'night'")) == [("2 nigh", "night 2"), ("é night", "thing é")]
+    assert found.count() == 6
+    assert "Contains(" not in physical_plan(found)
