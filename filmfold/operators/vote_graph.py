@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.scale.components import connected_components
-from filmfold.scale.joins import balanced_join, repeated_join
+from filmfold.scale.joins import balanced_join
+from filmfold.scale.layout import n_shares, split_hot
 from filmfold.scale.materialize import Sized, checkpoint, measure
 
-Step = Callable[[DataFrame], DataFrame]
+# Edges stream through a task, which holds only a row for each of their users and movies.
+EDGES_PER_ROW_HELD = 16
 
 
 @dataclass(frozen=True)
@@ -32,13 +34,14 @@ def fit_biases(votes: DataFrame, iterations: int = 10, damping: float = 5) -> Bi
     """
     mean = votes.agg(F.avg("rating")).first()[0] or 0.0
 
-    def fit(own: str, other: str) -> Step:
-        bias = F.sum(F.col("rating") - mean - F.col(f"{other}_bias")) / (F.count("*") + damping)
-        return lambda joined: joined.groupBy(f"{own}_id").agg(bias.alias(f"{own}_bias"))
+    def bias(own: str, other: str) -> Column:
+        unexplained = F.sum(F.col("rating") - mean - F.col(f"{other}_bias"))
+        return (unexplained / (F.count("*") + damping)).alias(f"{own}_bias")
 
-    fit_movies, fit_users = fit("movie", "user"), fit("user", "movie")
-    first = measure(fit_movies(votes.withColumn("user_bias", F.lit(0.0))))
-    return Biases(mean, *_alternate(votes, first, fit_users, fit_movies, iterations - 1))
+    of_movie, of_user = bias("movie", "user"), bias("user", "movie")
+    edges = votes.select("user_id", "movie_id", "rating")
+    first = measure(edges.withColumn("user_bias", F.lit(0.0)).groupBy("movie_id").agg(of_movie))
+    return Biases(mean, *_alternate(edges, first, [of_user], [of_movie], iterations - 1))
 
 
 def bias_adjusted_ratings(current: DataFrame) -> DataFrame:
@@ -60,17 +63,10 @@ def walk_rank(likes: DataFrame, iterations: int = 10, restart: float = 0.15) ->
     n_likers = F.count("*").alias("n_likers")
     movies = measure(likes.groupBy("movie_id").agg(n_likers))
     equal_share = 1 / max(movies.n_rows, 1)
-
-    def to_users(joined: DataFrame) -> DataFrame:
-        share = F.avg(F.col("weight") / F.col("n_likers"))
-        return joined.groupBy("user_id").agg(share.alias("share"))
-
-    def to_movies(joined: DataFrame) -> DataFrame:
-        weight = restart * equal_share + (1 - restart) * F.sum("share")
-        return joined.groupBy("movie_id").agg(n_likers, weight.alias("weight"))
-
+    share = F.avg(F.col("weight") / F.col("n_likers")).alias("share")
+    weight = (restart * equal_share + (1 - restart) * F.sum("share")).alias("weight")
     start = movies.derive(movies.frame.withColumn("weight", F.lit(equal_share)), growth=2)
-    weights, _ = _alternate(likes, start, to_users, to_movies, iterations)
+    weights, _ = _alternate(likes, start, [share], [n_likers, weight], iterations)
     return weights.frame
 
 
@@ -100,17 +96,59 @@ def vote_islands(voted: DataFrame) -> DataFrame:
 
 
 def _alternate(
-    edges: DataFrame, movies: Sized, to_users: Step, to_movies: Step, iterations: int
+    edges: DataFrame,
+    movies: Sized,
+    of_user: Sequence[Column],
+    of_movie: Sequence[Column],
+    iterations: int,
 ) -> tuple[Sized, Sized]:
     """Derive the users' figures from the movies' and back, repeatedly; return the last of both.
 
-    Each step gets the edges joined with the other side's figures. It aggregates them partially
-    before the shuffle, so a movie or user with most of the edges sends one row per task.
+    Each side's aggregates see the edges joined with the other side's figures. The edges are dealt
+    out once, to blocks of users, and stay there. A user's figure never leaves its block, and a
+    movie sends and receives one row per block. Users too busy for one block are spread over all.
     """
-    with repeated_join(edges, movies, "movie_id") as with_movies:
-        users = measure(to_users(with_movies(movies.frame)))
-        with repeated_join(edges, users, "user_id") as with_users:
-            for _ in range(iterations):
-                movies = movies.derive(checkpoint(to_movies(with_users(users.frame))))
-                users = users.derive(to_users(with_movies(movies.frame)))
-    return movies, users
+    n_blocks = n_shares(edges.sparkSession, edges.count() / EDGES_PER_ROW_HELD)
+
+    def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
+        return rows.withColumns({"block": block, "busy": F.lit(key != "user_id")})
+
+    usual, busy = split_hot(edges, "user_id")
+    dealt = dealt_by(usual, "user_id")
+    if busy is not None:
+        dealt = dealt.union(dealt_by(busy, "movie_id"))
+    dealt = dealt.repartitionById(n_blocks, "block").persist()
+    routes = dealt.select("movie_id", "block").distinct()
+    routes = routes.repartition(n_blocks, "movie_id").persist()
+
+    def with_movies(rows: DataFrame, figures: Sized) -> DataFrame:
+        if figures.broadcastable:
+            return rows.join(F.broadcast(figures.frame), "movie_id")
+        sent = routes.join(figures.frame.hint("shuffle_hash"), "movie_id")
+        sent = sent.repartitionById(n_blocks, "block")
+        return rows.join(sent.hint("shuffle_hash"), ["block", "movie_id"])
+
+    def usual_users(figures: Sized) -> DataFrame:
+        joined = with_movies(dealt.where("NOT busy"), figures)
+        return joined.groupBy("block", "user_id").agg(*of_user)
+
+    def busy_users(figures: Sized) -> DataFrame:
+        return checkpoint(busy.join(figures.frame, "movie_id").groupBy("user_id").agg(*of_user))
+
+    try:
+        # Spark plans with the layout of a cached table only once the table is filled.
+        dealt.count()
+        if not movies.broadcastable:
+            routes.count()
+        for _ in range(iterations):
+            joined = dealt.join(usual_users(movies).hint("shuffle_hash"), ["block", "user_id"])
+            if busy is not None:
+                of_busy = dealt.where("busy").join(F.broadcast(busy_users(movies)), "user_id")
+                joined = joined.unionByName(of_busy)
+            movies = movies.derive(checkpoint(joined.groupBy("movie_id").agg(*of_movie)))
+        users = usual_users(movies).drop("block")
+        return movies, measure(users if busy is None else users.union(busy_users(movies)))
+    finally:
+        routes.unpersist()
+        dealt.unpersist()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmfold.operators import co_likes
+from filmfold.operators import co_likes, vote_graph
 from filmfold.scale import joins, ranking
 from filmfold.scale.components import connected_components
 from filmfold.scale.limits import BROADCAST_BYTES
@@ -144,3 +144,23 @@ def test_heavy_accounts_that_are_much_alike_form_few_pairs(spark, n_heavy):
     for needed in (3, n_heavy + 1):
         counts = co_likes.shared_fans(likes, needed).groupBy("n_both").count()
         assert dict(rows(counts)) == Counter(both[np.triu(both >= needed)].tolist())
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("n_busy", [0, 1])
+def test_biases_are_fitted_within_blocks_of_users(spark, monkeypatch, n_busy):
+    monkeypatch.setattr(vote_graph, "n_shares", lambda *_: 3)
+    draw = np.random.default_rng(5)
+    voted = draw.random((40, 70)) < np.where(np.arange(40) < n_busy, 1, 0.3)[:, None]
+    ratings = draw.integers(1, 11, voted.shape)
+    listed = [(u, f"{m:02d}", int(ratings[u, m])) for u, m in np.argwhere(voted).tolist()]
+    rest, users = ratings - ratings[voted].mean(), np.zeros(40)
+    for _ in range(2):
+        movies = (voted * (rest - users[:, None])).sum(axis=0) / (voted.sum(axis=0) + 5)
+        users = (voted * (rest - movies)).sum(axis=1) / (voted.sum(axis=1) + 5)
+    votes = frame(spark, listed, "user_id BIGINT, movie_id STRING, rating INT")
+    with recorded_plans() as plans:
+        fitted = vote_graph.fit_biases(votes, iterations=2)
+    assert [bias for _, bias in rows(fitted.movies.frame)] == pytest.approx(movies)
+    assert [bias for _, bias in rows(fitted.users.frame)] == pytest.approx(users)
+    assert any("Exchange hashpartitioning(user_id" in plan for plan in plans) == bool(n_busy)
