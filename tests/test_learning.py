@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from filmfold.learning import movie_vectors, neighbours, next_movies, taste_segments, title_rating
+from filmfold.learning.holdout import hold_out_latest
 from filmfold.learning.neighbours import nearest_neighbours
 from filmfold.learning.score_weights import fit_score_weights
 from filmfold.plans import learned
@@ -341,3 +342,14 @@ def test_next_movies_shuffle_no_row_per_user_and_link(spark):
     assert rows(lists.where("user_id = 0"), "rank", "movie_id") == [(1, "3"), (2, "4")]
     for plan in (*plans, physical_plan(lists)):
         assert not re.search(r"Exchange hashpartitioning\(user_id#\w+, movie_id", plan)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_latest_votes_are_held_out_without_a_shuffled_join(spark):
+    seen = [(user, movie) for user, count in enumerate([4, 5, 80]) for movie in range(count)]
+    votes = [(n, user, str(movie), 8, START, START) for n, (user, movie) in enumerate(seen)]
+    with recorded_plans() as plans:
+        training, held_out = hold_out_latest(frame(spark, votes, "vote_feed"))
+    assert rows(held_out) == [(1, "4", 8), (2, "79", 8)]
+    assert rows(training, "vote_id") == [(n,) for n in range(88) if n != 8]
+    assert not any("SortMergeJoin" in plan for plan in plans)
