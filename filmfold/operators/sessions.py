@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from filmfold.functions.times import seconds_between, time_slot
 from filmfold.operators.substrings import containing_per_key
 from filmfold.scale.joins import balanced_join
+from filmfold.scale.layout import in_shares, split_hot
 from filmfold.scale.materialize import checkpoint
 from filmfold.scale.sieve import sift
 
@@ -36,28 +37,19 @@ def lone_sessions(votes: DataFrame) -> DataFrame:
 def merge_sessions(sessions: DataFrame) -> DataFrame:
     """Join the sessions of a user that overlap or lie within a pause. Each has a row per movie.
 
-    Sessions that start in the same half-hour slot always join, so only the slots are ordered per
-    user, however many votes the user casts.
+    That takes one shuffle by user. ``sessions`` are read several times, so they should be stored.
     """
-    slotted = sessions.withColumn("slot", time_slot(F.col("started_at"), LONGEST_PAUSE))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("first") <= reached + F.lit(LONGEST_PAUSE)
-    starts = (
-        slotted.groupBy("user_id", "slot")
-        .agg(F.min("started_at").alias("first"), F.max("last_at").alias("last"))
-        .withColumn("start", F.when(continues, None).otherwise(F.col("first")))
-        .select("user_id", "slot", F.max("start").over(in_order).alias("started_at"))
-    )
-    return (
-        balanced_join(slotted.drop("started_at"), starts, ["user_id", "slot"])
-        .groupBy("user_id", "started_at", "movie_id")
-        .agg(
-            F.max("last_at").alias("last_at"),
-            F.sum("n_votes").alias("n_votes"),
-            F.sum("rating_sum").alias("rating_sum"),
-        )
+    usual, busy = split_hot(sessions, "user_id")
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("started_at") <= reached + F.lit(LONGEST_PAUSE)
+    joined = (
+        in_shares(usual, sessions.count(), "user_id")
+        .withColumn("start", F.when(continues, None).otherwise(F.col("started_at")))
+        .withColumn("started_at", F.max("start").over(in_order))
     )
+    merged = _per_movie(joined)
+    return merged if busy is None else merged.union(_per_movie(_joined_by_slots(busy)))
 
 
 def sum_up_sessions(merged: DataFrame) -> DataFrame:
@@ -101,3 +93,30 @@ def votes_after_searches(searches: DataFrame, votes: DataFrame) -> DataFrame:
         .withColumn("seconds_after", seconds_between(searched_at, rated_at))
         .drop("slot")
     )
+
+
+def _per_movie(joined: DataFrame) -> DataFrame:
+    return joined.groupBy("user_id", "started_at", "movie_id").agg(
+        F.max("last_at").alias("last_at"),
+        F.sum("n_votes").alias("n_votes"),
+        F.sum("rating_sum").alias("rating_sum"),
+    )
+
+
+def _joined_by_slots(sessions: DataFrame) -> DataFrame:
+    """Give each row the start of its joined session, for users with too many rows for one task.
+
+    Sessions that start in the same half-hour slot always join, so only the slots are ordered per
+    user, however many votes the user casts.
+    """
+    slotted = sessions.withColumn("slot", time_slot(F.col("started_at"), LONGEST_PAUSE))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("first") <= reached + F.lit(LONGEST_PAUSE)
+    starts = (
+        slotted.groupBy("user_id", "slot")
+        .agg(F.min("started_at").alias("first"), F.max("last_at").alias("last"))
+        .withColumn("start", F.when(continues, None).otherwise(F.col("first")))
+        .select("user_id", "slot", F.max("start").over(in_order).alias("started_at"))
+    )
+    return balanced_join(slotted.drop("started_at"), starts, ["user_id", "slot"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filmfold.jobs.dated_table import DatedTable, with_days
 from filmfold.jobs.ingest import read_catalog
 from filmfold.jobs.redelivery import admit_votes
-from filmfold.operators.sessions import close_in_time
+from filmfold.operators.sessions import close_in_time, voting_sessions
 from filmfold.plans import streams
 from filmfold.sources import tables
 from filmfold.sources.inputs import stream_input
@@ -17,7 +17,14 @@ from filmfold.sources.tables import Table
 from filmfold.streaming.sessions import SearchToVote, VotingSessions
 from filmfold.streaming.votes import LatestVotes
 from tests.samples import START
-from tests.support import assert_as_defined, frame, recorded_plans, rows, stop_at_write
+from tests.support import (
+    assert_as_defined,
+    frame,
+    physical_plan,
+    recorded_plans,
+    rows,
+    stop_at_write,
+)
 
 # Each stream with the number of the last write of its second batch.
 STOPS = {
@@ -130,3 +137,11 @@ def test_votes_that_arrive_in_order_are_not_regrouped_by_day(spark, output):
         stored = admit_votes(DatedTable(spark, output), votes_at(spark, *minutes, 60), "first")
     assert rows(stored, "vote_id") == [(minute,) for minute in minutes]
     assert not any("REBALANCE" in plan for plan in plans)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_sessions_take_one_shuffle_unless_a_user_is_too_busy(spark):
+    usual = voting_sessions(votes_at(spark, 0, 30, 61))
+    assert physical_plan(usual).count("Exchange") <= 1
+    assert rows(usual, "n_votes") == [(1,), (2,)]
+    assert rows(voting_sessions(votes_at(spark, *range(70), 200)), "n_votes") == [(1,), (70,)]
