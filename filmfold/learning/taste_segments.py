@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmfold.functions.text import genre_labels
 from filmfold.scale.joins import balanced_join
+from filmfold.scale.layout import in_shares
 from filmfold.scale.materialize import checkpoint, measure
 from filmfold.scale.ranking import rank_all
 
@@ -20,14 +21,17 @@ def label_shares(catalog: DataFrame, voted: DataFrame, min_movies: int = 5) -> D
     Each such user also has a row with a null label, which stands for all their movies.
     """
     labels = F.array_append(genre_labels("genres"), F.lit(None).cast("string"))
-    counts = checkpoint(
-        balanced_join(voted, catalog.select("movie_id", labels.alias("labels")), "movie_id")
+    votes = measure(voted)
+    movies = catalog.select("movie_id", labels.alias("labels"))
+    labelled = balanced_join(votes.frame, movies, "movie_id").select("user_id", "labels")
+    shares = (
+        in_shares(labelled, votes.n_rows, "user_id")
         .select("user_id", F.explode("labels").alias("label"))
         .groupBy("user_id", "label")
         .count()
+        .withColumn("n_movies", F.max("count").over(Window.partitionBy("user_id")))
+        .where(F.col("n_movies") >= min_movies)
     )
-    users = counts.where(F.col("label").isNull() & (F.col("count") >= min_movies))
-    shares = counts.join(users.select("user_id", F.col("count").alias("n_movies")), "user_id")
     return checkpoint(shares.withColumn("share", F.col("count") / F.col("n_movies")).drop("count"))
 
 

@@ -353,3 +353,13 @@ def test_the_latest_votes_are_held_out_without_a_shuffled_join(spark):
     assert rows(held_out) == [(1, "4", 8), (2, "79", 8)]
     assert rows(training, "vote_id") == [(n,) for n in range(88) if n != 8]
     assert not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_labels_are_counted_after_the_users_are_dealt_out(spark):
+    movies = frame(spark, [("a", "x|y"), ("b", "x"), ("c", "")], "movie_id STRING, genres STRING")
+    votes = [(1, "a"), (1, "b"), (1, "unlisted"), (2, "c")]
+    voted = frame(spark, votes, "user_id BIGINT, movie_id STRING")
+    with recorded_plans() as plans:
+        shares = taste_segments.label_shares(movies, voted, min_movies=2)
+    assert rows(shares) == [(1, None, 2, 1.0), (1, "x", 2, 1.0), (1, "y", 2, 0.5)]
+    assert not any(re.search(r"hashpartitioning\(user_id#\w+, label", plan) for plan in plans)
