@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.operators.twins import find_twins
-from filmfold.scale.joins import balanced_join, ready_for
+from filmfold.scale.joins import balanced_join
+from filmfold.scale.layout import in_shares
 from filmfold.scale.materialize import Sized, checkpoint, measure, spread
 from filmfold.scale.ranking import top_per_group
 
@@ -65,14 +66,16 @@ def _pairs_past_the_busiest(likes: DataFrame, min_shared: int) -> DataFrame:
     busy = fans.frame.where(F.col("activity") > BUSY_FROM)
     aside = measure(_set_aside(busy, most_aside))
 
-    candidates = balanced_join(ready_for(fans, _count_pairs(fans, aside)), aside, "movie", "left")
+    counted = measure(_count_pairs(fans, aside))
+    candidates = balanced_join(counted.frame, aside, "movie", "left")
     hopeful = F.col("n_paired") + F.coalesce(F.array_size("set_aside"), F.lit(0)) >= min_shared
     lookups = candidates.where(hopeful).select(
         "movie", "other", "n_paired", F.explode_outer("set_aside").alias("user_id")
     )
     busy_likes = fans.derive(busy.withColumnRenamed("movie", "other"))
+    looked_up = balanced_join(lookups, busy_likes, ["user_id", "other"], "left")
     return (
-        balanced_join(lookups, busy_likes, ["user_id", "other"], "left")
+        in_shares(looked_up, counted.n_rows, "movie", "other")
         .groupBy("movie", "other")
         .agg((F.max("n_paired") + F.count("activity")).alias("n_both"))
         .where(F.col("n_both") >= min_shared)
@@ -96,9 +99,10 @@ def _pairs_with_heavy_accounts(
     ordinary = balanced_join(ordinary, kinds, "movie", "left")
     ordinary = measure(ordinary.fillna(0, ["size"]).select("user_id", "movie", "kind", "size"))
     partners = ordinary.renamed("user_id", "other", "other_kind", "other_size")
+    met = balanced_join(spread(ordinary), partners, "user_id")
+    met = met.where("size < other_size OR (size = other_size AND movie < other)")
     counted = checkpoint(
-        balanced_join(spread(ordinary), partners, "user_id")
-        .where("size < other_size OR (size = other_size AND movie < other)")
+        in_shares(met, _n_pairs(ordinary.frame), "movie", "other")
         .groupBy("movie", "other", "kind", "other_kind", "size")
         .count()
         .where(F.col("count") + F.col("size") >= min_shared)
@@ -183,7 +187,7 @@ def _count_pairs(fans: Sized, aside: Sized) -> DataFrame:
 
     ``movie`` has the lower bar, so it has set aside every shared fan that ``other`` has.
     """
-    paired = (
+    paired = checkpoint(
         balanced_join(spread(fans), aside, "movie", "left")
         .fillna(BUSY_FROM, ["bar"])
         .where(F.col("activity") <= F.col("bar"))
@@ -191,9 +195,19 @@ def _count_pairs(fans: Sized, aside: Sized) -> DataFrame:
     )
     partners = fans.derive(paired.drop("weight").toDF("user_id", "other", "other_bar"))
     bar, other_bar = F.col("bar"), F.col("other_bar")
+    in_order = (bar < other_bar) | ((bar == other_bar) & (F.col("movie") < F.col("other")))
+    met = balanced_join(paired, partners, "user_id").where(in_order)
     return (
-        balanced_join(paired, partners, "user_id")
-        .where((bar < other_bar) | ((bar == other_bar) & (F.col("movie") < F.col("other"))))
+        in_shares(met, _n_pairs(paired), "movie", "other")
         .groupBy("movie", "other")
         .agg(F.sum("weight").alias("n_paired"))
     )
+
+
+def _n_pairs(likes: DataFrame) -> float:
+    """How many pairs the users' likes form.
+
+    Most occur once, so counting them in the task that forms them would only fill its memory.
+    """
+    per_user = likes.groupBy("user_id").count()
+    return per_user.agg(F.expr("sum(count / 2 * (count - 1))")).first()[0] or 0

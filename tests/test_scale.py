@@ -1,6 +1,7 @@
 """The building blocks for hot keys give plain answers, and really spread the work."""
 
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -164,3 +165,12 @@ def test_biases_are_fitted_within_blocks_of_users(spark, monkeypatch, n_busy):
     assert [bias for _, bias in rows(fitted.movies.frame)] == pytest.approx(movies)
     assert [bias for _, bias in rows(fitted.users.frame)] == pytest.approx(users)
     assert any("Exchange hashpartitioning(user_id" in plan for plan in plans) == bool(n_busy)
+
+
+def test_pairs_of_likes_are_counted_in_tasks_sized_by_their_number(spark):
+    likes = [(user, str(movie)) for user in range(30) for movie in range(user, user + 30)]
+    with recorded_plans() as plans:
+        pairs = co_likes.shared_fans(frame(spark, likes, "user_id BIGINT, movie_id STRING"), 3)
+    assert pairs.agg(F.max("n_both")).first()[0] == 29
+    dealt = r"hashpartitioning\(movie#\w+, other#\w+, 3\), REPARTITION_BY_NUM"
+    assert any(re.search(dealt, plan) for plan in plans)
