@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmfold.scale.joins import balanced_join
-from filmfold.scale.materialize import Sized
+from filmfold.scale.materialize import Sized, checkpoint, sized
 
 LOWEST_RATING, HIGHEST_RATING = 1, 10
 LIKED_FROM = 8
@@ -56,14 +56,22 @@ def likes(current: DataFrame) -> DataFrame:
 
 
 def with_status(votes: DataFrame, listed_ids: DataFrame | Sized) -> DataFrame:
-    """Add whether each vote is ``late``, and a ``status``: accepted, or the reason why not."""
+    """Add whether each vote is ``late``, and a ``status``: accepted, or the reason why not.
+
+    If the listed ids are too many to broadcast, the votes meet the few that are unlisted instead.
+    """
+    ids, unknown = sized(listed_ids), F.isnull("n_listings")
+    if not ids.broadcastable:
+        named = checkpoint(votes.select("movie_id").distinct())
+        unlisted = named.join(ids.frame, "movie_id", "left_anti")
+        ids, unknown = sized(unlisted.withColumn("unlisted", F.lit(True))), F.col("unlisted")
     status = (
         F.when(~_is_complete(), "missing_field")
         .when(~_is_in_range(), "out_of_range")
-        .when(F.col("n_listings").isNull(), "unknown_movie")
+        .when(unknown, "unknown_movie")
         .otherwise("accepted")
     )
-    looked_up = balanced_join(votes, listed_ids, "movie_id", "left")
+    looked_up = balanced_join(votes, ids, "movie_id", "left")
     return looked_up.select(*votes.columns, status.alias("status"), is_late().alias("late"))
 
 

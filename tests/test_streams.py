@@ -10,7 +10,9 @@ from filmfold.jobs.dated_table import DatedTable, with_days
 from filmfold.jobs.ingest import read_catalog
 from filmfold.jobs.redelivery import admit_votes
 from filmfold.operators.sessions import close_in_time, voting_sessions
+from filmfold.operators.votes import with_status
 from filmfold.plans import streams
+from filmfold.scale.limits import BROADCAST_BYTES
 from filmfold.sources import tables
 from filmfold.sources.inputs import stream_input
 from filmfold.sources.tables import Table
@@ -145,3 +147,14 @@ def test_sessions_take_one_shuffle_unless_a_user_is_too_busy(spark):
     assert physical_plan(usual).count("Exchange") <= 1
     assert rows(usual, "n_votes") == [(1,), (2,)]
     assert rows(voting_sessions(votes_at(spark, *range(70), 200)), "n_votes") == [(1,), (70,)]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_votes_are_not_shuffled_to_meet_a_long_list_of_movies(spark):
+    spark.conf.set(BROADCAST_BYTES, 1_000)
+    listed = spark.range(500).selectExpr("string(id) AS movie_id", "1 AS n_listings")
+    votes = [(n, 1, movie, 8, START, START) for n, movie in enumerate(["7", "07", None])]
+    judged = with_status(frame(spark, votes, "vote_feed"), listed)
+    assert "hashpartitioning" not in physical_plan(judged)
+    expected = ["accepted", "unknown_movie", "missing_field"]
+    assert rows(judged, "vote_id", "status") == list(enumerate(expected))
