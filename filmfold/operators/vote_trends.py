@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmfold.functions.times import day_of
-from filmfold.operators.votes import valid_votes
+from filmfold.operators.votes import is_valid, valid_votes
+from filmfold.scale.layout import in_shares
 from filmfold.scale.ranking import top_per_group
 
 DAYS_PER_WEEK = 7
+# A movie's voters are counted in this many lanes, so that a hot movie is shared among tasks.
+LANES = 256
 
 
 def trending_movies(feed: DataFrame, k: int = 10) -> DataFrame:
@@ -34,15 +37,25 @@ def vote_bursts(feed: DataFrame, min_votes: int = 10, days_before: int = 28) ->
     def on_other_days(figure: str) -> Column:
         return F.sum(figure).over(Window.partitionBy("movie_id")) - F.col(figure)
 
-    n_votes = F.col("n_votes")
-    return (
-        valid_votes(feed, "user_id", "movie_id", "rating", "rated_at")
-        .groupBy("movie_id", day_of(F.col("rated_at")).alias("day"))
+    n_rows, n_votes = feed.count(), F.col("n_votes")
+    day = day_of(F.col("rated_at")).alias("day")
+    lane = F.pmod(F.hash("user_id"), F.lit(LANES)).alias("lane")
+    valid = feed.where(is_valid())
+    votes = valid.select("vote_id", "user_id", "movie_id", "rating", "rated_at", lane)
+    per_lane = (
+        in_shares(votes, n_rows, "movie_id", "lane")
+        .distinct()
+        .groupBy("movie_id", "lane", day)
         .agg(
             F.count("*").alias("n_votes"),
             F.count_distinct("user_id").alias("n_users"),
             F.sum("rating").alias("total"),
         )
+    )
+    return (
+        in_shares(per_lane, n_rows, "movie_id")
+        .groupBy("movie_id", "day")
+        .agg(*(F.sum(name).alias(name) for name in ("n_votes", "n_users", "total")))
         .select(
             "movie_id",
             "day",

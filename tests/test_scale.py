@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmfold.operators import co_likes, vote_graph
+from filmfold.operators import co_likes, vote_graph, vote_trends
 from filmfold.scale import joins, ranking
 from filmfold.scale.components import connected_components
 from filmfold.scale.limits import BROADCAST_BYTES
@@ -174,3 +174,16 @@ def test_pairs_of_likes_are_counted_in_tasks_sized_by_their_number(spark):
     assert pairs.agg(F.max("n_both")).first()[0] == 29
     dealt = r"hashpartitioning\(movie#\w+, other#\w+, 3\), REPARTITION_BY_NUM"
     assert any(re.search(dealt, plan) for plan in plans)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("n_tasks", [5, 10])
+def test_more_votes_are_searched_for_bursts_by_more_tasks(spark, n_tasks):
+    moment = "timestamp_ntz'2024-01-01 12:00' AS rated_at"
+    feed = spark.range(5_000 * n_tasks).selectExpr(
+        "id AS vote_id", "id % 999 AS user_id", "string(id % 2) AS movie_id", "8 AS rating", moment
+    )
+    bursts = vote_trends.vote_bursts(feed)
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", physical_plan(bursts))
+    assert set(counts) == {str(n_tasks)}
+    assert rows(bursts, "n_votes", "n_users") == [(2_500 * n_tasks, 999)] * 2
